@@ -1,0 +1,6 @@
+-- Customers with a valid email address, flagged as churned or not.
+SELECT
+    customer_id, name, email,
+    NOT coalesce(customer_id IN (SELECT customer_id FROM active_customers), false) AS churned
+FROM clean_customers
+WHERE is_valid_email
