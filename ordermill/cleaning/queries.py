@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.cleaning import customers, enrich, orders, uploads
 from ordermill.functions import cells, dates, money
-from ordermill.operators import columns, medians
+from ordermill.operators import columns, medians, ranking
 from ordermill.shop import Shop
 from ordermill.sources.workspace import new_folder
 
@@ -62,6 +62,12 @@ def recoverable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.drop_unrecoverable(_export(spark, data_dir, "raw_orders"), orders.ID_COLUMNS)
 
 
+def latest_customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last thing that the feed has said about each customer, standardised."""
+    messages = customers.standardize_customers(Shop(spark, data_dir).table("customer_feed"))
+    return ranking.dedupe_latest(messages, ["customer_id"], ["sent_at", "message_id"])
+
+
 def preview_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's amount as typed and as read."""
     raw = _export(spark, data_dir, "raw_orders")

@@ -1 +1,55 @@
-"""The models, ready to run on a folder of input tables."""
+"""The models, ready to run on a folder of input tables. Each logs its test measures beside their baselines."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill.models import amounts, anomalies, buyers, categories, forecast, recommender
+from ordermill.reports.revenue import daily_regional_revenue
+from ordermill.shop import Shop
+
+
+def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each buyer was to churn in the last quarter, judged from the orders before it."""
+    return buyers.predict_churn(Shop(spark, data_dir).parsed_orders).logged("churn model")
+
+
+def predict_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's predicted and actual spend in the last quarter."""
+    return buyers.predict_spend(Shop(spark, data_dir).orders).logged("spend model")
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of buyers with similar recency, frequency and spend."""
+    return buyers.segment_customers(Shop(spark, data_dir).orders).logged("buyer segments")
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new products for each buyer, and whether they bought them in the last quarter."""
+    shop = Shop(spark, data_dir)
+    return recommender.recommend_products(shop.parsed_orders, shop.catalog).logged("recommender")
+
+
+def forecast_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's forecast and actual revenue in the last three months."""
+    return forecast.forecast_category_revenue(Shop(spark, data_dir).sales).logged("revenue forecast")
+
+
+def learned_amount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned amounts for the orders whose amount is unreadable, and for those of the last 90 days as a test."""
+    return amounts.learn_amounts(Shop(spark, data_dir).parsed_orders).logged("amount model")
+
+
+def like_for_like_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly index of order values that is free of changes in the mix of customers and products."""
+    return amounts.like_for_like_index(Shop(spark, data_dir).parsed_orders)
+
+
+def classify_unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for every product name, learned from the names in the catalog."""
+    shop = Shop(spark, data_dir)
+    return categories.classify_products(shop.parsed_orders, shop.catalog).logged("category model")
+
+
+def detect_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's daily revenue beside what was to be expected, with spikes, drops and outages flagged."""
+    shop = Shop(spark, data_dir)
+    return anomalies.detect_revenue_anomalies(daily_regional_revenue(shop.sales, shop.customers))
