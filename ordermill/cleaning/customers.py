@@ -36,12 +36,12 @@ def standardize_customers(raw: DataFrame, rules: CustomerRules = LENIENT) -> Dat
         raw = columns.drop_repeated_header(raw, schemas.RAW_CUSTOMERS.names)
     parsers = {"email": normalize_email, "signup_date": lambda cell: parse_signup_date(cell, rules.date_forms)}
     customers = (
-        raw.transform(columns.null_missing, ["customer_id", "region"])
+        raw.transform(columns.null_missing, ["customer_id", "email", "region"])
         .transform(columns.trim_text, ["name", "region"])
         .transform(columns.fill_default, "region")
-        # Stripping can leave an empty text or a marker, which any reader of the stored table would take for null.
-        .transform(columns.null_missing, ["name", "region"])
         .transform(columns.rewrite, parsers)
+        # Stripping can leave an empty text or a marker, which any reader of the stored table would take for null.
+        .transform(columns.null_missing, ["name", "email", "region"])
         .transform(columns.flag_valid_email, require_dot=rules.email_needs_dot)
     )
     return columns.fill_default(customers, "region") if rules.blank_region_is_unknown else customers

@@ -92,7 +92,7 @@ def preview_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer row's email address as typed and as stored."""
+    """Each customer row's email address as typed and as normalised."""
     raw = _export(spark, data_dir, "raw_customers")
     return raw.select("customer_id", "email", cells.normalize_email("email").alias("cleaned"))
 

@@ -1,2 +1,2 @@
--- Email addresses as typed and as stored.
-SELECT customer_id, email_cell AS email, c.email AS cleaned FROM exported_customers c
+-- Email addresses as typed and as normalised.
+SELECT customer_id, email_cell AS email, email_text AS cleaned FROM exported_customers

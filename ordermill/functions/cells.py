@@ -1,7 +1,8 @@
 """What a typed-in cell means: missing, blank, an email address or an order status."""
 
+import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -52,7 +53,8 @@ def null_if_missing(cell: Column | str, markers: Sequence[str] = MISSING_MARKERS
         return cell
     # One literal that Spark splits while planning is much quicker to build than a literal per marker.
     listed = F.split(F.lit("\n".join(markers)), "\n")
-    return F.when(~F.array_contains(listed, cell), cell)
+    too_long = F.octet_length(cell) > max(len(marker.encode()) for marker in markers)
+    return F.when(too_long | ~F.array_contains(listed, cell), cell)
 
 
 def is_missing(cell: Column | str) -> Column:
@@ -75,9 +77,15 @@ def fold(cell: Column | str) -> Column:
     return F.lower(strip(cell))
 
 
+def ends_in_digit(text: Column) -> Column:
+    """Whether the last character is one of 0 to 9."""
+    last = F.substring(text, -1, 1)
+    return (last >= "0") & (last <= "9")
+
+
 def normalize_email(cell: Column | str) -> Column:
-    """The address stripped and lower-cased; null if it is missing before or after that."""
-    return null_if_missing(fold(null_if_missing(cell)))
+    """The address in the form in which it is stored and compared."""
+    return fold(cell)
 
 
 def is_email(address: Column | str, require_dot: bool = False) -> Column:
@@ -88,13 +96,21 @@ def is_email(address: Column | str, require_dot: bool = False) -> Column:
 
 
 def normalize_status(
-    cell: Column | str, spellings: Mapping[str, Iterable[str]] = STATUS_SPELLINGS, default: str | None = PENDING
+    cell: Column | str, spellings: Mapping[str, Sequence[str]] = STATUS_SPELLINGS, default: str | None = PENDING
 ) -> Column:
     """The status that the cell spells, whatever its padding and the case of its Latin letters, else ``default``."""
-    cell = as_column(cell)
+    cell = as_column(cell).cast("string")
     choices = {status: "|".join(map(re.escape, words)) for status, words in spellings.items()}
     cases = [(cell.rlike(rf"^(?U:\s*+)(?i:{words})(?U:\s*+)\z"), status) for status, words in choices.items()]
-    return first_match(cases).otherwise(default)
+    # Nearly all cells are unpadded and in one of three cases, and looking those up spares them the patterns.
+    usual = {
+        cased(word): status
+        for cased in (str.lower, str.capitalize, str.upper)
+        for status, words in spellings.items()
+        for word in words
+    }
+    lookup = F.from_json(F.lit(json.dumps(usual)), "map<string, string>")
+    return F.coalesce(F.try_element_at(lookup, cell), first_match(cases).otherwise(default))
 
 
 def is_unknown_status(cell: Column | str) -> Column:

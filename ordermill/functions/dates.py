@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.cells import as_column, first_match
+from ordermill.functions.cells import as_column, ends_in_digit, first_match
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -32,15 +33,16 @@ class DateForm:
         """Whether the cell has this shape once stripped. The day need not exist."""
         return cell.rlike(_padded(self.pattern))
 
-    def to_year_first(self, text: Column) -> Column:
-        """Rearrange unpadded text of this shape as year-month-day."""
-        if (self.fields, self.separator) == ("ymd", "-"):
-            return text
-        first = F.substring_index(text, self.separator, 1)
-        second = F.substring_index(F.substring_index(text, self.separator, 2), self.separator, -1)
-        third = F.substring_index(text, self.separator, -1)
-        parts = dict(zip(self.fields, (first, second, third)))
-        return F.concat_ws("-", parts["y"], parts["m"], parts["d"])
+    def read_in_full(self, cell: Column) -> tuple[Column, Column]:
+        """Whether the cell is exactly this shape with all eight digits written out, and its text as year-month-day."""
+        width = {"y": 4, "m": 2, "d": 2}
+        starts = list(accumulate((width[field] + 1 for field in self.fields[:2]), initial=1))
+        parts = {field: F.substring(cell, start, width[field]) for field, start in zip(self.fields, starts)}
+        first_gap, second_gap = (F.substring(cell, start - 1, 1) == self.separator for start in starts[1:])
+        # The cast to a date checks the rest. It would let through a year 0, and junk before the year or after the day.
+        fits = first_gap & second_gap & (F.octet_length(cell) == 10) & (parts["y"] >= "0001") & ends_in_digit(parts["d"])
+        in_order = (self.fields, self.separator) == ("ymd", "-")
+        return fits, cell if in_order else F.concat_ws("-", parts["y"], parts["m"], parts["d"])
 
 
 YEAR_FIRST = DateForm("year_first", "ymd", "-")
@@ -53,10 +55,10 @@ def parse_date(cell: Column | str, forms: Sequence[DateForm]) -> Column:
     """The real date that the stripped cell spells in the first of ``forms`` that fits, else null.
 
     Shapes are checked before anything is converted, because Spark's format parsers throw and catch an exception for
-    every mismatch. Unpadded cells, the usual case, also avoid the cost of a regular-expression rewrite.
+    every mismatch. Dates written in full, the usual case, are cut by position; only the rest pay for a pattern.
     """
     cell = as_column(cell).cast("string")
-    text = first_match([(cell.rlike(rf"^{form.pattern}\z"), form.to_year_first(cell)) for form in forms])
+    text = first_match([form.read_in_full(cell) for form in forms])
 
     any_form = _padded("|".join(form.pattern for form in forms))
     # Groups of the forms that did not match are empty, so each field can name its group in every form.

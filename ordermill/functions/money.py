@@ -8,26 +8,26 @@ rows are partitioned, and could break ties between equal spenders. The functions
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from ordermill.functions.cells import as_column
+from ordermill.functions.cells import as_column, ends_in_digit
 
 DECIMALS = 4
 _TICKS = 10.0**DECIMALS
 _LARGEST_EXACT = 1e15
 
-_PLAIN_NUMBER = r"^-?[0-9]{1,15}+(?:\.[0-9]++)?\z"
-_ANY_NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+_NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 
 def coerce_numeric(cell: Column | str) -> Column:
     """The finite decimal number that the stripped cell spells, else null.
 
-    A bare cast is too generous: it reads ``12d``, ``0x1p3`` and ``Infinity`` as numbers.
+    A bare cast is too generous: it reads ``12d``, ``0x1p3`` and ``Infinity`` as numbers. It can be trusted with text
+    that starts with 1 to 9 and ends in a digit, so only the few other cells pay for the pattern.
     """
     cell = as_column(cell).cast("string")
-    unusual = F.regexp_extract(cell, _ANY_NUMBER, 1).try_cast("double")
-    return F.when(cell.rlike(_PLAIN_NUMBER), cell.try_cast("double")).when(
-        cell.rlike(_ANY_NUMBER) & (F.abs(unusual) < float("inf")), unusual
-    )
+    plain = (cell >= "1") & (cell < ":") & ends_in_digit(cell)
+    text = F.when(plain, cell).when(cell.rlike(_NUMBER), F.regexp_extract(cell, _NUMBER, 1))
+    # The remainder by infinity leaves a finite number as it is and makes an overflowed one NaN.
+    return F.nanvl(text.try_cast("double") % float("inf"), F.lit(None))
 
 
 def total(amount: Column | str, times: Column | str | None = None, over: WindowSpec | None = None) -> Column:

@@ -43,7 +43,7 @@ def recommend_products(orders: DataFrame, catalog: DataFrame, limit: int = 5) ->
 
     strength = _prior_strength(owned.where(F.col("list") != _OVERALL))
     candidates = owned.select("customer_id", "list", "bought", F.explode("free").alias("place"))
-    candidates = Lookup(lists.table, ["list", "place"], lists.size).attach(candidates, "inner")
+    candidates = lists.keyed_by("list", "place").attach(candidates, "inner")
     is_bestseller = F.col("list") == _OVERALL
     liking = strength + F.when(is_bestseller, 0).otherwise(F.col("bought") / F.col("share"))
     scored = (

@@ -7,8 +7,8 @@ grows with the logarithm of the longest chain, and the number of edges never gro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import Lookup, size_in_bytes
-from ordermill.sources.workspace import pin, pin_and_measure
+from ordermill.operators.lookup import Lookup
+from ordermill.sources.workspace import pin
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         neighbours = both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
         # The graph is a set of stars once every node with a smaller neighbour has no other neighbour.
         unsettled = F.count_if((least < node) & (F.col("degree") > 1))
-        neighbours, measured = pin_and_measure(neighbours, size=size_in_bytes(neighbours), unsettled=unsettled)
-        smallest = Lookup(neighbours, ["node"], measured["size"]).select(F.least(node, least).alias("least"))
-        if not measured["unsettled"]:
+        smallest = Lookup.of(neighbours, "node", unsettled=unsettled).select(F.least(node, least).alias("least"))
+        if not smallest.measured["unsettled"]:
             return smallest.table.withColumnRenamed("least", "component")
 
         # Large star: a node hands its greater neighbours to the least of its neighbourhood.

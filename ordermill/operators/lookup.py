@@ -1,9 +1,10 @@
 """Joining a large, possibly skewed table to a lookup table of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add, and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,6 @@ _SKEW_SAMPLE = 0.05
 _SALTS_PER_PARTITION = 4
 
 
-def size_in_bytes(table: DataFrame) -> Column:
-    """Aggregate: the uncompressed size of the table's rows."""
-    varying = [field.name for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    fixed = F.count("*") * (_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
-    lengths = (F.zeroifnull(F.sum(F.octet_length(as_column(name).cast("string")))) for name in varying)
-    return reduce(add, lengths, fixed)
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A pinned table whose size has been measured, ready to be joined to any number of fact tables.
@@ -41,13 +34,17 @@ class Lookup:
 
     table: DataFrame
     keys: Sequence[str]
-    size: int
+    measured: Mapping[str, Any]
 
     @classmethod
-    def of(cls, table: DataFrame, *keys: str) -> "Lookup":
-        """Compute and measure ``table`` now."""
-        pinned, measured = pin_and_measure(table, size=size_in_bytes(table))
-        return cls(pinned, keys, measured["size"])
+    def of(cls, table: DataFrame, *keys: str, **measures: Column) -> "Lookup":
+        """Compute ``table`` now, measuring its size and any further numeric aggregates in the same pass."""
+        pinned, measured = pin_and_measure(table, size_in_bytes=_size_in_bytes(table), **measures)
+        return cls(pinned, keys, measured)
+
+    def keyed_by(self, *keys: str) -> "Lookup":
+        """The same table, to be joined on other columns."""
+        return replace(self, keys=keys)
 
     def select(self, *columns: Column | str) -> "Lookup":
         """The same lookup with only these columns beside its keys."""
@@ -60,7 +57,7 @@ class Lookup:
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` (left) to the table; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.size <= limit:
+        if self.measured["size_in_bytes"] <= limit:
             return join_null_safe(facts, F.broadcast(self.table), self.keys, how)
         return _salted_join(facts, self.table, self.keys, how)
 
@@ -93,3 +90,11 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     copied = join_null_safe(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = join_null_safe(salted.drop("_salts"), copied.drop("_salts").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")
+
+
+def _size_in_bytes(table: DataFrame) -> Column:
+    """Aggregate: the uncompressed size of the table's rows."""
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    fixed = F.count("*") * (_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
+    lengths = (F.zeroifnull(F.sum(F.octet_length(as_column(name).cast("string")))) for name in varying)
+    return reduce(add, lengths, fixed)

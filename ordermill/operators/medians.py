@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators.lookup import Lookup, size_in_bytes
-from ordermill.sources.workspace import pin_and_measure
+from ordermill.operators.lookup import Lookup
 
 # Bins per factor of e in the first pass, which separates all cents below 2,600, and per cut bin afterwards.
 BINS = 2**18
 
 
-def exact_medians(counts: DataFrame, keys: Sequence[str], bins: int = BINS) -> Lookup:
-    """The ``median`` and ``num_values`` of each group, from rows of ``keys``, a finite ``value`` and its ``count``."""
+def exact_medians(counts: DataFrame, keys: Sequence[str], bins: int = BINS, **measures: Column) -> Lookup:
+    """The ``median`` and ``num_values`` of each group, from rows of ``keys``, a finite ``value`` and its ``count``.
+
+    ``measures`` are aggregates over the result, as for :meth:`Lookup.of`.
+    """
     value = F.col("value")
     by_magnitude = F.signum(value) * F.floor(F.log1p(F.abs(value)) * bins)
     whole_groups = _binned(counts, keys, by_magnitude).withColumns(
@@ -30,14 +32,13 @@ def exact_medians(counts: DataFrame, keys: Sequence[str], bins: int = BINS) -> L
 
     while True:
         unsettled = F.col("median").isNull()
-        middles, measured = pin_and_measure(middles, size=size_in_bytes(middles), unsettled=F.count_if(unsettled))
-        found = Lookup(middles, keys, measured["size"])
-        if not measured["unsettled"]:
+        found = Lookup.of(middles, *keys, unsettled=F.count_if(unsettled), **measures)
+        if not found.measured["unsettled"]:
             return found.select("median", "num_values")
         low, high = F.col("low"), F.col("high")
         inside = found.where(unsettled).attach(counts, "inner").where(value.between(low, high))
         finer = _binned(inside, [*keys, "skipped", "num_values"], F.floor((value - low) / (high - low) * bins))
-        middles = middles.where(~unsettled).unionByName(_middles(finer, keys))
+        middles = found.table.where(~unsettled).unionByName(_middles(finer, keys))
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -62,7 +63,7 @@ class MedianFill:
     def exact(cls, rows: DataFrame, column: str, by: str) -> "MedianFill":
         """Learn exact medians, per group and overall, in one scan."""
         counts = _also_overall(value_counts(rows, [by], column), by)
-        return cls(column, by, exact_medians(counts, [by]))
+        return cls(column, by, exact_medians(counts, [by], overall=_overall(by)))
 
     @classmethod
     def approximate(cls, rows: DataFrame, column: str, by: str, rank_error: float = 0.001) -> "MedianFill":
@@ -70,7 +71,7 @@ class MedianFill:
         median = F.percentile_approx(column, 0.5, round(1 / rank_error))
         medians = _also_overall(rows.select(by, column), by).groupBy(by)
         medians = medians.agg(median.alias("median"), F.count(column).alias("num_values"))
-        return cls(column, by, Lookup.of(medians.where(F.col("num_values") > 0), by))
+        return cls(column, by, Lookup.of(medians.where(F.col("num_values") > 0), by, overall=_overall(by)))
 
     @property
     def per_group(self) -> Lookup:
@@ -79,7 +80,7 @@ class MedianFill:
 
     def offer(self, rows: DataFrame) -> DataFrame:
         """Add ``group_median``, and ``fill``: the group's median or, failing that, the overall one."""
-        overall = self.medians.table.where(F.col(self.by).isNull()).select("median").scalar()
+        overall = F.lit(self.medians.measured["overall"])
         offered = self.per_group.select(F.col("median").alias("group_median")).attach(rows)
         return offered.withColumn("fill", F.coalesce("group_median", overall))
 
@@ -99,6 +100,10 @@ def _also_overall(rows: DataFrame, by: str) -> DataFrame:
     return rows.withColumn(by, F.explode(F.array_distinct(F.array(by, F.lit(None)))))
 
 
+def _overall(by: str) -> Column:
+    return F.max(F.when(F.col(by).isNull(), F.col("median")))
+
+
 def _binned(counts: DataFrame, keys: Sequence[str], bin_of_value: Column) -> DataFrame:
     return counts.groupBy(*keys, bin_of_value.alias("bin")).agg(
         F.sum("count").alias("count"), F.min("value").alias("least"), F.max("value").alias("greatest")

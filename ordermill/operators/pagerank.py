@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import Lookup, size_in_bytes
+from ordermill.operators.lookup import Lookup
 from ordermill.sources.workspace import pin, pin_and_measure
 
 
@@ -36,10 +36,8 @@ def pagerank(items: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
             F.max(score).alias("former"),
             (base + damping * F.sum("received")).alias("score"),
         )
-        updated, measured = pin_and_measure(
-            updated, size=size_in_bytes(updated), moved=F.max(F.abs(score - F.col("former")) / score)
-        )
-        scores, moved = Lookup(updated.drop("former"), ["item"], measured["size"]), measured["moved"] or 0.0
+        scores = Lookup.of(updated, "item", moved=F.max(F.abs(score - F.col("former")) / score)).select(strength, score)
+        moved = scores.measured["moved"] or 0.0
 
     ranked = nodes.select("item", "num_links").join(scores.table.select("item", "score"), "item", "left")
     return ranked.fillna({"score": base})

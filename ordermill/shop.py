@@ -10,6 +10,7 @@ from ordermill.cleaning.customers import clean_customers
 from ordermill.cleaning.orders import amount_medians, parse_orders
 from ordermill.operators.lookup import Lookup
 from ordermill.operators.medians import MedianFill
+from ordermill.session import run_together
 from ordermill.sources import tables
 
 
@@ -65,4 +66,4 @@ class Shop:
     @cached_property
     def sales(self) -> DataFrame:
         """Cleaned orders with their ``category`` and number of ``listings``."""
-        return enrich.to_sales(self.orders, self.listings)
+        return enrich.to_sales(*run_together(self.spark, lambda: self.orders, lambda: self.listings))
