@@ -60,4 +60,4 @@ def completed_orders(orders: DataFrame) -> DataFrame:
 
 def purchases(orders: DataFrame) -> DataFrame:
     """The completed orders that say who bought and when. The customer need not be a known one."""
-    return completed_orders(orders).dropna(subset=["customer_id", "order_date"])
+    return columns.evaluate_once(completed_orders(orders), "order_date").dropna(subset=["customer_id", "order_date"])

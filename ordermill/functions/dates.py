@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.cells import as_column, ends_in_digit, first_match
+from ordermill.functions.cells import as_column, first_match
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -34,15 +34,14 @@ class DateForm:
         return cell.rlike(_padded(self.pattern))
 
     def read_in_full(self, cell: Column) -> tuple[Column, Column]:
-        """Whether the cell is exactly this shape with all eight digits written out, and its text as year-month-day."""
-        width = {"y": 4, "m": 2, "d": 2}
-        starts = list(accumulate((width[field] + 1 for field in self.fields[:2]), initial=1))
-        parts = {field: F.substring(cell, start, width[field]) for field, start in zip(self.fields, starts)}
-        first_gap, second_gap = (F.substring(cell, start - 1, 1) == self.separator for start in starts[1:])
-        # The cast to a date checks the rest. It would let through a year 0, and junk before the year or after the day.
-        fits = first_gap & second_gap & (F.octet_length(cell) == 10) & (parts["y"] >= "0001") & ends_in_digit(parts["d"])
-        in_order = (self.fields, self.separator) == ("ymd", "-")
-        return fits, cell if in_order else F.concat_ws("-", parts["y"], parts["m"], parts["d"])
+        """Whether the cell is this shape with all eight digits and no padding, and then its text as year-month-day."""
+        widths = [4 if field == "y" else 2 for field in self.fields]
+        shape = rf"\{self.separator}".join(_DIGITS["y"] if width == 4 else "[0-9][0-9]" for width in widths)
+        if (self.fields, self.separator) == ("ymd", "-"):
+            return cell.rlike(rf"^{shape}\z"), cell
+        starts = accumulate((width + 1 for width in widths), initial=1)
+        parts = {field: F.substring(cell, start, width) for field, start, width in zip(self.fields, starts, widths)}
+        return cell.rlike(rf"^{shape}\z"), F.concat_ws("-", parts["y"], parts["m"], parts["d"])
 
 
 YEAR_FIRST = DateForm("year_first", "ymd", "-")

@@ -60,5 +60,14 @@ def drop_repeated_header(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(~reduce(and_, echoes)) if echoes else rows
 
 
+def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, but with a costly column computed here and only here.
+
+    Spark pushes a later filter on a computed column below the computation by copying it. That parses each cell twice,
+    and can swell the generated code past the size that the JVM will compile. No filter passes through a generator.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def _null_if_nan(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
