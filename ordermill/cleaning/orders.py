@@ -58,6 +58,11 @@ def completed_orders(orders: DataFrame) -> DataFrame:
     return orders.where(is_completed())
 
 
+def dated_completions(orders: DataFrame) -> DataFrame:
+    """The completed orders that have a date."""
+    return columns.where_known(completed_orders(orders), "order_date")
+
+
 def purchases(orders: DataFrame) -> DataFrame:
     """The completed orders that say who bought and when. The customer need not be a known one."""
-    return columns.evaluate_once(completed_orders(orders), "order_date").dropna(subset=["customer_id", "order_date"])
+    return dated_completions(orders).dropna(subset="customer_id")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.cleaning.customers import signup_precedence, standardize_customers
-from ordermill.cleaning.orders import parse_order_cells
+from ordermill.cleaning.orders import ID_COLUMNS, parse_order_cells
 from ordermill.functions import csv_text
-from ordermill.operators.columns import null_missing
+from ordermill.operators.columns import evaluate_once, null_missing, rewrite
 from ordermill.operators.ranking import dedupe_latest
 from ordermill.sources.tables import write_table
 from ordermill.sources.workspace import pin
@@ -39,14 +39,14 @@ def load_order_files(files: DataFrame, refused_path: str) -> DataFrame:
 def clean_order_files(files: DataFrame, refused_path: str) -> DataFrame:
     """Clean each usable order file alone, with its own medians, skipping the rules whose columns it lacks."""
     records = _load(files, "orders", schemas.RAW_ORDERS.names, refused_path)
-    without_ids = _has("order_id") & _has("customer_id") & F.coalesce("order_id", "customer_id").isNull()
-    orders = parse_order_cells(records.where(~without_ids))
+    without_ids = _has("order_id") & _has("customer_id") & F.coalesce(*ID_COLUMNS).isNull()
+    orders = parse_order_cells(evaluate_once(records, *ID_COLUMNS).where(~without_ids).repartition("file_id"))
     orders = orders.withColumn("status", F.when(_has("status"), F.col("status"))).drop("places")
 
     of_file = F.median("amount").over(Window.partitionBy("file_id"))
     of_product = F.median("amount").over(Window.partitionBy("file_id", "product"))
     filled = F.coalesce("amount", F.when(F.col("product").isNotNull(), of_product), of_file)
-    return orders.repartition("file_id").withColumn("amount", filled)
+    return orders.withColumn("amount", filled)
 
 
 def clean_customer_files(files: DataFrame, refused_path: str) -> DataFrame:
@@ -102,8 +102,8 @@ def _load(files: DataFrame, dataset: str, names: Sequence[str], refused_path: st
         .where(F.col("record_no") > 0)
         .withColumns({"record_no": F.col("record_no").cast("long"), "fields": csv_text.fields(F.col("record"))})
     )
-    cells = (csv_text.unquote(F.get("fields", F.col("places")[name])).alias(name) for name in names)
-    return null_missing(records.select(*_RECORD_KEY, *cells, "places"))
+    written = records.select(*_RECORD_KEY, *(F.get("fields", F.col("places")[name]).alias(name) for name in names), "places")
+    return null_missing(rewrite(written, dict.fromkeys(names, csv_text.unquote)))
 
 
 def _has(name: str) -> Column:

@@ -77,12 +77,6 @@ def fold(cell: Column | str) -> Column:
     return F.lower(strip(cell))
 
 
-def ends_in_digit(text: Column) -> Column:
-    """Whether the last character is one of 0 to 9."""
-    last = F.substring(text, -1, 1)
-    return (last >= "0") & (last <= "9")
-
-
 def normalize_email(cell: Column | str) -> Column:
     """The address in the form in which it is stored and compared."""
     return fold(cell)

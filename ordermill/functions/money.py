@@ -8,7 +8,7 @@ rows are partitioned, and could break ties between equal spenders. The functions
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from ordermill.functions.cells import as_column, ends_in_digit
+from ordermill.functions.cells import as_column
 
 DECIMALS = 4
 _TICKS = 10.0**DECIMALS
@@ -24,7 +24,7 @@ def coerce_numeric(cell: Column | str) -> Column:
     that starts with 1 to 9 and ends in a digit, so only the few other cells pay for the pattern.
     """
     cell = as_column(cell).cast("string")
-    plain = (cell >= "1") & (cell < ":") & ends_in_digit(cell)
+    plain = (cell >= "1") & (cell < ":") & F.contains(F.lit("0123456789"), F.substring(cell, -1, 1))
     text = F.when(plain, cell).when(cell.rlike(_NUMBER), F.regexp_extract(cell, _NUMBER, 1))
     # The remainder by infinity leaves a finite number as it is and makes an overflowed one NaN.
     return F.nanvl(text.try_cast("double") % float("inf"), F.lit(None))

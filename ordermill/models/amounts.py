@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.cleaning.orders import purchases
 from ordermill.functions.dates import month_number, month_of_number, year_month
 from ordermill.models.holdout import Tested, mean_absolute_error
+from ordermill.operators.columns import where_known
 from ordermill.operators.fixed_effects import period_effects
 from ordermill.operators.medians import MedianFill, exact_medians, value_counts
 from ordermill.reports.churn import ACTIVE_DAYS
@@ -52,7 +53,7 @@ def like_for_like_index(parsed: DataFrame) -> DataFrame:
     The logarithm of the amount is fitted by least squares as an effect of the pair plus an effect of the month. The
     ``value_index`` is null for a month that no chain of shared pairs connects to the earliest.
     """
-    observations = purchases(parsed).where(F.col("product").isNotNull() & (F.col("amount") > 0))
+    observations = where_known(purchases(parsed), "amount").where(F.col("product").isNotNull() & (F.col("amount") > 0))
     observations = observations.withColumns({"period": month_number("order_date"), "value": F.log("amount")})
     return period_effects(observations, ["customer_id", "product"]).select(
         year_month(month_of_number(F.col("period"))).alias("order_year_month"),

@@ -60,13 +60,18 @@ def drop_repeated_header(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(~reduce(and_, echoes)) if echoes else rows
 
 
-def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
-    """The same rows, but with a costly column computed here and only here.
+def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, but with costly columns computed here and only here.
 
     Spark pushes a later filter on a computed column below the computation by copying it. That parses each cell twice,
-    and can swell the generated code past the size that the JVM will compile. No filter passes through a generator.
+    and can swell the generated code past the size that the JVM will compile. No such filter passes a generator.
     """
-    return rows.withColumn(column, F.explode(F.array(column)))
+    return reduce(lambda table, name: table.withColumn(name, F.explode(F.array(name))), columns, rows)
+
+
+def where_known(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in which a costly column, such as a parsed one, is not null."""
+    return evaluate_once(rows, column).where(F.col(column).isNotNull())
 
 
 def _null_if_nan(number: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
+from ordermill.operators.columns import where_known
 from ordermill.operators.lookup import Lookup
 
 # Bins per factor of e in the first pass, which separates all cents below 2,600, and per cut bin afterwards.
@@ -43,9 +44,7 @@ def exact_medians(counts: DataFrame, keys: Sequence[str], bins: int = BINS, **me
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """How often each non-null value of ``column`` occurs in each group: the input of :func:`exact_medians`."""
-    # Nulls are removed after counting; a filter before it would be pushed down and parse the column a second time.
-    counts = rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count(column).alias("count"))
-    return counts.where(F.col("count") > 0)
+    return where_known(rows, column).groupBy(*keys, F.col(column).alias("value")).count()
 
 
 @dataclass(frozen=True)
@@ -69,9 +68,9 @@ class MedianFill:
     def approximate(cls, rows: DataFrame, column: str, by: str, rank_error: float = 0.001) -> "MedianFill":
         """Learn medians from mergeable sketches, whose size does not grow with the number of distinct values."""
         median = F.percentile_approx(column, 0.5, round(1 / rank_error))
-        medians = _also_overall(rows.select(by, column), by).groupBy(by)
+        medians = _also_overall(where_known(rows.select(by, column), column), by).groupBy(by)
         medians = medians.agg(median.alias("median"), F.count(column).alias("num_values"))
-        return cls(column, by, Lookup.of(medians.where(F.col("num_values") > 0), by, overall=_overall(by)))
+        return cls(column, by, Lookup.of(medians, by, overall=_overall(by)))
 
     @property
     def per_group(self) -> Lookup:

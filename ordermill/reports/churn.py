@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.cleaning.orders import completed_orders, purchases
+from ordermill.cleaning.orders import completed_orders, dated_completions, purchases
 from ordermill.functions import money
 from ordermill.functions.dates import month_number, month_of_number, year_month
 from ordermill.operators.series import fill_calendar
@@ -31,7 +31,7 @@ def is_churned(last_day: Column | str, today: Column, days: int = ACTIVE_DAYS) -
 
 def recent_orders(orders: DataFrame, days: int = ACTIVE_DAYS, as_of: date | None = None) -> DataFrame:
     """The completed orders at most ``days`` old, with their ``age_days``, counted back from the latest or ``as_of``."""
-    completed = completed_orders(orders)
+    completed = dated_completions(orders)
     today = F.lit(as_of) if as_of else completed.agg(F.max("order_date")).scalar()
     return completed.withColumn("age_days", F.datediff(today, "order_date")).where(F.col("age_days").between(0, days))
 

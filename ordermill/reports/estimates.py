@@ -9,6 +9,7 @@ from ordermill.cleaning.enrich import with_region
 from ordermill.cleaning.orders import completed_amount, completed_orders, is_completed, purchases
 from ordermill.functions import money
 from ordermill.functions.dates import month_start, year_month
+from ordermill.operators.columns import where_known
 from ordermill.operators.sampling import stratified_sample
 from ordermill.operators.series import align_metrics
 from ordermill.reports.revenue import customers_per_region, revenue
@@ -79,7 +80,7 @@ def estimate_revenue(sample: DataFrame) -> DataFrame:
 
 
 def _priced(sales: DataFrame) -> DataFrame:
-    return completed_orders(sales).dropna(subset=["category", "amount"])
+    return where_known(completed_orders(sales), "amount").dropna(subset="category")
 
 
 def _sketch(value: Column) -> Column:

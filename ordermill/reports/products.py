@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.cleaning.orders import completed_orders
+from ordermill.cleaning.orders import completed_orders, dated_completions
 from ordermill.functions import money
 from ordermill.functions.dates import month_start, year_month
 from ordermill.operators.medians import exact_medians
@@ -15,8 +15,8 @@ from ordermill.reports.revenue import count_orders, revenue
 def top_products_by_category(sales: DataFrame, limit: int = 5) -> DataFrame:
     """The products with the most completed revenue in each month and category; ties go to the smaller name."""
     totals = (
-        completed_orders(sales)
-        .dropna(subset=["category", "product", "order_date"])
+        dated_completions(sales)
+        .dropna(subset=["category", "product"])
         .groupBy(month_start("order_date").alias("month"), "category", "product")
         .agg(revenue().alias("total_revenue"), count_orders().alias("num_orders"))
     )

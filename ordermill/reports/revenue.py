@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.cleaning.enrich import with_region
-from ordermill.cleaning.orders import completed_amount, completed_orders
+from ordermill.cleaning.orders import completed_amount, completed_orders, dated_completions
 from ordermill.functions import money
 from ordermill.functions.cells import CANCELLED, COMPLETED, PENDING, REFUNDED
 from ordermill.functions.dates import month_number, month_of_number, month_start, year_month
@@ -45,10 +45,9 @@ def revenue_per_category(sales: DataFrame) -> DataFrame:
 
 def monthly_totals(sales: DataFrame) -> DataFrame:
     """Per ``order_year_month``, the ``total_revenue`` and ``num_rows`` of completed sales."""
-    months = completed_orders(sales).groupBy(month_start("order_date").alias("month"))
-    # Undated sales are counted out here, because a filter on the date would be pushed down and parse it twice.
-    totals = months.agg(revenue().alias("total_revenue"), F.sum("listings").alias("num_rows"), F.max("order_date").alias("latest"))
-    return totals.dropna(subset="latest").select(year_month("month").alias("order_year_month"), "total_revenue", "num_rows")
+    months = dated_completions(sales).groupBy(month_start("order_date").alias("order_year_month"))
+    totals = months.agg(revenue().alias("total_revenue"), F.sum("listings").alias("num_rows"))
+    return totals.withColumn("order_year_month", year_month("order_year_month"))
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
@@ -123,9 +122,9 @@ def monthly_revenue_growth(monthly: DataFrame) -> DataFrame:
 
 def daily_regional_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Completed ``revenue`` per ``region`` and ``day``, from the region's first sale to its last, empty days included."""
-    placed = with_region(completed_orders(sales), customers).dropna(subset="region")
+    placed = with_region(dated_completions(sales), customers).dropna(subset="region")
     days = pin(placed.groupBy("region", F.col("order_date").alias("day")).agg(revenue().alias("revenue")))
-    return fill_calendar(days.dropna(subset="day"), "day", ["region"])
+    return fill_calendar(days, "day", ["region"])
 
 
 def rolling_regional_revenue(sales: DataFrame, customers: DataFrame, spans: tuple[int, ...] = (7, 90)) -> DataFrame:

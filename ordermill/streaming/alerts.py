@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ordermill import schemas
-from ordermill.cleaning.orders import completed_orders, parse_orders
+from ordermill.cleaning.orders import dated_completions, parse_orders
 from ordermill.functions.cells import PENDING, normalize_status, null_if_missing
 from ordermill.functions.dates import MICROS_PER_HOUR, parse_signup_date, utc_day
 from ordermill.operators.columns import null_missing
@@ -179,4 +179,4 @@ def orders_after_signup(signups: DataFrame, orders: DataFrame, span: int = WEEK_
 
 
 def _dated_purchases(parsed: DataFrame) -> DataFrame:
-    return completed_orders(parsed).select("customer_id", F.col("order_date").alias("day")).dropna(subset="day")
+    return dated_completions(parsed).select("customer_id", F.col("order_date").alias("day"))
