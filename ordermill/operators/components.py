@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.lookup import Lookup
-from ordermill.sources.workspace import pin
+from ordermill.sources.workspace import land
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _downhill(edges)
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     while True:
-        edges = pin(edges.distinct())
+        # A written table has a true size. A checkpoint would keep the planner's estimate, which every join of a step
+        # squares, until after some steps multiplying the estimates takes longer than the job.
+        edges = land(edges.distinct(), "edges")
         both_ways = edges.union(edges.select("other", "node"))
         neighbours = both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
         # The graph is a set of stars once every node with a smaller neighbour has no other neighbour.

@@ -7,15 +7,17 @@ are ever compared. No pair within the distance is missed.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.columns import evaluate_once
 from ordermill.session import shuffle_partitions
 
 SEGMENTS = 6
+_SHORT_TEXT = 32
 
 
 def close_matches(probes: DataFrame, targets: DataFrame, max_edits: int, within: Sequence[str] = ()) -> DataFrame:
@@ -42,9 +44,28 @@ def _matches(
     )
     if once:
         candidates = candidates.where((F.length("text") > F.length("other")) | (F.col("text") > F.col("other")))
-    # With a threshold the comparison takes linear time, and gives -1 beyond it.
-    measured = candidates.select(*within, "text", "other", F.levenshtein("text", "other", max_edits).alias("distance"))
-    return measured.where(F.col("distance") >= 0).distinct()
+    measured = evaluate_once(_with_distance(candidates.select(*within, "text", "other").distinct(), max_edits), "distance")
+    return measured.where(F.col("distance") >= 0)
+
+
+def _with_distance(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """Add the ``distance``, or -1 beyond ``max_edits``. Measuring takes quadratic time, so equal ends are left out."""
+    shorter = F.least(F.length("text"), F.length("other"))
+    head, tail = F.col("head"), F.col("tail")
+    ends = pairs.withColumn("head", _equal_end(F.left, shorter)).withColumn("tail", _equal_end(F.right, shorter - head))
+    text, other = (F.substring(name, head + 1, F.length(name) - head - tail) for name in ("text", "other"))
+    return ends.select(*pairs.columns, F.levenshtein(text, other, max_edits).alias("distance"))
+
+
+def _equal_end(end: Callable[[str, Column], Column], at_most: Column) -> Column:
+    """How many characters ``text`` and ``other`` share at one end, by binary search. Short texts are not worth it."""
+
+    def extend(found: Column, power: Column) -> Column:
+        tried = F.least(found + F.pow(2, power), at_most).cast("int")
+        return F.when(end("text", tried) == end("other", tried), tried).otherwise(found)
+
+    powers = F.sequence(F.floor(F.log2(at_most)), F.lit(0))
+    return F.when(at_most > _SHORT_TEXT, F.aggregate(powers, F.lit(0), extend)).otherwise(0)
 
 
 def _layouts(max_edits: int, growths: range, shifted: bool) -> list[dict[str, int]]:

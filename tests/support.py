@@ -4,13 +4,16 @@ import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ordermill import schemas
+from ordermill.sources import filesystem
 
 
 @contextmanager
@@ -26,13 +29,38 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def stopping_at_each_commit(job):
+    """Run ``job`` until it finishes, stopping it once before each commit, when the data is written but does not count."""
+    touch, interrupted = filesystem.touch, set()
+
+    def touch_or_stop(spark, path):
+        commit = path.rpartition("-")[0]
+        if commit not in interrupted:
+            interrupted.add(commit)
+            raise InterruptedError("stopped by the test")
+        touch(spark, path)
+
+    with mock.patch.object(filesystem, "touch", touch_or_stop):
+        while True:
+            try:
+                result = job()
+            except (InterruptedError, StreamingQueryException) as error:
+                assert "stopped by the test" in str(error)
+            else:
+                assert interrupted
+                return result
+
+
 def add_rows(folder: Path, table: str, rows) -> None:
     """Add one Parquet file of tuples to a table of the shop in ``folder``."""
     schema = to_arrow_schema(schemas.INPUT_TABLES[table])
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, files / f"part-{len(list(files.iterdir())):04d}.parquet")
+    # A running stream must never see a half-written file, so it gets its visible name last.
+    name = f"part-{len(list(files.iterdir())):04d}.parquet"
+    pq.write_table(content, files / f"_{name}")
+    (files / f"_{name}").rename(files / name)
 
 
 def write_shop(folder: Path, **tables) -> str:
