@@ -15,6 +15,7 @@ from ordermill.cleaning.orders import ID_COLUMNS
 from ordermill.operators.columns import drop_unrecoverable, null_missing
 from ordermill.operators.lookup import Lookup, join_null_safe
 from ordermill.sources.stored_table import StoredTable
+from ordermill.sources.workspace import pin_and_measure
 
 # A message without an order id is an order of its own, keyed by `lone_message_id`.
 ORDER_KEY = ("order_id", "lone_message_id")
@@ -83,13 +84,18 @@ def _seeded(table: StoredTable, export: Callable[[], DataFrame] | None) -> Store
 
 
 def _merge_latest(table: StoredTable, updates: DataFrame, precedence: Sequence[Column | str], version: int) -> None:
-    """Write the winner of every key that ``updates`` touches. The rest of the table is scanned but not rewritten."""
+    """Write the updates that beat what is stored, as that version. If none does, the table is left as it is."""
     if version <= table.version:
         return
     touched = Lookup.of(updates.select(*table.keys).distinct(), *table.keys)
     rivals = touched.attach(table.read(), "left_semi").unionByName(updates.withColumn("first_version", F.lit(version)))
+    is_stored = (F.col("first_version") < version).alias("is_stored")
     values = [name for name in table.schema.names if name not in (*table.keys, "first_version")]
     winners = rivals.groupBy(*table.keys).agg(
-        F.max_by(F.struct(*values), F.struct(*precedence)).alias("winner"), F.min("first_version").alias("first_version")
+        F.max_by(F.struct(*values, is_stored), F.struct(*precedence, is_stored)).alias("winner"),
+        F.min("first_version").alias("first_version"),
     )
-    table.upsert(winners.select(*table.keys, "winner.*", "first_version"), version)
+    changes = winners.select(*table.keys, "winner.*", "first_version").where(~F.col("is_stored"))
+    changes, counted = pin_and_measure(changes, rows=F.count("*"))
+    if counted["rows"]:
+        table.upsert(changes, version)

@@ -45,7 +45,7 @@ def area_under_roc(outcomes, scores):
 def test_churn(shop, with_other_future):
     tested = buyers.predict_churn(shop.orders)
     facts = f"""SELECT customer_id, ({CUTOFF} - max(order_date) FILTER (order_date <= {CUTOFF}))::INTEGER AS recency_days,
-                    max(order_date) > {CUTOFF} AS churned
+                    max(order_date) <= {CUTOFF} AS churned
                 FROM purchases GROUP BY 1 HAVING min(order_date) <= {CUTOFF}"""
     assert_same_table(tested.rows.drop("churn_probability"), select(shop, facts))
 
