@@ -26,7 +26,11 @@ class CustomerRules:
 
 LENIENT = CustomerRules()
 STRICT = CustomerRules(
-    date_forms=ALL_FORMS, drop_repeated_header=True, blank_region_is_unknown=True, email_needs_dot=True, prefer_dated=True
+    date_forms=ALL_FORMS,
+    drop_repeated_header=True,
+    blank_region_is_unknown=True,
+    email_needs_dot=True,
+    prefer_dated=True,
 )
 
 

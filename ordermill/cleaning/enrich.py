@@ -39,9 +39,9 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -
     return join_products(join_customers(orders, customers), catalog)
 
 
-def with_region(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the ``region`` of each row's customer, null if there is none."""
-    return join_customers(rows, customers.select("customer_id", "region"))
+def customer_regions(customers: DataFrame) -> Lookup:
+    """The ``region`` of each cleaned customer."""
+    return Lookup.of(customers.select("customer_id", "region"), "customer_id")
 
 
 def listing_counts(catalog: DataFrame) -> Lookup:

@@ -102,7 +102,8 @@ def _load(files: DataFrame, dataset: str, names: Sequence[str], refused_path: st
         .where(F.col("record_no") > 0)
         .withColumns({"record_no": F.col("record_no").cast("long"), "fields": csv_text.fields(F.col("record"))})
     )
-    written = records.select(*_RECORD_KEY, *(F.get("fields", F.col("places")[name]).alias(name) for name in names), "places")
+    fields = (F.get("fields", F.col("places")[name]).alias(name) for name in names)
+    written = records.select(*_RECORD_KEY, *fields, "places")
     return null_missing(rewrite(written, dict.fromkeys(names, csv_text.unquote)))
 
 

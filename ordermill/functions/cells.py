@@ -43,7 +43,9 @@ def first_match(cases: Sequence[tuple[Column, Column | str]]) -> Column:
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The array of the names whose condition is true, in the given order."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    # `array_compact` is not compiled, and would make Spark interpret all the conditions as well.
+    names = (F.when(condition, name).otherwise("\0") for name, condition in conditions.items())
+    return F.array_remove(F.array(*names), "\0")
 
 
 def null_if_missing(cell: Column | str, markers: Sequence[str] = MISSING_MARKERS) -> Column:

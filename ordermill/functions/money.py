@@ -31,7 +31,7 @@ def coerce_numeric(cell: Column | str) -> Column:
 
 
 def total(amount: Column | str, times: Column | str | None = None, over: WindowSpec | None = None) -> Column:
-    """Aggregate, or window function: the sum of the amounts, each counted ``times`` times; 0 if there is nothing to add.
+    """Aggregate or window function: the sum of the amounts, each counted ``times`` times; 0 if there are none.
 
     Whole units and ticks are added apart, so for amounts with up to four decimals the result is the decimal total,
     identical for any row order. Finer digits and astronomic amounts are not lost; they are added as plain doubles.

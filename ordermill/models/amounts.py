@@ -8,7 +8,8 @@ from ordermill.functions.dates import month_number, month_of_number, year_month
 from ordermill.models.holdout import Tested, mean_absolute_error
 from ordermill.operators.columns import where_known
 from ordermill.operators.fixed_effects import period_effects
-from ordermill.operators.medians import MedianFill, exact_medians, value_counts
+from ordermill.operators.lookup import Lookup
+from ordermill.operators.medians import MedianFill, exact_medians
 from ordermill.reports.churn import ACTIVE_DAYS
 from ordermill.sources.workspace import land, pin_and_measure
 
@@ -28,15 +29,13 @@ def learn_amounts(parsed: DataFrame, test_days: int = ACTIVE_DAYS) -> Tested:
 
     is_training = F.col("role").isNull()
     orders = MedianFill.exact(orders.where(is_training), "amount", by="product").offer(orders)
-    orders = orders.withColumn("predicted_amount", F.col("fill"))
     predicted = F.col("predicted_amount")
-    # A product's median is biased by who happens to buy it, so products and customers are each fitted twice.
-    for key in ("customer_id", "product", "year", "customer_id"):
-        unexplained = orders.where(is_training & (amount > 0) & (predicted > 0)).dropna(subset=key)
-        # Ratios are cut to a tenth of a percent, which keeps their number small and their medians easy to settle.
-        ratios = unexplained.withColumn("ratio", F.rint((F.log(amount) - F.log(predicted)) * 1000) / 1000)
-        factors = exact_medians(value_counts(ratios, [key], "ratio"), [key]).select("median")
-        orders = factors.attach(orders).withColumn("predicted_amount", predicted * F.exp(F.zeroifnull("median"))).drop("median")
+    orders = orders.withColumn("predicted_amount", F.col("fill"))
+    # A product's median is biased by who happens to buy it, so products are fitted again once customers are.
+    for key in ("year", "customer_id", "product"):
+        corrected = predicted * F.exp(F.zeroifnull("correction"))
+        orders = _corrections(orders.where(is_training), key).attach(orders)
+        orders = orders.withColumn("predicted_amount", corrected).drop("correction")
 
     kept = ["order_id", "customer_id", "product", "order_date", "role", amount.alias("actual_amount"), predicted]
     rows, measures = pin_and_measure(
@@ -60,3 +59,13 @@ def like_for_like_index(parsed: DataFrame) -> DataFrame:
         "num_rows",
         (100 * F.exp("effect")).alias("value_index"),
     )
+
+
+def _corrections(training: DataFrame, key: str) -> Lookup:
+    """Per value of ``key``, the median logarithm of the true amount over the predicted one."""
+    amount, predicted = F.col("amount"), F.col("predicted_amount")
+    usable = training.where((amount > 0) & (predicted > 0)).dropna(subset=key)
+    # Steps of a tenth of a percent keep the distinct values few, so they are mostly combined before the shuffle.
+    miss = F.rint((F.log(amount) - F.log(predicted)) * 1000) / 1000
+    misses = usable.select(key, miss.alias("value"), F.lit(1).alias("count"))
+    return exact_medians(misses, [key]).select(F.col("median").alias("correction"))

@@ -1,15 +1,13 @@
 """Finding the days on which a region's revenue was far from what its trend, season and weekday lead one to expect."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Executors receive the fit with their tasks, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ordermill.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _MIN_SALE_DAYS = 28
 _YEAR = 365.25

@@ -53,34 +53,28 @@ def buyer_snapshots(orders: DataFrame, lags: Sequence[int] = (0, *_TRAINING_LAGS
 
 def predict_churn(orders: DataFrame) -> Tested:
     """Each buyer's ``churn_probability`` for the quarter after the cutoff, from a logistic regression."""
-    recency, tenure, label = F.col("recency_days"), F.col("tenure_days"), F.col("label")
-    missed_purchases = recency * F.col("purchases") / (tenure - recency + QUARTER)
-    counts = (recency, tenure, "purchases", "quarter_purchases", "year_purchases", missed_purchases)
-    is_training = F.col("lag") > 0
-    examples = buyer_snapshots(orders).select(
-        "customer_id", "lag", recency, "churned", F.col("churned").cast("double").alias("label"),
-        F.array(recency / YEAR, *map(F.log1p, counts)).alias("features"),
-    )
+    recency, label, is_training = F.col("recency_days"), F.col("label"), F.col("lag") > 0
+    examples = buyer_snapshots(orders).select("customer_id", "lag", recency, "churned", _churn_features())
+    examples = examples.withColumn("label", F.col("churned").cast("double"))
     examples, seen = pin_and_measure(examples, churn_rate=F.avg(F.when(is_training, label)))
     examples = examples.withColumn("features", array_to_vector("features"))
 
     buyers = examples.where(~is_training)
     if 0 < (seen["churn_rate"] or 0) < 1:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3, predictionCol="churn_probability")
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3)
         buyers = regression.fit(examples.where(is_training)).transform(buyers)
     else:
         # With no history, or only one outcome in it, all that is left is that a long silence is a bad sign.
-        buyers = buyers.withColumn("churn_probability", recency / (recency + QUARTER))
+        buyers = buyers.withColumn("prediction", recency / (recency + QUARTER))
 
     buyers, measures = pin_and_measure(
-        buyers.select("customer_id", recency, "churned", "churn_probability", label),
+        buyers.select("customer_id", recency, "churned", F.col("prediction").alias("churn_probability"), label),
         mean_squared_error=F.avg((F.col("churn_probability") - label) ** 2),
         mean_squared_error_of_best_constant=F.var_pop(label),
     )
     if measures["mean_squared_error_of_best_constant"]:
-        for name, score in (("area_under_roc", "churn_probability"), ("area_under_roc_of_recency", "recency_days")):
-            ranked = buyers.select(F.col(score).cast("double").alias("rawPrediction"), label)
-            measures[name] = BinaryClassificationEvaluator().evaluate(ranked)
+        measures["area_under_roc"] = _area_under_roc(buyers, "churn_probability")
+        measures["area_under_roc_of_recency"] = _area_under_roc(buyers, "recency_days")
     return Tested(buyers.drop("label"), measures)
 
 
@@ -123,10 +117,8 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Te
     """
     buyers = rfm_values(orders)
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "frequency", "monetary")}
-    spreads = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs.values())).first()
-
-    if any(varies for _, _, varies in spreads):
-        point = [(log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs.values(), spreads)]
+    point = _standardized(buyers, list(logs.values()))
+    if point:
         points = buyers.withColumn("features", array_to_vector(F.array(*point)))
         k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment")
         buyers = k_means.fit(points).transform(points).drop("features")
@@ -136,3 +128,22 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Te
     centre = (F.expm1(F.avg(log)).alias(name) for name, log in logs.items())
     profiles = buyers.groupBy("segment").agg(F.struct(F.count("*").alias("size"), *centre)).collect()
     return Tested(buyers, {f"segment {segment}": profile.asDict() for segment, profile in sorted(profiles)})
+
+
+def _churn_features() -> Column:
+    recency, tenure = F.col("recency_days"), F.col("tenure_days")
+    missed_purchases = recency * F.col("purchases") / (tenure - recency + QUARTER)
+    counts = (recency, tenure, "purchases", "quarter_purchases", "year_purchases", missed_purchases)
+    return F.array(recency / YEAR, *map(F.log1p, counts)).alias("features")
+
+
+def _area_under_roc(labelled: DataFrame, score: str) -> float:
+    ranked = labelled.select(F.col(score).cast("double").alias("rawPrediction"), "label")
+    return BinaryClassificationEvaluator().evaluate(ranked)
+
+
+def _standardized(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
+    """Those of the values that vary among the rows, each scaled to mean 0 and variance 1."""
+    summaries = (F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values)
+    spreads = rows.agg(*summaries).first()
+    return [(value - mean) / deviation for value, (mean, deviation, varies) in zip(values, spreads) if varies]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.cells import fold
+from ordermill.functions import cells
 from ordermill.models.holdout import Tested
 from ordermill.operators.lookup import Lookup
 from ordermill.operators.ranking import top_per_group
@@ -12,6 +12,8 @@ from ordermill.sources.workspace import pin, pin_and_measure
 FOLDS = 10
 _SMOOTHING = 1.0
 _WORD = r"(?U)\w+"
+# A word given to every name, so that its counts are the sizes of the categories.
+_ANY_NAME = ""
 
 
 def classify_products(orders: DataFrame, catalog: DataFrame) -> Tested:
@@ -20,28 +22,17 @@ def classify_products(orders: DataFrame, catalog: DataFrame) -> Tested:
     Labelled names are dealt into folds, and each is predicted by a model counted from the other folds alone, so the
     reported error is that on unseen names. Spellings that differ only in case or padding share a fold.
     """
-    listed = catalog.select(F.col("product_name").alias("product"), "category")
-    names = listed.unionByName(orders.select("product"), allowMissingColumns=True).dropna(subset="product")
-    names = names.groupBy("product").agg(F.min("category").alias("known_category"))
+    names = pin(_names(orders, catalog))
     known = F.col("known_category")
-    # Unlabelled names get a fold of their own, which holds out nothing.
-    held_out = F.when(known.isNotNull(), F.pmod(F.hash(fold("product")), F.lit(FOLDS))).otherwise(FOLDS)
-    # Every name also has the empty word, whose counts are the categories' sizes.
-    words = F.array_union(F.regexp_extract_all(fold("product"), F.lit(_WORD), 0), F.lit([""]))
-    names = pin(names.withColumns({"fold": held_out, "words": words}))
     mentions = names.select("product", "fold", known.alias("category"), F.explode("words").alias("word"))
-
     counts = pin(_counts_outside_each_fold(mentions.dropna(subset="category")))
-    priors = counts.where(F.col("word") == "").select(
-        "fold", "category", (F.col("count") / F.sum("count").over(Window.partitionBy("fold"))).alias("prior")
-    )
-    # A word that a category never had lowers all such categories alike, so only the counted pairs need a weight.
-    evidence = F.when(F.col("word") == "", F.log("prior")).otherwise(F.log1p(F.col("count") / (_SMOOTHING * F.col("prior"))))
-    weights = counts.join(priors, ["fold", "category"]).select("fold", "word", "category", evidence.alias("evidence"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("fold"))
+    priors = counts.where(F.col("word") == _ANY_NAME).select("fold", "category", share.alias("prior"))
 
-    scores = Lookup.of(weights, "fold", "word").attach(mentions.drop("category"), "inner").groupBy("product", "category")
-    scores = scores.agg(F.round(F.sum("evidence"), 9).alias("score"))
+    weighed = Lookup.of(_evidence(counts, priors), "fold", "word").attach(mentions.drop("category"), "inner")
+    scores = weighed.groupBy("product", "category").agg(F.round(F.sum("evidence"), 9).alias("score"))
     best = top_per_group(scores, ["product"], [F.desc("score"), "category"], 1)
+
     commonest = priors.where(F.col("fold") == FOLDS).orderBy(F.desc("prior"), "category").first()
     # A name has no scores only if its fold holds every labelled name, which leaves nothing to learn from.
     predicted = F.coalesce("category", F.lit(commonest.category if commonest else None)).alias("predicted_category")
@@ -52,6 +43,29 @@ def classify_products(orders: DataFrame, catalog: DataFrame) -> Tested:
     return Tested(rows, {**measures, "accuracy_of_commonest_category": commonest.prior if commonest else None})
 
 
+def _names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each distinct name with its ``known_category``, its ``words`` and its ``fold``."""
+    listed = catalog.select(F.col("product_name").alias("product"), "category")
+    names = listed.unionByName(orders.select("product"), allowMissingColumns=True).dropna(subset="product")
+    names = names.groupBy("product").agg(F.min("category").alias("known_category"))
+    text = cells.fold("product")
+    # Unlabelled names get a fold of their own, which holds out nothing.
+    fold = F.when(F.col("known_category").isNotNull(), F.pmod(F.hash(text), F.lit(FOLDS))).otherwise(FOLDS)
+    words = F.array_union(F.regexp_extract_all(text, F.lit(_WORD), 0), F.lit([_ANY_NAME]))
+    return names.withColumns({"fold": fold, "words": words})
+
+
+def _evidence(counts: DataFrame, priors: DataFrame) -> DataFrame:
+    """What each word adds to the log-probability of a category.
+
+    A word lowers all the categories that never had it alike, so only the counted pairs need a row.
+    """
+    prior = F.col("prior")
+    of_word = F.log1p(F.col("count") / (_SMOOTHING * prior))
+    evidence = F.when(F.col("word") == _ANY_NAME, F.log(prior)).otherwise(of_word)
+    return counts.join(priors, ["fold", "category"]).select("fold", "word", "category", evidence.alias("evidence"))
+
+
 def _counts_outside_each_fold(mentions: DataFrame) -> DataFrame:
     """For each ``fold``, how many names of the other folds have the ``word`` and the ``category``."""
     outside = F.array(*(F.count_if(F.col("fold") != held_out) for held_out in range(FOLDS + 1)))

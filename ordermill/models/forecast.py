@@ -1,7 +1,7 @@
 """Forecasting monthly revenue per category."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.cleaning.orders import completed_orders
@@ -21,7 +21,8 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> Tested:
     A category's level is its own average over the last year. Trend and season are learned from all categories together,
     because a single one is too noisy to show them.
     """
-    months = completed_orders(sales).dropna(subset="category").groupBy("category", month_number("order_date").alias("month"))
+    categorised = completed_orders(sales).dropna(subset="category")
+    months = categorised.groupBy("category", month_number("order_date").alias("month"))
     months, seen = pin_and_measure(months.agg(revenue().alias("revenue")), latest=F.max("month"))
     start = (seen["latest"] or 0) - horizon + 1
     month = F.col("month")
@@ -30,7 +31,7 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> Tested:
     history = np.array([totals.get(number, 0.0) for number in range(min(totals, default=start), start)])
     factors = seasonal_factors(history, horizon)
 
-    def revenue_between(first: int, last: int):
+    def revenue_between(first: int, last: int) -> Column:
         return money.total(F.when(month.between(first, last), F.col("revenue")))
 
     level = revenue_between(start - _YEAR, start - 1) / F.least(start - F.min(month), F.lit(_YEAR))

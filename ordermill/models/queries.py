@@ -52,4 +52,4 @@ def classify_unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily revenue beside what was to be expected, with spikes, drops and outages flagged."""
     shop = Shop(spark, data_dir)
-    return anomalies.detect_revenue_anomalies(daily_regional_revenue(shop.sales, shop.customers))
+    return anomalies.detect_revenue_anomalies(daily_regional_revenue(*shop.sales_and_regions()))

@@ -26,42 +26,36 @@ def recommend_products(orders: DataFrame, catalog: DataFrame, limit: int = 5) ->
     touched. The exact best products are therefore among the first unbought ones on the bestseller lists of the buyer's
     own categories and on the overall list, and no other pair of buyer and product is ever scored.
     """
-    history = purchases(orders).dropna(subset="product").groupBy("customer_id", "product")
+    history = purchases(orders).groupBy("customer_id", "product")
     history = with_age(history.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")), "last")
     later = history.where(F.col("age") < 0).select("customer_id", "product", F.lit(True).alias("hit"))
     earlier = history.where(F.col("age") + F.datediff("last", "first") >= 0).select("customer_id", "product")
 
-    category = F.coalesce(F.min("category"), F.lit(_UNCATEGORISED)).alias("category")
-    categories = catalog.groupBy(F.col("product_name").alias("product")).agg(category)
-    lists = _bestseller_lists(earlier.groupBy("product").agg(F.count("*").alias("buyers")).join(categories, "product"))
-
-    # A buyer's places on one list are distinct products, so the catalog bounds them however much the buyer orders.
-    owned = lists.select("list", "place", "share").attach(earlier, "inner").groupBy("customer_id", "list")
-    owned = owned.agg(F.collect_list("place").alias("places"), F.max("share").alias("share"))
-    free = F.slice(F.array_except(F.sequence(F.lit(0), F.size("places") + limit - 1), "places"), 1, limit)
-    owned = pin(owned.select("customer_id", "list", "share", F.size("places").alias("bought"), free.alias("free")))
+    lists = _bestseller_lists(earlier, catalog)
+    tastes = pin(_tastes(earlier, lists, limit))
+    strength = _prior_strength(tastes.where(F.col("list") != _OVERALL))
 
-    strength = _prior_strength(owned.where(F.col("list") != _OVERALL))
-    candidates = owned.select("customer_id", "list", "bought", F.explode("free").alias("place"))
-    candidates = lists.keyed_by("list", "place").attach(candidates, "inner")
-    is_bestseller = F.col("list") == _OVERALL
-    liking = strength + F.when(is_bestseller, 0).otherwise(F.col("bought") / F.col("share"))
-    scored = (
-        candidates.select("customer_id", "product", (F.col("buyers") * liking).alias("score"), is_bestseller.alias("bestseller"))
+    # A product can come from two lists. Merging those rows also brings in whether it was bought later.
+    candidates = (
+        _candidates(tastes, lists, strength)
         .unionByName(later, allowMissingColumns=True)
-        .repartition("customer_id")
         .groupBy("customer_id", "product")
-        .agg(F.max("score").alias("score"), F.max("bestseller").alias("bestseller"), (F.count("hit") > 0).alias("hit"))
+        .agg(*(F.max(name).alias(name) for name in ("score", "bestseller", "hit")))
         .dropna(subset="score")
+        .fillna({"hit": False})
     )
-    scored, baseline = pin_and_measure(scored, hits_of_bestsellers=F.count_if(F.col("bestseller") & F.col("hit")))
-    offers = top_per_group(scored, ["customer_id"], [F.desc("score"), "product"], limit)
-    offers, measures = pin_and_measure(offers.select("customer_id", "position", "product", "hit"), hits=F.count_if("hit"))
+    bestseller_hits = F.count_if(F.col("bestseller") & F.col("hit"))
+    candidates, baseline = pin_and_measure(candidates, hits_of_bestsellers=bestseller_hits)
+    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "product"], limit)
+    offers, measures = pin_and_measure(best.select("customer_id", "position", "product", "hit"), hits=F.count_if("hit"))
     return Tested(offers, {**measures, **baseline, "prior_strength": strength})
 
 
-def _bestseller_lists(products: DataFrame) -> Lookup:
-    """Each product's ``place``, from 0, on its category's ``list`` and the overall one, and its category's ``share``."""
+def _bestseller_lists(bought: DataFrame, catalog: DataFrame) -> Lookup:
+    """Each product's ``place``, from 0, on the overall ``list`` and its category's, and that category's ``share``."""
+    category = F.coalesce(F.min("category"), F.lit(_UNCATEGORISED)).alias("category")
+    categories = catalog.groupBy(F.col("product_name").alias("product")).agg(category)
+    products = bought.groupBy("product").agg(F.count("*").alias("buyers")).join(categories, "product")
     products, counted = pin_and_measure(products, purchases=F.sum("buyers"))
     shares = products.groupBy("category").agg((F.sum("buyers") / (counted["purchases"] or 1)).alias("share"))
     entries = products.join(shares, "category").withColumn("list", F.explode(F.array("category", F.lit(_OVERALL))))
@@ -69,6 +63,26 @@ def _bestseller_lists(products: DataFrame) -> Lookup:
     return Lookup.of(placed.withColumn("place", F.col("place").cast("int")).drop("category"), "product")
 
 
+def _tastes(bought: DataFrame, lists: Lookup, limit: int) -> DataFrame:
+    """Per buyer and list, how many of its products they have ``bought``, and the first ``limit`` ``free`` places."""
+    # A buyer's places on one list are distinct products, so the catalog bounds them however much the buyer orders.
+    owned = lists.select("list", "place", "share").attach(bought, "inner").groupBy("customer_id", "list")
+    owned = owned.agg(F.collect_list("place").alias("places"), F.max("share").alias("share"))
+    free = F.slice(F.array_except(F.sequence(F.lit(0), F.size("places") + limit - 1), "places"), 1, limit)
+    return owned.select("customer_id", "list", "share", F.size("places").alias("bought"), free.alias("free"))
+
+
+def _candidates(tastes: DataFrame, lists: Lookup, strength: float) -> DataFrame:
+    """The products in the free places with their ``score``, and whether they come from the overall list."""
+    places = tastes.select("customer_id", "list", "bought", F.explode("free").alias("place"))
+    is_bestseller = F.col("list") == _OVERALL
+    liking = strength + F.when(is_bestseller, 0).otherwise(F.col("bought") / F.col("share"))
+    products = lists.keyed_by("list", "place").attach(places, "inner")
+    return products.select(
+        "customer_id", "product", (F.col("buyers") * liking).alias("score"), is_bestseller.alias("bestseller")
+    )
+
+
 def _prior_strength(tastes: DataFrame) -> float:
     """The prior's weight in purchases, from how much more often than by chance two of a buyer's share a category."""
     bought = F.col("bought")

@@ -12,7 +12,7 @@ from ordermill.sources.workspace import land
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges ``node, other``: each ``node`` that is linked to another, and the smallest node of its ``component``."""
+    """Each ``node`` that an edge links to an ``other``, with the smallest node of its ``component``."""
     edges = _downhill(edges)
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     while True:

@@ -6,19 +6,16 @@ counts. No pair of a group ever becomes a row, and a group that holds every item
 """
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.session import shuffle_partitions
+from ordermill.session import ship_with_tasks, shuffle_partitions
 
-# Executors receive the two kernels with their tasks, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 BLOCK = 1024
 _STRIPE = 256

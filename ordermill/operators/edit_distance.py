@@ -39,13 +39,14 @@ def _matches(
     if max_edits not in (1, 2):
         raise ValueError("max_edits must be 1 or 2")
     index = _signatures(targets, _layouts(max_edits, range(1), shifted=False), within)
+    # The planner takes signatures to be no more than the texts they come from, and might broadcast them.
     candidates = _signatures(probes, _layouts(max_edits, growths, shifted=True), within).join(
-        index.withColumnRenamed("text", "other").hint("shuffle_hash"), ["signature", *within]
+        index.withColumnRenamed("text", "other").hint("merge"), ["signature", *within]
     )
     if once:
         candidates = candidates.where((F.length("text") > F.length("other")) | (F.col("text") > F.col("other")))
-    measured = evaluate_once(_with_distance(candidates.select(*within, "text", "other").distinct(), max_edits), "distance")
-    return measured.where(F.col("distance") >= 0)
+    measured = _with_distance(candidates.select(*within, "text", "other").distinct(), max_edits)
+    return evaluate_once(measured, "distance").where(F.col("distance") >= 0)
 
 
 def _with_distance(pairs: DataFrame, max_edits: int) -> DataFrame:

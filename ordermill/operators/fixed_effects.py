@@ -4,19 +4,17 @@ There may be billions of units but there are few periods. Subtracting each unit'
 leaves one small equation per period. Tasks add up those equations; only they, and never the data, are solved locally.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.session import ship_with_tasks
 from ordermill.sources.workspace import pin
 
-# Executors receive the kernel with their tasks, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _TERMS = "period int, other int, weight double, target double, num_rows long"
 

@@ -1,6 +1,8 @@
 """Weighted PageRank on an undirected graph."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.lookup import Lookup
@@ -8,14 +10,13 @@ from ordermill.sources.workspace import pin, pin_and_measure
 
 
 def pagerank(items: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The ``num_links`` and ``score`` of each ``item``, iterated until no score moves by ``tolerance`` of itself.
+    """The ``num_links`` and ``score`` of each ``item``, with a relative error of at most ``tolerance``.
 
     ``links`` lists every link in both directions, as rows of ``item`` and bounded arrays of ``partners`` and
     ``weights``. An item without links passes its score evenly to all items.
     """
     links = pin(links)
-    link = F.inline(F.arrays_zip("partners", "weights")).alias("partner", "weight")
-    degrees = links.select("item", link).groupBy("item")
+    degrees = links.select("item", _each_link()).groupBy("item")
     degrees = degrees.agg(F.count("*").alias("num_links"), F.sum("weight").alias("strength"))
     nodes, counted = pin_and_measure(
         items.select("item").join(degrees, "item", "left").fillna(0),
@@ -25,19 +26,47 @@ def pagerank(items: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     # What every item gets from random jumps and from the isolated items, which is all that those get themselves.
     base = (1 - damping) / ((counted["items"] - damping * counted["isolated"]) or 1)
 
-    score, strength = F.col("score"), F.col("strength")
-    scores = Lookup.of(nodes.where(strength > 0).select("item", strength, F.lit(base / (1 - damping)).alias("score")), "item")
-    moved = float("inf")
-    while moved > tolerance:
-        sent = scores.select((score / strength).alias("rate")).attach(links, "inner").select("rate", link)
-        sent = sent.select(F.col("partner").alias("item"), (F.col("rate") * F.col("weight")).alias("received"))
-        updated = sent.unionByName(scores.table, allowMissingColumns=True).groupBy("item").agg(
-            F.max(strength).alias("strength"),
-            F.max(score).alias("former"),
-            (base + damping * F.sum("received")).alias("score"),
+    linked = nodes.where(F.col("num_links") > 0).select("item", "strength")
+    scores = _solve(linked, links, damping, tolerance).select("item", (F.col("score") * base).alias("score"))
+    return nodes.select("item", "num_links").join(scores, "item", "left").fillna({"score": base})
+
+
+def _solve(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Solve ``score = 1 + damping * received`` by conjugate gradients, with one pass over the links per step.
+
+    In terms of ``rate = score / strength`` the equations of an undirected graph are symmetric, so this takes fewer steps
+    than power iteration, above all on sparse graphs. The form, by Chronopoulos and Gear (1989), takes all sums at once.
+    """
+    strength, rate, residual = F.col("strength"), F.col("rate"), F.col("residual")
+    step = residual / strength
+    zero = F.lit(0.0)
+    state = Lookup.of(nodes.withColumns({"rate": zero, "residual": F.lit(1.0), "course": zero, "effect": zero}), "item")
+    carried = [name for name in state.table.columns if name != "item"]
+    former_error, stride = math.inf, 1.0
+    while True:
+        sent = state.select(step.alias("step")).attach(links, "inner").select("step", _each_link())
+        sent = sent.select(F.col("partner").alias("item"), (F.col("step") * F.col("weight")).alias("received"))
+        gathered = sent.unionByName(state.table, allowMissingColumns=True).groupBy("item").agg(
+            *(F.max(name).alias(name) for name in carried),
+            (F.max(residual) - damping * F.sum("received")).alias("step_effect"),
+        )
+        sums = {"error": F.sum(residual * step), "curvature": F.sum(F.col("step_effect") * step)}
+        state = Lookup.of(gathered, "item", worst=F.zeroifnull(F.max(F.abs(residual))), **sums)
+        if state.measured["worst"] <= tolerance:
+            return state.table.select("item", (rate * strength).alias("score"))
+
+        error = state.measured["error"]
+        momentum = error / former_error
+        former_error, stride = error, error / (state.measured["curvature"] - momentum * error / stride)
+        course, effect = step + momentum * F.col("course"), F.col("step_effect") + momentum * F.col("effect")
+        state = state.select(
+            strength,
+            (rate + stride * course).alias("rate"),
+            (residual - stride * effect).alias("residual"),
+            course.alias("course"),
+            effect.alias("effect"),
         )
-        scores = Lookup.of(updated, "item", moved=F.max(F.abs(score - F.col("former")) / score)).select(strength, score)
-        moved = scores.measured["moved"] or 0.0
 
-    ranked = nodes.select("item", "num_links").join(scores.table.select("item", "score"), "item", "left")
-    return ranked.fillna({"score": base})
+
+def _each_link() -> Column:
+    return F.inline(F.arrays_zip("partners", "weights")).alias("partner", "weight")

@@ -11,6 +11,8 @@ from ordermill.session import shuffle_partitions
 from ordermill.sources.workspace import pin
 
 _COPIES_PER_ROW = 10_000
+# In standard deviations of the number of tickets below the cut.
+_MARGIN = 8
 
 
 def stratified_sample(
@@ -29,10 +31,18 @@ def stratified_sample(
     # Hashing skips nulls, so their places are hashed too.
     ticket = F.xxhash64(F.lit(seed), "_copy", *values, *(F.isnull(name) for name in values))
     tickets = strata.attach(_numbered_copies(distinct).withColumn("_ticket", ticket), "inner")
-    ranked = with_running(tickets, [stratum], ["_ticket"], _ahead=sum_before(F.lit(1)))
+    ranked = with_running(_contenders(tickets, strata), [stratum], ["_ticket"], _ahead=sum_before(F.lit(1)))
     return ranked.where(F.col("_ahead") < F.col("_size")).select(*values, "num_rows")
 
 
+def _contenders(tickets: DataFrame, strata: Lookup) -> DataFrame:
+    """The tickets worth ranking: those not far above the expected cut or, should that leave too few, all of them."""
+    size = F.col("_size")
+    low = pin(tickets.where(F.col("_ticket") / 2.0**64 + 0.5 <= (size + _MARGIN * F.sqrt(size)) / F.col("num_rows")))
+    counted = strata.table.join(low.groupBy(*strata.keys).count(), list(strata.keys), "left")
+    return low if counted.where(F.zeroifnull("count") < F.least(size, "num_rows")).isEmpty() else tickets
+
+
 def _numbered_copies(distinct: DataFrame) -> DataFrame:
     """A row per copy, numbered in ``_copy``. The copies of a much repeated row are spread over many tasks."""
     count, first = F.col("_copies"), F.col("_first")

@@ -49,7 +49,8 @@ def revenue_by_region_as_of(current_orders: DataFrame, entries: DataFrame) -> Da
         F.count("*").alias("orders"), money.total("amount").alias("revenue")
     )
     latest = entries.groupBy("customer_id").agg(F.max(F.struct("valid_from", "region"))["region"].alias("now"))
-    roles = per_customer.join(latest, "customer_id", "left").unpivot(["orders", "revenue"], ["then", "now"], "role", "region")
+    both = per_customer.join(latest, "customer_id", "left")
+    roles = both.unpivot(["orders", "revenue"], ["then", "now"], "role", "region")
 
     measures = []
     for role in ("then", "now"):

@@ -10,6 +10,8 @@ WITH entries AS (
     WINDOW line AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
     QUALIFY row_number() OVER line = 1 OR region IS DISTINCT FROM lag(region) OVER line
 )
-SELECT customer_id, row_number() OVER versions AS version, region, valid_from, lead(valid_from) OVER versions AS valid_to
+SELECT
+    customer_id, row_number() OVER versions AS version, region,
+    valid_from, lead(valid_from) OVER versions AS valid_to
 FROM moves
 WINDOW versions AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)

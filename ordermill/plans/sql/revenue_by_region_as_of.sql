@@ -4,8 +4,10 @@ WITH placed AS (
     FROM stream_current_orders o
     LEFT JOIN customer_region_history past
         ON o.customer_id = past.customer_id
-        AND coalesce(past.valid_from, '-infinity') <= first_sent_at AND coalesce(past.valid_to, 'infinity') > first_sent_at
-    LEFT JOIN (SELECT * FROM customer_region_history WHERE valid_to IS NULL) latest ON o.customer_id = latest.customer_id
+        AND coalesce(past.valid_from, '-infinity') <= first_sent_at
+        AND coalesce(past.valid_to, 'infinity') > first_sent_at
+    LEFT JOIN (SELECT * FROM customer_region_history WHERE valid_to IS NULL) latest
+        ON o.customer_id = latest.customer_id
     WHERE status = 'completed'
 )
 SELECT
@@ -15,6 +17,8 @@ SELECT
     count(*) FILTER (NOT past) AS orders_now,
     coalesce(sum(amount::DECIMAL(28, 6)) FILTER (NOT past), 0)::DOUBLE AS revenue_now
 FROM (
-    SELECT region_then AS region, amount, true AS past FROM placed UNION ALL SELECT region_now, amount, false FROM placed
+    SELECT region_then AS region, amount, true AS past FROM placed
+    UNION ALL
+    SELECT region_now, amount, false FROM placed
 )
 GROUP BY region

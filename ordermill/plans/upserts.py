@@ -22,8 +22,9 @@ ORDER_KEY = ("order_id", "lone_message_id")
 MESSAGE_ORDER = ("sent_at", "message_id")
 
 # The envelope is that of the winning message, null for a row of the export. `first_version` is when the key appeared.
-_ORDERS = schemas.schema(schemas.CLEAN_ORDERS, schemas.ENVELOPE, lone_message_id=schemas.LONG, first_version=schemas.LONG)
-_CUSTOMERS = schemas.schema(schemas.CLEAN_CUSTOMERS, schemas.ENVELOPE, first_version=schemas.LONG)
+_ORIGIN = schemas.schema(schemas.ENVELOPE, first_version=schemas.LONG)
+_ORDERS = schemas.schema(schemas.CLEAN_ORDERS, _ORIGIN, lone_message_id=schemas.LONG)
+_CUSTOMERS = schemas.schema(schemas.CLEAN_CUSTOMERS, _ORIGIN)
 
 
 def open_order_table(spark: SparkSession, path: str, export: Callable[[], DataFrame] | None = None) -> StoredTable:

@@ -36,6 +36,7 @@ def amount_outliers(parsed: DataFrame, medians: MedianFill, factor: int = 20, mi
     judged = medians.per_group.where((F.col("num_values") >= min_amounts) & (F.col("median") > 0))
     orders = parsed.select("order_id", "customer_id", "product", "amount", "order_date")
     amount, median = F.col("amount"), F.col("product_median")
-    direction = F.when(money.exceeds(amount, median * factor), "high").when(money.exceeds(median, amount * factor), "low")
+    too_high, too_low = money.exceeds(amount, median * factor), money.exceeds(median, amount * factor)
+    direction = F.when(too_high, "high").when(too_low, "low")
     compared = judged.select(F.col("median").alias("product_median")).attach(orders, "inner")
     return compared.withColumn("direction", direction).dropna(subset="direction")

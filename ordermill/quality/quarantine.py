@@ -1,5 +1,6 @@
 """Setting aside the raw orders that cleaning would silently drop, fill, default or fail to match."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from ordermill.functions.cells import is_missing, is_unknown_status, names_that_
 from ordermill.functions.dates import parse_order_date
 from ordermill.functions.money import coerce_numeric
 from ordermill.operators.lookup import Lookup
+from ordermill.session import run_together
 from ordermill.sources import filesystem
 from ordermill.sources.tables import write_table
 from ordermill.sources.workspace import land
@@ -37,8 +39,7 @@ def find_faults(raw_orders: DataFrame, raw_customers: DataFrame, raw_products: D
         "bad_date": parse_order_date("order_date").isNull(),
         "bad_status": is_unknown_status("status"),
     }
-    judged = checked.withColumns(faults)
-    return judged.select(*raw_orders.columns, names_that_hold({name: F.col(name) for name in faults}).alias("reasons"))
+    return checked.select(*raw_orders.columns, names_that_hold(faults).alias("reasons"))
 
 
 def quarantine_orders(
@@ -47,7 +48,6 @@ def quarantine_orders(
     """Store faulty orders with their reasons in ``folder/quarantine``, and all others in ``folder/accepted``."""
     checked = land(find_faults(raw_orders, raw_customers, raw_products), "checked_orders")
     faulty = F.size("reasons") > 0
-    return SortedOrders(
-        accepted=write_table(checked.where(~faulty).drop("reasons"), filesystem.join(folder, "accepted")),
-        quarantined=write_table(checked.where(faulty), filesystem.join(folder, "quarantine")),
-    )
+    tables = {"accepted": checked.where(~faulty).drop("reasons"), "quarantine": checked.where(faulty)}
+    writes = (partial(write_table, rows, filesystem.join(folder, name)) for name, rows in tables.items())
+    return SortedOrders(*run_together(raw_orders.sparkSession, *writes))

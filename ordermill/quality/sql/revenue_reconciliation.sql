@@ -4,7 +4,8 @@ WITH dropped AS (
         coalesce(sum(amount::DECIMAL(28, 6)) FILTER (order_year_month IS NULL), 0)::DOUBLE AS monthly_revenue,
         coalesce(sum(amount::DECIMAL(28, 6)) FILTER (category IS NULL), 0)::DOUBLE AS category_performance,
         coalesce(sum(amount::DECIMAL(28, 6)) FILTER (region IS NULL), 0)::DOUBLE AS regional_analysis,
-        coalesce(sum(amount::DECIMAL(28, 6)) FILTER (customer_id || name || region IS NULL), 0)::DOUBLE AS customer_spend
+        coalesce(sum(amount::DECIMAL(28, 6)) FILTER (customer_id || name || region IS NULL), 0)::DOUBLE
+            AS customer_spend
     FROM completed_sales
 ), reported AS (
     SELECT 'monthly_revenue' AS report, sum(total_revenue) AS total FROM monthly_revenue

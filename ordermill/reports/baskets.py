@@ -75,7 +75,7 @@ def frequent_product_sets(bought: DataFrame, min_share: float = 0.01, min_buyers
     if counted["baskets"] < needed:
         found = bought.sparkSession.createDataFrame([], "items array<string>, freq long")
     else:
-        # The miner takes a share and rounds it up to a count; aiming half a buyer low makes that count exact.
+        # The miner takes the ceiling of a share as its count; aiming half a buyer low makes that count exact.
         found = FPGrowth(minSupport=(needed - 0.5) / counted["baskets"]).fit(baskets).freqItemsets
     return found.where(F.size("items") > 1).select(
         F.sort_array("items").alias("products"),

@@ -145,7 +145,9 @@ def monthly_churn_flow(orders: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
         F.when(F.coalesce(F.lead(month).over(history) > lapse, F.lit(True)), lapse).alias("lost_in"),
     )
     flows = steps.groupBy("month", "lost_in").agg(
-        F.count_if("is_new").alias("num_new"), F.count_if("is_return").alias("num_returned"), F.count("*").alias("buyers")
+        F.count_if("is_new").alias("num_new"),
+        F.count_if("is_return").alias("num_returned"),
+        F.count("*").alias("buyers"),
     )
     flows = pin(flows)
     losses = flows.dropna(subset="lost_in").select(F.col("lost_in").alias("month"), F.col("buyers").alias("num_lost"))

@@ -84,13 +84,13 @@ def rfm_scores(orders: DataFrame, levels: int = 5) -> DataFrame:
         "f_score": F.col("frequency").cast("double"),
         "m_score": money.comparable("monetary"),
     }
-    counts = buyers.withColumns(merits).unpivot([], list(merits), "measure", "merit").groupBy("measure", "merit").count()
-    ranked = with_running(counts, ["measure"], ["merit"], worse=sum_before("count"))
+    values = buyers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
+    ranked = with_running(values.groupBy("measure", "merit").count(), ["measure"], ["merit"], worse=sum_before("count"))
     score = 1 + F.floor(F.col("worse") * levels / buyers.agg(F.count("*")).scalar())
-    floors = ranked.withColumn("score", score).groupBy("measure", "score").agg(F.min("merit").alias("merit")).collect()
+    floors = ranked.withColumn("score", score).groupBy("measure", "score").agg(F.min("merit")).collect()
 
-    def reached(name: str) -> Column:
-        steps = ((merits[name] >= floor.merit).cast("int") for floor in floors if floor.measure == name)
-        return sum(steps, F.lit(0))
+    def highest_reached(name: str) -> Column:
+        reached = (F.when(merits[name] >= floor, level) for measure, level, floor in floors if measure == name)
+        return F.array_max(F.array(F.lit(1), *reached))
 
-    return buyers.withColumns({name: reached(name) for name in merits})
+    return buyers.withColumns({name: highest_reached(name) for name in merits})

@@ -5,34 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.cleaning.enrich import with_region
 from ordermill.cleaning.orders import completed_amount, completed_orders, is_completed, purchases
 from ordermill.functions import money
 from ordermill.functions.dates import month_start, year_month
 from ordermill.operators.columns import where_known
+from ordermill.operators.lookup import Lookup
 from ordermill.operators.sampling import stratified_sample
 from ordermill.operators.series import align_metrics
 from ordermill.reports.revenue import customers_per_region, revenue
-from ordermill.sources.workspace import pin
 
 # 2**14 registers: at most 16 KiB a sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def approx_regional_counts(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def approx_regional_counts(sales: DataFrame, regions: Lookup) -> DataFrame:
     """Exact customers and completed revenue per region, with estimated distinct orders and buyers."""
-    customers = pin(customers.select("customer_id", "region"))
-    sold = with_region(sales, customers).groupBy("region").agg(
+    sold = regions.attach(sales).groupBy("region").agg(
         revenue(completed_amount()).alias("total_revenue"),
         F.hll_sketch_estimate(_sketch(F.col("order_id"))).alias("approx_orders"),
         F.hll_sketch_estimate(_sketch(F.when(is_completed(), F.col("customer_id")))).alias("approx_buyers"),
     )
-    return align_metrics([customers_per_region(customers), sold], "region")
+    return align_metrics([customers_per_region(regions.table), sold], "region")
 
 
-def buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def buyer_sketches(orders: DataFrame, regions: Lookup) -> DataFrame:
     """Per ``region`` and ``month``, the number of purchases and a fixed-size, mergeable sketch of the ``buyers``."""
-    placed = with_region(purchases(orders), customers).dropna(subset="region")
+    placed = regions.attach(purchases(orders)).dropna(subset="region")
     return placed.groupBy("region", month_start("order_date").alias("month")).agg(
         F.count("*").alias("num_rows"), _sketch(F.col("customer_id")).alias("buyers")
     )

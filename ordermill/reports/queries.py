@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.functions import money
-from ordermill.operators import series
-from ordermill.operators.series import stack
+from ordermill.operators.series import align_metrics, stack
 from ordermill.reports import baskets, churn, customers, dashboard, estimates, products, revenue
 from ordermill.shop import Shop
 from ordermill.sources.tables import write_table
@@ -40,7 +39,7 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, orders, revenue and revenue per customer of each region."""
     shop = Shop(spark, data_dir)
-    return revenue.regional_analysis(shop.sales, shop.customers)
+    return revenue.regional_analysis(*shop.sales_and_regions())
 
 
 def customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,22 +50,20 @@ def customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct orders, of any status, in each region that has sales."""
     shop = Shop(spark, data_dir)
-    return revenue.sales_per_region(shop.sales, shop.customers).select("region", "num_orders")
+    return revenue.sales_per_region(*shop.sales_and_regions()).select("region", "num_orders")
 
 
 def revenue_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue of each region that has sales."""
     shop = Shop(spark, data_dir)
-    return revenue.sales_per_region(shop.sales, shop.customers).select("region", "total_revenue")
+    return revenue.sales_per_region(*shop.sales_and_regions()).select("region", "total_revenue")
 
 
 def signups_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ups beside completed revenue for every month that has either."""
     shop = Shop(spark, data_dir)
-    return series.align_metrics(
-        [customers.signups_per_month(shop.customers), revenue.monthly_revenue(shop.sales).toDF("month", "total_revenue")],
-        "month",
-    )
+    earned = revenue.monthly_revenue(shop.sales).withColumnRenamed("order_year_month", "month")
+    return align_metrics([customers.signups_per_month(shop.customers), earned], "month")
 
 
 def spend_per_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +80,13 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_regional_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per region with trailing 7-day and 90-day totals."""
     shop = Shop(spark, data_dir)
-    return revenue.rolling_regional_revenue(shop.sales, shop.customers)
+    return revenue.rolling_regional_revenue(*shop.sales_and_regions())
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and buyers by month, region and category, with all subtotals."""
     shop = Shop(spark, data_dir)
-    return revenue.revenue_cube(shop.sales, shop.customers)
+    return revenue.revenue_cube(*shop.sales_and_regions())
 
 
 def status_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +231,7 @@ def format_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of the top-customer and region panels."""
     shop = Shop(spark, data_dir)
     leaders = customers.top_customers(customers.customer_spend(shop.sales, shop.customers))
-    regions = revenue.regional_analysis(shop.sales, shop.customers)
+    regions = revenue.regional_analysis(*shop.sales_and_regions())
     panels = {
         "customers": dashboard.table_cells(leaders, "customer_id", ["name", "region", "total_spend", "churned"]),
         "regions": dashboard.table_cells(regions, "region", schemas.REGIONAL_ANALYSIS.names),
@@ -255,13 +252,13 @@ def customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_regional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional report with estimated distinct orders and buyers."""
     shop = Shop(spark, data_dir)
-    return estimates.approx_regional_counts(shop.sales, shop.customers)
+    return estimates.approx_regional_counts(*shop.sales_and_regions())
 
 
 def approx_buyers_by_period(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store monthly buyer sketches per region, and estimate distinct buyers of longer periods from them."""
     shop = Shop(spark, data_dir)
-    sketches = estimates.buyer_sketches(shop.parsed_orders, shop.customers)
+    sketches = estimates.buyer_sketches(shop.parsed_orders, shop.regions)
     return estimates.buyers_by_period(write_table(sketches, output or new_folder(spark, "buyer_sketches")))
 
 

@@ -1,18 +1,17 @@
 """Revenue by month, category and region.
 
-``sales`` is the table made by :func:`ordermill.cleaning.enrich.to_sales`: cleaned orders of every status, each counting
-as often as its product is listed in the catalog.
+``sales`` are cleaned orders of every status, each counting as often as its product is listed in the catalog, and
+``regions`` says where each customer is. Both come from :mod:`ordermill.cleaning.enrich`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.cleaning.enrich import with_region
 from ordermill.cleaning.orders import completed_amount, completed_orders, dated_completions
 from ordermill.functions import money
 from ordermill.functions.cells import CANCELLED, COMPLETED, PENDING, REFUNDED
 from ordermill.functions.dates import month_number, month_of_number, month_start, year_month
-from ordermill.operators.lookup import join_null_safe
+from ordermill.operators.lookup import Lookup
 from ordermill.operators.series import align_metrics, fill_calendar
 from ordermill.sources.workspace import pin
 
@@ -81,22 +80,21 @@ def customers_per_region(customers: DataFrame) -> DataFrame:
     return customers.dropna(subset="region").groupBy("region").agg(F.count("customer_id").alias("num_customers"))
 
 
-def sales_per_region(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_per_region(sales: DataFrame, regions: Lookup) -> DataFrame:
     """Per region, the distinct order ids of every status (``num_orders``) and the completed ``total_revenue``."""
-    placed = with_region(sales, customers).dropna(subset="region")
+    placed = regions.attach(sales).dropna(subset="region")
     return placed.groupBy("region").agg(
         F.count_distinct("order_id").alias("num_orders"), revenue(completed_amount()).alias("total_revenue")
     )
 
 
-def regional_analysis(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def regional_analysis(sales: DataFrame, regions: Lookup) -> DataFrame:
     """Customers, orders, completed revenue and revenue per customer of each region.
 
     Orders of unknown customers reach no region. The ratio divides by all customers, not only buyers.
     """
-    customers = pin(customers.select("customer_id", "region"))
-    regions = align_metrics([customers_per_region(customers), sales_per_region(sales, customers)], "region")
-    return regions.withColumn("avg_revenue_per_customer", money.safe_ratio("total_revenue", "num_customers"))
+    report = align_metrics([customers_per_region(regions.table), sales_per_region(sales, regions)], "region")
+    return report.withColumn("avg_revenue_per_customer", money.safe_ratio("total_revenue", "num_customers"))
 
 
 def monthly_revenue_growth(monthly: DataFrame) -> DataFrame:
@@ -120,39 +118,41 @@ def monthly_revenue_growth(monthly: DataFrame) -> DataFrame:
     )
 
 
-def daily_regional_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Completed ``revenue`` per ``region`` and ``day``, from the region's first sale to its last, empty days included."""
-    placed = with_region(dated_completions(sales), customers).dropna(subset="region")
+def daily_regional_revenue(sales: DataFrame, regions: Lookup) -> DataFrame:
+    """Completed ``revenue`` per ``region`` and ``day``, for every day from the region's first sale to its last."""
+    placed = regions.attach(dated_completions(sales)).dropna(subset="region")
     days = pin(placed.groupBy("region", F.col("order_date").alias("day")).agg(revenue().alias("revenue")))
     return fill_calendar(days, "day", ["region"])
 
 
-def rolling_regional_revenue(sales: DataFrame, customers: DataFrame, spans: tuple[int, ...] = (7, 90)) -> DataFrame:
+def rolling_regional_revenue(sales: DataFrame, regions: Lookup, spans: tuple[int, ...] = (7, 90)) -> DataFrame:
     """Each region's daily revenue with its total over the last so many calendar days, the day itself included."""
     by_day = Window.partitionBy("region").orderBy("day")
     trailing = {f"revenue_{days}d": money.total("revenue", over=by_day.rowsBetween(1 - days, 0)) for days in spans}
-    return daily_regional_revenue(sales, customers).withColumns(trailing)
+    return daily_regional_revenue(sales, regions).withColumns(trailing)
 
 
-def revenue_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def revenue_cube(sales: DataFrame, regions: Lookup) -> DataFrame:
     """Completed revenue, orders and exact distinct buyers for every combination of month, region and category.
 
-    ``rolled_up`` tells subtotals from true nulls: 4 is added if months are summed over, 2 for regions, 1 for categories.
+    ``rolled_up`` tells subtotals from true nulls: it adds 4 if months are summed over, 2 for regions, 1 for categories.
     A buyer has one region, so buyers add up across regions and only four of the eight levels need a distinct count.
     """
     totals = [money.total("total_revenue").alias("total_revenue"), F.sum("num_orders").alias("num_orders")]
     cells = (
-        completed_orders(sales)
-        .groupBy("customer_id", month_start("order_date").alias("month"), "category")
+        regions.attach(completed_orders(sales))
+        .groupBy("customer_id", "region", month_start("order_date").alias("month"), "category")
         .agg(revenue().alias("total_revenue"), count_orders().alias("num_orders"))
     )
-    # Even the largest account now has just one row per month and category, so this join is not skewed.
-    cells = join_null_safe(cells, customers.select("customer_id", "region"), ["customer_id"])
-    levels = [["region", "month", "category"], ["region", "month"], ["region", "category"], ["region"]]
-    by_region = cells.groupingSets(levels, "month", "region", "category").agg(
-        F.grouping_id().alias("level"), *totals, F.count_distinct("customer_id").alias("num_buyers")
+    # Even the largest account now has one row per month and category, so all further work can be placed by customer.
+    cells = cells.repartition("customer_id")
+    level = F.col("level")
+    levels = cells.withColumn("level", F.explode(F.lit([0, 1, 4, 5]))).withColumns(
+        {"month": F.when(level < 4, F.col("month")), "category": F.when(level % 2 == 0, F.col("category"))}
     )
     cell = ["level", "month", "category"]
+    buyers = levels.groupBy("customer_id", "region", *cell).agg(*totals)
+    by_region = buyers.groupBy("region", *cell).agg(*totals, F.count("customer_id").alias("num_buyers"))
     cube = by_region.groupingSets([[*cell, "region"], cell], *cell, "region").agg(
         F.grouping("region").alias("all_regions"), *totals, F.sum("num_buyers").alias("num_buyers")
     )

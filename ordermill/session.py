@@ -1,10 +1,11 @@
-"""A Spark session with the settings that suit these jobs. The library also works on any other session."""
+"""A Spark session that suits these jobs, and helpers for running work on it. Any other session works as well."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -13,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Long-running feed jobs checkpoint in every batch; let Spark drop the files that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates hundreds of classes. Keeping them spares later batches the compiling and the JVM's warm-up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression more than doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions to executors with the tasks that use them, sparing an install there."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark steps side by side, so that one's narrow stages do not leave the cluster idle.
 

@@ -38,6 +38,11 @@ class Shop:
         """One cleaned row per customer."""
         return clean_customers(self.table("raw_customers"))
 
+    @cached_property
+    def regions(self) -> Lookup:
+        """The region of each customer."""
+        return enrich.customer_regions(self.customers)
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The catalog, with numeric prices."""
@@ -67,3 +72,7 @@ class Shop:
     def sales(self) -> DataFrame:
         """Cleaned orders with their ``category`` and number of ``listings``."""
         return enrich.to_sales(*run_together(self.spark, lambda: self.orders, lambda: self.listings))
+
+    def sales_and_regions(self) -> list[DataFrame | Lookup]:
+        """The two inputs of the regional reports, prepared side by side."""
+        return run_together(self.spark, lambda: self.sales, lambda: self.regions)

@@ -20,7 +20,7 @@ def csv_path(folder: str, name: str) -> str:
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str], *options: object) -> str:
-    """A digest of the names, sizes and modification times of the files at ``paths``, a job's options and its version."""
+    """A digest of the names, sizes and dates of the files at ``paths``, a job's options and the library's version."""
     listing = [(str(path), filesystem.entries(spark, path)) for path in paths]
     return hashlib.sha256(repr((listing, options, __version__)).encode()).hexdigest()
 

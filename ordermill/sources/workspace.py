@@ -47,7 +47,7 @@ def pin_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
 def land(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` as Parquet and read them back.
 
-    Suits wide tables that are scanned several times: unlike a checkpoint, the copy can be split anew and read by column.
+    Suits wide tables that are scanned often: unlike a checkpoint, the copy can be split anew and read by column.
     """
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder)

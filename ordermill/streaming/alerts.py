@@ -29,41 +29,47 @@ class ChurnAlerts(FeedJob):
     """
 
     def open_tables(self) -> None:
-        # A customer has at most one entry per calendar day. Purchases without a customer, under the null id, tell the time.
-        self.purchases = self.table("purchases", schemas.schema(customer_id=TEXT, days=ArrayType(DATE)), ["customer_id"])
-        self.export_end = self.table("export_end", schemas.schema(day=DATE))
+        # A customer has at most one entry per calendar day. The null customer's days only serve to tell the time.
+        purchases = schemas.schema(customer_id=TEXT, days=ArrayType(DATE))
         alerts = schemas.schema(customer_id=TEXT, last_order_date=DATE, churned_on=DATE, returned_on=DATE)
+        self.purchases = self.table("purchases", purchases, ["customer_id"])
+        self.export_end = self.table("export_end", schemas.schema(day=DATE))
         self.alerts = self.table("alerts", alerts)
         if self.export_end.version < 0:
-            # Any gap before a customer's last exported purchase closed before the export ended, so only that one matters.
-            last = _dated_purchases(self.shop.parsed_orders).groupBy("customer_id").agg(F.array(F.max("day")).alias("days"))
-            self.purchases.replace(last, version=0)
+            # Any gap before a customer's last exported purchase closed before the export ended, so it can be ignored.
+            buyers = _purchase_days(self.shop.parsed_orders).groupBy("customer_id")
+            self.purchases.replace(buyers.agg(F.array(F.max("day")).alias("days")), version=0)
             self.export_end.replace(self._today(), version=0)
 
     def stream(self) -> DataFrame:
-        return _dated_purchases(parse_orders(self.shop.feed("order_feed")))
+        return _purchase_days(parse_orders(self.shop.feed("order_feed")))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = Lookup.of(batch.groupBy("customer_id").agg(F.collect_set("day").alias("days")), "customer_id")
         together = arrived.select().attach(self.purchases.read(), "left_semi").union(arrived.table)
         days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
         self.purchases.upsert(together.groupBy("customer_id").agg(days.alias("days")), version)
+        self.alerts.replace(self._due_alerts(), version)
 
-        buyers = self.purchases.read().dropna(subset="customer_id")
-        gaps = buyers.select("*", F.posexplode("days").alias("place", "last_order_date"))
-        gaps = gaps.withColumns(
-            {"churned_on": F.date_add("last_order_date", ACTIVE_DAYS + 1), "returned_on": F.get("days", F.col("place") + 1)}
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _due_alerts(self) -> DataFrame:
+        gaps = (
+            self.purchases.read()
+            .dropna(subset="customer_id")
+            .select("*", F.posexplode("days").alias("place", "last_order_date"))
+            .withColumn("churned_on", F.date_add("last_order_date", ACTIVE_DAYS + 1))
+            .withColumn("returned_on", F.get("days", F.col("place") + 1))
         )
         churned_on, returned_on = F.col("churned_on"), F.col("returned_on")
         due = (churned_on > self.export_end.read().scalar()) & (churned_on <= self._today().scalar())
-        self.alerts.replace(gaps.where(due & (returned_on.isNull() | (returned_on > churned_on))), version)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+        return gaps.where(due & (returned_on.isNull() | (returned_on > churned_on)))
 
     def _today(self) -> DataFrame:
-        """The ``day`` of the latest purchase, or the start of the calendar before the first."""
-        return self.purchases.read().agg(F.coalesce(F.max(F.array_max("days")), F.to_date(F.lit("0001-01-01"))).alias("day"))
+        """The ``day`` of the latest purchase or, before the first, the start of the calendar."""
+        latest = F.coalesce(F.max(F.array_max("days")), F.lit("0001-01-01").cast("date"))
+        return self.purchases.read().agg(latest.alias("day"))
 
 
 class StalledOrders(FeedJob):
@@ -106,7 +112,9 @@ class SignupOrders(FeedJob):
     def open_tables(self) -> None:
         # An event is a sign-up, with a message id, or an order message, with an order id; `at` is in microseconds.
         self.events = self.table("events", schemas.schema(customer_id=TEXT, at=LONG, message_id=LONG, order_id=TEXT))
-        signups = schemas.schema(message_id=LONG, customer_id=TEXT, signed_up_at=INSTANT, num_orders=LONG, first_order_at=INSTANT)
+        signups = schemas.schema(
+            message_id=LONG, customer_id=TEXT, signed_up_at=INSTANT, num_orders=LONG, first_order_at=INSTANT
+        )
         self.signups = self.table("signups", signups, ["message_id"])
 
     def stream(self) -> DataFrame:
@@ -118,11 +126,7 @@ class SignupOrders(FeedJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.events.upsert(batch, version)
-        reach = batch.groupBy("customer_id").agg((F.min("at") - WEEK_MICROS).alias("since"), F.max("at").alias("until"))
-        until = F.col("until") + F.when(F.col("order_id").isNull(), 0).otherwise(WEEK_MICROS)
-        events = Lookup.of(reach, "customer_id").attach(self.events.read(), "inner")
-        events = pin(events.where(F.col("at").between(F.col("since"), until)).drop("since", "until"))
-
+        events = pin(self._events_around(batch))
         signups = events.select("customer_id", "at", "message_id").dropna().distinct()
         newcomers = Lookup.of(signups.select("customer_id").distinct(), "customer_id")
         orders = newcomers.attach(events.select("customer_id", "at", "order_id").dropna(), "left_semi")
@@ -131,6 +135,16 @@ class SignupOrders(FeedJob):
     def result(self) -> DataFrame:
         return self.signups.read()
 
+    def _events_around(self, batch: DataFrame) -> DataFrame:
+        """The stored sign-ups whose week can hold an event of the batch, and all order messages of those weeks."""
+        at = F.col("at")
+        reach = batch.groupBy("customer_id").agg((F.min(at) - WEEK_MICROS).alias("since"), F.max(at).alias("until"))
+        reach = Lookup.of(reach, "customer_id", earliest=F.min("since"))
+        # A constant bound lets the scan skip the files of old batches.
+        events = reach.attach(self.events.read().where(at >= F.lit(reach.measured["earliest"])), "inner")
+        until = F.col("until") + F.when(F.col("order_id").isNull(), 0).otherwise(WEEK_MICROS)
+        return events.where(at.between(F.col("since"), until)).drop("since", "until")
+
 
 def order_timelines(events: DataFrame) -> DataFrame:
     """Per order: when it was first pending, when it first had another status from then on, and its last message."""
@@ -146,7 +160,7 @@ def order_timelines(events: DataFrame) -> DataFrame:
 
 
 def orders_after_signup(signups: DataFrame, orders: DataFrame, span: int = WEEK_MICROS) -> DataFrame:
-    """For each sign-up, the distinct orders with a message in the ``span`` microseconds from it, and the first such time.
+    """For each sign-up, the distinct orders with a message within ``span`` microseconds, and the first such time.
 
     Sign-ups and orders are not paired. An order counts for any sign-up in certain stretches of time, so it adds 1 where
     a stretch begins and takes it away where it ends, and a sign-up reads the running sum at its own moment.
@@ -166,9 +180,8 @@ def orders_after_signup(signups: DataFrame, orders: DataFrame, span: int = WEEK_
     line = steps.withColumn("turn", F.lit(0))
     for turn, rows in enumerate((signups, messages), start=1):
         line = line.unionByName(rows.withColumn("turn", F.lit(turn)), allowMissingColumns=True)
-    line = with_running(
-        line, ["customer_id"], ["at", "turn", "message_id"], num_orders=sum_before("step"), next_at=min_after("ordered_at")
-    )
+    in_turn = ["at", "turn", "message_id"]
+    line = with_running(line, ["customer_id"], in_turn, num_orders=sum_before("step"), next_at=min_after("ordered_at"))
     return line.dropna(subset="message_id").select(
         "message_id",
         "customer_id",
@@ -178,5 +191,5 @@ def orders_after_signup(signups: DataFrame, orders: DataFrame, span: int = WEEK_
     )
 
 
-def _dated_purchases(parsed: DataFrame) -> DataFrame:
+def _purchase_days(parsed: DataFrame) -> DataFrame:
     return dated_completions(parsed).select("customer_id", F.col("order_date").alias("day"))

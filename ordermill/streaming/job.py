@@ -56,9 +56,13 @@ class FeedJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start following the feeds, with a trigger such as ``processingTime="5 minutes"``."""
-        writer = self.stream().writeStream.outputMode(self.output_mode).option("checkpointLocation", self.path("stream"))
-        # Pinning runs the stateful operators exactly once, however often a job reads the batch, or if it skips it.
-        writer = writer.foreachBatch(lambda batch, number: self.apply(pin(batch), number + 1))
+        writer = (
+            self.stream()
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.path("stream"))
+            # Pinning runs the stateful operators exactly once, however often a job reads the batch, or if it skips it.
+            .foreachBatch(lambda batch, number: self.apply(pin(batch), number + 1))
+        )
         with _unless_configured(self.spark, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -16,6 +16,14 @@ from ordermill.plans.upserts import ORDER_KEY, current_orders
 from ordermill.streaming.job import FeedJob
 
 _CLEAN_MESSAGES = schemas.schema(schemas.ENVELOPE, schemas.CLEAN_ORDERS)
+_DAILY_COUNTS = (
+    "num_deliveries",
+    "num_messages",
+    "num_without_ids",
+    "num_bad_amounts",
+    "num_bad_dates",
+    "num_bad_statuses",
+)
 
 
 class CleanOrders(FeedJob):
@@ -57,10 +65,9 @@ class QualityMonitor(FeedJob):
     """Counts, per UTC day of sending, the deliveries, the distinct messages, and the messages with each fault."""
 
     output_mode = "complete"
-    _COUNTS = ("num_deliveries", "num_messages", "num_without_ids", "num_bad_amounts", "num_bad_dates", "num_bad_statuses")
 
     def open_tables(self) -> None:
-        self.days = self.table("days", schemas.schema(day=schemas.DATE, **dict.fromkeys(self._COUNTS, schemas.LONG)))
+        self.days = self.table("days", schemas.schema(day=schemas.DATE, **dict.fromkeys(_DAILY_COUNTS, schemas.LONG)))
 
     def stream(self) -> DataFrame:
         feed = self.shop.feed("order_feed").withColumn("day", utc_day("sent_at"))
@@ -75,7 +82,7 @@ class QualityMonitor(FeedJob):
             is_unknown_status("status").alias("num_bad_statuses"),
         )
         marks = deliveries.unionByName(judged.dropDuplicates(["message_id"]), allowMissingColumns=True)
-        return marks.groupBy("day").agg(*(F.count_if(name).alias(name) for name in self._COUNTS))
+        return marks.groupBy("day").agg(*(F.count_if(name).alias(name) for name in _DAILY_COUNTS))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.days.replace(batch.hint("rebalance"), version)

@@ -39,7 +39,9 @@ class DailyCategorySales(FeedJob):
     """Gross completions per UTC day of sending and category: every completed message counts, and none is taken back."""
 
     def open_tables(self) -> None:
-        totals = schemas.schema(day=DATE, category=TEXT, total_revenue=MONEY, num_amounts=LONG, num_orders=LONG, num_rows=LONG)
+        totals = schemas.schema(
+            day=DATE, category=TEXT, total_revenue=MONEY, num_amounts=LONG, num_orders=LONG, num_rows=LONG
+        )
         self.totals = self.table("totals", totals)
 
     def stream(self) -> DataFrame:
@@ -60,7 +62,8 @@ class RegionalCustomers(FeedJob):
 
     def open_tables(self) -> None:
         self.customers = upserts.open_customer_table(self.spark, self.path("customers"), lambda: self.shop.customers)
-        self.regions = self.table("regions", schemas.schema(region=TEXT, num_rows=LONG, num_valid_emails=LONG, num_new=LONG))
+        counts = schemas.schema(region=TEXT, num_rows=LONG, num_valid_emails=LONG, num_new=LONG)
+        self.regions = self.table("regions", counts)
         self._count(self.customers.read(0).withColumn("sign", F.lit(1)), version=0)
 
     def stream(self) -> DataFrame:

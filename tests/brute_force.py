@@ -43,7 +43,7 @@ def pagerank(weights: np.ndarray, damping: float = 0.85) -> np.ndarray:
 
 def csv_records(content: str) -> list[list[str]] | None:
     """The records that the standard library reads, without blank lines; ``None`` if a quote never closes."""
-    lines = (content.removeprefix("﻿") + "\nend of file").split("\n")
+    lines = (content.removeprefix("\ufeff") + "\nend of file").split("\n")
     reader = csv.reader(line + "\n" for line in lines)
     records = [record for record in reader if lines[reader.line_num - 1].strip(WHITE_SPACE)]
     return records[:-1] if records[-1] == ["end of file"] else None

@@ -11,12 +11,18 @@ from ordermill import schemas
 
 CUSTOMER_IDS = [str(number) for number in range(90, 130)] + [None, "NULL", " ", " 97", "97.0"]
 PRODUCTS = [f"Lamp {letter}" for letter in "ABCDEFGHIJ"] + [None, "n/a", " ", "lamp a", 'Rug, "big"\nblue', "Café Ø"]
-NAMES = ["Kraal Co", " kraal co　", "Émile", "Émile", "emile", "Zoë J.", "a\\b", "Ada\nLin", " None ", "\t", None]
+NAMES = [
+    "Kraal Co", " kraal co\u3000", "Émile", "E\u0301mile", "emile", "Zoë J.", "a\\b", "Ada\nLin", " None ", "\t", None
+]
 EMAILS = ["a@b", " A@Example.test\xa0", "a@example.test", "b@example.test", "nobody", " NULL ", "", " ", None]
-REGIONS = ["North", "North", " North ", "north", "Île Sud", "West Coast", "Unknown", " nan ", " NA ", "NA", " ", None]
+REGIONS = [
+    "North", "North", " North\u2003", "north", "Île Sud", "West Coast", "Unknown", " nan ", " NA ", "NA", " ", None
+]
 AMOUNTS = ["10", "10.00", "20.01", "19.9", " 5. ", ".5", "+1E2", "-5", "0", "400.2", "1.005", "99999.99", "99999.98"]
 JUNK_AMOUNTS = [None, "", "NaN", "Infinity", "1e999", "12d", "$9.50", "9,50", "0x10", "١٢", " "]
-STATUSES = ["completed"] * 6 + [" Done\t", "COMPLETE", "pending", "In Progress", "canceled", "Refund", "lost", " ", None]
+STATUSES = ["completed"] * 6 + [
+    " Done\t", "COMPLETE", "pending", "In Progress", "canceled", "Refund", "lost", " ", None
+]
 JUNK_DATES = [None, "N/A", " ", "2024-02-30", "31/11/2024", "13-01-2024", "0000-01-01", "1/2/24", "2024-01-02 10:00"]
 
 _FIRST_DAY = date(2023, 1, 1)
@@ -47,14 +53,21 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def feed(size: int, body) -> list[tuple]:
         messages = []
         for message_id in chance.sample(range(10 * size), size):
-            sent_at = _FEED_START + timedelta(hours=84 * chance.randrange(40), microseconds=chance.choice([0, 0, 1, -1]))
+            sent_at = _FEED_START + timedelta(
+                hours=84 * chance.randrange(40), microseconds=chance.choice([0, 0, 1, -1])
+            )
             messages.append((message_id, sent_at, *body(sent_at.date())))
         messages += chance.choices(messages, k=size // 5)
         chance.shuffle(messages)
         return messages
 
     # Steps of 13 days, shifted by one at times, make gaps of exactly 90, 91 and 92 days common.
-    days = [_FIRST_DAY + timedelta(days=13 * step + shift) for step in range(56) if not 20 < step < 28 for shift in (0, 0, 1)]
+    days = [
+        _FIRST_DAY + timedelta(days=13 * step + shift)
+        for step in range(56)
+        if not 20 < step < 28
+        for shift in (0, 0, 1)
+    ]
     orders = [order(range(600), chance.choice(days)) for _ in range(700)]
     customers = [customer(["89", *CUSTOMER_IDS], chance.choice(days[:30:6])) for _ in range(130)]
     products = [
@@ -67,6 +80,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_orders": orders + orders[:40] + [tuple(schemas.RAW_ORDERS.names)] * 2,
         "raw_customers": customers + customers[:10] + [tuple(schemas.RAW_CUSTOMERS.names)] * 2,
         "raw_products": products + products[:2],
-        "order_feed": feed(400, lambda day: order(range(540, 660), day - timedelta(days=chance.choice([0, 0, 0, 200])))),
+        "order_feed": feed(
+            400, lambda day: order(range(540, 660), day - timedelta(days=chance.choice([0, 0, 0, 200])))
+        ),
         "customer_feed": feed(150, lambda day: customer(newcomers, chance.choice([day, day, days[0]]))),
     }

@@ -30,7 +30,7 @@ def settings(spark, values):
 
 
 def stopping_at_each_commit(job):
-    """Run ``job`` until it finishes, stopping it once before each commit, when the data is written but does not count."""
+    """Run ``job`` until it finishes, stopping it once between each write and its commit."""
     touch, interrupted = filesystem.touch, set()
 
     def touch_or_stop(spark, path):

@@ -15,7 +15,10 @@ from tests.support import assert_rows
 
 def test_the_latest_row_of_a_customer_wins_and_typed_ids_keep_their_type(spark):
     raw = spark.createDataFrame(
-        [(7, " Ines ", "INES@EXAMPLE.TEST", "Coast", "2023-01-01"), (7, "Ines", "Ines@example.test", "Hills", "2023-02-01")],
+        [
+            (7, " Ines ", "INES@EXAMPLE.TEST", "Coast", "2023-01-01"),
+            (7, "Ines", "Ines@example.test", "Hills", "2023-02-01"),
+        ],
         "customer_id long, name string, email string, region string, signup_date string",
     )
     cleaned = clean_customers(raw)
@@ -64,7 +67,11 @@ def test_customer_rules_for_absent_columns_are_skipped(spark):
 
 def test_typed_orders_are_filled_with_their_products_median(spark):
     raw = spark.createDataFrame(
-        [(1, 5, "Mug", 10.0, "2023-01-01", "done"), (2, 5, "Mug", float("nan"), "2/1/2023", "?"), (3, 5, "Mug", 30.0, "x", "Refund")],
+        [
+            (1, 5, "Mug", 10.0, "2023-01-01", "done"),
+            (2, 5, "Mug", float("nan"), "2/1/2023", "?"),
+            (3, 5, "Mug", 30.0, "x", "Refund"),
+        ],
         "order_id long, customer_id long, product string, amount double, order_date string, status string",
     )
     expected = [
@@ -76,7 +83,11 @@ def test_typed_orders_are_filled_with_their_products_median(spark):
 
 
 def test_rows_without_any_id_are_dropped_before_medians_are_taken(spark):
-    rows = [("NA", None, "Mug", "900", None, None), (None, " ", "Mug", "4", None, None), ("1", None, "Mug", "tbd", None, None)]
+    rows = [
+        ("NA", None, "Mug", "900", None, None),
+        (None, " ", "Mug", "4", None, None),
+        ("1", None, "Mug", "tbd", None, None),
+    ]
     cleaned = clean_orders(spark.createDataFrame(rows, schemas.RAW_ORDERS))
     assert_rows(cleaned.select("order_id", "customer_id", "amount"), [(None, " ", 4.0), ("1", None, 4.0)])
 
@@ -93,7 +104,9 @@ def test_required_order_columns_are_named(spark, absent):
 
 
 def test_joins_match_null_to_null_multiply_by_listings_and_suffix_clashing_names(spark):
-    orders = spark.createDataFrame([(None, "Mug", "o1"), ("9", None, "o2")], "customer_id string, product string, note string")
+    orders = spark.createDataFrame(
+        [(None, "Mug", "o1"), ("9", None, "o2")], "customer_id string, product string, note string"
+    )
     customers = spark.createDataFrame([(None, "c")], "customer_id string, note string")
     catalog = spark.createDataFrame([("Mug", "p"), ("Mug", "p"), ("mug", "q")], "product_name string, note string")
     enriched = enrich.enrich_orders(orders, customers, catalog)

@@ -151,7 +151,9 @@ def test_a_restart_redoes_only_unfinished_and_outdated_outputs(spark, tmp_path,
     assert rewritten() == set(REPORTS)
     (raw / "orders.csv").write_text(ORDERS.splitlines()[0])
     assert rewritten() == set(OUTPUTS)
-    assert ("monthly_revenue", "order_year_month,total_revenue", 0, 0.0) in rows_of(raw_to_reports(spark, raw, processed))
+    assert (
+        "monthly_revenue", "order_year_month,total_revenue", 0, 0.0
+    ) in rows_of(raw_to_reports(spark, raw, processed))
 
 
 @pytest.mark.parametrize(
@@ -184,7 +186,23 @@ def test_single_file_reports_from_other_tools_load(spark, tmp_path):
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    texts = [" ", "\t7 ", "#1", 'a "b"', '"', '""', "a\\", '\\"', "a,b", "a\nb", "a\r\nb", "a\r", "﻿é🌿", "x" * 100_000, None]
+    texts = [
+        " ",
+        "\t7 ",
+        "#1",
+        'a "b"',
+        '"',
+        '""',
+        "a\\",
+        '\\"',
+        "a,b",
+        "a\nb",
+        "a\r\nb",
+        "a\r",
+        "\ufeffé🌿",
+        "x" * 100_000,
+        None,
+    ]
     rows = [(left, right) for left in texts for right in texts]
     write_csv(spark.createDataFrame(rows, "left string, `right.side` string"), tmp_path)
     assert_rows(load_csv(spark, tmp_path), rows)
@@ -192,7 +210,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_uneven_lines(spark, tmp_path, multi_line):
-    (tmp_path / "short.csv").write_bytes("﻿a,b,a\r\n1,NA,3\r\n\r\n  \r\n4\r\n , ,\r\na,b,a\r\n".encode())
+    (tmp_path / "short.csv").write_bytes("\ufeffa,b,a\r\n1,NA,3\r\n\r\n  \r\n4\r\n , ,\r\na,b,a\r\n".encode())
     loaded = load_csv(spark, tmp_path / "short.csv", multi_line=multi_line)
     assert loaded.columns == ["a", "b", "a_3"]
     assert_rows(loaded, [("1", None, "3"), ("4", None, None), (" ", " ", None), ("a", "b", "a")])

@@ -57,13 +57,17 @@ def test_buyers_by_period(spark, shop, tmp_path):
            )
            WHERE region IS NOT NULL GROUP BY ALL""",
     )
-    assert rows_of(queries.approx_buyers_by_period(spark, shop, str(tmp_path))) == [(*row[:3], about(row[3])) for row in exact]
+    assert rows_of(
+        queries.approx_buyers_by_period(spark, shop, str(tmp_path))
+    ) == [(*row[:3], about(row[3])) for row in exact]
     assert all(len(row.buyers) < 20_000 for row in spark.read.parquet(str(tmp_path)).collect())
 
 
 def test_order_value_percentiles(spark, shop, amounts_by_category):
     rows = rows_of(queries.approx_order_value_percentiles(spark, shop))
-    assert Counter(row[:2] for row in rows) == Counter((name, p) for name in amounts_by_category for p in (25, 50, 75, 90, 99))
+    assert Counter(row[:2] for row in rows) == Counter(
+        (name, p) for name in amounts_by_category for p in (25, 50, 75, 90, 99)
+    )
     for category, percentile, num_rows, amount in rows:
         amounts = amounts_by_category[category]
         assert num_rows == len(amounts)

@@ -28,19 +28,24 @@ def check(spark, request):
 def test_missing_markers_match_exactly(check):
     kept = [" ", " NA", "na", "Null", "N/A ", "0", "NAN"]
     check(cells.null_if_missing, {**dict.fromkeys([*cells.MISSING_MARKERS, None]), **dict(zip(kept, kept))})
-    check(lambda cell: cells.null_if_missing(cell, ["?", "keine Angabe ä"]), {"?": None, "keine Angabe ä": None, "NA": "NA"})
+    check(
+        lambda cell: cells.null_if_missing(cell, ["?", "keine Angabe ä"]),
+        {"?": None, "keine Angabe ä": None, "NA": "NA"},
+    )
 
 
 def test_white_space_is_that_of_unicode(check):
     separators = set("\x1c\x1d\x1e\x1f")
     assert set(cells.WHITE_SPACE) == {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()} - separators
-    check(cells.strip, {**{f"{space}a{space}b{space}": f"a{space}b" for space in cells.WHITE_SPACE}, "​": "​"})
-    check(cells.is_blank, {**dict.fromkeys(cells.WHITE_SPACE, True), "": False, " a": False, "​": False})
+    check(
+        cells.strip, {**{f"{space}a{space}b{space}": f"a{space}b" for space in cells.WHITE_SPACE}, "\u200b": "\u200b"}
+    )
+    check(cells.is_blank, {**dict.fromkeys(cells.WHITE_SPACE, True), "": False, " a": False, "\u200b": False})
 
 
 def test_statuses(check):
     expected = {
-        "done": "completed", "Complete": "completed", "　cOmPlEtEd\n": "completed", "CANCELED": "cancelled",
+        "done": "completed", "Complete": "completed", "\u3000cOmPlEtEd\n": "completed", "CANCELED": "cancelled",
         " cancelled": "cancelled", "Refund": "refunded", "refunded": "refunded", "In Progress": "pending",
         "completed!": "pending", "undone": "pending", "": "pending", None: "pending",
     }
@@ -87,7 +92,9 @@ def test_signup_dates_are_year_first_only(check):
 
 def test_calendar_helpers(spark, check):
     check(dates.year_month, {date(2023, 12, 31): "2023-12", date(987, 1, 1): "0987-01", None: None}, "date")
-    check(lambda day: dates.month_of_number(dates.month_number(day) + 1), {date(2023, 12, 31): date(2024, 1, 1)}, "date")
+    check(
+        lambda day: dates.month_of_number(dates.month_number(day) + 1), {date(2023, 12, 31): date(2024, 1, 1)}, "date"
+    )
     instants = [datetime(year, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc) for year in (1969, 2024)]
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         days = spark.createDataFrame([(at,) for at in instants], "at timestamp").select(dates.utc_day("at")).collect()
@@ -95,8 +102,28 @@ def test_calendar_helpers(spark, check):
 
 
 def test_amounts(check):
-    readable = {"12.50": 12.5, "-5": -5.0, "5.": 5.0, ".5": 0.5, "+1E2": 100.0, "99e-2": 0.99, " 7\t": 7.0, "007": 7.0}
-    unreadable = [None, "", " ", ".", "-", "12d", "2f", "0x1p3", "1e999", "Infinity", "NaN", "$9", "9,5", "1.2.3", "1 2", "1\x01", "1٢"]
+    readable = {
+        "12.50": 12.5, "-5": -5.0, "5.": 5.0, ".5": 0.5, "+1E2": 100.0, "99e-2": 0.99, "\u20037\t": 7.0, "007": 7.0
+    }
+    unreadable = [
+        None,
+        "",
+        " ",
+        ".",
+        "-",
+        "12d",
+        "2f",
+        "0x1p3",
+        "1e999",
+        "Infinity",
+        "NaN",
+        "$9",
+        "9,5",
+        "1.2.3",
+        "1 2",
+        "1\x01",
+        "1٢",
+    ]
     check(money.coerce_numeric, {**readable, **dict.fromkeys(unreadable)})
     check(money.coerce_numeric, {1e-7: 1e-7, 2.5e20: 2.5e20, float("inf"): None}, "double")
 

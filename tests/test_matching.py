@@ -37,9 +37,13 @@ def test_unlisted_products_get_the_nearest_catalog_name(spark, shop):
     listed = select(shop, "SELECT DISTINCT product_name FROM catalog_rows WHERE product_name IS NOT NULL")
     names = {name: name.strip(WHITE_SPACE).lower() for (name,) in listed}
     expected = []
-    for product, num_rows in select(shop, "SELECT product, count(*) FROM clean_orders WHERE product IS NOT NULL GROUP BY 1"):
+    for product, num_rows in select(
+        shop, "SELECT product, count(*) FROM clean_orders WHERE product IS NOT NULL GROUP BY 1"
+    ):
         if product not in names:
-            distances = ((distance_within(product.strip(WHITE_SPACE).lower(), text, 2), name) for name, text in names.items())
+            distances = (
+                (distance_within(product.strip(WHITE_SPACE).lower(), text, 2), name) for name, text in names.items()
+            )
             distance, name = min((pair for pair in distances if pair[0] is not None), default=(None, None))
             expected.append((product, num_rows, name, distance))
     assert_rows(queries.match_unlisted_products(spark, shop), expected)
@@ -65,10 +69,17 @@ def test_no_pair_of_a_very_common_name_is_lost(spark, as_if_large):
 
 def test_identities_follow_chains_of_shared_addresses(spark, shop):
     rows = select(shop, "SELECT DISTINCT customer_id, email FROM exported_customers WHERE customer_id IS NOT NULL")
-    links = [(a, b) for a, email in rows for b, other in rows if a == b or (email == other and {"@", "."} <= set(email or ""))]
+    links = [
+        (a, b)
+        for a, email in rows
+        for b, other in rows
+        if a == b or (email == other and {"@", "."} <= set(email or ""))
+    ]
     groups = brute_force.components(links)
     sizes = Counter(groups.values())
-    assert_rows(queries.resolve_customer_identities(spark, shop), [(key, group, sizes[group]) for key, group in groups.items()])
+    assert_rows(
+        queries.resolve_customer_identities(spark, shop), [(key, group, sizes[group]) for key, group in groups.items()]
+    )
 
 
 def test_product_centrality(spark, shop):

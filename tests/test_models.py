@@ -30,7 +30,9 @@ def with_other_future(shop):
     cutoff = select(shop, f"SELECT {CUTOFF}")[0][0].as_py()
     changes = {"customer_id": "89", "product": "Something else", "amount": 1.0}
     later = F.col("order_date") > F.lit(cutoff)
-    return shop.orders.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in changes.items()})
+    return shop.orders.withColumns(
+        {name: F.when(later, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
 
 
 def select(shop, statement):
@@ -44,7 +46,8 @@ def area_under_roc(outcomes, scores):
 
 def test_churn(shop, with_other_future):
     tested = buyers.predict_churn(shop.orders)
-    facts = f"""SELECT customer_id, ({CUTOFF} - max(order_date) FILTER (order_date <= {CUTOFF}))::INTEGER AS recency_days,
+    facts = f"""SELECT customer_id,
+                    ({CUTOFF} - max(order_date) FILTER (order_date <= {CUTOFF}))::INTEGER AS recency_days,
                     max(order_date) <= {CUTOFF} AS churned
                 FROM purchases GROUP BY 1 HAVING min(order_date) <= {CUTOFF}"""
     assert_same_table(tested.rows.drop("churn_probability"), select(shop, facts))
@@ -69,15 +72,21 @@ def test_spend(shop, with_other_future):
     assert_same_table(tested.rows.drop("predicted_spend"), select(shop, facts))
 
     rows = tested.rows.toPandas()
-    error, *baselines = ((rows.actual_spend - guess).abs().mean() for guess in (rows.predicted_spend, rows.previous_spend, 0))
+    error, *baselines = (
+        (rows.actual_spend - guess).abs().mean() for guess in (rows.predicted_spend, rows.previous_spend, 0)
+    )
     assert (rows.predicted_spend >= 0).all() and error < min(baselines)
     assert tested.measures["mean_absolute_error"] == pytest.approx(error)
-    assert_rows(buyers.predict_spend(with_other_future).rows.drop("actual_spend"), rows_of(tested.rows.drop("actual_spend")))
+    assert_rows(
+        buyers.predict_spend(with_other_future).rows.drop("actual_spend"), rows_of(tested.rows.drop("actual_spend"))
+    )
 
 
 def test_segments(shop):
     tested = buyers.segment_customers(shop.orders)
-    assert_same_table(tested.rows.drop("segment"), select(shop, "SELECT * EXCLUDE (r_score, f_score, m_score) FROM rfm_scores"))
+    assert_same_table(
+        tested.rows.drop("segment"), select(shop, "SELECT * EXCLUDE (r_score, f_score, m_score) FROM rfm_scores")
+    )
 
     rows = tested.rows.toPandas()
     points = np.log1p(rows[["recency_days", "frequency", "monetary"]].clip(lower=0))
@@ -105,7 +114,9 @@ def test_recommendations(shop, with_other_future):
 
     def best_five(scores):
         places = np.argsort(np.where(owned, np.inf, -scores), axis=1, kind="stable")[:, :5]
-        offers = [(buyer, n + 1, owned.columns[p]) for buyer, row in zip(owned.index, places) for n, p in enumerate(row)]
+        offers = [
+            (buyer, n + 1, owned.columns[p]) for buyer, row in zip(owned.index, places) for n, p in enumerate(row)
+        ]
         return [(*offer, (offer[0], offer[2]) in later) for offer in offers]
 
     assert_rows(tested.rows, best_five(liking * owned.sum().to_numpy()))
@@ -142,19 +153,24 @@ def test_learned_amounts(shop):
     roles = select(
         shop,
         """SELECT order_id, customer_id, product, order_date,
-               CASE WHEN amount IS NULL THEN 'fill' WHEN max(order_date) OVER () - order_date <= 90 THEN 'test' END AS role,
+               CASE WHEN amount IS NULL THEN 'fill'
+                    WHEN max(order_date) OVER () - order_date <= 90 THEN 'test' END AS role,
                amount AS actual_amount
            FROM exported_orders WHERE kept""",
     )
     assert_same_table(tested.rows.drop("predicted_amount"), roles.filter(roles["role"].is_valid()))
 
     rows, training = tested.rows.toPandas(), roles.filter(roles["role"].is_null()).to_pandas()
-    medians = rows["product"].map(training.groupby("product").actual_amount.median()).fillna(training.actual_amount.median())
+    medians = rows["product"].map(
+        training.groupby("product").actual_amount.median()
+    ).fillna(training.actual_amount.median())
     assert np.isfinite(rows.predicted_amount).all()
     assert (rows.predicted_amount - rows.actual_amount).abs().mean() < 0.7 * (medians - rows.actual_amount).abs().mean()
 
     in_test = F.col("order_date") >= F.lit(rows[rows.role == "test"].order_date.min())
-    blind = amounts.learn_amounts(shop.parsed_orders.withColumn("amount", F.when(in_test, 3).otherwise(1) * F.col("amount")))
+    blind = amounts.learn_amounts(
+        shop.parsed_orders.withColumn("amount", F.when(in_test, 3).otherwise(1) * F.col("amount"))
+    )
     assert_rows(blind.rows.drop("actual_amount"), rows_of(tested.rows.drop("actual_amount")))
 
 
@@ -162,8 +178,13 @@ def test_the_index_follows_prices_and_ignores_the_mix(spark, tmp_path):
     prices = {"2024-01": 1.0, "2024-02": 1.1, "2024-04": 0.9}
     bought = [("1", "Mug", 10, "2024-01"), ("1", "Mug", 10, "2024-02"), ("2", "Rug", 900, "2024-02")]
     bought += [("2", "Rug", 900, "2024-04")] * 3 + [("2", "Mug", 50, "2024-04")]
-    rows = [("1", buyer, product, str(base * prices[month]), f"{month}-09", "done") for buyer, product, base, month in bought]
-    rows += [("1", "3", "Mug", "7", "2024-05-01", "done")] + [("1", "1", "Mug", bad, "2024-05-01", "done") for bad in ("0", "?")]
+    rows = [
+        ("1", buyer, product, str(base * prices[month]), f"{month}-09", "done")
+        for buyer, product, base, month in bought
+    ]
+    rows += [("1", "3", "Mug", "7", "2024-05-01", "done")] + [
+        ("1", "1", "Mug", bad, "2024-05-01", "done") for bad in ("0", "?")
+    ]
     index = queries.like_for_like_index(spark, write_shop(tmp_path, raw_orders=rows))
     assert_rows(index, [("2024-01", 1, 100.0), ("2024-02", 2, 110.0), ("2024-04", 4, 90.0), ("2024-05", 1, None)])
 
@@ -171,7 +192,8 @@ def test_the_index_follows_prices_and_ignores_the_mix(spark, tmp_path):
 def test_categories(shop):
     tested = categories.classify_products(shop.parsed_orders, shop.catalog)
     facts = """SELECT product, min(category) AS known_category
-               FROM (SELECT product_name AS product, category FROM catalog_rows UNION SELECT product, NULL FROM clean_orders)
+               FROM (SELECT product_name AS product, category FROM catalog_rows
+                     UNION SELECT product, NULL FROM clean_orders)
                WHERE product IS NOT NULL GROUP BY 1"""
     assert_same_table(tested.rows.drop("predicted_category"), select(shop, facts))
 
@@ -184,7 +206,9 @@ def test_categories(shop):
 
 
 def test_a_name_cannot_learn_its_own_label(spark):
-    catalog = spark.createDataFrame([(f"item{n}", f"kind{n}") for n in range(40)], "product_name string, category string")
+    catalog = spark.createDataFrame(
+        [(f"item{n}", f"kind{n}") for n in range(40)], "product_name string, category string"
+    )
     tested = categories.classify_products(spark.createDataFrame([(" ITEM7",)], "product string"), catalog)
     assert tested.measures["accuracy"] == 0
     assert (" ITEM7", None, "kind7") in rows_of(tested.rows)
@@ -192,7 +216,9 @@ def test_a_name_cannot_learn_its_own_label(spark):
 
 def test_planted_anomalies_are_found_and_regular_patterns_are_not(spark):
     chance, start = random.Random(4), date(2022, 1, 3)
-    planted = {100: (3.0, "spike"), 101: (2.5, "spike"), 400: (0.0, "outage"), 555: (0.3, "drop"), 700: (500.0, "spike")}
+    planted = {
+        100: (3.0, "spike"), 101: (2.5, "spike"), 400: (0.0, "outage"), 555: (0.3, "drop"), 700: (500.0, "spike")
+    }
 
     def normal(day):
         return 1000 * (1 + day / 1000) * (1 + 0.4 * math.cos(2 * math.pi * day / 365.25)) * (2 if day % 7 == 5 else 1)
@@ -204,7 +230,11 @@ def test_planted_anomalies_are_found_and_regular_patterns_are_not(spark):
         "steady": [50.0] * 100,
         "new": [10.0, -5.0, 9000.0],
     }
-    rows = [(region, start + timedelta(day), value) for region, values in revenue.items() for day, value in enumerate(values)]
+    rows = [
+        (region, start + timedelta(day), value)
+        for region, values in revenue.items()
+        for day, value in enumerate(values)
+    ]
     judged = anomalies.detect_revenue_anomalies(spark.createDataFrame(rows, "region string, day date, revenue double"))
     assert_rows(judged.select("region", "day", "revenue"), rows)
     flagged = judged.where("is_anomaly").select("region", "day", "anomaly")

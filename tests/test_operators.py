@@ -79,7 +79,9 @@ def test_medians_are_exact_however_close_the_values(spark, chance, bins):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("empty", None)]
     counts = value_counts(spark.createDataFrame(rows, "key string, x double"), ["key"], "x")
     found = {key: (median, size) for key, median, size in exact_medians(counts, ["key"], bins).table.collect()}
-    assert found == {key: (pytest.approx(statistics.median(xs), rel=1e-13, abs=0), len(xs)) for key, xs in groups.items()}
+    assert found == {
+        key: (pytest.approx(statistics.median(xs), rel=1e-13, abs=0), len(xs)) for key, xs in groups.items()
+    }
     assert (found["two"][0], found["adjacent"][0]) == (0.005, 1.0)
 
 
@@ -133,7 +135,9 @@ def test_no_close_text_is_missed(spark, chance, max_edits):
         return text[:place] + chance.choice(["", "a", "🌿"]) + text[place + chance.randrange(2) :]
 
     originals = ["".join(chance.choices("abcé🌿", k=length)) for length in (0, 1, 2, 3, 5, 6, 7, 11, 12, 13, 25, 40)]
-    texts = sorted({text for original in originals for _ in range(14) for text in (edited(original), edited(edited(original)))})
+    texts = sorted(
+        {text for original in originals for _ in range(14) for text in (edited(original), edited(edited(original)))}
+    )
     pairs = [(a, b) for a in texts for b in texts if abs(len(a) - len(b)) <= max_edits]
     close = [(a, b, distance) for a, b in pairs if (distance := brute_force.edit_distance(a, b)) <= max_edits]
 
@@ -158,11 +162,20 @@ def test_components_of_chains_hubs_and_random_edges(spark, chance, either_size):
 
 def test_shared_groups_across_blocks_and_shares(spark, chance):
     num_items = 2 * cooccurrence.BLOCK + 10
-    items = [0, cooccurrence.BLOCK - 1, cooccurrence.BLOCK, num_items - 1, *chance.sample(range(1, 1000), 20), *range(1500, 1520)]
+    items = [
+        0,
+        cooccurrence.BLOCK - 1,
+        cooccurrence.BLOCK,
+        num_items - 1,
+        *chance.sample(range(1, 1000), 20),
+        *range(1500, 1520),
+    ]
     baskets = [items] + [chance.sample(items, chance.randrange(1, 9)) for _ in range(150)]
     counts = Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))
 
-    members = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket], "group int, item long")
+    members = spark.createDataFrame(
+        [(n, item) for n, basket in enumerate(baskets) for item in basket], "group int, item long"
+    )
     links = cooccurrence.shared_groups(members, num_items, num_members=20_000_000, at_least=3).collect()
     found = [((row.item, partner), shared) for row in links for partner, shared in zip(row.partners, row.shared)]
     assert sorted(found) == sorted((pair, shared) for pair, shared in counts.items() if shared >= 3)
@@ -176,11 +189,17 @@ def test_pagerank_solves_its_equations(spark, chance):
     # A dense cluster, a star whose scores would swing to and fro under plain iteration, and two isolated items.
     for one, other in [*itertools.combinations(range(9), 2), (9, 10), (9, 11), (9, 12), (12, 13)]:
         weights[one, other] = weights[other, one] = chance.randrange(1, 40)
-    links = [(item, np.flatnonzero(row).tolist(), row[row > 0].tolist()) for item, row in enumerate(weights) if row.any()]
+    links = [
+        (item, np.flatnonzero(row).tolist(), row[row > 0].tolist()) for item, row in enumerate(weights) if row.any()
+    ]
     ranked = pagerank(
-        spark.range(16).toDF("item"), spark.createDataFrame(links, "item long, partners array<long>, weights array<long>")
+        spark.range(16).toDF("item"), spark.createDataFrame(
+            links, "item long, partners array<long>, weights array<long>"
+        )
+    )
+    assert_rows(
+        ranked, zip(range(16), np.count_nonzero(weights, axis=1).tolist(), brute_force.pagerank(weights).tolist())
     )
-    assert_rows(ranked, zip(range(16), np.count_nonzero(weights, axis=1).tolist(), brute_force.pagerank(weights).tolist()))
 
 
 def test_period_effects_equal_the_full_regression(spark, chance):

@@ -41,9 +41,9 @@ def shop(request, data_root, tmp_path_factory):
     if request.param == "sample":
         return str(data_root / "sf0.01")
     chance = random.Random(5)
-    starts = ["", "﻿", "\n \r\n", "﻿\t\n"]
+    starts = ["", "\ufeff", "\n \r\n", "\ufeff\t\n"]
     headers = ["", "order_date,status,product,status\n", '"amount",x,order_date,"product"\r\n', "amount,order_date,y\n"]
-    pieces = ["a", "é", "NA", " ", "　", "\\", ",", ",", '"', '""', '"b,\r\n"', "\n", "\n", "\r\n"]
+    pieces = ["a", "é", "NA", " ", "\u3000", "\\", ",", ",", '"', '""', '"b,\r\n"', "\n", "\n", "\r\n"]
     texts = [
         chance.choice(starts) + chance.choice(headers) + "".join(chance.choices(pieces, k=chance.randrange(14)))
         for _ in range(3000)
@@ -74,7 +74,9 @@ def test_records_agree_with_the_standard_library_and_refusals_are_stored(spark,
 def test_a_file_is_cleaned_as_if_it_were_the_whole_export(spark, data_root, dataset):
     raw_schema, query, clean = {
         "orders": (schemas.RAW_ORDERS, queries.clean_order_files, clean_orders),
-        "customers": (schemas.RAW_CUSTOMERS, queries.clean_customer_files, lambda raw: clean_customers(raw, arrival="record_no")),
+        "customers": (
+            schemas.RAW_CUSTOMERS, queries.clean_customer_files, lambda raw: clean_customers(raw, arrival="record_no")
+        ),
     }[dataset]
     shop = str(data_root / "sf0.01")
     files = Shop(spark, shop).table("export_files").collect()
