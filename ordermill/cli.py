@@ -13,6 +13,7 @@ from ordermill.errors import InputError
 from ordermill.plans.analysis_job import publish_report_records, run_analysis
 from ordermill.plans.cleaning_job import run_cleaning
 from ordermill.plans.full_run import raw_to_reports
+from ordermill.plans.ingest import ingest_exports
 from ordermill.registry import QUERIES
 from ordermill.session import build_session
 from ordermill.sources.tables import write_table
@@ -55,6 +56,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             return raw_to_reports(spark, options.raw, options.processed, options.rules)
         case "publish":
             return publish_report_records(spark, options.processed, options.published)
+        case "ingest":
+            return ingest_exports(spark, options.raw, options.data)
         case _:
             result = QUERIES[options.name](spark, options.data, *([options.store] if options.store else []))
             return write_table(result, options.save) if options.save else result
@@ -78,6 +81,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("processed", help="folder of the stored reports")
     publish.add_argument("published", help="folder for the JSON records")
 
+    ingest = commands.add_parser("ingest", help="store the raw CSV exports as Parquet tables for the named queries")
+    ingest.add_argument("raw", help="folder of the raw CSV exports")
+    ingest.add_argument("data", help="folder for the input tables")
+
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that `list` prints")
     query.add_argument("data", help="folder of the input tables")

@@ -34,8 +34,8 @@ def pagerank(items: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
 def _solve(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Solve ``score = 1 + damping * received`` by conjugate gradients, with one pass over the links per step.
 
-    In terms of ``rate = score / strength`` the equations of an undirected graph are symmetric, so this takes fewer steps
-    than power iteration, above all on sparse graphs. The form, by Chronopoulos and Gear (1989), takes all sums at once.
+    In terms of ``rate = score / strength`` the equations of an undirected graph are symmetric, so this takes fewer
+    steps than power iteration. The form used, by Chronopoulos and Gear (1989), takes all the sums of a step at once.
     """
     strength, rate, residual = F.col("strength"), F.col("rate"), F.col("residual")
     step = residual / strength

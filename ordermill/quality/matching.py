@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.cleaning.enrich import listed_products
-from ordermill.functions.cells import fold, is_email
+from ordermill.cleaning.orders import completed_amount
+from ordermill.functions import money
+from ordermill.functions.cells import fold, is_email, strip
 from ordermill.operators.components import connected_components
 from ordermill.operators.edit_distance import close_matches, close_pairs
 from ordermill.operators.lookup import Lookup
@@ -30,6 +32,19 @@ def match_unlisted_products(orders: DataFrame, catalog: DataFrame, max_edits: in
     return unlisted.join(best, "text", "left").select("product", "num_rows", "suggested_name", "distance")
 
 
+def match_unknown_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """For each customer id on orders that no customer has, the known id that it was probably meant to be, if any.
+
+    Spreadsheets pad ids and turn ``7`` into ``7.0``, so ids are compared without either. Ties go to the smallest id.
+    """
+    known = pin(customers.select("customer_id").dropna())
+    used = orders.dropna(subset="customer_id").groupBy("customer_id")
+    used = used.agg(F.count("*").alias("num_rows"), money.total(completed_amount()).alias("completed_revenue"))
+    bare = F.regexp_replace(strip("customer_id"), r"\.0+\z", "").alias("bare")
+    meant = known.groupBy(bare).agg(F.min("customer_id").alias("suggested_id")).where(F.col("bare") != "")
+    return used.join(known, "customer_id", "left_anti").select("*", bare).join(meant, "bare", "left").drop("bare")
+
+
 def near_duplicate_customers(customers: DataFrame) -> DataFrame:
     """The pairs of accounts in one region whose lower-cased names are equal or one edit apart.
 

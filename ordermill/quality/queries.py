@@ -86,6 +86,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.orphan_keys(shop.orders, standardize_customers(shop.table("raw_customers")), shop.catalog)
 
 
+def purchases_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers with purchases that are older than their signup date."""
+    shop = Shop(spark, data_dir)
+    return joins.purchases_before_signup(shop.orders, shop.customers)
+
+
 def product_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and revenue that repeated catalog names add."""
     shop = Shop(spark, data_dir)
@@ -111,6 +117,12 @@ def match_unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_unlisted_products(shop.parsed_orders, shop.catalog)
 
 
+def match_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known customer that each unmatched customer id on orders most likely means."""
+    shop = Shop(spark, data_dir)
+    return matching.match_unknown_customers(shop.orders, shop.customers)
+
+
 def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts in one region whose names are equal or one typo apart."""
     return matching.near_duplicate_customers(Shop(spark, data_dir).customers)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.cleaning.orders import parse_orders
 from ordermill.functions import money
 from ordermill.operators.series import align_metrics, stack
-from ordermill.reports import baskets, churn, customers, dashboard, estimates, products, revenue
+from ordermill.reports import baskets, churn, customers, dashboard, estimates, fulfilment, products, revenue
 from ordermill.shop import Shop
 from ordermill.sources.tables import write_table
 from ordermill.sources.workspace import new_folder, pin
@@ -94,6 +95,11 @@ def status_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.status_mix_by_category(Shop(spark, data_dir).sales)
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how quickly, orders in the feed move from each status to each other."""
+    return fulfilment.status_transitions(parse_orders(Shop(spark, data_dir).table("order_feed")))
+
+
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed spend and churn flag of every buying customer."""
     shop = Shop(spark, data_dir)

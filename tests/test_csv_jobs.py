@@ -228,12 +228,13 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         load_csv(spark, tmp_path).collect()
 
 
-def test_command_line(spark, finished, data_root, tmp_path, capsys):
+def test_command_line(spark, finished, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "stream_churn_alerts" in capsys.readouterr().out
     assert cli.main(["run", *map(str, finished)]) == 0
     assert "orders_clean" in capsys.readouterr().out
     assert cli.main(["clean", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1
     assert "nowhere/customers.csv" in capsys.readouterr().err
-    assert cli.main(["query", "null_profile", str(data_root / "sf0.001"), "--save", str(tmp_path / "profile")]) == 0
-    assert spark.read.parquet(str(tmp_path / "profile")).count() == 15
+    assert cli.main(["ingest", str(finished[0]), str(tmp_path / "tables")]) == 0
+    assert cli.main(["query", "top_customers", str(tmp_path / "tables"), "--save", str(tmp_path / "top")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "top")), REPORTS["top_customers"])

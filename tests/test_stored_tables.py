@@ -11,7 +11,15 @@ from ordermill.sources import workspace
 from ordermill.sources.stored_table import StoredTable
 from ordermill.sql_definitions import definition
 from tests.messy_shop import messy_tables
-from tests.support import assert_rows, assert_same_table, rows_of, run_sql, settings, stopping_at_each_commit, write_shop
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    rows_of,
+    run_sql,
+    settings,
+    stopping_at_each_commit,
+    write_shop,
+)
 
 SCHEMA = schemas.schema(key=schemas.TEXT, value=schemas.LONG)
 
