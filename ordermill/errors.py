@@ -19,3 +19,7 @@ class MissingColumnError(InputError, ValueError):
 
 class UnfinishedOutputError(InputError):
     """A stored output was left behind by a write that never finished."""
+
+
+class OccupiedOutputError(InputError, FileExistsError):
+    """The place given for a new table already holds something."""

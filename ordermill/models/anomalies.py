@@ -17,56 +17,70 @@ _CLIP = 3.0
 # Turns the 80th percentile of absolute residuals into a standard deviation. The median would be 0 in quiet regions.
 _SPREAD_PERCENTILE, _SPREAD_FACTOR = 80, 1 / 1.2816
 
+_SCORED = (
+    "region string, day date, revenue double, num_sales long, "
+    "expected_revenue double, revenue_score double, expected_sales double, sales_score double"
+)
+
 
 def detect_revenue_anomalies(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Add ``expected_revenue``, a ``score`` in standard deviations, and the ``anomaly``: spike, drop, outage or null.
+    """Add what revenue and number of sales were expected, how far off they were, and the kind of ``anomaly``, if any.
+
+    Scores are in standard deviations. The number of sales shows a change in demand much more clearly than revenue
+    does, and tells a ``spike``, such as a sale day, from ``large_orders``, which is often a mistyped amount. A ``drop``
+    is an ``outage`` if nothing was sold.
 
-    ``daily`` has a row of ``region``, ``day`` and ``revenue`` for every calendar day, so a region is a small group
-    however many orders it has. Regions with too few days of sales to learn from get no expectation and no anomalies.
+    ``daily`` has a row of ``region``, ``day``, ``revenue`` and ``num_sales`` for every calendar day, so a region is a
+    small group however many orders it has. Regions with too few days of sales get no expectations and no anomalies.
     """
-    fitted = (
-        daily.select("region", "day", "revenue")
-        .groupBy("region")
-        .applyInArrow(_score_region, "region string, day date, revenue double, expected_revenue double, score double")
+    days = daily.select("region", "day", "revenue", "num_sales").groupBy("region").applyInArrow(_score_region, _SCORED)
+    revenue_score, sales_score = F.col("revenue_score"), F.col("sales_score")
+    too_low = (F.least(revenue_score, sales_score) < -threshold) & (revenue_score < 0)
+    anomaly = (
+        F.when((sales_score > threshold) & (revenue_score > 0), "spike")
+        .when(revenue_score > threshold, "large_orders")
+        .when(too_low & (F.col("num_sales") == 0), "outage")
+        .when(too_low, "drop")
     )
-    score = F.col("score")
-    shortfall = F.when(F.col("revenue") == 0, "outage").otherwise("drop")
-    anomaly = F.when(score > threshold, "spike").when(score < -threshold, shortfall)
-    return fitted.withColumns({"is_anomaly": anomaly.isNotNull(), "anomaly": anomaly})
+    return days.withColumns({"is_anomaly": anomaly.isNotNull(), "anomaly": anomaly})
 
 
 def _score_region(days: pa.Table) -> pa.Table:
     days = days.sort_by("day")
-    revenue = np.maximum(days["revenue"].to_numpy(), 0)
-    if np.count_nonzero(revenue) < _MIN_SALE_DAYS:
-        expected = scores = pa.nulls(len(revenue), pa.float64())
-    else:
-        expected, scores = map(pa.array, _fit(days["day"].cast(pa.int32()).to_numpy(), revenue))
-    return days.append_column("expected_revenue", expected).append_column("score", scores)
+    # Anscombe's offset of 3/8 keeps a day without sales from looking extreme where only a handful were expected.
+    for name, column, offset in (("revenue", "revenue", 0), ("sales", "num_sales", 3 / 8)):
+        values = np.maximum(days[column].to_numpy(), 0.0)
+        if np.count_nonzero(values) < _MIN_SALE_DAYS:
+            expected = scores = pa.nulls(len(values), pa.float64())
+        else:
+            expected, scores = map(pa.array, _fit(days["day"].cast(pa.int32()).to_numpy(), values, offset))
+        days = days.append_column(f"expected_{name}", expected).append_column(f"{name}_score", scores)
+    return days
 
 
-def _fit(days: np.ndarray, revenue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expected revenue and scores from a log-linear regression in which extreme days are clipped, pass by pass.
+def _fit(days: np.ndarray, values: np.ndarray, offset: float) -> tuple[np.ndarray, np.ndarray]:
+    """Expected values and scores from a log-linear regression in which extreme days are clipped, pass by pass.
 
     Days are compared by their square roots, on which the scatter of a sum of orders hardly depends on its size.
     """
     design = _design(days)
-    ridge = 1e-3 * revenue.mean() * np.diag([0] + [1] * (design.shape[1] - 1))
-    root, clipped = np.sqrt(revenue), revenue
-    expected = np.full(len(revenue), revenue.mean())
-    # Where sales are rare or very regular, one ordinary order, or a percent of revenue, must not look extreme.
-    sold = root[root > 0]
+    ridge = 1e-3 * values.mean() * np.diag([0] + [1] * (design.shape[1] - 1))
+    root, clipped = np.sqrt(values + offset), values
+    expected = np.full(len(values), values.mean())
+    # Where sales are rare or very regular, one ordinary order, or a change of a percent, must not look extreme.
+    sold = root[values > 0]
     least_spread = np.median(sold) * max(0.01, 0.5 * (1 - len(sold) / len(root)))
 
     for _ in range(_PASSES):
         weighted = design.T * expected
         working = np.log(expected) + np.minimum(clipped / expected - 1, 50)
         logs = design @ np.linalg.solve(weighted @ design + ridge, weighted @ working)
-        expected = np.exp(np.clip(logs, np.log(revenue.mean() * 1e-4), np.log(revenue.max())))
-        residuals = root - np.sqrt(expected)
+        expected = np.exp(np.clip(logs, np.log(values.mean() * 1e-4), np.log(values.max())))
+        residuals = root - np.sqrt(expected + offset)
         centre = np.median(residuals)
         spread = max(np.percentile(np.abs(residuals - centre), _SPREAD_PERCENTILE) * _SPREAD_FACTOR, least_spread)
-        clipped = (np.sqrt(expected) + np.clip(residuals, centre - _CLIP * spread, centre + _CLIP * spread)) ** 2
+        excess = residuals - np.clip(residuals, centre - _CLIP * spread, centre + _CLIP * spread)
+        clipped = np.maximum((root - excess) ** 2 - offset, 0)
     return expected, (residuals - centre) / spread
 
 

@@ -2,7 +2,8 @@
 
 A self-join would turn a group of k items into k squared rows. Here items are numbered and cut into blocks. A group is
 held as one short array per block, and each task adds the groups of its share into one dense tile of block-by-block
-counts. No pair of a group ever becomes a row, and a group that holds every item is spread over all the tiles.
+counts. A group costs one row per tile that it touches, not one per pair, and even a group that holds every item is
+spread over all the tiles.
 """
 
 import math

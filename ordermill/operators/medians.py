@@ -8,7 +8,7 @@ values, that bin alone is cut into finer ones in another pass. Prices are nearly
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
@@ -26,10 +26,8 @@ def exact_medians(counts: DataFrame, keys: Sequence[str], bins: int = BINS, **me
     """
     value = F.col("value")
     by_magnitude = F.signum(value) * F.floor(F.log1p(F.abs(value)) * bins)
-    whole_groups = _binned(counts, keys, by_magnitude).withColumns(
-        {"skipped": F.lit(0), "num_values": F.sum("count").over(Window.partitionBy(*keys))}
-    )
-    middles = _middles(whole_groups, keys)
+    all_bins = _in_bin_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middles = _middles(_binned(counts, keys, by_magnitude), keys, F.lit(0), F.sum("count").over(all_bins))
 
     while True:
         unsettled = F.col("median").isNull()
@@ -39,7 +37,8 @@ def exact_medians(counts: DataFrame, keys: Sequence[str], bins: int = BINS, **me
         low, high = F.col("low"), F.col("high")
         inside = found.where(unsettled).attach(counts, "inner").where(value.between(low, high))
         finer = _binned(inside, [*keys, "skipped", "num_values"], F.floor((value - low) / (high - low) * bins))
-        middles = found.table.where(~unsettled).unionByName(_middles(finer, keys))
+        narrowed = _middles(finer, keys, F.col("skipped"), F.col("num_values"))
+        middles = found.table.where(~unsettled).unionByName(narrowed)
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -109,13 +108,17 @@ def _binned(counts: DataFrame, keys: Sequence[str], bin_of_value: Column) -> Dat
     )
 
 
-def _middles(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_bin_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("bin")
+
+
+def _middles(bins: DataFrame, keys: Sequence[str], skipped: Column, num_values: Column) -> DataFrame:
     """Per group, its ``median`` if the bins settle it, else the range ``low`` to ``high`` in which it lies.
 
-    ``skipped`` counts the group's values that lie below the given bins, and in the result those below ``low``.
+    Of the group's ``num_values``, ``skipped`` lie below the given bins; in the result it counts those below ``low``.
     """
-    so_far = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bins = bins.withColumn("through", F.col("skipped") + F.sum("count").over(so_far))
+    so_far = _in_bin_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = bins.withColumns({"through": skipped + F.sum("count").over(so_far), "num_values": num_values})
     through, size = F.col("through"), F.col("num_values")
     before = through - F.col("count")
     # One bin holds both middle values, or they are the last value of one bin and the first of the next.

@@ -6,18 +6,22 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.cleaning.orders import completed_amount
 from ordermill.functions import money
+from ordermill.operators.columns import evaluate_once
+from ordermill.sources.tables import write_table
 
 MONTH = "order_year_month"
 
 
 def store_orders(orders: DataFrame, path: str) -> None:
-    """Make ``orders`` the whole table. Undated orders get a folder of their own."""
-    _write(orders, path, overwrite="static")
+    """Create the table from ``orders``. Undated orders get a folder of their own."""
+    write_table(_by_month(orders), path, partition_by=[MONTH])
 
 
 def replace_month(orders: DataFrame, path: str, month: str | None) -> None:
     """Rewrite one month (``None`` for the undated orders) from the rows that ``orders`` has for it, if it has any."""
-    _write(orders.where(F.col(MONTH).eqNullSafe(month)), path, overwrite="dynamic")
+    chosen = evaluate_once(orders, MONTH).where(F.col(MONTH).eqNullSafe(month))
+    writer = _by_month(chosen).write.partitionBy(MONTH).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(str(path), mode="overwrite")
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +38,6 @@ def month_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def _write(orders: DataFrame, path: str, overwrite: str) -> None:
-    # Rebalancing gathers a month's stray late rows into few files, and still splits a large month over many tasks.
-    writer = orders.hint("rebalance", MONTH).write.partitionBy(MONTH)
-    writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(str(path))
+def _by_month(orders: DataFrame) -> DataFrame:
+    """Gather a month's stray late rows into few files, while still splitting a large month over many tasks."""
+    return orders.hint("rebalance", MONTH)

@@ -52,21 +52,24 @@ def near_duplicate_customers(customers: DataFrame) -> DataFrame:
     of batches are spread over the cluster, so the many results of a very common name are not written by one task.
     """
     name = ["region", "text"]
-    accounts = pin(customers.dropna(subset=["customer_id", "name", "region"]).withColumn("text", F.lower("name")))
+    named = customers.dropna(subset=["customer_id", "name", "region"])
+    accounts = pin(named.select("customer_id", "email", "region", F.lower("name").alias("text")))
     names = pin(accounts.groupBy(*name).count())
     common = Lookup.of(names.where(F.col("count") > _ACCOUNTS_PER_BATCH), *name)
-    batch = F.pmod(F.xxhash64("customer_id"), F.ceil(F.coalesce("count", F.lit(1)) / _ACCOUNTS_PER_BATCH))
-    batches = common.attach(accounts).groupBy(*name, batch.alias("batch"))
+    num_batches = F.ceil(F.coalesce("count", F.lit(1)) / _ACCOUNTS_PER_BATCH)
+    batches = common.attach(accounts).groupBy(*name, F.pmod(F.xxhash64("customer_id"), num_batches).alias("batch"))
     batches = batches.agg(F.collect_list(F.struct("customer_id", "email")).alias("accounts"))
 
+    def with_each_batch(rows: DataFrame) -> DataFrame:
+        numbered = common.attach(rows).withColumn("batch", F.explode(F.sequence(F.lit(0), num_batches - 1)))
+        return numbered.drop("count").join(batches, [*name, "batch"])
+
     equal = names.where(F.col("count") > 1).select(*name, F.col("text").alias("other"), F.lit(0).alias("distance"))
-    matched = (
-        close_pairs(names.select(*name), 1, within=["region"])
-        .unionByName(equal)
-        .join(batches, name)
-        .join(batches.toDF("region", "other", "other_batch", "other_accounts"), ["region", "other"])
-        .repartition(shuffle_partitions(customers.sparkSession), *name, "other", "batch", "other_batch")
-    )
+    one_side = with_each_batch(close_pairs(names, 1, within=["region"]).unionByName(equal))
+    one_side = one_side.repartition(shuffle_partitions(customers.sparkSession), *name, "other", "batch")
+    turned = F.col("other").alias("text"), F.col("accounts").alias("other_accounts")
+    matched = with_each_batch(one_side.select("region", "distance", *turned))
+
     pairs = matched.withColumn("a", F.explode("accounts")).withColumn("b", F.explode("other_accounts"))
     ids = F.col("a.customer_id"), F.col("b.customer_id")
     return pairs.where((F.col("distance") > 0) | (ids[0] < ids[1])).select(

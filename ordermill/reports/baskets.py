@@ -17,6 +17,7 @@ from ordermill.operators.lookup import Lookup
 from ordermill.operators.pagerank import pagerank
 from ordermill.operators.ranking import top_per_group
 from ordermill.operators.running import sum_before, with_running
+from ordermill.session import shuffle_partitions
 from ordermill.sources.workspace import pin, pin_and_measure
 
 MIN_SHARED_BUYERS = 3
@@ -76,7 +77,9 @@ def frequent_product_sets(bought: DataFrame, min_share: float = 0.01, min_buyers
         found = bought.sparkSession.createDataFrame([], "items array<string>, freq long")
     else:
         # The miner takes the ceiling of a share as its count; aiming half a buyer low makes that count exact.
-        found = FPGrowth(minSupport=(needed - 0.5) / counted["baskets"]).fit(baskets).freqItemsets
+        share = (needed - 0.5) / counted["baskets"]
+        miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(bought.sparkSession))
+        found = miner.fit(baskets).freqItemsets
     return found.where(F.size("items") > 1).select(
         F.sort_array("items").alias("products"),
         F.size("items").alias("set_size"),

@@ -18,12 +18,13 @@ class Shop:
     """The input tables in ``data_dir``, each stored as ``<name>.parquet``.
 
     Views are built on first use and kept, so the reports drawn from one ``Shop`` share its medians and catalog counts.
-    Make a new one to see new data.
+    Make a new one to see new data. ``files_per_batch`` limits how much of a feed's backlog one streaming batch takes.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.files_per_batch = files_per_batch
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
@@ -31,7 +32,8 @@ class Shop:
 
     def feed(self, name: str) -> DataFrame:
         """An input table as a stream."""
-        return tables.read_feed(self.spark, tables.table_path(self.data_dir, name), schemas.INPUT_TABLES[name])
+        path = tables.table_path(self.data_dir, name)
+        return tables.read_feed(self.spark, path, schemas.INPUT_TABLES[name], self.files_per_batch)
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -1,10 +1,12 @@
 """Parquet tables, read as batches or as streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
-from ordermill.errors import MissingInputError
+from ordermill.errors import MissingInputError, OccupiedOutputError
 from ordermill.sources import filesystem
 
 
@@ -22,7 +24,8 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
     """A stream of the messages in the Parquet file, or growing folder of files, at ``path``."""
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"Feed not found: {path}")
-    reader = spark.readStream.schema(schema)
+    # By default the source ignores a file that is dated a week before the newest one, as a restored file may be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.is_folder(spark, path):
@@ -32,7 +35,9 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as the Parquet table at ``path``, in place of its former rows, and return the stored table."""
-    rows.write.mode("overwrite").parquet(str(path))
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``rows`` as a Parquet table in a new or empty folder, and return the stored table."""
+    if filesystem.entries(rows.sparkSession, path):
+        raise OccupiedOutputError(f"Will not overwrite what is at {path}")
+    rows.write.parquet(str(path), mode="append", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

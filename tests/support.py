@@ -51,7 +51,7 @@ def stopping_at_each_commit(job):
                 return result
 
 
-def add_rows(folder: Path, table: str, rows) -> None:
+def add_rows(folder: Path, table: str, rows) -> Path:
     """Add one Parquet file of tuples to a table of the shop in ``folder``."""
     schema = to_arrow_schema(schemas.INPUT_TABLES[table])
     files = folder / f"{table}.parquet"
@@ -60,7 +60,7 @@ def add_rows(folder: Path, table: str, rows) -> None:
     # A running stream must never see a half-written file, so it gets its visible name last.
     name = f"part-{len(list(files.iterdir())):04d}.parquet"
     pq.write_table(content, files / f"_{name}")
-    (files / f"_{name}").rename(files / name)
+    return (files / f"_{name}").rename(files / name)
 
 
 def write_shop(folder: Path, **tables) -> str:

@@ -216,30 +216,31 @@ def test_a_name_cannot_learn_its_own_label(spark):
 
 def test_planted_anomalies_are_found_and_regular_patterns_are_not(spark):
     chance, start = random.Random(4), date(2022, 1, 3)
-    planted = {
-        100: (3.0, "spike"), 101: (2.5, "spike"), 400: (0.0, "outage"), 555: (0.3, "drop"), 700: (500.0, "spike")
-    }
+    factors = {100: 3.0, 101: 2.5, 400: 0.0, 555: 0.3, 700: 500.0}
+    kinds = {100: "spike", 101: "spike", 400: "outage", 555: "drop", 700: "large_orders"}
 
     def normal(day):
-        return 1000 * (1 + day / 1000) * (1 + 0.4 * math.cos(2 * math.pi * day / 365.25)) * (2 if day % 7 == 5 else 1)
+        season = 1 + 0.4 * math.cos(2 * math.pi * day / 365.25)
+        return 1000 * (1 + day / 1000) * season * (2 if day % 7 == 5 else 1)
 
     revenue = {
-        "busy": [normal(day) * chance.uniform(0.9, 1.1) * planted.get(day, [1])[0] for day in range(1000)],
+        "busy": [normal(day) * chance.uniform(0.9, 1.1) * factors.get(day, 1) for day in range(1000)],
         "closed on Sundays": [0.0 if day % 7 == 6 else chance.uniform(90, 110) for day in range(200)],
         "quiet": [chance.uniform(20, 40) if chance.random() < 0.1 else 0.0 for _ in range(1000)],
         "steady": [50.0] * 100,
         "new": [10.0, -5.0, 9000.0],
     }
     rows = [
-        (region, start + timedelta(day), value)
+        (region, start + timedelta(day), value, round((normal(day) if (region, day) == ("busy", 700) else value) / 20))
         for region, values in revenue.items()
         for day, value in enumerate(values)
     ]
-    judged = anomalies.detect_revenue_anomalies(spark.createDataFrame(rows, "region string, day date, revenue double"))
-    assert_rows(judged.select("region", "day", "revenue"), rows)
-    flagged = judged.where("is_anomaly").select("region", "day", "anomaly")
-    assert_rows(flagged, [("busy", start + timedelta(day), kind) for day, (_, kind) in planted.items()])
-    for row in judged.where("region = 'busy'").collect():
+    daily = spark.createDataFrame(rows, "region string, day date, revenue double, num_sales long")
+    scored = anomalies.detect_revenue_anomalies(daily)
+    assert_rows(scored.select(daily.columns), rows)
+    flagged = scored.where("is_anomaly").select("region", "day", "anomaly")
+    assert_rows(flagged, [("busy", start + timedelta(day), kind) for day, kind in kinds.items()])
+    for row in scored.where("region = 'busy'").collect():
         assert row.expected_revenue == pytest.approx(normal((row.day - start).days), rel=0.1)
 
 

@@ -9,6 +9,7 @@ from ordermill.plans import order_store, queries
 from ordermill.shop import Shop
 from ordermill.sources import workspace
 from ordermill.sources.stored_table import StoredTable
+from ordermill.sources.tables import write_table
 from ordermill.sql_definitions import definition
 from tests.messy_shop import messy_tables
 from tests.support import (
@@ -79,6 +80,13 @@ def test_replacing_a_month_leaves_the_other_folders_alone(spark, shop, tmp_path)
     assert_same_table(order_store.read_orders(spark, tmp_path), corrected.toArrow())
 
 
+def test_a_new_table_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(3), tmp_path)
+    assert [file.name for file in tmp_path.iterdir()] == ["precious.txt"]
+
+
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {workspace.CHECKPOINT_SETTING: str(tmp_path)}):

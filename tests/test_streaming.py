@@ -1,11 +1,13 @@
 """Feed jobs reach the same result whatever the batch boundaries, and wherever they are stopped."""
 
+import os
+
 import pytest
 
 from ordermill.registry import QUERIES
 from ordermill.shop import Shop
 from ordermill.sql_definitions import definition
-from ordermill.streaming.orders import QualityMonitor
+from ordermill.streaming.orders import CurrentOrders, QualityMonitor
 from tests.messy_shop import messy_tables
 from tests.support import add_rows, assert_same_table, run_sql, stopping_at_each_commit, write_shop
 
@@ -49,3 +51,14 @@ def test_a_running_job_follows_the_feed_and_leaves_the_session_as_it_was(spark,
         running.stop()
     assert_same_table(job.result(), run_sql(shop, definition("stream_quality_monitor")))
     assert spark.conf.getAll == before
+
+
+def test_a_backlog_is_taken_in_batches_and_files_with_old_dates_count(spark, tmp_path):
+    tables = messy_tables()
+    shop = write_shop(tmp_path / "shop", raw_orders=tables["raw_orders"], order_feed=tables["order_feed"][::3])
+    job = CurrentOrders(Shop(spark, shop, files_per_batch=1), str(tmp_path / "job"))
+    job.catch_up()
+    for part in (1, 2):
+        os.utime(add_rows(tmp_path / "shop", "order_feed", tables["order_feed"][part::3]), (part, part))
+    assert_same_table(job.catch_up(), run_sql(shop, definition("stream_current_orders")))
+    assert job.orders.version == 3
