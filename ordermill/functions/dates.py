@@ -54,7 +54,7 @@ def parse_date(cell: Column | str, forms: Sequence[DateForm]) -> Column:
     """The real date that the stripped cell spells in the first of ``forms`` that fits, else null.
 
     Shapes are checked before anything is converted, because Spark's format parsers throw and catch an exception for
-    every mismatch. Dates written in full, the usual case, are cut by position; only the rest pay for a pattern.
+    every mismatch. Dates written in full, the usual case, are cut by position; only the rest are rewritten.
     """
     cell = as_column(cell).cast("string")
     text = first_match([form.read_in_full(cell) for form in forms])

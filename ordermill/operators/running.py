@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.lookup import join_null_safe
 from ordermill.sources.workspace import pin
 
-_SLICE = "_slice"
+_SLICE, _WHOLE_TABLE = "_slice", "_whole_table"
 
 
 class Running(NamedTuple):
@@ -51,7 +51,10 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     Rows that tie in ``order`` share a slice, so end the order with a column that tells rows apart.
     """
-    sliced = pin(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    marks = {_SLICE: F.spark_partition_id(), _WHOLE_TABLE: F.lit(True)}
+    sliced = pin(rows.repartitionByRange(*keys, *order).withColumns(marks))
+    # Without keys the table is one group, whose summaries meet in one task like those of any other: a row per slice.
+    keys = keys or [_WHOLE_TABLE]
     piece = [*keys, _SLICE]
 
     summaries = sliced.groupBy(*piece).agg(*(m.aggregate(m.value).alias(f"_{name}") for name, m in measures.items()))
@@ -68,9 +71,14 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return join_null_safe(local, carried, piece).select(*rows.columns, *merged)
 
 
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over each row and all before it in ``order``."""
+    return with_running(rows, [], order, **{name: sum_before(value)}).withColumn(name, F.col(name) + value)
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows from 1 in ``order``."""
-    return with_running(rows, [], order, **{name: sum_before(F.lit(1))}).withColumn(name, F.col(name) + 1)
+    return with_running_total(rows, order, F.lit(1), name)
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, valid_from: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.cleaning.orders import completed_orders, dated_completions, purchases
 from ordermill.functions import money
 from ordermill.functions.dates import month_number, month_of_number, year_month
+from ordermill.operators.running import with_running_total
 from ordermill.operators.series import fill_calendar
 from ordermill.sources.workspace import pin, pin_and_measure
 
@@ -41,16 +42,19 @@ def active_customers(orders: DataFrame, days: int = ACTIVE_DAYS, as_of: date | N
     return recent_orders(orders, days, as_of).select("customer_id").dropna().distinct()
 
 
-def flag_churn(customers: DataFrame, orders: DataFrame, days: int = ACTIVE_DAYS, **measures: Column) -> DataFrame:
+def flag_churn(
+    customers: DataFrame, orders: DataFrame, days: int = ACTIVE_DAYS, as_of: date | None = None, **measures: Column
+) -> DataFrame:
     """Add ``last_order_date``, ``days_inactive`` and ``churned`` to a table with a row per customer.
 
-    Customers who never bought are churned. ``measures`` are further aggregates over each customer's completed orders,
-    null for customers without any. Orders are aggregated first, so a dominant account cannot skew the join.
+    Customers who never bought are churned. With ``as_of``, the three describe that day instead of the latest one.
+    ``measures`` are further aggregates over all completed orders of a customer, null for one without any. Orders are
+    aggregated first, so a dominant account cannot skew the join.
     """
-    aggregates = {"last_order_date": F.max("order_date"), **measures}
+    day, last_day = F.col("order_date"), F.col("last_order_date")
+    aggregates = {"last_order_date": F.max(F.when(day <= F.lit(as_of), day) if as_of else day), **measures}
     buyers = completed_orders(orders).groupBy("customer_id").agg(*(v.alias(name) for name, v in aggregates.items()))
-    buyers, today = pin_with_latest(buyers, "last_order_date")
-    last_day = F.col("last_order_date")
+    buyers, today = (buyers, F.lit(as_of)) if as_of else pin_with_latest(buyers, "last_order_date")
     flagged = {"days_inactive": F.datediff(today, last_day), "churned": is_churned(last_day, today, days)}
     return customers.join(buyers, "customer_id", "left").withColumns(flagged)
 
@@ -116,12 +120,11 @@ def rolling_active_customers(orders: DataFrame, days: int = ACTIVE_DAYS) -> Data
         (F.count("*") - F.count_if("was_active")).alias("joining"),
         (F.count("*") - F.count_if("stays_active")).alias("last_seen"),
     )
-    # The calendar has one row per day, whatever the number of orders.
-    calendar = Window.orderBy("day")
-    joined = F.sum("joining").over(calendar.rowsBetween(Window.unboundedPreceding, 0))
-    left = F.sum("last_seen").over(calendar.rowsBetween(Window.unboundedPreceding, -days - 1))
-    active = joined - F.zeroifnull(left)
-    return fill_calendar(pin(daily), "day").select("day", "num_buyers", active.alias("num_active"))
+    daily = pin(daily)
+    lapses = daily.select(F.date_add("day", days + 1).alias("day"), F.col("last_seen").alias("leaving"))
+    calendar = fill_calendar(daily, "day").join(lapses, "day", "left")
+    change = F.col("joining") - F.zeroifnull("leaving")
+    return with_running_total(calendar, ["day"], change, "num_active").select("day", "num_buyers", "num_active")
 
 
 def monthly_churn_flow(orders: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
@@ -155,13 +158,13 @@ def monthly_churn_flow(orders: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
     months = months.agg(*(F.sum(name).alias(name) for name in ("num_new", "num_returned", "num_lost")))
 
     arrivals = F.col("num_new") + F.col("num_returned")
-    active = F.sum(arrivals - F.col("num_lost")).over(Window.orderBy("month"))
-    return fill_calendar(months, "month").select(
+    calendar = with_running_total(fill_calendar(months, "month"), ["month"], arrivals - F.col("num_lost"), "num_active")
+    return calendar.select(
         year_month(month_of_number(month)).alias("order_year_month"),
         F.least(F.last_day(month_of_number(month)), today).alias("as_of"),
-        active.alias("num_active"),
+        "num_active",
         "num_new",
-        (active - arrivals).alias("num_retained"),
+        (F.col("num_active") - arrivals).alias("num_retained"),
         "num_returned",
         "num_lost",
     )

@@ -1,5 +1,7 @@
 """What customers spend, and how they rank."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ def spend_order() -> list[Column]:
     return [money.comparable("total_spend").desc(), F.col("customer_id").asc()]
 
 
-def customer_spend(sales: DataFrame, customers: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
+def customer_spend(
+    sales: DataFrame, customers: DataFrame, days: int = ACTIVE_DAYS, as_of: date | None = None
+) -> DataFrame:
     """Completed spend and churn flag of every buyer who has an id, a name and a region."""
     named = customers.select("customer_id", "name", "region").dropna()
-    flagged = flag_churn(named, sales, days, total_spend=revenue())
+    flagged = flag_churn(named, sales, days, as_of, total_spend=revenue())
     return flagged.where(F.col("total_spend").isNotNull()).select(*schemas.TOP_CUSTOMERS.names)
 
 

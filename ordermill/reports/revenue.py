@@ -15,6 +15,8 @@ from ordermill.operators.lookup import Lookup
 from ordermill.operators.series import align_metrics, fill_calendar
 from ordermill.sources.workspace import pin
 
+_ALL_MONTHS, _ALL_REGIONS, _ALL_CATEGORIES = 4, 2, 1
+
 
 def revenue(amount: Column | str = "amount") -> Column:
     """Aggregate over sales: the total amount, 0 if there is none."""
@@ -146,10 +148,10 @@ def revenue_cube(sales: DataFrame, regions: Lookup) -> DataFrame:
     )
     # Even the largest account now has one row per month and category, so all further work can be placed by customer.
     cells = cells.repartition("customer_id")
-    level = F.col("level")
-    levels = cells.withColumn("level", F.explode(F.lit([0, 1, 4, 5]))).withColumns(
-        {"month": F.when(level < 4, F.col("month")), "category": F.when(level % 2 == 0, F.col("category"))}
-    )
+    within_region = F.lit([0, _ALL_CATEGORIES, _ALL_MONTHS, _ALL_CATEGORIES + _ALL_MONTHS])
+    levels = cells.withColumn("level", F.explode(within_region))
+    for name, summed_over in (("month", _ALL_MONTHS), ("category", _ALL_CATEGORIES)):
+        levels = levels.withColumn(name, F.when(F.col("level").bitwiseAND(summed_over) == 0, F.col(name)))
     cell = ["level", "month", "category"]
     buyers = levels.groupBy("customer_id", "region", *cell).agg(*totals)
     by_region = buyers.groupBy("region", *cell).agg(*totals, F.count("customer_id").alias("num_buyers"))
@@ -157,7 +159,7 @@ def revenue_cube(sales: DataFrame, regions: Lookup) -> DataFrame:
         F.grouping("region").alias("all_regions"), *totals, F.sum("num_buyers").alias("num_buyers")
     )
     return cube.select(
-        (F.col("level") + 2 * F.col("all_regions")).cast("int").alias("rolled_up"),
+        (F.col("level") + _ALL_REGIONS * F.col("all_regions")).cast("int").alias("rolled_up"),
         year_month("month").alias("order_year_month"),
         "region",
         "category",

@@ -25,6 +25,8 @@ def test_an_order_of_ninety_days_ago_keeps_its_customer_active(spark):
     assert_rows(flagged, [("90", 90, False), ("91", 91, True), ("waiting", None, True), (None, None, True)])
     assert_rows(churn.active_customers(orders), [("90",)])
     assert_rows(churn.active_customers(orders, days=5, as_of=TODAY - timedelta(91)), [("91",)])
+    earlier = churn.flag_churn(known, orders, as_of=TODAY - timedelta(91))
+    assert_rows(earlier.where("NOT churned").select("customer_id", "days_inactive"), [("91", 0)])
 
 
 def test_equal_spend_ties_exactly_and_is_cut_by_customer_id(spark, tmp_path):
