@@ -22,6 +22,8 @@ _ROW_OVERHEAD_BYTES = 32
 _SKEW_SAMPLE = 0.05
 # A key is salted once it would fill more than a quarter of an average shuffle partition.
 _SALTS_PER_PARTITION = 4
+# A 64-bit word of a Bloom filter is broadcast as a row. At its fullest it passes a third of all other keys.
+_BYTES_PER_WORD, _KEYS_PER_WORD = 32, 24
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,10 @@ class Lookup:
     """A pinned table whose size has been measured, ready to be joined to any number of fact tables.
 
     Within the broadcast limit the facts are never shuffled. Beyond it both sides are, and the facts' hot keys are
-    spread over several tasks. Keys have the same names on both sides, and null matches null.
+    spread over several tasks. A test of membership first screens the facts with a Bloom filter, if one within the limit
+    can hold the keys, so that picking a few rows out of a huge table shuffles little else.
+
+    Keys have the same names on both sides, and null matches null.
     """
 
     table: DataFrame
@@ -39,7 +44,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *keys: str, **measures: Column) -> "Lookup":
         """Compute ``table`` now, measuring its size and any further numeric aggregates in the same pass."""
-        pinned, measured = pin_and_measure(table, size_in_bytes=_size_in_bytes(table), **measures)
+        sizes = {"num_rows": F.count("*"), "size_in_bytes": _size_in_bytes(table)}
+        pinned, measured = pin_and_measure(table, **sizes, **measures)
         return cls(pinned, keys, measured)
 
     def keyed_by(self, *keys: str) -> "Lookup":
@@ -59,6 +65,13 @@ class Lookup:
         limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         if self.measured["size_in_bytes"] <= limit:
             return join_null_safe(facts, F.broadcast(self.table), self.keys, how)
+
+        words = limit // _BYTES_PER_WORD
+        same_types = all(facts.schema[key].dataType == self.table.schema[key].dataType for key in self.keys)
+        if how in ("left_semi", "left_anti") and same_types and self.measured["num_rows"] < words * _KEYS_PER_WORD:
+            may_match, cannot_match = _screen(facts, self.table, self.keys, words)
+            joined = _salted_join(may_match, self.table, self.keys, how)
+            return joined.unionByName(cannot_match) if how == "left_anti" else joined
         return _salted_join(facts, self.table, self.keys, how)
 
 
@@ -82,6 +95,19 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sampled.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
+def _screen(facts: DataFrame, table: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
+    """Split the facts into those that may have a match and those that cannot, by a Bloom filter of ``words`` rows."""
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(words))
+    places = ((F.shiftrightunsigned(digest, start) % 64).cast("int") for start in (46, 52, 58))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = facts.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hot = F.broadcast(hot_keys(facts, keys))
     salts = F.coalesce("_salts", F.lit(1))

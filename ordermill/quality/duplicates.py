@@ -28,7 +28,7 @@ def duplicate_orders(orders: DataFrame) -> DataFrame:
     """The order ids that occur more than once, and the completed revenue beyond their single greatest amount."""
     # Most ids occur once. Finding the others by id alone keeps the wide rows of the rest out of the aggregation.
     repeated = orders.groupBy("order_id").agg(F.count("order_id").alias("count")).where(F.col("count") > 1)
-    suspects = Lookup.of(repeated.select("order_id"), "order_id").attach(orders, "inner")
+    suspects = Lookup.of(repeated.select("order_id"), "order_id").attach(orders, "left_semi")
 
     version = ["order_id", "customer_id", "product", money.comparable("amount"), "order_date", "status"]
     versions = suspects.groupBy(*version).agg(

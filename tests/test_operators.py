@@ -13,14 +13,14 @@ from ordermill.operators import cooccurrence
 from ordermill.operators.components import connected_components
 from ordermill.operators.edit_distance import close_matches, close_pairs
 from ordermill.operators.fixed_effects import period_effects
-from ordermill.operators.lookup import Lookup, hot_keys
+from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, hot_keys
 from ordermill.operators.medians import exact_medians, impute_median, value_counts
 from ordermill.operators.pagerank import pagerank
 from ordermill.operators.running import as_of_join, max_before, min_after, sum_before, with_position, with_running
 from ordermill.operators.sampling import stratified_sample
 from ordermill.operators.series import align_metrics
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -54,6 +54,18 @@ def test_lookup_equals_a_null_safe_join(spark, chance, either_size, how):
     assert_rows(lookup.attach(spark.createDataFrame(facts, "key string, n int"), how), expected[how])
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_membership_stays_exact_behind_a_crowded_bloom_filter(spark, capsys, how):
+    facts = [(a, b) for a in [None, *map(str, range(300))] for b in (None, 1, 2)] * 2
+    members = set(facts[::5])
+    lookup = Lookup.of(spark.createDataFrame(list(members), "a string, b long"), "a", "b")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "640"}):
+        found = lookup.attach(spark.createDataFrame(facts, "a string, b long"), how)
+    found.explain()
+    assert "bit_or" in capsys.readouterr().out
+    assert_rows(found, [fact for fact in facts if (fact in members) == (how == "left_semi")])
+
+
 @pytest.mark.parametrize("input_partitions", [4, 64])
 def test_large_lookup_spreads_identical_rows_of_a_hot_key_as_widely_as_the_input(spark, as_if_large, input_partitions):
     key = F.when(F.col("id") < 40_000, -1).otherwise(F.col("id")).alias("key")
