@@ -76,16 +76,20 @@ class MedianFill:
         """The ``median`` and ``num_values`` of the groups themselves."""
         return self.medians.where(F.col(self.by).isNotNull())
 
+    @property
+    def overall(self) -> float | None:
+        """The median of all values."""
+        return self.medians.measured["overall"]
+
     def offer(self, rows: DataFrame) -> DataFrame:
         """Add ``group_median``, and ``fill``: the group's median or, failing that, the overall one."""
-        overall = F.lit(self.medians.measured["overall"])
         offered = self.per_group.select(F.col("median").alias("group_median")).attach(rows)
-        return offered.withColumn("fill", F.coalesce("group_median", overall))
+        return offered.withColumn("fill", F.coalesce("group_median", F.lit(self.overall)))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the nulls of the column."""
-        filled = self.offer(rows).withColumn(self.column, F.coalesce(self.column, "fill"))
-        return filled.drop("group_median", "fill")
+        offered = self.per_group.select(F.col("median").alias("_median")).attach(rows)
+        return offered.withColumn(self.column, F.coalesce(self.column, "_median", F.lit(self.overall))).drop("_median")
 
 
 def impute_median(rows: DataFrame, column: str, by: str) -> DataFrame:

@@ -25,7 +25,7 @@ def load_csv(
     """Read every column of the header as text, with missing markers as null.
 
     Blank lines are skipped and short records end in nulls. A missing or empty file raises at once; a record with
-    more fields than the header fails the job that reads it. Repeated header lines are data.
+    more fields than the header, or cut short inside quotes, fails the job that reads it. Repeated headers are data.
 
     Quoted line breaks force each file to be read by one task, so a large export should be a folder of files. Pass
     ``multi_line=False`` for an export that has none, and Spark splits even a single file.
@@ -35,7 +35,7 @@ def load_csv(
     first_record = spark.read.options(**_DIALECT).csv(str(path), multiLine=multi_line).first()
     header = [name or "" for name in first_record or ()]
     if not "".join(header).strip():
-        raise EmptyInputError(f"CSV file is empty: {path}")
+        raise EmptyInputError(f"CSV file is empty or has no header: {path}")
 
     names = _distinct_names(header)
     rows = spark.read.options(**_DIALECT).csv(
@@ -71,13 +71,17 @@ def _distinct_names(header: list[str]) -> list[str]:
 
 
 def _is_record(names: list[str], path: str) -> Column:
-    """Sort out the lines whose field count differs from the header's: keep short ones, skip blank ones, refuse long."""
-    line = F.col(_UNEVEN)
-    too_long = F.concat(F.lit(f"A record of {path} has more fields than the header: "), line)
+    """Sort out the lines whose field count is not the header's: keep short ones, skip blank ones, refuse the rest."""
+    line = F.btrim(F.col(_UNEVEN), F.lit("\r\n"))
+
+    def refuse(fault: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"A record of {path} {fault}: "), line))
+
     return (
         F.when(line.isNull(), True)
         .when(is_blank(line) & is_blank(names[0]), False)
-        .when(F.size(csv_text.fields(F.btrim(line, F.lit("\r\n")))) > len(names), F.raise_error(too_long))
+        .when(F.size(csv_text.fields(line)) > len(names), refuse("has more fields than the header"))
+        .when(csv_text.ends_inside_quotes(line), refuse("opens a quote that never closes"))
         .otherwise(True)
     )
 

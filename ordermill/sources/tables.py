@@ -17,7 +17,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not filesystem.exists(spark, path):
+        raise MissingInputError(f"Table not found: {path}")
+    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -219,6 +219,9 @@ def test_uneven_lines(spark, tmp_path, multi_line):
     (tmp_path / "long.csv").write_text("a,b\n1,2\n1,2,3\n")
     with pytest.raises(Exception, match="long.csv has more fields than the header"):
         load_csv(spark, tmp_path / "long.csv", multi_line=multi_line).collect()
+    (tmp_path / "cut.csv").write_text('a,b\n"1,2\n3,4\n')
+    with pytest.raises(Exception, match="cut.csv opens a quote that never closes"):
+        load_csv(spark, tmp_path / "cut.csv", multi_line=multi_line).collect()
 
 
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):

@@ -237,3 +237,10 @@ def test_samples_have_exact_sizes_repeat_and_treat_copies_as_rows(spark, either_
     singles = [value for stratum, value, _ in sample if stratum == "big" and value is not None]
     assert len(singles) == len(set(singles)) == pytest.approx(300, abs=70)
     assert draw(frame.repartition(5)) == sample != draw(frame, seed=1)
+
+
+def test_a_sample_is_the_same_when_the_first_cut_leaves_too_few_rows(spark, monkeypatch):
+    frame = spark.range(500).withColumn("stratum", F.col("id") % 2)
+    sample = rows_of(stratified_sample(frame, "stratum", lambda size: size / 5))
+    monkeypatch.setattr("ordermill.operators.sampling._MARGIN", -3)
+    assert_rows(stratified_sample(frame, "stratum", lambda size: size / 5), sample)

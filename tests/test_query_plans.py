@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ordermill.cleaning.enrich import enrich_orders
-from ordermill.reports import churn, products, revenue
+from ordermill.reports import churn, customers, products, revenue
 from ordermill.shop import Shop
 from tests.support import settings
 
@@ -45,6 +45,13 @@ def test_duplicate_customers_are_dropped_before_the_shuffle(shop, plan_of):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(shop.customers))
 
 
+def test_rankings_of_whole_tables_have_no_unpartitioned_window(shop, plan_of):
+    spend = customers.customer_spend(shop.sales, shop.customers)
+    for report in (customers.revenue_concentration(spend), churn.rolling_active_customers(shop.orders)):
+        plan = plan_of(report)
+        assert "Window" in plan and not re.search(r"Window.*\n.*Sort.*\n.*Exchange SinglePartition", plan)
+
+
 def test_scans_stay_in_compiled_jvm_code(spark, shop, plan_of):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         for report in (
