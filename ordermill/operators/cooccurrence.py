@@ -35,14 +35,15 @@ def shared_groups(members: DataFrame, num_items: int, num_members: int, at_least
     )
     tiles = pieces.toDF("group", "row_block", "rows").join(pieces.toDF("group", "block", "columns"), "group")
 
-    num_blocks = math.ceil(num_items / BLOCK)
-    shares = math.ceil(num_members / max(num_blocks, 1) / _ENTRIES_PER_TASK)
-    tiles = tiles.withColumn("share", F.pmod(F.xxhash64("group"), F.lit(max(shares, 1)))).drop("group")
+    num_blocks = max(math.ceil(num_items / BLOCK), 1)
+    shares = max(math.ceil(num_members / num_blocks / _ENTRIES_PER_TASK), 1)
+    tiles = tiles.withColumn("share", F.pmod(F.xxhash64("group"), F.lit(shares))).drop("group")
 
-    # Counting costs far more than the input's size suggests, so the partitions are fixed rather than left to coalesce.
+    # Counting costs far more than the input's size suggests, so the shares are dealt out evenly and never coalesced.
     tasks = shuffle_partitions(members.sparkSession)
-    tile = ["row_block", "block", "share"]
-    partial = tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(_count_tile, _LINKS)
+    number = (F.col("row_block") * num_blocks + F.col("block")) * shares + F.col("share")
+    tiles = tiles.withColumn("task", (number % tasks).cast("int")).repartitionById(tasks, "task")
+    partial = tiles.groupBy("row_block", "block", "share", "task").applyInArrow(_count_tile, _LINKS)
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge_stripe(key[0].as_py(), key[1].as_py(), batches, at_least)

@@ -2,7 +2,7 @@
 
 Spark's ``median`` keeps every distinct value of a group in one task's memory. Here values are counted in narrow,
 ordered bins, and only the bin counts of a group meet. If the middle falls in a bin that holds several different
-values, that bin alone is cut into finer ones in another pass. Prices are nearly always settled by the first.
+values, that bin alone is cut into finer ones until it is settled, at the cost of one more scan of the input.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import money
 from ordermill.operators.columns import where_known
 from ordermill.operators.lookup import Lookup
+from ordermill.sources.workspace import pin
 
 # Bins per factor of e in the first pass, which separates all cents below 2,600, and per cut bin afterwards.
 BINS = 2**18
@@ -35,7 +36,8 @@ def exact_medians(counts: DataFrame, keys: Sequence[str], bins: int = BINS, **me
         if not found.measured["unsettled"]:
             return found.select("median", "num_values")
         low, high = F.col("low"), F.col("high")
-        inside = found.where(unsettled).attach(counts, "inner").where(value.between(low, high))
+        inside = pin(found.where(unsettled).attach(counts, "inner").where(value.between(low, high)))
+        counts = inside.select(*counts.columns)
         finer = _binned(inside, [*keys, "skipped", "num_values"], F.floor((value - low) / (high - low) * bins))
         narrowed = _middles(finer, keys, F.col("skipped"), F.col("num_values"))
         middles = found.table.where(~unsettled).unionByName(narrowed)

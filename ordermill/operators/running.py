@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.lookup import join_null_safe
+from ordermill.session import shuffle_partitions
 from ordermill.sources.workspace import pin
 
 _SLICE, _WHOLE_TABLE = "_slice", "_whole_table"
@@ -66,7 +67,9 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     # Only a slice's first and last group can cross a cut, so this holds at most two rows per shuffle partition.
     carried = F.broadcast(carried.where(F.col("_pieces") > 1).drop("_pieces"))
 
-    local = sliced.withColumns({name: m.over(m.value, piece, order) for name, m in measures.items()})
+    # Slices are placed by number. Left to hashing, several would land in one task and none in others.
+    apart = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    local = apart.withColumns({name: m.over(m.value, piece, order) for name, m in measures.items()})
     merged = (m.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items())
     return join_null_safe(local, carried, piece).select(*rows.columns, *merged)
 

@@ -117,7 +117,7 @@ def test_running_aggregates_carry_across_slices(spark, chance, either_size):
 def test_positions_are_found_without_one_task_holding_all_rows(spark, as_if_large):
     ranked = with_position(spark.range(5000), [F.desc("id")])
     assert_rows(ranked, [(number, 5000 - number) for number in range(5000)])
-    assert largest_share(ranked.where(F.col("position") > 0)) < 0.5
+    assert largest_share(ranked.where(F.col("position") > 0)) < 0.2
 
 
 def test_as_of_join(spark, either_size):
