@@ -48,6 +48,15 @@ class Lookup:
         pinned, measured = pin_and_measure(table, **sizes, **measures)
         return cls(pinned, keys, measured)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every executor."""
+        return self.measured["size_in_bytes"] <= self._limit
+
+    @property
+    def _limit(self) -> int:
+        return int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
     def keyed_by(self, *keys: str) -> "Lookup":
         """The same table, to be joined on other columns."""
         return replace(self, keys=keys)
@@ -62,11 +71,10 @@ class Lookup:
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` (left) to the table; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
-        limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.measured["size_in_bytes"] <= limit:
+        if self.is_broadcast:
             return join_null_safe(facts, F.broadcast(self.table), self.keys, how)
 
-        words = limit // _BYTES_PER_WORD
+        words = self._limit // _BYTES_PER_WORD
         same_types = all(facts.schema[key].dataType == self.table.schema[key].dataType for key in self.keys)
         if how in ("left_semi", "left_anti") and same_types and self.measured["num_rows"] < words * _KEYS_PER_WORD:
             may_match, cannot_match = _screen(facts, self.table, self.keys, words)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators.columns import where_known
+from ordermill.operators.columns import evaluate_once, where_known
 from ordermill.operators.lookup import Lookup
 from ordermill.sources.workspace import pin
 
@@ -89,7 +89,13 @@ class MedianFill:
         return offered.withColumn("fill", F.coalesce("group_median", F.lit(self.overall)))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Fill the nulls of the column."""
+        """Fill the nulls of the column. If the medians are too many to broadcast, only those rows are shuffled."""
+        if self.medians.is_broadcast:
+            return self._filled(rows)
+        rows, lacking = evaluate_once(rows, self.column), F.col(self.column).isNull()
+        return rows.where(~lacking).unionByName(self._filled(rows.where(lacking)))
+
+    def _filled(self, rows: DataFrame) -> DataFrame:
         offered = self.per_group.select(F.col("median").alias("_median")).attach(rows)
         return offered.withColumn(self.column, F.coalesce(self.column, "_median", F.lit(self.overall))).drop("_median")
 

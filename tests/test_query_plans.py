@@ -35,6 +35,12 @@ def test_lookup_tables_over_the_limit_are_not_broadcast(shop, plan_of, as_if_lar
     assert re.search(r"SortMergeJoin .*customer_id.*_salt", plan_of(shop.regions.attach(shop.parsed_orders)))
 
 
+def test_only_unreadable_amounts_are_shuffled_to_medians_over_the_limit(shop, plan_of, as_if_large):
+    readable, unreadable = plan_of(shop.medians.apply(shop.parsed_orders)).split("SortMergeJoin")
+    assert "Filter isnotnull(amount" in readable and "Exchange" not in readable
+    assert "Filter isnull(amount" in unreadable
+
+
 def test_a_report_shuffles_only_partial_totals_and_reads_only_its_columns(shop, plan_of):
     plan = plan_of(revenue.category_performance(shop.sales), "formatted")
     assert plan.count("hashpartitioning") == 1 and "partial_sum" in plan
