@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import coerce_numeric
 from ordermill.operators import columns
-from ordermill.operators.lookup import Lookup
+from ordermill.operators.lookup import HotKeys, Lookup
 
 
 def read_catalog(raw_products: DataFrame) -> DataFrame:
@@ -23,20 +23,26 @@ def listed_products(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.col("product_name").alias("product")).dropna().distinct()
 
 
-def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def hot_order_keys(orders: DataFrame) -> HotKeys:
+    """The customers and products that dominate the orders, found once for all their joins."""
+    return HotKeys(orders, ["customer_id"], ["product"])
+
+
+def join_customers(orders: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the customer's columns to each order. Names that the orders already use get the suffix ``_customer``."""
-    return Lookup.of(_suffixed(customers, orders, "customer_id", "_customer"), "customer_id").attach(orders)
+    return Lookup.of(_suffixed(customers, orders, "customer_id", "_customer"), "customer_id").attach(orders, hot=hot)
 
 
-def join_products(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def join_products(orders: DataFrame, catalog: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per order and listing of its product. Names that the orders already use get the suffix ``_product``."""
     listings = _suffixed(catalog.withColumn("_name", F.col("product_name")), orders, "_name", "_product")
-    return Lookup.of(listings.withColumnRenamed("_name", "product"), "product").attach(orders)
+    return Lookup.of(listings.withColumnRenamed("_name", "product"), "product").attach(orders, hot=hot)
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every order with the columns of its customer and of each of its catalog listings."""
-    return join_products(join_customers(orders, customers), catalog)
+    hot = hot or hot_order_keys(orders)
+    return join_products(join_customers(orders, customers, hot), catalog, hot)
 
 
 def customer_regions(customers: DataFrame) -> Lookup:
@@ -50,13 +56,13 @@ def listing_counts(catalog: DataFrame) -> Lookup:
     return Lookup.of(counts, "product")
 
 
-def to_sales(orders: DataFrame, listings: Lookup) -> DataFrame:
+def to_sales(orders: DataFrame, listings: Lookup, hot: HotKeys | None = None) -> DataFrame:
     """The input of the revenue reports: one row per order and ``category`` in which its product is listed.
 
     A row stands for ``listings`` rows of :func:`join_products` (1 for an unlisted product). Carrying that weight gives
     the same totals as copying the order, at a cost that does not grow with the number of repeated listings.
     """
-    return listings.attach(orders).fillna({"listings": 1})
+    return listings.attach(orders, hot=hot).fillna({"listings": 1})
 
 
 def _suffixed(table: DataFrame, orders: DataFrame, key: str, suffix: str) -> DataFrame:

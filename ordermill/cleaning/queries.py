@@ -22,19 +22,19 @@ def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned order with the columns of its customer."""
     shop = Shop(spark, data_dir)
-    return enrich.join_customers(shop.orders, shop.customers)
+    return enrich.join_customers(shop.orders, shop.customers, shop.hot_keys)
 
 
 def orders_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned order with the columns of each of its catalog listings."""
     shop = Shop(spark, data_dir)
-    return enrich.join_products(shop.orders, shop.catalog)
+    return enrich.join_products(shop.orders, shop.catalog, shop.hot_keys)
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned order with its customer and catalog columns."""
     shop = Shop(spark, data_dir)
-    return enrich.enrich_orders(shop.orders, shop.customers, shop.catalog)
+    return enrich.enrich_orders(shop.orders, shop.customers, shop.catalog, shop.hot_keys)
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

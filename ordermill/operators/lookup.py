@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from operator import add, and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.types import BinaryType, BooleanType, DateType, NumericType, StringType, TimestampType
 
 from ordermill.functions.cells import as_column
 from ordermill.session import shuffle_partitions
@@ -18,12 +18,42 @@ BROADCAST_LIMIT_SETTING = "spark.ordermill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
+_HASHABLE = (*_FIXED_WIDTH, StringType, BinaryType)
 _ROW_OVERHEAD_BYTES = 32
 _SKEW_SAMPLE = 0.05
-# A key is salted once it would fill more than a quarter of an average shuffle partition.
-_SALTS_PER_PARTITION = 4
-# A 64-bit word of a Bloom filter is broadcast as a row. At its fullest it passes a third of all other keys.
-_BYTES_PER_WORD, _KEYS_PER_WORD = 32, 24
+# A key is salted once it would fill more than a sixteenth of an average shuffle partition.
+_SALTS_PER_PARTITION = 16
+
+
+class HotKeys:
+    """The keys of a table that are too frequent for one task, found by one scan when a join first needs them.
+
+    Each holds a fixed share of a shuffle partition, so there are at most a few per partition however large the table.
+    Shares are estimated from a sample, which affects only the balance of a join and never its result. ``rows`` may
+    therefore be any cheap table with about the facts' keys, and can serve several joins, one per list in ``joins``.
+    """
+
+    def __init__(self, rows: DataFrame, *joins: Sequence[str]):
+        self._rows = rows
+        self._joins = [tuple(keys) for keys in joins]
+
+    def salts(self, keys: Sequence[str]) -> DataFrame:
+        """The hot values of ``keys``, each with the number of ``_salts`` that it needs."""
+        counts, num_sampled = self._counts
+        slots = _SALTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+        counts = counts.where(F.col("_join") == self._joins.index(tuple(keys)))
+        return counts.select(*keys, F.ceil(F.col("count") * slots / num_sampled).alias("_salts")).where("_salts > 1")
+
+    @cached_property
+    def _counts(self) -> tuple[DataFrame, float]:
+        names = list(dict.fromkeys(name for keys in self._joins for name in keys))
+        views = (
+            F.struct(*(F.when(F.lit(name in keys), F.col(name)).alias(name) for name in names)) for keys in self._joins
+        )
+        sampled = self._rows.select(*names).sample(_SKEW_SAMPLE, seed=0)
+        sampled = sampled.select(F.posexplode(F.array(*views)).alias("_join", "_keys")).select("_join", "_keys.*")
+        counts, measured = pin_and_measure(sampled.groupBy("_join", *names).count(), rows=F.sum("count"))
+        return counts, (measured["rows"] or 1) / len(self._joins)
 
 
 @dataclass(frozen=True)
@@ -31,8 +61,7 @@ class Lookup:
     """A pinned table whose size has been measured, ready to be joined to any number of fact tables.
 
     Within the broadcast limit the facts are never shuffled. Beyond it both sides are, and the facts' hot keys are
-    spread over several tasks. A test of membership first screens the facts with a Bloom filter, if one within the limit
-    can hold the keys, so that picking a few rows out of a huge table shuffles little else.
+    spread over many tasks.
 
     Keys have the same names on both sides, and null matches null.
     """
@@ -69,18 +98,14 @@ class Lookup:
         """The same lookup with only the rows that meet ``condition``."""
         return replace(self, table=self.table.where(condition))
 
-    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``facts`` (left) to the table; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
+    def attach(self, facts: DataFrame, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
+        """Join ``facts`` (left) to the table; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+        Beyond the broadcast limit the facts are computed once more to find their hot keys, unless ``hot`` knows them.
+        """
         if self.is_broadcast:
             return join_null_safe(facts, F.broadcast(self.table), self.keys, how)
-
-        words = self._limit // _BYTES_PER_WORD
-        same_types = all(facts.schema[key].dataType == self.table.schema[key].dataType for key in self.keys)
-        if how in ("left_semi", "left_anti") and same_types and self.measured["num_rows"] < words * _KEYS_PER_WORD:
-            may_match, cannot_match = _screen(facts, self.table, self.keys, words)
-            joined = _salted_join(may_match, self.table, self.keys, how)
-            return joined.unionByName(cannot_match) if how == "left_anti" else joined
-        return _salted_join(facts, self.table, self.keys, how)
+        return _salted_join(facts, self.table, self.keys, how, hot or HotKeys(facts, self.keys))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -90,37 +115,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are too frequent for one task, each with the number of ``_salts`` that it needs.
-
-    Each holds a fixed share of a shuffle partition, so there are at most a few per partition however large the table.
-    Shares are estimated from a sample, which affects only the balance of a join and never its result.
-    """
-    slots = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    sampled = facts.select(*keys).sample(_SKEW_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    sampled, measured = pin_and_measure(sampled, rows=F.sum("_rows"))
-    salts = F.ceil(F.col("_rows") * slots / (measured["rows"] or 1))
-    return sampled.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
-
-
-def _screen(facts: DataFrame, table: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
-    """Split the facts into those that may have a match and those that cannot, by a Bloom filter of ``words`` rows."""
-    digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(words))
-    places = ((F.shiftrightunsigned(digest, start) % 64).cast("int") for start in (46, 52, 58))
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
-
-    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = facts.join(F.broadcast(bloom), word == F.col("_word"), "left")
-    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
-    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
-
-
-def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    hot = F.broadcast(hot_keys(facts, keys))
+def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_keys: HotKeys) -> DataFrame:
+    hot = F.broadcast(hot_keys.salts(keys))
     salts = F.coalesce("_salts", F.lit(1))
-    # Salting by input partition spreads even identical rows, and a retried task salts its rows as it did before.
-    salted = join_null_safe(facts, hot, keys).withColumn("_salt", F.spark_partition_id() % salts)
+    # A row's values spread a key that comes from one file, and its partition spreads identical rows. A retried task
+    # salts its rows as it did before.
+    plain = (field.name for field in facts.schema if isinstance(field.dataType, _HASHABLE))
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *map(as_column, plain)), salts)
+    salted = join_null_safe(facts, hot, keys).withColumn("_salt", F.when(salts > 1, spread).otherwise(0))
     copied = join_null_safe(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = join_null_safe(salted.drop("_salts"), copied.drop("_salts").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")

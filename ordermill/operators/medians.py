@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import money
 from ordermill.operators.columns import evaluate_once, where_known
-from ordermill.operators.lookup import Lookup
+from ordermill.operators.lookup import HotKeys, Lookup
 from ordermill.sources.workspace import pin
 
 # Bins per factor of e in the first pass, which separates all cents below 2,600, and per cut bin afterwards.
@@ -88,15 +88,15 @@ class MedianFill:
         offered = self.per_group.select(F.col("median").alias("group_median")).attach(rows)
         return offered.withColumn("fill", F.coalesce("group_median", F.lit(self.overall)))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Fill the nulls of the column. If the medians are too many to broadcast, only those rows are shuffled."""
         if self.medians.is_broadcast:
-            return self._filled(rows)
+            return self._filled(rows, hot)
         rows, lacking = evaluate_once(rows, self.column), F.col(self.column).isNull()
-        return rows.where(~lacking).unionByName(self._filled(rows.where(lacking)))
+        return rows.where(~lacking).unionByName(self._filled(rows.where(lacking), hot))
 
-    def _filled(self, rows: DataFrame) -> DataFrame:
-        offered = self.per_group.select(F.col("median").alias("_median")).attach(rows)
+    def _filled(self, rows: DataFrame, hot: HotKeys | None) -> DataFrame:
+        offered = self.per_group.select(F.col("median").alias("_median")).attach(rows, hot=hot)
         return offered.withColumn(self.column, F.coalesce(self.column, "_median", F.lit(self.overall))).drop("_median")
 
 

@@ -8,7 +8,7 @@ from ordermill import schemas
 from ordermill.cleaning import enrich
 from ordermill.cleaning.customers import clean_customers
 from ordermill.cleaning.orders import amount_medians, parse_orders
-from ordermill.operators.lookup import Lookup
+from ordermill.operators.lookup import HotKeys, Lookup
 from ordermill.operators.medians import MedianFill
 from ordermill.session import run_together
 from ordermill.sources import tables
@@ -60,6 +60,11 @@ class Shop:
         """Cleaned orders before amounts are filled. Saves a scan where filled amounts play no part."""
         return parse_orders(self.table("raw_orders"))
 
+    @cached_property
+    def hot_keys(self) -> HotKeys:
+        """The customers and products that dominate the orders. Finding them reads only the key columns."""
+        return enrich.hot_order_keys(self.parsed_orders)
+
     @cached_property
     def medians(self) -> MedianFill:
         """The median amounts of the order export."""
@@ -68,12 +73,12 @@ class Shop:
     @cached_property
     def orders(self) -> DataFrame:
         """Cleaned orders."""
-        return self.medians.apply(self.parsed_orders)
+        return self.medians.apply(self.parsed_orders, self.hot_keys)
 
     @cached_property
     def sales(self) -> DataFrame:
         """Cleaned orders with their ``category`` and number of ``listings``."""
-        return enrich.to_sales(*run_together(self.spark, lambda: self.orders, lambda: self.listings))
+        return enrich.to_sales(*run_together(self.spark, lambda: self.orders, lambda: self.listings), self.hot_keys)
 
     def sales_and_regions(self) -> list[DataFrame | Lookup]:
         """The two inputs of the regional reports, prepared side by side."""

@@ -13,7 +13,7 @@ from ordermill.operators import cooccurrence
 from ordermill.operators.components import connected_components
 from ordermill.operators.edit_distance import close_matches, close_pairs
 from ordermill.operators.fixed_effects import period_effects
-from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, hot_keys
+from ordermill.operators.lookup import HotKeys, Lookup
 from ordermill.operators.medians import exact_medians, impute_median, value_counts
 from ordermill.operators.pagerank import pagerank
 from ordermill.operators.running import as_of_join, max_before, min_after, sum_before, with_position, with_running
@@ -54,27 +54,23 @@ def test_lookup_equals_a_null_safe_join(spark, chance, either_size, how):
     assert_rows(lookup.attach(spark.createDataFrame(facts, "key string, n int"), how), expected[how])
 
 
-@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
-def test_membership_stays_exact_behind_a_crowded_bloom_filter(spark, capsys, how):
-    facts = [(a, b) for a in [None, *map(str, range(300))] for b in (None, 1, 2)] * 2
-    members = set(facts[::5])
-    lookup = Lookup.of(spark.createDataFrame(list(members), "a string, b long"), "a", "b")
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "640"}):
-        found = lookup.attach(spark.createDataFrame(facts, "a string, b long"), how)
-    found.explain()
-    assert "bit_or" in capsys.readouterr().out
-    assert_rows(found, [fact for fact in facts if (fact in members) == (how == "left_semi")])
+@pytest.mark.parametrize("input_partitions, identical", [(1, False), (256, True)])
+def test_large_lookup_leaves_no_task_above_twice_the_median(spark, as_if_large, input_partitions, identical):
+    is_hot = F.col("id") % 3 == 0
+    key, detail = F.when(is_hot, -1).otherwise(F.col("id")), F.lit(0) if identical else F.col("id")
+    facts = spark.range(0, 120_000, numPartitions=input_partitions).select(key.alias("key"), detail.alias("detail"))
+    lookup = Lookup.of(spark.range(-1, 1000).select(F.col("id").alias("key"), F.lit("x").alias("value")), "key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        joined = lookup.attach(facts).withColumn("task", F.spark_partition_id())
+        sizes = Counter(joined.toArrow()["task"].to_pylist()).values()
+    assert len(sizes) == 64 and max(sizes) < 2 * statistics.median(sizes)
 
 
-@pytest.mark.parametrize("input_partitions", [4, 64])
-def test_large_lookup_spreads_identical_rows_of_a_hot_key_as_widely_as_the_input(spark, as_if_large, input_partitions):
-    key = F.when(F.col("id") < 40_000, -1).otherwise(F.col("id")).alias("key")
-    facts = spark.range(0, 80_000, numPartitions=input_partitions).select(key)
-    assert [row.key for row in hot_keys(facts, ["key"]).collect()] == [-1]
-    lookup = Lookup.of(spark.range(-1, 1000).select(F.col("id").alias("key"), F.lit("x").alias("value")), "key")
-    # Unsalted, one of the eight tasks would get the hot half of the rows and its eighth of the other half.
-    hot_share, other_share = max(1 / input_partitions, 1 / 6), 0.07
-    assert largest_share(lookup.attach(facts)) < hot_share + other_share
+def test_one_sample_finds_the_hot_keys_of_several_joins(spark):
+    rows = spark.range(80_000).selectExpr("if(id % 2 = 0, -1, id) AS a", "if(id % 3 = 0, null, string(id)) AS b")
+    hot = HotKeys(rows, ["a"], ["b"])
+    assert [row.a for row in hot.salts(["a"]).collect()] == [-1]
+    assert [row.b for row in hot.salts(["b"]).collect()] == [None]
 
 
 @pytest.mark.parametrize("bins", [4, 2**18])
