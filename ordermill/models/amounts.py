@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from ordermill.cleaning.orders import purchases
 from ordermill.functions.dates import month_number, month_of_number, year_month
 from ordermill.models.holdout import Tested, mean_absolute_error
-from ordermill.operators.columns import where_known
+from ordermill.operators.columns import evaluate_once, where_known
 from ordermill.operators.fixed_effects import period_effects
-from ordermill.operators.lookup import Lookup
+from ordermill.operators.lookup import HotKeys, Lookup
 from ordermill.operators.medians import MedianFill, exact_medians
 from ordermill.reports.churn import ACTIVE_DAYS
-from ordermill.sources.workspace import land, pin_and_measure
+from ordermill.sources.workspace import pin, pin_and_measure
+
+# A product's median is biased by who happens to buy it, so products are fitted again once customers are.
+_FACTORS = ("year", "customer_id", "product")
 
 
 def learn_amounts(parsed: DataFrame, test_days: int = ACTIVE_DAYS) -> Tested:
@@ -20,26 +23,33 @@ def learn_amounts(parsed: DataFrame, test_days: int = ACTIVE_DAYS) -> Tested:
     An amount is modelled as the product's price, times the quantity that the customer usually takes, times the price
     level of the year. The factors are fitted one after another as medians of what the others leave unexplained, so lost
     decimal points and refunds typed as negative amounts do not distort them. An unknown factor is 1.
+
+    The orders are scanned three times: for the latest date, for counts to which all factors are fitted, and to predict.
     """
-    orders = land(parsed.select("order_id", "customer_id", "product", "order_date", "amount"), "amounts")
-    latest = F.lit(orders.agg(F.max(F.unix_date("order_date"))).first()[0])
-    amount = F.col("amount")
+    latest = F.lit(parsed.agg(F.max(F.unix_date("order_date"))).first()[0])
+    amount, predicted = F.col("amount"), F.col("predicted_amount")
     role = F.when(amount.isNull(), "fill").when(latest - F.unix_date("order_date") <= test_days, "test")
-    orders = orders.withColumns({"role": role, "year": F.year("order_date")})
-
+    orders = evaluate_once(parsed, "amount", "order_date").withColumns({"role": role, "year": F.year("order_date")})
     is_training = F.col("role").isNull()
-    orders = MedianFill.exact(orders.where(is_training), "amount", by="product").offer(orders)
-    predicted = F.col("predicted_amount")
-    orders = orders.withColumn("predicted_amount", F.col("fill"))
-    # A product's median is biased by who happens to buy it, so products are fitted again once customers are.
-    for key in ("year", "customer_id", "product"):
-        corrected = predicted * F.exp(F.zeroifnull("correction"))
-        orders = _corrections(orders.where(is_training), key).attach(orders)
-        orders = orders.withColumn("predicted_amount", corrected).drop("correction")
+
+    counts = pin(orders.where(is_training).groupBy(*_FACTORS, "amount").count())
+    hot = HotKeys(counts, *([key] for key in _FACTORS))
+    medians = MedianFill.exact(counts, "amount", by="product", times="count")
+    counts, asked = (
+        medians.offer(rows, hot).drop("group_median").withColumn("predicted_amount", F.col("fill"))
+        for rows in (counts, orders.where(~is_training))
+    )
+    for key in _FACTORS:
+        counts = pin(counts.where((amount > 0) & (predicted > 0)).drop("fill"))
+        corrections, corrected = _corrections(counts, key), predicted * F.exp(F.zeroifnull("correction"))
+        counts, asked = (
+            corrections.attach(rows, hot=hot).withColumn("predicted_amount", corrected).drop("correction")
+            for rows in (counts, asked)
+        )
 
     kept = ["order_id", "customer_id", "product", "order_date", "role", amount.alias("actual_amount"), predicted]
     rows, measures = pin_and_measure(
-        orders.where(~is_training).select(*kept, "fill"),
+        asked.select(*kept, "fill"),
         mean_absolute_error=mean_absolute_error("predicted_amount", "actual_amount"),
         mean_absolute_error_of_medians=mean_absolute_error("fill", "actual_amount"),
     )
@@ -61,11 +71,9 @@ def like_for_like_index(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _corrections(training: DataFrame, key: str) -> Lookup:
+def _corrections(counts: DataFrame, key: str) -> Lookup:
     """Per value of ``key``, the median logarithm of the true amount over the predicted one."""
-    amount, predicted = F.col("amount"), F.col("predicted_amount")
-    usable = training.where((amount > 0) & (predicted > 0)).dropna(subset=key)
     # Steps of a tenth of a percent keep the distinct values few, so they are mostly combined before the shuffle.
-    miss = F.rint((F.log(amount) - F.log(predicted)) * 1000) / 1000
-    misses = usable.select(key, miss.alias("value"), F.lit(1).alias("count"))
+    miss = F.rint((F.log("amount") - F.log("predicted_amount")) * 1000) / 1000
+    misses = counts.dropna(subset=key).select(key, miss.alias("value"), "count")
     return exact_medians(misses, [key]).select(F.col("median").alias("correction"))

@@ -60,18 +60,25 @@ class MedianFill:
     medians: Lookup
 
     @classmethod
-    def exact(cls, rows: DataFrame, column: str, by: str) -> "MedianFill":
-        """Learn exact medians, per group and overall, in one scan."""
-        counts = _also_overall(value_counts(rows, [by], column), by)
-        return cls(column, by, exact_medians(counts, [by], overall=_overall(by)))
+    def exact(cls, rows: DataFrame, column: str, by: str, times: str | None = None) -> "MedianFill":
+        """Learn exact medians, per group and overall, in one scan. A row counts as often as its ``times`` says."""
+        if times:
+            counts = rows.dropna(subset=column).select(by, F.col(column).alias("value"), F.col(times).alias("count"))
+        else:
+            counts = value_counts(rows, [by], column)
+        return cls(column, by, exact_medians(_also_overall(counts, by), [by], overall=_overall(by)))
+
+    @classmethod
+    def restored(cls, medians: DataFrame, column: str, by: str) -> "MedianFill":
+        """Medians that were learned earlier, from a stored copy of their table."""
+        return cls(column, by, Lookup.of(medians, by, overall=_overall(by)))
 
     @classmethod
     def approximate(cls, rows: DataFrame, column: str, by: str, rank_error: float = 0.001) -> "MedianFill":
         """Learn medians from mergeable sketches, whose size does not grow with the number of distinct values."""
         median = F.percentile_approx(column, 0.5, round(1 / rank_error))
         medians = _also_overall(where_known(rows.select(by, column), column), by).groupBy(by)
-        medians = medians.agg(median.alias("median"), F.count(column).alias("num_values"))
-        return cls(column, by, Lookup.of(medians, by, overall=_overall(by)))
+        return cls.restored(medians.agg(median.alias("median"), F.count(column).alias("num_values")), column, by)
 
     @property
     def per_group(self) -> Lookup:
@@ -83,9 +90,9 @@ class MedianFill:
         """The median of all values."""
         return self.medians.measured["overall"]
 
-    def offer(self, rows: DataFrame) -> DataFrame:
+    def offer(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add ``group_median``, and ``fill``: the group's median or, failing that, the overall one."""
-        offered = self.per_group.select(F.col("median").alias("group_median")).attach(rows)
+        offered = self.per_group.select(F.col("median").alias("group_median")).attach(rows, hot=hot)
         return offered.withColumn("fill", F.coalesce("group_median", F.lit(self.overall)))
 
     def apply(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from ordermill.operators.running import sum_before, with_running
 from ordermill.session import shuffle_partitions
 from ordermill.sources.workspace import pin
 
+_DIGEST = ("_digest_high", "_digest_low")
 _COPIES_PER_ROW = 10_000
 # In standard deviations of the number of tickets below the cut.
 _MARGIN = 8
@@ -22,17 +23,23 @@ def stratified_sample(
 
     Every row, and every copy of a repeated row, gets a lottery ticket by hashing, and the lowest tickets win. The draw
     therefore depends only on the rows' values and the seed. A row counts as often as its column ``copies`` says.
+    The lottery is held among digests of the rows, and a second scan fetches the winners.
     """
     values = [name for name in rows.columns if name != copies]
-    distinct = pin(rows.groupBy(*values).agg(F.sum(copies or F.lit(1)).alias("_copies")))
+    # Hashing skips nulls, so their places are hashed too.
+    hashed = [*values, *(F.isnull(name) for name in values)]
+    rows = rows.withColumns({name: F.xxhash64(F.lit(name), *hashed) for name in _DIGEST})
+    distinct = pin(rows.groupBy(stratum, *_DIGEST).agg(F.sum(copies or F.lit(1)).alias("_copies")))
     strata = distinct.groupBy(stratum).agg(F.sum("_copies").alias("num_rows"))
     strata = Lookup.of(strata.withColumn("_size", size(F.col("num_rows"))), stratum)
 
-    # Hashing skips nulls, so their places are hashed too.
-    ticket = F.xxhash64(F.lit(seed), "_copy", *values, *(F.isnull(name) for name in values))
+    ticket = F.xxhash64(F.lit(seed), "_copy", *_DIGEST)
     tickets = strata.attach(_numbered_copies(distinct).withColumn("_ticket", ticket), "inner")
     ranked = with_running(_contenders(tickets, strata), [stratum], ["_ticket"], _ahead=sum_before(F.lit(1)))
-    return ranked.where(F.col("_ahead") < F.col("_size")).select(*values, "num_rows")
+    winners = ranked.where(F.col("_ahead") < F.col("_size")).groupBy(*_DIGEST, "num_rows")
+    winners = Lookup.of(winners.agg(F.count("*").alias("_copies")), *_DIGEST)
+    drawn = winners.attach(rows.select(*values, *_DIGEST), "inner").distinct()
+    return _numbered_copies(pin(drawn)).select(*values, "num_rows")
 
 
 def _contenders(tickets: DataFrame, strata: Lookup) -> DataFrame:

@@ -22,7 +22,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     reports = {
         "customers": cells.cleaning_report(shop.table("raw_customers"), shop.customers, deduplicated=True),
-        "orders": cells.cleaning_report(shop.table("raw_orders"), shop.orders, deduplicated=False),
+        "orders": cells.clean_orders_with_report(shop.table("raw_orders"))[1],
     }
     return stack(reports, "dataset")
 

@@ -1,6 +1,8 @@
 """Helpers for building small shops and comparing results."""
 
 import math
+import re
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -29,6 +31,25 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_read(spark, folder: Path):
+    """Log the block's Spark events in ``folder``, and give a function that then tells how many rows it read from files."""
+    context, java, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = java.java.net.URI(folder.as_uri())
+    log = java.org.apache.spark.scheduler.EventLoggingListener(name, java.scala.Option.empty(), place, plain)
+    counts = re.compile(r'"Input Metrics":[^}]*"Records Read":(\d+)')
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield lambda: sum(map(int, counts.findall((folder / name).read_text())))
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+
+
 def stopping_at_each_commit(job):
     """Run ``job`` until it finishes, stopping it once between each write and its commit."""
     touch, interrupted = filesystem.touch, set()
