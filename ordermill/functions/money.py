@@ -36,14 +36,21 @@ def total(amount: Column | str, times: Column | str | None = None, over: WindowS
     Whole units and ticks are added apart, so for amounts with up to four decimals the result is the decimal total,
     identical for any row order. Finer digits and astronomic amounts are not lost; they are added as plain doubles.
     """
+    counted = parts(amount) if times is None else (part * as_column(times) for part in parts(amount))
+    return from_parts(*(F.zeroifnull(F.sum(part).over(over) if over else F.sum(part)) for part in counted))
+
+
+def parts(amount: Column | str) -> tuple[Column, Column, Column]:
+    """The whole units, the ticks and the rest of an amount. An astronomic one is all rest, with the others null."""
     amount = as_column(amount)
     units = F.when(F.abs(amount) < _LARGEST_EXACT, F.rint(amount))
     ticks = F.rint((amount - units) * _TICKS)
-    rest = F.coalesce(amount - (units * _TICKS + ticks) / _TICKS, amount)
-    parts = (units, ticks, rest) if times is None else (part * as_column(times) for part in (units, ticks, rest))
-    sums = (F.sum(part).over(over) if over else F.sum(part) for part in parts)
-    all_units, all_ticks, all_rest = map(F.zeroifnull, sums)
-    return (all_units * _TICKS + all_ticks) / _TICKS + all_rest
+    return units, ticks, F.coalesce(amount - (units * _TICKS + ticks) / _TICKS, amount)
+
+
+def from_parts(units: Column, ticks: Column, rest: Column) -> Column:
+    """The amount that sums of :func:`parts` stand for."""
+    return (units * _TICKS + ticks) / _TICKS + rest
 
 
 def difference(amount: Column, less: Column) -> Column:

@@ -1,21 +1,36 @@
-"""Finding the days on which a region's revenue was far from what its trend, season and weekday lead one to expect."""
+"""Finding the days on which a region's revenue was far from what its trend, season and weekday lead one to expect.
+
+The pattern is first learned from all regions together. Each region is then fitted with that pattern as its prior, so
+that a busy region follows its own days and a quiet or new one borrows those of the whole shop.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions import money
 from ordermill.session import ship_with_tasks
+from ordermill.sources.workspace import pin
 
 ship_with_tasks(__name__)
 
-_MIN_SALE_DAYS = 28
 _YEAR = 365.25
 _HARMONICS = 3
+_TERMS = 2 + 7 + 2 * _HARMONICS
 _PASSES = 30
 _CLIP = 3.0
+# How far, in logarithms, a term is expected to lie from its prior.
+_PRIOR_SPREAD = 0.4
 # Turns the 80th percentile of absolute residuals into a standard deviation. The median would be 0 in quiet regions.
 _SPREAD_PERCENTILE, _SPREAD_FACTOR = 80, 1 / 1.2816
+# Trading has paused once nothing was sold for so many days, and for so many times the usual gap between sales. A run
+# of sale days between pauses is a stray if it has less than this share of the days of the longest.
+_PAUSE_DAYS, _PAUSE_GAPS, _STRAY_SHARE = 90, 20, 0.05
+# Anscombe's offset of 3/8 keeps a day without sales from looking extreme where only a handful were expected.
+_MEASURES = {"revenue": ("revenue", 0), "sales": ("num_sales", 3 / 8)}
 
 _SCORED = (
     "region string, day date, revenue double, num_sales long, "
@@ -24,20 +39,31 @@ _SCORED = (
 
 
 def detect_revenue_anomalies(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Add what revenue and number of sales were expected, how far off they were, and the kind of ``anomaly``, if any.
+    """Each region's days with what was expected of them, how far off they were, and the kind of ``anomaly``, if any.
 
     Scores are in standard deviations. The number of sales shows a change in demand much more clearly than revenue
     does, and tells a ``spike``, such as a sale day, from ``large_orders``, which is often a mistyped amount. A ``drop``
-    is an ``outage`` if nothing was sold.
+    is an ``outage`` if nothing was sold. A day far outside the time in which the region traded, often a mistyped date,
+    is ``isolated``: it has no expectations, and no effect on those of other days.
 
-    ``daily`` has a row of ``region``, ``day``, ``revenue`` and ``num_sales`` for every calendar day, so a region is a
-    small group however many orders it has. Regions with too few days of sales get no expectations and no anomalies.
+    ``daily`` has one row of ``region``, ``day``, ``revenue`` and ``num_sales`` per day with sales. The other days of
+    trading are added. A region, like the totals of the shop, is thus bounded by the calendar, whatever its orders.
     """
-    days = daily.select("region", "day", "revenue", "num_sales").groupBy("region").applyInArrow(_score_region, _SCORED)
+    daily = pin(daily.select("region", "day", "revenue", "num_sales"))
+    totals = daily.groupBy("day").agg(money.total("revenue").alias("revenue"), F.sum("num_sales").alias("num_sales"))
+    totals = totals.toArrow()
+    open_days = trading_days(_day_numbers(totals))
+    priors = {
+        name: _fit(open_days, _on_days(totals, column, open_days), offset, np.zeros(_TERMS)).terms
+        for name, (column, offset) in _MEASURES.items()
+    }
+    days = daily.groupBy("region").applyInArrow(lambda sold: _score_region(sold, open_days, priors), _SCORED)
+
     revenue_score, sales_score = F.col("revenue_score"), F.col("sales_score")
     too_low = (F.least(revenue_score, sales_score) < -threshold) & (revenue_score < 0)
     anomaly = (
-        F.when((sales_score > threshold) & (revenue_score > 0), "spike")
+        F.when(revenue_score.isNull(), "isolated")
+        .when((sales_score > threshold) & (revenue_score > 0), "spike")
         .when(revenue_score > threshold, "large_orders")
         .when(too_low & (F.col("num_sales") == 0), "outage")
         .when(too_low, "drop")
@@ -45,49 +71,81 @@ def detect_revenue_anomalies(daily: DataFrame, threshold: float = 3.5) -> DataFr
     return days.withColumns({"is_anomaly": anomaly.isNotNull(), "anomaly": anomaly})
 
 
-def _score_region(days: pa.Table) -> pa.Table:
-    days = days.sort_by("day")
-    # Anscombe's offset of 3/8 keeps a day without sales from looking extreme where only a handful were expected.
-    for name, column, offset in (("revenue", "revenue", 0), ("sales", "num_sales", 3 / 8)):
-        values = np.maximum(days[column].to_numpy(), 0.0)
-        if np.count_nonzero(values) < _MIN_SALE_DAYS:
-            expected = scores = pa.nulls(len(values), pa.float64())
-        else:
-            expected, scores = map(pa.array, _fit(days["day"].cast(pa.int32()).to_numpy(), values, offset))
-        days = days.append_column(f"expected_{name}", expected).append_column(f"{name}_score", scores)
-    return days
+def trading_days(sale_days: np.ndarray) -> np.ndarray:
+    """All days, with sales or not, from the first to the last of each run of sale days that is not a stray."""
+    days = np.sort(sale_days)
+    if len(days) < 2:
+        return days
+    gaps = np.diff(days)
+    longest_gap = np.clip(_PAUSE_GAPS * np.median(gaps), _PAUSE_DAYS, _PAUSE_GAPS * _PAUSE_DAYS)
+    runs = np.split(days, np.flatnonzero(gaps > longest_gap) + 1)
+    least = _STRAY_SHARE * max(map(len, runs))
+    return np.concatenate([np.arange(run[0], run[-1] + 1, dtype=days.dtype) for run in runs if len(run) >= least])
+
+
+class _Fit(NamedTuple):
+    expected: np.ndarray
+    scores: np.ndarray
+    terms: np.ndarray
+
+
+def _score_region(sold: pa.Table, open_days: np.ndarray, priors: dict[str, np.ndarray]) -> pa.Table:
+    trading = np.intersect1d(trading_days(np.intersect1d(_day_numbers(sold), open_days)), open_days)
+    days = np.union1d(trading, _day_numbers(sold))
+    isolated = ~np.isin(days, trading)
+    columns = {"region": pa.repeat(sold["region"][0], len(days)), "day": pa.array(days, pa.date32())}
+    columns |= {column: _on_days(sold, column, days) for column, _ in _MEASURES.values()}
+    for name, (column, offset) in _MEASURES.items():
+        fit = _fit(trading, columns[column][~isolated], offset, priors[name])
+        for label, fitted in ((f"expected_{name}", fit.expected), (f"{name}_score", fit.scores)):
+            columns[label] = pa.array(fitted).take(pa.array(np.searchsorted(trading, days), mask=isolated))
+    return pa.table(columns)
+
+
+def _day_numbers(sold: pa.Table) -> np.ndarray:
+    return sold["day"].cast(pa.int32()).to_numpy()
+
+
+def _on_days(sold: pa.Table, column: str, days: np.ndarray) -> np.ndarray:
+    """The column's value on each of the days, 0 where there is no row."""
+    known = sold[column].to_numpy()
+    _, places, rows = np.intersect1d(days, _day_numbers(sold), return_indices=True)
+    values = np.zeros(len(days), known.dtype)
+    values[places] = known[rows]
+    return values
 
 
-def _fit(days: np.ndarray, values: np.ndarray, offset: float) -> tuple[np.ndarray, np.ndarray]:
-    """Expected values and scores from a log-linear regression in which extreme days are clipped, pass by pass.
+def _fit(days: np.ndarray, values: np.ndarray, offset: float, prior: np.ndarray) -> _Fit:
+    """A log-linear regression in which extreme days are clipped, pass by pass, and terms are drawn to the ``prior``.
 
-    Days are compared by their square roots, on which the scatter of a sum of orders hardly depends on its size.
+    Days are compared by their square roots, on which the scatter of a sum of orders hardly depends on its size. The
+    greater that scatter, the more the prior counts.
     """
+    values = np.maximum(values, 0.0)
+    if not values.any():
+        return _Fit(values, values, prior)
     design = _design(days)
-    ridge = 1e-3 * values.mean() * np.diag([0] + [1] * (design.shape[1] - 1))
-    root, clipped = np.sqrt(values + offset), values
-    expected = np.full(len(values), values.mean())
+    root = np.sqrt(values + offset)
     # Where sales are rare or very regular, one ordinary order, or a change of a percent, must not look extreme.
     sold = root[values > 0]
     least_spread = np.median(sold) * max(0.01, 0.5 * (1 - len(sold) / len(root)))
+    usual = np.median(values[values > 0]) * len(sold) / len(root)
+    expected = np.full(len(values), usual)
 
     for _ in range(_PASSES):
-        weighted = design.T * expected
-        working = np.log(expected) + np.minimum(clipped / expected - 1, 50)
-        logs = design @ np.linalg.solve(weighted @ design + ridge, weighted @ working)
-        expected = np.exp(np.clip(logs, np.log(values.mean() * 1e-4), np.log(values.max())))
         residuals = root - np.sqrt(expected + offset)
         centre = np.median(residuals)
         spread = max(np.percentile(np.abs(residuals - centre), _SPREAD_PERCENTILE) * _SPREAD_FACTOR, least_spread)
-        excess = residuals - np.clip(residuals, centre - _CLIP * spread, centre + _CLIP * spread)
-        clipped = np.maximum((root - excess) ** 2 - offset, 0)
-    return expected, (residuals - centre) / spread
+        tamed = np.sqrt(expected + offset) + np.clip(residuals, centre - _CLIP * spread, centre + _CLIP * spread)
+        working = np.log(expected) + np.minimum(np.maximum(tamed**2 - offset, 0) / expected - 1, 50)
+        weighted, pull = design.T * expected, np.diag([0] + [(2 * spread / _PRIOR_SPREAD) ** 2] * (_TERMS - 1))
+        terms = np.linalg.solve(weighted @ design + pull, weighted @ working + pull @ prior)
+        expected = np.exp(np.clip(design @ terms, np.log(usual * 1e-4), np.log(values.max())))
+    return _Fit(expected, (root - np.sqrt(expected + offset) - centre) / spread, terms)
 
 
 def _design(days: np.ndarray) -> np.ndarray:
-    """A constant, a trend, six weekdays and, given a year of days, smooth yearly waves."""
-    years = (days - days.mean()) / _YEAR
-    columns = [np.ones(len(days)), years, *(days % 7 == weekday for weekday in range(6))]
-    if len(days) >= _YEAR:
-        columns += [wave(2 * np.pi * order * years) for order in range(1, _HARMONICS + 1) for wave in (np.sin, np.cos)]
-    return np.column_stack(columns)
+    """A constant, a trend, the weekdays and smooth yearly waves."""
+    years = days / _YEAR
+    waves = [wave(2 * np.pi * order * years) for order in range(1, _HARMONICS + 1) for wave in (np.sin, np.cos)]
+    return np.column_stack([np.ones(len(days)), years - years.mean(), *(days % 7 == n for n in range(7)), *waves])

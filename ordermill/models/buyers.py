@@ -94,9 +94,10 @@ def predict_spend(orders: DataFrame) -> Tested:
     snapshots = buyer_snapshots(orders).withColumns({**peers, "usual": rate})
     snapshots = pin(snapshots.select("customer_id", "lag", "previous_spend", "actual_spend", usual, *peers))
 
-    outcomes = snapshots.where((F.col("lag") > 0) & (usual >= 0.01)).select(
-        *peers, (F.col("actual_spend") / usual).alias("value"), F.ceil(F.least(usual, F.lit(1e12))).alias("count")
-    )
+    # Whole numbers of cents add up alike in any order.
+    cents = F.greatest(F.rint(usual * 100), F.lit(1.0))
+    outcomes = snapshots.where((F.col("lag") > 0) & (usual > 0))
+    outcomes = outcomes.select(*peers, (F.col("actual_spend") / usual).alias("value"), cents.alias("count"))
     buyers = exact_medians(outcomes, list(peers)).attach(snapshots.where(F.col("lag") == 0))
     factor = F.coalesce(F.col("median"), (F.col("previous_spend") > 0).cast("double"))
     predicted = F.greatest(usual * factor, F.lit(0.0)).alias("predicted_spend")

@@ -20,9 +20,10 @@ def classify_products(orders: DataFrame, catalog: DataFrame) -> Tested:
     """A ``predicted_category``, by naive Bayes, for every name in the catalog or on an order, beside any known one.
 
     Labelled names are dealt into folds, and each is predicted by a model counted from the other folds alone, so the
-    reported error is that on unseen names. Spellings that differ only in case or padding share a fold.
+    reported error is that on unseen names. Spellings that differ only in case or padding share a fold. A name that
+    alone has a label gets no prediction.
     """
-    names = pin(_names(orders, catalog))
+    names = _in_several_folds(pin(_names(orders, catalog)))
     known = F.col("known_category")
     mentions = names.select("product", "fold", known.alias("category"), F.explode("words").alias("word"))
     counts = pin(_counts_outside_each_fold(mentions.dropna(subset="category")))
@@ -34,10 +35,8 @@ def classify_products(orders: DataFrame, catalog: DataFrame) -> Tested:
     best = top_per_group(scores, ["product"], [F.desc("score"), "category"], 1)
 
     commonest = priors.where(F.col("fold") == FOLDS).orderBy(F.desc("prior"), "category").first()
-    # A name has no scores only if its fold holds every labelled name, which leaves nothing to learn from.
-    predicted = F.coalesce("category", F.lit(commonest.category if commonest else None)).alias("predicted_category")
     rows, measures = pin_and_measure(
-        names.join(best, "product", "left").select("product", known, predicted),
+        names.join(best, "product", "left").select("product", known, F.col("category").alias("predicted_category")),
         accuracy=F.avg((known == F.col("predicted_category")).cast("int")),
     )
     return Tested(rows, {**measures, "accuracy_of_commonest_category": commonest.prior if commonest else None})
@@ -55,6 +54,14 @@ def _names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return names.withColumns({"fold": fold, "words": words})
 
 
+def _in_several_folds(names: DataFrame) -> DataFrame:
+    """Should all labelled names share a fold, which leaves nothing to learn from, move the first to the next fold."""
+    fold = F.col("fold")
+    first, alike = names.where(fold < FOLDS).agg(F.min("product"), F.min(fold) == F.max(fold)).first()
+    moved = F.when(F.col("product") == first, (fold + 1) % FOLDS).otherwise(fold)
+    return names.withColumn("fold", moved) if alike else names
+
+
 def _evidence(counts: DataFrame, priors: DataFrame) -> DataFrame:
     """What each word adds to the log-probability of a category.
 

@@ -1,5 +1,7 @@
 """Forecasting monthly revenue per category."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from ordermill.sources.workspace import pin_and_measure
 
 _YEAR = 12
 _TREND_DAMPING = 0.8
+# Variances, in logarithms: that expected of a year's growth and of a month's season, and those tried for the noise.
+_PRIOR_VARIANCE, _NOISE_VARIANCES = 0.3**2, np.logspace(-9, 0, 37)
 
 
 def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> Tested:
@@ -29,7 +33,7 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> Tested:
 
     totals = dict(months.where(month < start).groupBy(month).agg(money.total("revenue")).collect())
     history = np.array([totals.get(number, 0.0) for number in range(min(totals, default=start), start)])
-    factors = seasonal_factors(history, horizon)
+    outlook = fit_outlook(history, horizon)
 
     def revenue_between(first: int, last: int) -> Column:
         return money.total(F.when(month.between(first, last), F.col("revenue")))
@@ -41,7 +45,7 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> Tested:
         F.array(*(revenue_between(number, number) for number in range(start, start + horizon))).alias("actual"),
     )
     ahead = categories.dropna(subset="level").select("*", F.posexplode("actual").alias("step", "actual_revenue"))
-    forecast = F.greatest(F.col("level") * F.get(F.lit(factors), "step"), F.lit(0.0))
+    forecast = F.greatest(F.col("level") * F.get(F.lit(outlook.factors), "step"), F.lit(0.0))
     rows, measures = pin_and_measure(
         ahead.select(
             "category",
@@ -53,25 +57,39 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> Tested:
         mean_absolute_error=mean_absolute_error("forecast_revenue", "actual_revenue"),
         mean_absolute_error_of_last_month=mean_absolute_error("last_revenue", "actual_revenue"),
     )
-    return Tested(rows.drop("last_revenue"), measures)
+    return Tested(rows.drop("last_revenue"), {**measures, "months_fitted": len(totals), **outlook._asdict()})
+
+
+class Outlook(NamedTuple):
+    """What each coming month should bring, as a multiple of the last year's monthly mean, and what that rests on."""
 
+    factors: list[float]
+    seasons: list[float]
+    yearly_growth: float
 
-def seasonal_factors(history: np.ndarray, horizon: int) -> list[float]:
-    """What each coming month should bring, as a multiple of the last year's monthly mean.
 
-    The trend is the line through the means of the last two years, damped for the future. A calendar month's season is
-    its past revenue relative to that line. Without two years there is no trend, and without one no season.
+def fit_outlook(history: np.ndarray, horizon: int) -> Outlook:
+    """Fit the logarithm of monthly revenue as a level, a trend, damped for the future, and a season per calendar month.
+
+    Trend and seasons are shrunk towards none, the more so the shorter and noisier the history is. The noise is that
+    under which the history is likeliest. A month far below the level, such as one of stray dates, counts for little.
     """
-    if len(history) < _YEAR or (level := history[-_YEAR:].mean()) <= 0:
-        return [1.0] * horizon
-    slope = (level - history[-2 * _YEAR : -_YEAR].mean()) / _YEAR if len(history) >= 2 * _YEAR else 0.0
-    # Months are counted from the middle of the last year. The line is kept positive however steep it is.
-    past = np.arange(len(history)) - len(history) + (_YEAR + 1) / 2
-    trend = np.maximum(level + slope * past, level / 4)
-
-    factors = []
-    for step in range(horizon):
-        same_month = slice((len(history) + step) % _YEAR, None, _YEAR)
-        season = history[same_month].sum() / trend[same_month].sum()
-        factors.append(float(season * max(1 + _TREND_DAMPING * slope / level * (past[-1] + 1 + step), 0.25)))
-    return factors
+    level = np.maximum(history[-_YEAR:], 0).sum() / max(len(history[-_YEAR:]), 1)
+    if level == 0:
+        return Outlook([1.0] * horizon, [1.0] * horizon, 0.0)
+    past, coming = np.flatnonzero(history > 0) - len(history), np.arange(horizon)
+    weights = np.minimum(history[past] / level, 1)
+    design = np.column_stack([np.ones(len(past)), past / _YEAR, np.eye(_YEAR)[past % _YEAR]]) * weights[:, None]
+    logs = np.log(history[past] / level) * weights
+    prior = np.diag([0] + [1 / _PRIOR_VARIANCE] * (_YEAR + 1))
+
+    def fitted(noise: float) -> tuple[float, np.ndarray]:
+        precision = design.T @ design / noise + prior
+        terms = np.linalg.solve(precision, design.T @ logs / noise)
+        misfit = ((logs - design @ terms) ** 2).sum() / noise + terms @ prior @ terms
+        return misfit + weights.sum() * np.log(noise) + np.linalg.slogdet(precision)[1], terms
+
+    _, (base, growth, *months) = min(map(fitted, _NOISE_VARIANCES), key=lambda fit: fit[0])
+    seasons = np.array(months)[coming % _YEAR]
+    factors = np.exp(base + growth * (_TREND_DAMPING * (coming + 1) - 1) / _YEAR + seasons)
+    return Outlook(factors.tolist(), np.exp(seasons).tolist(), float(np.expm1(growth)))

@@ -13,9 +13,7 @@ from ordermill.operators.ranking import top_per_group
 from ordermill.operators.running import sum_before, with_running
 from ordermill.reports.churn import ACTIVE_DAYS, flag_churn, pin_with_latest
 from ordermill.reports.revenue import revenue
-from ordermill.sources.workspace import pin
-
-_EXACT = f"decimal(34, {money.DECIMALS})"
+from ordermill.sources.workspace import pin, pin_and_measure
 
 
 def spend_order() -> list[Column]:
@@ -48,18 +46,23 @@ def top_customers_by_region(spend: DataFrame, limit: int = 10) -> DataFrame:
 
 def revenue_concentration(spend: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank the customers with positive spend, and class them by the share of all spend that ranks ahead of them."""
-    exact = F.col("total_spend").cast(_EXACT)
-    paying = pin(spend.where(exact > 0).select("customer_id", "total_spend"))
-    everything = paying.agg(F.sum(exact).cast(_EXACT)).scalar()
-    ranked = with_running(paying, [], spend_order(), ahead=sum_before(F.lit(1)), spend_ahead=sum_before(exact))
-    ahead = F.col("spend_ahead").cast(_EXACT)
-    tier = F.when(ahead * 100 < everything * a_percent, "A").when(ahead * 100 < everything * b_percent, "B")
+    rounded, names = money.comparable("total_spend"), ("units", "ticks", "rest")
+    own = {name: F.zeroifnull(part) for name, part in zip(names, money.parts(rounded))}
+    paying = spend.where(rounded > 0).select("customer_id", "total_spend").withColumns(own)
+    paying, everything = pin_and_measure(paying, **{name: F.zeroifnull(F.sum(name)) for name in names})
+    sums = {f"{name}_ahead": sum_before(name) for name in names}
+    ranked = with_running(paying, [], spend_order(), ahead=sum_before(F.lit(1)), **sums)
+
+    def short_of(percent: int) -> Column:
+        return money.from_parts(*(F.col(f"{name}_ahead") * 100 - everything[name] * percent for name in names)) < 0
+
+    so_far = money.from_parts(*(F.col(f"{name}_ahead") + F.col(name) for name in names))
     return ranked.select(
         "customer_id",
         "total_spend",
         (F.col("ahead") + 1).alias("position"),
-        ((ahead + exact).cast("double") / everything.cast("double")).alias("running_share"),
-        tier.otherwise("C").alias("tier"),
+        F.try_divide(so_far, money.from_parts(*(F.lit(everything[name]) for name in names))).alias("running_share"),
+        F.when(short_of(a_percent), "A").when(short_of(b_percent), "B").otherwise("C").alias("tier"),
     )
 
 

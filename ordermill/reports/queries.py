@@ -142,11 +142,11 @@ def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.flag_churn(shop.customers.select("customer_id", "region"), shop.parsed_orders)
 
 
-def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers who have a valid email address, each flagged as churned or not."""
+def customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's name and email address, flagged as churned or not."""
     shop = Shop(spark, data_dir)
-    flagged = churn.flag_churn(shop.customers.where(F.col("is_valid_email")), shop.parsed_orders)
-    return flagged.select("customer_id", "name", "email", "churned")
+    flagged = churn.flag_churn(shop.customers, shop.parsed_orders)
+    return flagged.select("customer_id", "name", "email", "is_valid_email", "churned")
 
 
 def churn_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,17 +121,18 @@ def monthly_revenue_growth(monthly: DataFrame) -> DataFrame:
 
 
 def daily_regional_revenue(sales: DataFrame, regions: Lookup) -> DataFrame:
-    """Completed ``revenue`` and ``num_sales`` per ``region`` and ``day``, from the region's first sale to its last."""
+    """Completed ``revenue`` and ``num_sales`` of each ``region`` on each ``day`` on which it has any."""
     placed = regions.attach(dated_completions(sales)).dropna(subset="region")
     days = placed.groupBy("region", F.col("order_date").alias("day"))
-    return fill_calendar(pin(days.agg(revenue().alias("revenue"), F.count("*").alias("num_sales"))), "day", ["region"])
+    return days.agg(revenue().alias("revenue"), F.count("*").alias("num_sales"))
 
 
 def rolling_regional_revenue(sales: DataFrame, regions: Lookup, spans: tuple[int, ...] = (7, 90)) -> DataFrame:
     """Each region's daily revenue with its total over the last so many calendar days, the day itself included."""
     by_day = Window.partitionBy("region").orderBy("day")
     trailing = {f"revenue_{days}d": money.total("revenue", over=by_day.rowsBetween(1 - days, 0)) for days in spans}
-    return daily_regional_revenue(sales, regions).drop("num_sales").withColumns(trailing)
+    sale_days = pin(daily_regional_revenue(sales, regions).drop("num_sales"))
+    return fill_calendar(sale_days, "day", ["region"]).withColumns(trailing)
 
 
 def revenue_cube(sales: DataFrame, regions: Lookup) -> DataFrame:

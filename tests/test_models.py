@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ordermill.models import amounts, anomalies, buyers, categories, forecast, queries, recommender
 from ordermill.registry import QUERIES
+from ordermill.reports.revenue import daily_regional_revenue
 from ordermill.shop import Shop
+from ordermill.sources.workspace import pin
 from ordermill.sql_definitions import standalone
 from tests.messy_shop import messy_tables
 from tests.support import assert_rows, assert_same_table, rows_of, run_sql, write_shop
@@ -145,7 +147,13 @@ def test_forecast(shop):
 
 def test_a_purely_seasonal_history_is_continued():
     year = np.arange(1.0, 13.0)
-    assert forecast.seasonal_factors(np.tile(year, 3)[:-2], 3) == pytest.approx(np.array([11, 12, 1]) / year.mean())
+    outlook = forecast.fit_outlook(np.tile(year, 3)[:-2], 3)
+    assert outlook.factors == pytest.approx(np.array([11, 12, 1]) / year.mean())
+
+
+def test_a_trend_counts_for_more_the_longer_the_history():
+    growth = [forecast.fit_outlook(1.2 ** (np.arange(months) / 12), 3).yearly_growth for months in (1, 4, 8, 12, 18)]
+    assert growth == sorted(set(growth)) and growth[::4] == pytest.approx([0, 0.2], abs=0.001)
 
 
 def test_learned_amounts(shop):
@@ -214,6 +222,28 @@ def test_a_name_cannot_learn_its_own_label(spark):
     assert (" ITEM7", None, "kind7") in rows_of(tested.rows)
 
 
+def test_names_of_a_single_fold_do_not_learn_their_own_labels_either(spark):
+    no_orders = spark.createDataFrame([], "product string")
+    listed = [("Mug" + " " * n, f"kind{n}") for n in range(10)]
+    for size, predictions in ((10, 10), (1, 0)):
+        catalog = spark.createDataFrame(listed[:size], "product_name string, category string")
+        rows = categories.classify_products(no_orders, catalog).rows.collect()
+        assert sum(row.predicted_category is not None for row in rows) == predictions
+        assert all(row.predicted_category != row.known_category for row in rows)
+
+
+def test_every_region_is_scored_and_a_stray_date_changes_no_other_day(spark, shop):
+    daily = pin(daily_regional_revenue(*shop.sales_and_regions()))
+    scored = anomalies.detect_revenue_anomalies(daily).toArrow()
+    assert scored["revenue_score"].null_count == 0 and np.mean(scored["is_anomaly"]) < 0.03
+    assert {"outage", "spike"} <= set(scored["anomaly"].to_pylist())
+    assert set(scored["region"].to_pylist()) == set(daily.toArrow()["region"].to_pylist())
+
+    stray = (daily.groupBy("region").count().orderBy(F.desc("count")).first().region, date(1970, 1, 1), 25.0, 1)
+    rescored = anomalies.detect_revenue_anomalies(daily.union(spark.createDataFrame([stray], daily.schema)))
+    assert_rows(rescored, [*rows_of(scored), (*stray, None, None, None, None, True, "isolated")])
+
+
 def test_planted_anomalies_are_found_and_regular_patterns_are_not(spark):
     chance, start = random.Random(4), date(2022, 1, 3)
     factors = {100: 3.0, 101: 2.5, 400: 0.0, 555: 0.3, 700: 500.0}
