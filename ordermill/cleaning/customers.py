@@ -1,7 +1,7 @@
 """Cleaning the customer export: standard values, and one row per customer."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ class CustomerRules:
     email_needs_dot: bool = False
     prefer_dated: bool = False
 
+    def with_times_of_day(self) -> "CustomerRules":
+        """The same rules, except that a signup date may be followed by a time."""
+        return replace(self, date_forms=tuple(replace(form, time_of_day=True) for form in self.date_forms))
+
 
 LENIENT = CustomerRules()
 STRICT = CustomerRules(

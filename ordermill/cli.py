@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.cleaning.customers import LENIENT, STRICT
+from ordermill.cleaning.customers import LENIENT, STRICT, CustomerRules
 from ordermill.errors import InputError
 from ordermill.plans.analysis_job import publish_report_records, run_analysis
 from ordermill.plans.cleaning_job import run_cleaning
@@ -49,20 +49,30 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     match options.command:
         case "clean":
-            return run_cleaning(spark, options.raw, options.processed, options.rules)
+            return run_cleaning(spark, options.raw, options.processed, _rules(options), options.multi_line)
         case "analyze":
             return run_analysis(spark, options.processed, options.raw)
         case "run":
-            return raw_to_reports(spark, options.raw, options.processed, options.rules)
+            return raw_to_reports(spark, options.raw, options.processed, _rules(options), options.multi_line)
         case "publish":
             return publish_report_records(spark, options.processed, options.published)
         case "ingest":
-            return ingest_exports(spark, options.raw, options.data)
+            return ingest_exports(spark, options.raw, options.data, options.multi_line)
         case _:
             result = QUERIES[options.name](spark, options.data, *([options.store] if options.store else []))
             return write_table(result, options.save) if options.save else result
 
 
+def _rules(options: argparse.Namespace) -> CustomerRules:
+    rules = STRICT if options.strict else LENIENT
+    return rules.with_times_of_day() if options.signup_times else rules
+
+
+def _offer_splitting(command: argparse.ArgumentParser) -> None:
+    promise = "no cell holds a line break, so each export can be read by many tasks"
+    command.add_argument("--single-line", dest="multi_line", action="store_false", help=promise)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description="Clean, audit and report on retail order exports.")
     parser.add_argument("--master", help="Spark master URL, unless the Spark configuration names one")
@@ -74,8 +84,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("raw", help="folder of the raw CSV exports")
         job.add_argument("processed", help="folder of the cleaned tables and reports")
         if name != "analyze":
-            strict = "use the strict customer rules"
-            job.add_argument("--strict", dest="rules", action="store_const", const=STRICT, default=LENIENT, help=strict)
+            job.add_argument("--strict", action="store_true", help="use the strict customer rules")
+            job.add_argument("--signup-times", action="store_true", help="accept a time of day after signup dates")
+            _offer_splitting(job)
 
     publish = commands.add_parser("publish", help="write the stored reports as JSON lines")
     publish.add_argument("processed", help="folder of the stored reports")
@@ -84,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", help="store the raw CSV exports as Parquet tables for the named queries")
     ingest.add_argument("raw", help="folder of the raw CSV exports")
     ingest.add_argument("data", help="folder for the input tables")
+    _offer_splitting(ingest)
 
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that `list` prints")

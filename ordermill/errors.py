@@ -22,4 +22,4 @@ class UnfinishedOutputError(InputError):
 
 
 class OccupiedOutputError(InputError, FileExistsError):
-    """The place given for a new table already holds something."""
+    """The place given for a table holds something that the library has not written."""

@@ -14,20 +14,26 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Years have four digits and start at 0001; months and days may be zero-padded.
 _DIGITS = {"y": "(?!0000)[0-9]{4}", "m": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
+_TIME_OF_DAY = r"[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
 
 
 @dataclass(frozen=True)
 class DateForm:
-    """A way of writing a date: the order of year, month and day, and what stands between them."""
+    """A way of writing a date: the order of year, month and day, and what stands between them.
+
+    With ``time_of_day`` a time such as 10:30 or 10:30:00.5 may follow after a space or a T, and is dropped.
+    """
 
     name: str
     fields: str
     separator: str
+    time_of_day: bool = False
 
     @property
     def pattern(self) -> str:
         """A regular expression with one group per field."""
-        return rf"\{self.separator}".join(f"({_DIGITS[field]})" for field in self.fields)
+        day = rf"\{self.separator}".join(f"({_DIGITS[field]})" for field in self.fields)
+        return f"{day}(?:{_TIME_OF_DAY})?" if self.time_of_day else day
 
     def matches(self, cell: Column) -> Column:
         """Whether the cell has this shape once stripped. The day need not exist."""

@@ -15,10 +15,9 @@ from ordermill.sources.tables import table_path, write_table
 EXPORTS = ("orders", "customers", "products")
 
 
-def ingest_exports(spark: SparkSession, raw_dir: str, data_dir: str) -> DataFrame:
+def ingest_exports(spark: SparkSession, raw_dir: str, data_dir: str, multi_line: bool = True) -> DataFrame:
     """Store the three exports, uncleaned but with missing cells as null, and return a profile of their columns."""
-    exports = {
-        name: load_typed_csv(spark, csv_path(raw_dir, name), schemas.INPUT_TABLES[f"raw_{name}"]) for name in EXPORTS
-    }
+    load = partial(load_typed_csv, spark, multi_line=multi_line)
+    exports = {name: load(csv_path(raw_dir, name), schemas.INPUT_TABLES[f"raw_{name}"]) for name in EXPORTS}
     writes = (partial(write_table, rows, table_path(data_dir, f"raw_{name}")) for name, rows in exports.items())
     return stack(dict(zip(exports, map(null_profile, run_together(spark, *writes)))), "dataset")

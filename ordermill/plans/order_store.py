@@ -1,27 +1,39 @@
 """Cleaned orders stored as Parquet with a folder per month, so that a month can be read or replaced alone."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.cleaning.orders import completed_amount
 from ordermill.functions import money
-from ordermill.operators.columns import evaluate_once
-from ordermill.sources.tables import write_table
+from ordermill.sources import filesystem
+from ordermill.sources.tables import replace_partition, write_table
 
 MONTH = "order_year_month"
+# Spark's name for the partition of nulls.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def store_orders(orders: DataFrame, path: str) -> None:
-    """Create the table from ``orders``. Undated orders get a folder of their own."""
-    write_table(_by_month(orders), path, partition_by=[MONTH])
+    """Make ``orders`` the whole table. Undated orders get a folder of their own."""
+    # This gathers a month's stray late rows into few files, while still splitting a large month over many tasks.
+    write_table(orders.hint("rebalance", MONTH), path, partition_by=[MONTH])
 
 
 def replace_month(orders: DataFrame, path: str, month: str | None) -> None:
-    """Rewrite one month (``None`` for the undated orders) from the rows that ``orders`` has for it, if it has any."""
-    chosen = evaluate_once(orders, MONTH).where(F.col(MONTH).eqNullSafe(month))
-    writer = _by_month(chosen).write.partitionBy(MONTH).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(str(path), mode="overwrite")
+    """Rewrite one month (``None`` for the undated orders) from the rows that ``orders`` has for it, even if none."""
+    if month is not None and not re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):
+        raise ValueError(f"A month is written YYYY-MM, not '{month}'")
+    chosen = orders.where(F.col(MONTH).eqNullSafe(month)).drop(MONTH)
+    replace_partition(chosen.hint("rebalance"), path, f"{MONTH}={month or _UNDATED}")
+
+
+def latest_month(spark: SparkSession, path: str) -> str | None:
+    """The last month that has a folder, found without reading any order."""
+    folders = (entry.name.partition("=") for entry in filesystem.entries(spark, path))
+    return max((month for name, _, month in folders if name == MONTH and month != _UNDATED), default=None)
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -36,8 +48,3 @@ def month_summary(orders: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("num_customers"),
         money.total(completed_amount()).alias("completed_revenue"),
     )
-
-
-def _by_month(orders: DataFrame) -> DataFrame:
-    """Gather a month's stray late rows into few files, while still splitting a large month over many tasks."""
-    return orders.hint("rebalance", MONTH)

@@ -10,7 +10,7 @@ from ordermill import schemas
 from ordermill.cleaning import orders
 from ordermill.operators.medians import MedianFill
 from ordermill.plans import order_store, region_history, running_totals, upserts
-from ordermill.plans.cleaning_job import report_on_customers, report_on_orders
+from ordermill.plans.cleaning_job import clean_and_report_orders, report_on_customers
 from ordermill.quality.amounts import imputation_audit
 from ordermill.shop import Shop
 from ordermill.sources import filesystem
@@ -29,9 +29,8 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed orders with filled amounts. Logs the cleaning report."""
-    shop = Shop(spark, data_dir)
-    report_on_orders(shop.table("raw_orders"), shop.orders)
-    return shop.orders
+    cleaned, _ = clean_and_report_orders(Shop(spark, data_dir).table("raw_orders"))
+    return cleaned
 
 
 def approx_median_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,10 +44,9 @@ def approx_median_imputation(spark: SparkSession, data_dir: str, output: str | N
 
 def store_orders_by_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cleaned orders by month, refresh the latest month alone, and summarise the stored table."""
-    cleaned, path = Shop(spark, data_dir).orders, output or new_folder(spark, "orders_by_month")
-    order_store.store_orders(cleaned, path)
-    latest = order_store.read_orders(spark, path).agg(F.max(order_store.MONTH)).first()[0]
-    order_store.replace_month(cleaned, path, latest)
+    path = output or new_folder(spark, "orders_by_month")
+    order_store.store_orders(Shop(spark, data_dir).orders, path)
+    order_store.replace_month(order_store.read_orders(spark, path), path, order_store.latest_month(spark, path))
     return order_store.month_summary(order_store.read_orders(spark, path))
 
 

@@ -9,23 +9,30 @@ from pyspark.sql.types import DataType, StructType
 from ordermill import schemas
 from ordermill.errors import EmptyInputError, MissingInputError
 from ordermill.functions import csv_text
-from ordermill.functions.cells import MISSING_MARKERS, as_column, is_blank
+from ordermill.functions.cells import MISSING_MARKERS, as_column, is_blank, strip
 from ordermill.functions.money import coerce_numeric
 from ordermill.operators.columns import null_missing, require_columns
 from ordermill.sources import filesystem
 
 # Quotes are doubled, backslashes are plain text, and padding belongs to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_UNEVEN = "_uneven_record"
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1", "spark.sql.files.openCostInBytes": "1"}
+_SHOWN_CHARACTERS = 200
 
 
 def load_csv(
-    spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    markers: Sequence[str] = MISSING_MARKERS,
+    multi_line: bool = True,
+    arrival: str | None = None,
 ) -> DataFrame:
     """Read every column of the header as text, with missing markers as null.
 
-    Blank lines are skipped and short records end in nulls. A missing or empty file raises at once; a record with
-    more fields than the header, or cut short inside quotes, fails the job that reads it. Repeated headers are data.
+    Lines may end in LF or CRLF, in any mixture, and quoted text is kept as it is. Blank lines are skipped, short
+    records end in nulls, and repeated headers are data. A missing or empty file, or one with another header, raises at
+    once. A record with too many fields, or with a quote that never closes, fails the job that reads it. Every error
+    names the file. ``arrival`` names a further column that sorts the rows by file name and then by place in the file.
 
     Quoted line breaks force each file to be read by one task, so a large export should be a folder of files. Pass
     ``multi_line=False`` for an export that has none, and Spark splits even a single file.
@@ -36,24 +43,27 @@ def load_csv(
     header = [name or "" for name in first_record or ()]
     if not "".join(header).strip():
         raise EmptyInputError(f"CSV file is empty or has no header: {path}")
+    _check_headers(spark, path, header)
+
+    records = _records(spark, path, len(header), header=True, multiLine=multi_line)
+    columns = [F.col(f"cell{place}").alias(name) for place, name in enumerate(_distinct_names(header))]
+    if arrival:
+        order = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+        columns.append(F.struct(*order).alias(arrival))
+    return null_missing(records.select(*columns), markers=markers)
 
-    names = _distinct_names(header)
-    rows = spark.read.options(**_DIALECT).csv(
-        str(path),
-        schema=schemas.schema(**dict.fromkeys([*names, _UNEVEN], schemas.TEXT)),
-        header=True,
-        multiLine=multi_line,
-        enforceSchema=names != header,
-        columnNameOfCorruptRecord=_UNEVEN,
-    )
-    return null_missing(rows.where(_is_record(names, path)).drop(_UNEVEN), markers=markers)
 
+def load_typed_csv(
+    spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = (), multi_line: bool = True
+) -> DataFrame:
+    """Read the columns of ``schema``, found by name, as their types. Values that do not fit become null.
 
-def load_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of ``schema``, found by name, as their types. Values that do not fit become null."""
-    rows = load_csv(spark, path)
-    require_columns(rows, schema.names, source=str(path))
-    return rows.select(*(_typed(field.name, field.dataType).alias(field.name) for field in schema))
+    Those that are ``optional`` are left out if the header lacks them.
+    """
+    rows = load_csv(spark, path, multi_line=multi_line)
+    require_columns(rows, [name for name in schema.names if name not in optional], source=str(path))
+    present = (field for field in schema if field.name in rows.columns)
+    return rows.select(*(_typed(field.name, field.dataType).alias(field.name) for field in present))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -61,6 +71,49 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT).csv(str(path), header=True)
 
 
+def _records(spark: SparkSession, path: str, width: int, **options: bool) -> DataFrame:
+    """The checked records of the files, as ``cell0``, ``cell1`` and so on.
+
+    Spark shows the text of a record only if it does not fit the schema. A spare column sees to it that none fits.
+    """
+    cells = [f"cell{place}" for place in range(width)]
+    schema = schemas.schema(**dict.fromkeys([*cells, "spare", "text"], schemas.TEXT))
+    reader = spark.read.options(**_DIALECT, **options, columnPruning=False, columnNameOfCorruptRecord="text")
+    # Left to detect line ends, Spark takes the first for the whole file, and rewrites them inside quotes too.
+    rows = reader.csv(str(path), schema=schema, lineSep="\n" if options["multiLine"] else None)
+
+    text, fields = F.col("text"), csv_text.fields(F.col("text"))
+    is_record = (
+        F.when(is_blank(cells[0]) & (strip(text) == ""), False)
+        .when(csv_text.has_runaway_quote(text), _refusal("opens a quote that never closes", text))
+        .when(text.isNull() | (F.size(fields) > width), _refusal("has more fields than the header", *cells, "spare"))
+        .otherwise(True)
+    )
+
+    def value(place: int, cell: Column) -> Column:
+        # The first half of a CRLF is still on a record's last cell, unless that was quoted.
+        ends_line = cell.endswith("\r") & (F.size(fields) == place + 1) & ~F.get(fields, place).startswith('"')
+        return F.when(ends_line, F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))).otherwise(cell)
+
+    return rows.where(is_record).select(*(value(place, F.col(cell)).alias(cell) for place, cell in enumerate(cells)))
+
+
+def _check_headers(spark: SparkSession, path: str, header: list[str]) -> None:
+    """Fail unless every file begins with the header. Each gets a task, which the limit stops after one record."""
+    apart = spark.newSession()
+    for key, value in _ONE_FILE_PER_TASK.items():
+        apart.conf.set(key, value)
+    records = _records(apart, path, len(header), multiLine=True)
+    found = F.array(*(F.coalesce(cell, F.lit("")) for cell in records.columns))
+    other = _refusal("stands where the header should", *records.columns)
+    records.where(F.when(found == F.lit(header), True).otherwise(other)).limit(1).count()
+
+
+def _refusal(fault: str, *shown: Column | str) -> Column:
+    record = F.left(F.concat_ws(",", *shown), F.lit(_SHOWN_CHARACTERS))
+    return F.raise_error(F.concat(F.lit("A record of "), F.input_file_name(), F.lit(f" {fault}: "), record))
+
+
 def _distinct_names(header: list[str]) -> list[str]:
     """Of a repeated name the first column keeps it; later ones and unnamed ones are named after their place."""
     folded = [name.lower() for name in header]
@@ -70,22 +123,6 @@ def _distinct_names(header: list[str]) -> list[str]:
     ]
 
 
-def _is_record(names: list[str], path: str) -> Column:
-    """Sort out the lines whose field count is not the header's: keep short ones, skip blank ones, refuse the rest."""
-    line = F.btrim(F.col(_UNEVEN), F.lit("\r\n"))
-
-    def refuse(fault: str) -> Column:
-        return F.raise_error(F.concat(F.lit(f"A record of {path} {fault}: "), line))
-
-    return (
-        F.when(line.isNull(), True)
-        .when(is_blank(line) & is_blank(names[0]), False)
-        .when(F.size(csv_text.fields(line)) > len(names), refuse("has more fields than the header"))
-        .when(csv_text.ends_inside_quotes(line), refuse("opens a quote that never closes"))
-        .otherwise(True)
-    )
-
-
 def _typed(name: str, kind: DataType) -> Column:
     # Numbers go through a double because other tools write counts as "1.0".
     value = coerce_numeric(name) if kind in (schemas.MONEY, schemas.LONG) else as_column(name)

@@ -52,12 +52,27 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(Entry(item.getPath().getName(), item.getLen(), item.getModificationTime()) for item in listed)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it can never be seen half-written."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to ``target``, which must not exist yet. Its parent folders are made as needed."""
+    system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,6 +12,8 @@ from ordermill.sources.csv_files import load_typed_csv, write_csv
 
 OUTPUTS = {**schemas.CLEANED_TABLES, **schemas.REPORTS}
 _RECEIPT = "_FINISHED-"
+# No report reads these columns of the cleaned tables, and an export need not have what they are made from.
+_OPTIONAL = dict.fromkeys(schemas.CLEANED_TABLES, ("email", "signup_date", "is_valid_email", "order_year_month"))
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -44,7 +46,7 @@ def load_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = csv_path(folder, name)
     if filesystem.is_folder(spark, path) and not filesystem.matches(spark, path, f"{{_SUCCESS,{_RECEIPT}*}}"):
         raise UnfinishedOutputError(f"Output was not written completely: {path}")
-    return load_typed_csv(spark, path, OUTPUTS[name])
+    return load_typed_csv(spark, path, OUTPUTS[name], _OPTIONAL.get(name, ()))
 
 
 def load_report(spark: SparkSession, folder: str, name: str) -> DataFrame:

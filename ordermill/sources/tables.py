@@ -1,5 +1,6 @@
 """Parquet tables, read as batches or as streams."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,10 @@ from ordermill import schemas
 from ordermill.errors import MissingInputError, OccupiedOutputError
 from ordermill.sources import filesystem
 
+# Readers of a table skip names that begin with an underscore.
+SUPERSEDED = "_superseded"
+_OWN_TABLE = "_ORDERMILL"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named input table lies. It may be one file or a folder of files."""
@@ -39,8 +44,40 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as a Parquet table in a new or empty folder, and return the stored table."""
-    if filesystem.entries(rows.sparkSession, path):
-        raise OccupiedOutputError(f"Will not overwrite what is at {path}")
+    """Store ``rows`` as a Parquet table, and return the stored table.
+
+    The folder must be new, empty, or one that this function has written to before. Nothing is deleted: what an earlier
+    run left there, finished or not, moves to the subfolder ``_superseded``, for a retention job to remove.
+    """
+    spark = rows.sparkSession
+    _claim(spark, path)
+    _set_aside(spark, path, {entry.name for entry in filesystem.entries(spark, path)} - {_OWN_TABLE, SUPERSEDED})
     rows.write.parquet(str(path), mode="append", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+    return spark.read.schema(rows.schema).parquet(str(path))
+
+
+def replace_partition(rows: DataFrame, path: str, folder: str) -> None:
+    """Make ``rows``, which may be none and may come from the table itself, the content of one of a table's folders.
+
+    They are written in full before the former folder is set aside, as by :func:`write_table`.
+    """
+    spark, incoming = rows.sparkSession, filesystem.join(path, f"_incoming-{uuid.uuid4().hex}")
+    _claim(spark, path)
+    rows.write.parquet(incoming)
+    _set_aside(spark, path, {entry.name for entry in filesystem.entries(spark, path)} & {folder})
+    filesystem.move(spark, incoming, filesystem.join(path, folder))
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark an unused folder as a table of this library, and refuse one that holds anything else."""
+    names = [entry.name for entry in filesystem.entries(spark, path)]
+    if not names:
+        filesystem.touch(spark, filesystem.join(path, _OWN_TABLE))
+    elif _OWN_TABLE not in names:
+        raise OccupiedOutputError(f"Will not overwrite what is at {path}")
+
+
+def _set_aside(spark: SparkSession, path: str, names: set[str]) -> None:
+    attic = filesystem.join(path, SUPERSEDED, uuid.uuid4().hex)
+    for name in names:
+        filesystem.move(spark, filesystem.join(path, name), filesystem.join(attic, name))

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from ordermill import cli, schemas
+from ordermill.cleaning.customers import LENIENT, clean_customers
 from ordermill.errors import EmptyInputError, MissingColumnError, MissingInputError, UnfinishedOutputError
 from ordermill.plans import analysis_job
 from ordermill.plans.analysis_job import publish_report_records, run_analysis
@@ -14,52 +15,64 @@ from ordermill.plans.cleaning_job import run_cleaning
 from ordermill.plans.full_run import raw_to_reports
 from ordermill.sources.csv_files import load_csv, write_csv
 from ordermill.sources.outputs import OUTPUTS, load_output, load_report
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
+# A garden shop whose two branches have pasted their customer lists together, header and all.
 CUSTOMERS = """customer_id,name,email,region,signup_date
-1, Ines Varga ,INES@example.test,North,2023-01-15
-2,Omar Lind,omar@EXAMPLE.test, South ,15/02/2023
-3,  Pia  , ,West,03-10-2023
-3,  Pia  ,pia@example.test,West,2023-10-05
-4,Tove Aalto,tove@example, ,2023-03-20
-5,Ugo Brandt,,East,unknown
+K7,"Okafor, Bisi",bisi@plots.test,Delta,2021-06-30
+K12,Wen Hartmann,wen.at.home,Highlands,2022-2-9
+K30,Allotment Club,club@plots.test,NULL,2020-11-11
+K7,"Okafor, Bisi",\tBISI@MOVED.test,Highlands ,2024-04-02
+customer_id,name,email,region,signup_date
+K12,Wen Hartmann,wen@plots.test,Delta,soon
+K41,Rui Sandoval,N/A,\t,2024-08-19
+K55,Mirela Dunn,md@plots.test,Coast,2024-09-01
 """
+# Readable amounts: compost 8, 11, 14 and 40, whose median is 12.5; all eight have the median 16.
 ORDERS = """order_id,customer_id,product,amount,order_date,status
-1001,1,Lamp,120.5,2023-01-20,completed
-1002,2,Bulb,,20/02/2023,Done
-1003,3,Mug,75.0,03-15-2023,pending
-1004,,Lamp,200.0,2023-03-10,canceled
-1005,4,Jug,,2023-04-01,Refund
-1006,,Rug,50.0,01/05/2023,
-, ,Lamp,30.0,2023-06-01,completed
+A-1,K7,Compost,14,2024-03-09,complete
+A-2,K30,Compost,tbd,9/3/2024,DONE
+A-3,K30,Wheelbarrow,96.25,2024-7-22,completed
+A-3,K30,Wheelbarrow,96.25,2024-7-22,completed
+A-4,K12,Compost,40,07-23-2024,refunded
+A-5,K12,Twine,,2024-10-05,done
+NA,,Compost,999,2024-10-06,done
+A-6,K41,Shears,18,2024-10-20,done
+,K7,Compost,11,31/02/2024,done
+A-7,"  ",Compost,8,2024-10-01,done
+A-8,K99,Gnome,5,2024-10-02,on hold
 """
 PRODUCTS = """product_id,product_name,category,unit_price
-1,Lamp,Lighting,100
-2,Bulb,Lighting,80
-3,Mug,Kitchen,70
-4,Jug,Kitchen,90
-5,Fitting,Services,150
+p1,Compost,Soil,7
+p2,Wheelbarrow,Tools,96.25
+p3,Shears,Tools,18
+p4,Twine,,2.4
 """
+# The last completed order is of 20 October, and 22 July is exactly 90 days before it.
 REPORTS = {
-    "monthly_revenue": [("2023-01", 120.5), ("2023-02", 75.0), ("2023-06", 30.0)],
-    "top_customers": [("1", "Ines Varga", "North", 120.5, True), ("2", "Omar Lind", "South", 75.0, True)],
-    "category_performance": [("Lighting", 225.5, 75.16666666666667, 2)],
+    "monthly_revenue": [("2024-03", 26.5), ("2024-07", 192.5), ("2024-10", 42.0)],
+    "top_customers": [
+        ("K30", "Allotment Club", "Unknown", 205.0, False),
+        ("K7", "Okafor, Bisi", "Highlands", 25.0, True),
+        ("K12", "Wen Hartmann", "Delta", 16.0, False),
+    ],
+    "category_performance": [("Soil", 45.5, 11.375, 3), ("Tools", 210.5, 210.5 / 3, 3)],
     "regional_analysis": [
-        ("East", 1, 0, 0.0, 0.0),
-        ("North", 1, 1, 120.5, 120.5),
-        ("South", 1, 1, 75.0, 75.0),
-        ("West", 1, 1, 0.0, 0.0),
+        ("Coast", 1, 0, 0.0, 0.0),
+        ("Delta", 1, 2, 16.0, 16.0),
+        ("Highlands", 1, 1, 25.0, 25.0),
+        ("Unknown", 1, 2, 205.0, 205.0),
         ("region", 1, 0, 0.0, 0.0),
     ],
 }
 
 
 def write_exports(folder, **changed):
-    """A raw folder, in which the customer export was pasted in twice. An export given as ``None`` is left out."""
+    """A raw folder. An export given as ``None`` is left out."""
     folder.mkdir(exist_ok=True)
-    for name, text in {"customers": CUSTOMERS * 2, "orders": ORDERS, "products": PRODUCTS, **changed}.items():
+    for name, text in {"customers": CUSTOMERS, "orders": ORDERS, "products": PRODUCTS, **changed}.items():
         if text is not None:
-            (folder / f"{name}.csv").write_text(text)
+            (folder / f"{name}.csv").write_bytes(text.encode())
     return folder
 
 
@@ -77,21 +90,23 @@ def finished(spark, tmp_path_factory):
 
 def test_cleaned_tables(spark, finished):
     customers = [
-        ("1", "Ines Varga", "ines@example.test", "North", date(2023, 1, 15), True),
-        ("2", "Omar Lind", "omar@example.test", "South", None, True),
-        ("3", "Pia", None, "West", None, False),
-        ("4", "Tove Aalto", "tove@example", None, date(2023, 3, 20), True),
-        ("5", "Ugo Brandt", None, "East", None, False),
+        ("K7", "Okafor, Bisi", "bisi@moved.test", "Highlands", date(2024, 4, 2), True),
+        ("K12", "Wen Hartmann", "wen@plots.test", "Delta", None, True),
+        ("K30", "Allotment Club", "club@plots.test", "Unknown", date(2020, 11, 11), True),
+        ("K41", "Rui Sandoval", None, None, date(2024, 8, 19), False),
+        ("K55", "Mirela Dunn", "md@plots.test", "Coast", date(2024, 9, 1), True),
         ("customer_id", "name", "email", "region", None, False),
     ]
     orders = [
-        ("1001", "1", "Lamp", 120.5, date(2023, 1, 20), "completed", "2023-01"),
-        ("1002", "2", "Bulb", 75.0, date(2023, 2, 20), "completed", "2023-02"),
-        ("1003", "3", "Mug", 75.0, date(2023, 3, 15), "pending", "2023-03"),
-        ("1004", None, "Lamp", 200.0, date(2023, 3, 10), "cancelled", "2023-03"),
-        ("1005", "4", "Jug", 75.0, date(2023, 4, 1), "refunded", "2023-04"),
-        ("1006", None, "Rug", 50.0, date(2023, 5, 1), "pending", "2023-05"),
-        (None, " ", "Lamp", 30.0, date(2023, 6, 1), "completed", "2023-06"),
+        ("A-1", "K7", "Compost", 14.0, date(2024, 3, 9), "completed", "2024-03"),
+        ("A-2", "K30", "Compost", 12.5, date(2024, 3, 9), "completed", "2024-03"),
+        *[("A-3", "K30", "Wheelbarrow", 96.25, date(2024, 7, 22), "completed", "2024-07")] * 2,
+        ("A-4", "K12", "Compost", 40.0, date(2024, 7, 23), "refunded", "2024-07"),
+        ("A-5", "K12", "Twine", 16.0, date(2024, 10, 5), "completed", "2024-10"),
+        ("A-6", "K41", "Shears", 18.0, date(2024, 10, 20), "completed", "2024-10"),
+        (None, "K7", "Compost", 11.0, None, "completed", None),
+        ("A-7", "  ", "Compost", 8.0, date(2024, 10, 1), "completed", "2024-10"),
+        ("A-8", "K99", "Gnome", 5.0, date(2024, 10, 2), "pending", "2024-10"),
     ]
     assert_rows(load_output(spark, finished[1], "customers_clean"), customers)
     assert_rows(load_output(spark, finished[1], "orders_clean"), orders)
@@ -116,9 +131,10 @@ def test_the_jobs_return_and_log_their_figures(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "ordermill"):
         report, figures = rows_of(run_cleaning(spark, raw, processed)), rows_of(run_analysis(spark, processed, raw))
     assert len(report) == 13
-    assert {("customers", "email", 13, 6, 2, 2, 7), ("orders", "order_year_month", 7, 7, None, 0, 0)} < set(report)
-    assert {("unmatched", "customer", "num_orders", 3.0), ("top_customers", "1", "churned", 1.0)} < set(figures)
-    for message in ("7 signup dates are unreadable", "13 rows in, 6 out", "7 rows in, 7 out", "'product': 1"):
+    assert {("customers", "region", 8, 6, 1, 1, 2), ("orders", "order_year_month", 11, 10, None, 1, 0)} < set(report)
+    assert {("orders", "amount", 11, 10, 1, 0, 0), ("orders", "order_id", 11, 10, 2, 1, 0)} < set(report)
+    assert {("unmatched", "customer", "num_orders", 2.0), ("top_customers", "K7", "churned", 1.0)} < set(figures)
+    for message in ("2 signup dates are unreadable", "8 rows in, 6 out", "11 rows in, 10 out", "'product': 1"):
         assert message in caplog.text
 
 
@@ -130,7 +146,7 @@ def test_a_restart_redoes_only_unfinished_and_outdated_outputs(spark, tmp_path,
         if name != "top_customers":
             return store_output(rows, folder, name, made_from)
         (processed / "top_customers.csv").mkdir()
-        (processed / "top_customers.csv" / "part-0.csv").write_text(",".join(schemas.TOP_CUSTOMERS.names) + "\n1,Ine")
+        (processed / "top_customers.csv" / "part-0.csv").write_text(",".join(schemas.TOP_CUSTOMERS.names) + "\nK30,A")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -147,7 +163,7 @@ def test_a_restart_redoes_only_unfinished_and_outdated_outputs(spark, tmp_path,
     assert rewritten() == {"top_customers"}
     assert_rows(load_report(spark, processed, "top_customers"), REPORTS["top_customers"])
     assert rewritten() == set()
-    (raw / "products.csv").write_text(PRODUCTS + "6,Rug,Floors,50\n")
+    (raw / "products.csv").write_text(PRODUCTS + "p5,Gnome,Ornaments,5\n")
     assert rewritten() == set(REPORTS)
     (raw / "orders.csv").write_text(ORDERS.splitlines()[0])
     assert rewritten() == set(OUTPUTS)
@@ -224,11 +240,53 @@ def test_uneven_lines(spark, tmp_path, multi_line):
         load_csv(spark, tmp_path / "cut.csv", multi_line=multi_line).collect()
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("later", ["done", '"done"'], ids=["to the end", "to the next quote"])
+def test_a_quote_left_open_in_the_last_column_stops_the_job(spark, tmp_path, multi_line, later):
+    orders = f'{ORDERS}A-9,K7,Shears,18,2024-10-03,"done\nA-10,K7,Shears,18,2024-10-04,{later}\n'
+    with pytest.raises(Exception, match="orders.csv opens a quote that never closes: A-9"):
+        run_cleaning(spark, write_exports(tmp_path / "raw", orders=orders), tmp_path / "out", multi_line=multi_line)
+
+
+@pytest.mark.parametrize("first, second", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_mixed_line_ends_and_quoted_ones_are_read_intact(spark, tmp_path, first, second):
+    cells = {"NA": None, "6": "6", "": None, '5"': '5"', '"x\r\ny"': "x\r\ny", '"z\r"': "z\r", '"a""b"': 'a"b'}
+    lines = [f"2024-01-01,{cell}{end}" for end in (second, first) for cell in cells]
+    orders = "".join([f"order_date,product{first}", *lines, f"{second}2024-01-01{second}"])
+    run_cleaning(spark, write_exports(tmp_path / "raw", orders=orders), tmp_path / "out")
+    products = load_csv(spark, tmp_path / "out" / "orders_clean.csv").select("product")
+    assert_rows(products, [(value,) for value in [*cells.values(), *cells.values(), None]])
+
+
+def test_bare_carriage_returns_as_line_ends_are_refused(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b"a,b\r1,2\r3,4\r")
+    with pytest.raises(Exception, match="old.csv has more fields than the header"):
+        load_csv(spark, tmp_path / "old.csv").collect()
+
+
+def test_exports_without_emails_and_signup_dates_are_analysed_and_the_last_row_wins(spark, tmp_path):
+    customers = "customer_id,name,region\nK7,Zoe,Old\nK30,Club,Coast\nK7,Abe,New\n"
+    raw, processed = write_exports(tmp_path / "raw", customers=customers), tmp_path / "processed"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        assert load_csv(spark, raw / "customers.csv", multi_line=False).rdd.getNumPartitions() > 1
+    assert cli.main(["run", "--single-line", str(raw), str(processed)]) == 0
+    expected = [("K30", "Club", "Coast", 205.0, False), ("K7", "Abe", "New", 25.0, True)]
+    assert_rows(load_report(spark, processed, "top_customers"), expected)
+
+
+def test_times_of_day_in_signup_dates_are_an_opt_in(spark):
+    cells = ["2023-01-15 10:30:00", " 2023-1-15T9:05 ", "2023-01-15", "2023-01-15 25:00"]
+    raw = spark.createDataFrame(list(enumerate(cells)), "customer_id int, signup_date string")
+    day = date(2023, 1, 15)
+    for rules, days in ((LENIENT, [None, None, day, None]), (LENIENT.with_times_of_day(), [day, day, day, None])):
+        assert_rows(clean_customers(raw, rules).select("customer_id", "signup_date"), enumerate(days))
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load_csv(spark, tmp_path).collect()
+    with pytest.raises(Exception, match=r"[12]\.csv stands where the header should"):
+        load_csv(spark, tmp_path)
 
 
 def test_command_line(spark, finished, tmp_path, capsys):

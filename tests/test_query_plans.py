@@ -5,9 +5,10 @@ import re
 import pytest
 
 from ordermill.cleaning.enrich import enrich_orders
+from ordermill.registry import QUERIES
 from ordermill.reports import churn, customers, products, revenue
 from ordermill.shop import Shop
-from tests.support import settings
+from tests.support import rows_read, settings
 
 LARGEST_METHOD_THAT_THE_JVM_COMPILES = 8000
 
@@ -71,3 +72,16 @@ def test_scans_stay_in_compiled_jvm_code(spark, shop, plan_of):
             assert not re.search("Python|CartesianProduct|NestedLoop", plan_of(report))
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(report, "codegen"))
             assert max(map(int, sizes)) < LARGEST_METHOD_THAT_THE_JVM_COMPILES
+
+
+@pytest.mark.parametrize(
+    "name, broadcasts, scans",
+    [("clean_orders", True, 2), ("enrich_orders", False, 4), ("learned_amount_imputation", False, 3)],
+)
+def test_the_orders_are_scanned_no_more_often_than_needed(spark, data_root, tmp_path, request, name, broadcasts, scans):
+    shop = Shop(spark, str(data_root / "sf0.01"))
+    if not broadcasts:
+        request.getfixturevalue("as_if_large")
+    with rows_read(spark, tmp_path) as read:
+        QUERIES[name](spark, shop.data_dir).toArrow()
+    assert read() // shop.table("raw_orders").count() == scans
