@@ -15,7 +15,6 @@ from ordermill.cleaning.orders import ID_COLUMNS
 from ordermill.operators.columns import drop_unrecoverable, null_missing
 from ordermill.operators.lookup import Lookup, join_null_safe
 from ordermill.sources.stored_table import StoredTable
-from ordermill.sources.workspace import pin_and_measure
 
 # A message without an order id is an order of its own, keyed by `lone_message_id`.
 ORDER_KEY = ("order_id", "lone_message_id")
@@ -88,8 +87,8 @@ def _merge_latest(table: StoredTable, updates: DataFrame, precedence: Sequence[C
     """Write the updates that beat what is stored, as that version. If none does, the table is left as it is."""
     if version <= table.version:
         return
-    touched = Lookup.of(updates.select(*table.keys).distinct(), *table.keys)
-    rivals = touched.attach(table.read(), "left_semi").unionByName(updates.withColumn("first_version", F.lit(version)))
+    stored = table.rows_of(Lookup.of(updates.select(*table.keys).distinct(), *table.keys))
+    rivals = stored.unionByName(updates.withColumn("first_version", F.lit(version)))
     is_stored = (F.col("first_version") < version).alias("is_stored")
     values = [name for name in table.schema.names if name not in (*table.keys, "first_version")]
     winners = rivals.groupBy(*table.keys).agg(
@@ -97,6 +96,6 @@ def _merge_latest(table: StoredTable, updates: DataFrame, precedence: Sequence[C
         F.min("first_version").alias("first_version"),
     )
     changes = winners.select(*table.keys, "winner.*", "first_version").where(~F.col("is_stored"))
-    changes, counted = pin_and_measure(changes, rows=F.count("*"))
-    if counted["rows"]:
-        table.upsert(changes, version)
+    changes = Lookup.of(changes, *table.keys)
+    if changes.measured["num_rows"]:
+        table.upsert(changes.table, version, replaced=changes.select().attach(stored, "left_semi"))

@@ -5,25 +5,32 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill import schemas
 from ordermill.operators.lookup import Lookup
-from ordermill.operators.ranking import dedupe_latest
 from ordermill.sources import filesystem
+from ordermill.sources.workspace import pin
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_BUCKETS, _PAGE_ROWS = 2**20, 256
+# Parquet skips pages for a few equalities, and row groups for a list. Beyond that, hardly any could be skipped.
+_FEW_BUCKETS, _LISTED_BUCKETS = 100, 10_000
+# Recent layers are merged once together they are so many times their largest.
+_MERGE_FACTOR = 4
 
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
+class _Layer(NamedTuple):
+    """A folder with the rows that versions ``first`` to ``last`` wrote. With a ``first`` of 0 it is the whole table."""
+
+    last: int
+    first: int
     attempt: str
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.attempt}"
+        return f"{self.last:010d}-{self.first:010d}-{self.attempt}"
 
 
 class StoredTable:
@@ -31,81 +38,122 @@ class StoredTable:
 
     Each write goes to a new folder and counts only once a marker in ``_commits`` names it. A version that is already
     committed is not written again, so a job can replay its last step after a crash. An upsert writes only the changed
-    rows, and readers lay them over the last snapshot; after ``max_changes`` upserts a new snapshot is taken. Nothing
-    is ever deleted: :meth:`superseded` lists the folders that a retention job may remove.
+    rows, as a layer over the earlier ones. Layers of like size are merged, so their number, and the times that a row
+    is rewritten, grow with the logarithm of the table. Nothing is ever deleted: :meth:`superseded` lists the folders
+    that a retention job may remove.
+
+    Files are sorted by a hash bucket of the ``keys``, or else by the column ``sorted_by``, which lets a scan for some
+    keys, or for a range of that column, skip the rest.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = (), max_changes: int = 16
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = (), sorted_by: str | None = None
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self._max_changes = max_changes
+        self._sorted_by = "_bucket" if keys else sorted_by
         markers = (entry.name.split("-") for entry in filesystem.entries(spark, filesystem.join(path, "_commits")))
-        self._commits = [_Commit(int(parts[0]), *parts[1:]) for parts in markers if parts[0].isdigit()]
-        self._changed_keys: dict[tuple[_Commit, ...], Lookup] = {}
+        self._layers = [_Layer(int(parts[0]), int(parts[1]), parts[2]) for parts in markers if parts[0].isdigit()]
+        self._replaced: dict[int, DataFrame | None] = {}
 
     @property
     def version(self) -> int:
         """The latest version, or -1 before the first."""
-        return self._commits[-1].version if self._commits else -1
+        return self._layers[-1].last if self._layers else -1
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of an earlier one."""
-        snapshot, changes = self._live(self.version if version is None else version)
-        if not self.keys or len(snapshot + changes) <= 1:
-            return self._scan(snapshot + changes)
-        newest = self._scan(changes)
-        if len(changes) > 1:
-            layers = (self._scan([commit]).withColumn("_version", F.lit(commit.version)) for commit in changes)
-            newest = dedupe_latest(reduce(DataFrame.union, layers), self.keys, ["_version"]).drop("_version")
-        return self._keys_in(changes).attach(self._scan(snapshot), "left_anti").union(newest) if snapshot else newest
+        layers = self._live(version)
+        return self._uppermost(self._scan(layers), layers)
+
+    def rows_of(self, keys: Lookup, version: int | None = None) -> DataFrame:
+        """The rows of some keys, pinned. The fewer they are, the less of the table is read."""
+        layers = self._live(version)
+        found = keys.select().attach(self._scan(layers).where(self._in_buckets_of(keys)), "left_semi")
+        return self._uppermost(pin(found), layers)
 
     def difference(self, version: int) -> DataFrame:
         """What the upsert of that version did: its rows with ``sign`` 1, and those they replaced with ``sign`` -1."""
-        upsert = [commit for commit in self._commits if (commit.version, commit.kind) == (version, _CHANGES)]
-        replaced = self._keys_in(upsert).attach(self.read(version - 1), "left_semi")
-        return self._scan(upsert).withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
+        added = self._scan(sorted(layer for layer in self._layers if layer.last == version)[-1:])
+        replaced = self._replaced.get(version)
+        if replaced is None:
+            replaced = self.rows_of(Lookup.of(added.select(*self.keys).distinct(), *self.keys), version - 1)
+        signed = (rows.select(*self.schema.names, F.lit(n).alias("sign")) for rows, n in ((added, 1), (replaced, -1)))
+        return reduce(DataFrame.union, signed)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         if version > self.version:
-            self._commit(rows, version, _SNAPSHOT)
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows``, one per key, in place of all stored rows of their keys. Without keys this appends."""
-        if version > self.version:
-            self._commit(rows, version, _CHANGES)
-            if self.keys and len(self._live(version)[1]) >= self._max_changes:
-                self._commit(self.read(), version, _SNAPSHOT)
+            self._commit(rows, 0, version)
+
+    def upsert(self, rows: DataFrame, version: int, replaced: DataFrame | None = None) -> None:
+        """Add ``rows`` in place of all stored rows of their keys. Without keys this appends.
+
+        A caller that has those ``replaced`` rows at hand spares :meth:`difference` the search for them.
+        """
+        if version <= self.version:
+            return
+        self._commit(rows, self.version + 1, version)
+        self._replaced = {version: replaced}
+        layers = self._live(version)
+        sizes = [filesystem.total_size(self.spark, self._folder(layer)) for layer in layers]
+        for place, layer in enumerate(layers):
+            if sum(sizes[place:]) >= _MERGE_FACTOR * max(sizes[place:]):
+                self._commit(self._uppermost(self._scan(layers[place:]), layers[place:]), layer.first, version)
+                break
 
     def superseded(self) -> list[str]:
         """The folders that neither the latest version nor a replay of it needs."""
-        snapshot, _ = self._live(self.version - 1)
-        older = self._commits[: self._commits.index(snapshot[0])] if snapshot else []
-        return [filesystem.join(self.path, commit.name) for commit in older]
-
-    def _live(self, version: int) -> tuple[list[_Commit], list[_Commit]]:
-        """The snapshot, if any, and the later changes that make up a version."""
-        commits = [commit for commit in self._commits if commit.version <= version]
-        snapshot = [commit for commit in commits if commit.kind == _SNAPSHOT][-1:]
-        return snapshot, [commit for commit in commits if not snapshot or commit.version > snapshot[0].version]
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
-        return self.spark.read.schema(self.schema).parquet(*(filesystem.join(self.path, c.name) for c in commits))
-
-    def _keys_in(self, changes: list[_Commit]) -> Lookup:
-        """The keys that the changes touch. The last answer is kept, since one version is often read several times."""
-        if tuple(changes) not in self._changed_keys:
-            self._changed_keys = {tuple(changes): Lookup.of(self._scan(changes).select(*self.keys), *self.keys)}
-        return self._changed_keys[tuple(changes)]
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        commit = _Commit(version, kind, uuid.uuid4().hex)
-        rows.to(self.schema).write.parquet(filesystem.join(self.path, commit.name))
-        filesystem.touch(self.spark, filesystem.join(self.path, "_commits", commit.name))
-        self._commits.append(commit)
+        needed = self._live(self.version - 1)
+        return [self._folder(layer) for layer in self._layers if layer.last < self.version and layer not in needed]
+
+    def _live(self, version: int | None) -> list[_Layer]:
+        """The fewest layers that make up a version, oldest first."""
+        layers, wanted = [], self.version if version is None else version
+        for layer in sorted(self._layers, key=lambda layer: (-layer.last, layer.first)):
+            if layer.last <= wanted:
+                layers, wanted = [layer, *layers], layer.first - 1
+        return layers
+
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
+        """All rows of the layers, with their ``_bucket`` and ``_layer``."""
+        stored = schemas.schema(self.schema, _bucket=schemas.LONG)
+        scans = {layer.last: self.spark.read.schema(stored).parquet(self._folder(layer)) for layer in layers}
+        scans = scans or {0: self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in stored))}
+        return reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(last)) for last, rows in scans.items()))
+
+    def _uppermost(self, rows: DataFrame, layers: list[_Layer]) -> DataFrame:
+        """Of each key, the rows of the latest layer that has any."""
+        if self.keys and len(layers) > 1:
+            layer = F.col("_layer")
+            tops = rows.where(layer > layers[0].last).groupBy(*self.keys).agg(F.max(layer).alias("_top"))
+            rows = Lookup.of(tops, *self.keys).attach(rows).where(layer == F.coalesce("_top", layer))
+        return rows.select(*self.schema.names)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS))
+
+    def _in_buckets_of(self, keys: Lookup) -> str:
+        """A condition that the rows of those keys meet."""
+        if keys.measured["num_rows"] > _LISTED_BUCKETS:
+            return "true"
+        buckets = sorted({f"{bucket}L" for bucket, in keys.table.select(self._bucket()).collect()})
+        if len(buckets) > _FEW_BUCKETS:
+            return f"_bucket IN ({', '.join(buckets)})"
+        return " OR ".join(f"_bucket = {bucket}" for bucket in buckets) or "false"
+
+    def _folder(self, layer: _Layer) -> str:
+        return filesystem.join(self.path, layer.name)
+
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        layer, rows = _Layer(last, first, uuid.uuid4().hex), rows.to(self.schema)
+        if self.keys:
+            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        writer = rows.write
+        if self._sorted_by:
+            writer = rows.sortWithinPartitions(self._sorted_by).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(self._folder(layer))
+        filesystem.touch(self.spark, filesystem.join(self.path, "_commits", layer.name))
+        self._layers.append(layer)

@@ -3,9 +3,11 @@
 Time is taken from the messages, never from the clock, and a late message revises whatever it contradicts.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from ordermill import schemas
 from ordermill.cleaning.orders import dated_completions, parse_orders
@@ -20,85 +22,118 @@ from ordermill.sources.workspace import pin
 from ordermill.streaming.job import FeedJob
 
 WEEK_MICROS = 168 * MICROS_PER_HOUR
+_BEFORE_ALL = -(2**62)
+
+
+class DeadlineJob(FeedJob):
+    """Alerts that follow from the history of one ``key``, and fall due when the feed's time reaches their deadline.
+
+    The stream has the ``key`` and the time ``at`` which each event happened, as a whole number. A batch revisits only
+    its own keys and those whose deadline it has passed, and writes only their alerts.
+    """
+
+    key: str
+    alert_columns: StructType
+
+    def open_tables(self) -> None:
+        self.alerts = self.table("alerts", self.alert_columns, [self.key])
+        self.deadlines = self.table("deadlines", schemas.schema(**{self.key: TEXT}, due=LONG), sorted_by="due")
+        self.clock = self.table("clock", schemas.schema(at=LONG))
 
+    @abstractmethod
+    def revisit(self, keys: Lookup, events: DataFrame, version: int) -> DataFrame:
+        """Add the events to the stored histories, and return the keys' alerts, each with the time when it is ``due``."""
 
-class ChurnAlerts(FeedJob):
+    def apply(self, batch: DataFrame, version: int) -> None:
+        before, due = self.time(version - 1), F.col("due")
+        self.clock.replace(batch.agg(F.greatest(F.max("at"), F.lit(before)).alias("at")), version)
+        now, events = self.time(version), batch.dropna(subset=self.key)
+        passed = self.deadlines.read(version - 1).where((due > before) & (due <= now))
+        keys = Lookup.of(events.select(self.key).union(passed.select(self.key)).distinct(), self.key)
+
+        alerts = pin(self.revisit(keys, events, version))
+        self.deadlines.upsert(alerts.where(due > now).hint("rebalance"), version)
+        # A key whose last alert is withdrawn keeps a row of nulls, to cover the stored one.
+        alerted = self.alerts.rows_of(keys, version - 1).select(self.key).distinct()
+        self.alerts.upsert(alerted.join(alerts.where(due <= now), self.key, "full"), version)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read().dropna(thresh=2)
+
+    def time(self, version: int) -> int:
+        """The time of the latest event up to that version."""
+        return max((row.at for row in self.clock.read(version).dropna().collect()), default=_BEFORE_ALL)
+
+
+class ChurnAlerts(DeadlineJob):
     """Alerts for customers who have churned since the order export ended, with the day they returned if they did.
 
     A purchase is never undone by a later message, but a late one that closes a gap withdraws its alert.
     """
 
+    key = "customer_id"
+    alert_columns = schemas.schema(customer_id=TEXT, last_order_date=DATE, churned_on=DATE, returned_on=DATE)
+
     def open_tables(self) -> None:
-        # A customer has at most one entry per calendar day. The null customer's days only serve to tell the time.
-        purchases = schemas.schema(customer_id=TEXT, days=ArrayType(DATE))
-        alerts = schemas.schema(customer_id=TEXT, last_order_date=DATE, churned_on=DATE, returned_on=DATE)
-        self.purchases = self.table("purchases", purchases, ["customer_id"])
-        self.export_end = self.table("export_end", schemas.schema(day=DATE))
-        self.alerts = self.table("alerts", alerts)
-        if self.export_end.version < 0:
+        super().open_tables()
+        # A customer has at most one entry per calendar day.
+        self.purchases = self.table("purchases", schemas.schema(customer_id=TEXT, days=ArrayType(DATE)), [self.key])
+        if self.deadlines.version < 0:
             # Any gap before a customer's last exported purchase closed before the export ended, so it can be ignored.
-            buyers = _purchase_days(self.shop.parsed_orders).groupBy("customer_id")
-            self.purchases.replace(buyers.agg(F.array(F.max("day")).alias("days")), version=0)
-            self.export_end.replace(self._today(), version=0)
+            latest = pin(_purchase_days(self.shop.parsed_orders).groupBy(self.key).agg(F.max("at").alias("at")))
+            self.clock.replace(latest.agg(F.max("at").alias("at")), version=0)
+            self.purchases.replace(_as_histories(latest.dropna()), version=0)
+            self.deadlines.replace(self._gaps(self.purchases.read()), version=0)
 
     def stream(self) -> DataFrame:
         return _purchase_days(parse_orders(self.shop.feed("order_feed")))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = Lookup.of(batch.groupBy("customer_id").agg(F.collect_set("day").alias("days")), "customer_id")
-        together = arrived.select().attach(self.purchases.read(), "left_semi").union(arrived.table)
-        days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
-        self.purchases.upsert(together.groupBy("customer_id").agg(days.alias("days")), version)
-        self.alerts.replace(self._due_alerts(), version)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    def revisit(self, keys: Lookup, events: DataFrame, version: int) -> DataFrame:
+        together = self.purchases.rows_of(keys, version - 1).union(_as_histories(events)).groupBy(self.key)
+        histories = pin(together.agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days")))
+        self.purchases.upsert(histories, version)
+        return self._gaps(histories)
 
-    def _due_alerts(self) -> DataFrame:
+    def _gaps(self, histories: DataFrame) -> DataFrame:
         gaps = (
-            self.purchases.read()
-            .dropna(subset="customer_id")
-            .select("*", F.posexplode("days").alias("place", "last_order_date"))
+            histories.select("*", F.posexplode("days").alias("place", "last_order_date"))
             .withColumn("churned_on", F.date_add("last_order_date", ACTIVE_DAYS + 1))
-            .withColumn("returned_on", F.get("days", F.col("place") + 1))
+            .withColumns({"returned_on": F.get("days", F.col("place") + 1), "due": F.unix_date("churned_on")})
         )
-        churned_on, returned_on = F.col("churned_on"), F.col("returned_on")
-        due = (churned_on > self.export_end.read().scalar()) & (churned_on <= self._today().scalar())
-        return gaps.where(due & (returned_on.isNull() | (returned_on > churned_on)))
-
-    def _today(self) -> DataFrame:
-        """The ``day`` of the latest purchase or, before the first, the start of the calendar."""
-        latest = F.coalesce(F.max(F.array_max("days")), F.lit("0001-01-01").cast("date"))
-        return self.purchases.read().agg(latest.alias("day"))
+        in_time = F.coalesce(F.col("returned_on") <= F.col("churned_on"), F.lit(False))
+        return gaps.where(~in_time & (F.col("due") > self.time(0))).drop("days", "place")
 
 
-class StalledOrders(FeedJob):
+class StalledOrders(DeadlineJob):
     """Orders that stayed pending for more than a week, or still are by the time of the feed's latest message."""
 
+    key = "order_id"
+    alert_columns = schemas.schema(order_id=TEXT, opened_at=INSTANT, settled_at=INSTANT)
+
     def open_tables(self) -> None:
-        flagged = schemas.schema(order_id=TEXT, opened_at=INSTANT, settled_at=INSTANT)
-        # A late message can move an order's opening back before an earlier settlement, so all events are kept.
-        self.events = self.table("events", schemas.schema(order_id=TEXT, sent_at=INSTANT, pending=FLAG))
-        self.timelines = self.table("timelines", schemas.schema(flagged, last_sent_at=INSTANT), ["order_id"])
-        self.flagged = self.table("flagged", flagged)
+        super().open_tables()
+        self.events = self.table("events", schemas.schema(order_id=TEXT, at=LONG, pending=FLAG), [self.key])
 
     def stream(self) -> DataFrame:
-        pending = normalize_status("status") == PENDING
-        feed = self.shop.feed("order_feed")
-        return feed.select(null_if_missing("order_id").alias("order_id"), "sent_at", pending.alias("pending"))
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self.events.upsert(batch, version)
-        touched = Lookup.of(batch.select("order_id").distinct(), "order_id")
-        self.timelines.upsert(order_timelines(pin(touched.attach(self.events.read(), "left_semi"))), version)
+        return self.shop.feed("order_feed").select(
+            null_if_missing("order_id").alias("order_id"),
+            F.unix_micros("sent_at").alias("at"),
+            (normalize_status("status") == PENDING).alias("pending"),
+        )
 
-        timelines = self.timelines.read()
-        now = timelines.agg(F.max("last_sent_at")).scalar()
-        waited = F.unix_micros(F.coalesce("settled_at", now)) - F.unix_micros("opened_at")
-        self.flagged.replace(timelines.where(F.col("order_id").isNotNull() & (waited > WEEK_MICROS)), version)
+    def revisit(self, keys: Lookup, events: DataFrame, version: int) -> DataFrame:
+        at, pending, opened, settled = map(F.col, ("at", "pending", "opened", "settled"))
+        events = self.events.rows_of(keys, version - 1).union(events)
+        openings = Lookup.of(events.groupBy(self.key).agg(F.min(F.when(pending, at)).alias("opened")), self.key)
+        settlement = F.min(F.when(~pending & (at >= opened), at)).alias("settled")
+        timelines = Lookup.of(openings.attach(events).groupBy(self.key, opened).agg(settlement), self.key)
 
-    def result(self) -> DataFrame:
-        return self.flagged.read()
+        # Late messages can only move an opening and its settlement back, so no event after either matters again.
+        matters = F.coalesce(at <= F.when(pending, opened).otherwise(settled), F.lit(True))
+        self.events.upsert(timelines.attach(events).where(matters).distinct(), version)
+        due = opened + WEEK_MICROS + 1
+        times = (F.timestamp_micros(name).alias(f"{name}_at") for name in ("opened", "settled"))
+        return timelines.table.where(F.coalesce(settled, due) >= due).select(self.key, *times, due.alias("due"))
 
 
 class SignupOrders(FeedJob):
@@ -111,7 +146,8 @@ class SignupOrders(FeedJob):
 
     def open_tables(self) -> None:
         # An event is a sign-up, with a message id, or an order message, with an order id; `at` is in microseconds.
-        self.events = self.table("events", schemas.schema(customer_id=TEXT, at=LONG, message_id=LONG, order_id=TEXT))
+        events = schemas.schema(customer_id=TEXT, at=LONG, message_id=LONG, order_id=TEXT)
+        self.events = self.table("events", events, sorted_by="at")
         signups = schemas.schema(
             message_id=LONG, customer_id=TEXT, signed_up_at=INSTANT, num_orders=LONG, first_order_at=INSTANT
         )
@@ -146,19 +182,6 @@ class SignupOrders(FeedJob):
         return events.where(at.between(F.col("since"), until)).drop("since", "until")
 
 
-def order_timelines(events: DataFrame) -> DataFrame:
-    """Per order: when it was first pending, when it first had another status from then on, and its last message."""
-    sent_at, pending = F.col("sent_at"), F.col("pending")
-    opened = events.groupBy("order_id").agg(F.min(F.when(pending, sent_at)).alias("opened_at"))
-    settles = ~pending & (sent_at >= F.col("opened_at"))
-    return (
-        Lookup.of(opened, "order_id")
-        .attach(events)
-        .groupBy("order_id", "opened_at")
-        .agg(F.min(F.when(settles, sent_at)).alias("settled_at"), F.max(sent_at).alias("last_sent_at"))
-    )
-
-
 def orders_after_signup(signups: DataFrame, orders: DataFrame, span: int = WEEK_MICROS) -> DataFrame:
     """For each sign-up, the distinct orders with a message within ``span`` microseconds, and the first such time.
 
@@ -192,4 +215,8 @@ def orders_after_signup(signups: DataFrame, orders: DataFrame, span: int = WEEK_
 
 
 def _purchase_days(parsed: DataFrame) -> DataFrame:
-    return dated_completions(parsed).select("customer_id", F.col("order_date").alias("day"))
+    return dated_completions(parsed).select("customer_id", F.unix_date("order_date").alias("at"))
+
+
+def _as_histories(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("customer_id").agg(F.collect_set(F.date_from_unix_date("at")).alias("days"))

@@ -1,13 +1,16 @@
 """What all feed jobs have in common: a folder, a checkpoint, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ordermill.operators.lookup import Lookup
+from ordermill.operators.medians import MedianFill
+from ordermill.schemas import LONG, MONEY, TEXT, schema
 from ordermill.shop import Shop
 from ordermill.sources import filesystem
 from ordermill.sources.stored_table import StoredTable
@@ -75,9 +78,31 @@ class FeedJob(ABC):
         """A path inside the job's folder."""
         return filesystem.join(self.folder, name)
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, columns: StructType, keys: Sequence[str] = (), sorted_by: str | None = None
+    ) -> StoredTable:
         """A stored table inside the job's folder."""
-        return StoredTable(self.spark, self.path(name), schema, keys)
+        return StoredTable(self.spark, self.path(name), columns, keys, sorted_by)
+
+    def fixed_table(
+        self, name: str, columns: StructType, rows: Callable[[], DataFrame], keys: Sequence[str] = ()
+    ) -> StoredTable:
+        """A table whose ``rows`` are computed when the job first starts, and never again."""
+        table = self.table(name, columns, keys)
+        if table.version < 0:
+            table.replace(rows(), version=0)
+        return table
+
+    def fixed_medians(self) -> MedianFill:
+        """The medians of the order export as it was at the job's first start. A restart does not read the export."""
+        columns = schema(product=TEXT, median=MONEY, num_values=LONG)
+        stored = self.fixed_table("medians", columns, lambda: self.shop.medians.medians.table)
+        return MedianFill.restored(stored.read(), "amount", by="product")
+
+    def fixed_listings(self) -> Lookup:
+        """The catalog's listings at the job's first start, so that a sale is taken back as often as it was counted."""
+        columns = schema(product=TEXT, category=TEXT, listings=LONG)
+        return Lookup.of(self.fixed_table("listings", columns, lambda: self.shop.listings.table).read(), "product")
 
 
 @contextmanager

@@ -30,13 +30,14 @@ class CleanOrders(FeedJob):
     """Appends every order message, cleaned, to a table once, however late it is delivered again."""
 
     def open_tables(self) -> None:
+        self.medians = self.fixed_medians()
         self.messages = self.table("messages", _CLEAN_MESSAGES)
 
     def stream(self) -> DataFrame:
         return self.shop.feed("order_feed").dropDuplicates(["message_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.messages.upsert(clean_orders(batch, self.shop.medians), version)
+        self.messages.upsert(clean_orders(batch, self.medians), version)
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -48,6 +49,7 @@ class CurrentOrders(FeedJob):
     output_mode = "update"
 
     def open_tables(self) -> None:
+        self.medians = self.fixed_medians()
         extras = {"first_sent_at": schemas.INSTANT, "num_messages": schemas.LONG, "lone_message_id": schemas.LONG}
         self.orders = self.table("orders", schemas.schema(_CLEAN_MESSAGES, **extras), ORDER_KEY)
 
@@ -55,7 +57,7 @@ class CurrentOrders(FeedJob):
         return current_orders(self.shop.feed("order_feed"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.orders.upsert(clean_orders(batch, self.shop.medians), version)
+        self.orders.upsert(clean_orders(batch, self.medians), version)
 
     def result(self) -> DataFrame:
         return self.orders.read().drop("lone_message_id")

@@ -1,19 +1,21 @@
 """Feed jobs that keep a stored report current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.cleaning.enrich import to_sales
 from ordermill.cleaning.orders import clean_orders, completed_orders
+from ordermill.functions import money
 from ordermill.functions.dates import utc_day
-from ordermill.operators.lookup import Lookup, join_null_safe
+from ordermill.operators.lookup import Lookup
 from ordermill.plans import upserts
 from ordermill.plans.running_totals import add_to_totals, open_monthly_report, refresh_monthly_report
 from ordermill.reports import revenue
 from ordermill.reports.churn import is_churned
-from ordermill.reports.customers import top_customers
+from ordermill.reports.customers import spend_order, top_customers
 from ordermill.schemas import DATE, LONG, MONEY, TEXT
+from ordermill.sources.workspace import pin
 from ordermill.streaming.job import FeedJob
 
 
@@ -21,6 +23,7 @@ class MonthlyRevenue(FeedJob):
     """Completed revenue per month of the feed's orders. A correction or refund takes back what its order had added."""
 
     def open_tables(self) -> None:
+        self.medians, self.listings = self.fixed_medians(), self.fixed_listings()
         self.orders = upserts.open_order_table(self.spark, self.path("orders"))
         self.report = open_monthly_report(self.spark, self.path("report"))
 
@@ -28,8 +31,8 @@ class MonthlyRevenue(FeedJob):
         return self.shop.feed("order_feed")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        upserts.merge_orders(self.orders, clean_orders(batch, self.shop.medians), version)
-        refresh_monthly_report(self.report, self.orders, self.shop.listings)
+        upserts.merge_orders(self.orders, clean_orders(batch, self.medians), version)
+        refresh_monthly_report(self.report, self.orders, self.listings)
 
     def result(self) -> DataFrame:
         return self.report.read().select(*schemas.MONTHLY_REVENUE.names)
@@ -39,6 +42,7 @@ class DailyCategorySales(FeedJob):
     """Gross completions per UTC day of sending and category: every completed message counts, and none is taken back."""
 
     def open_tables(self) -> None:
+        self.medians = self.fixed_medians()
         totals = schemas.schema(
             day=DATE, category=TEXT, total_revenue=MONEY, num_amounts=LONG, num_orders=LONG, num_rows=LONG
         )
@@ -48,7 +52,7 @@ class DailyCategorySales(FeedJob):
         return self.shop.feed("order_feed").dropDuplicates(["message_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        sales = to_sales(completed_orders(clean_orders(batch, self.shop.medians)), self.shop.listings)
+        sales = to_sales(completed_orders(clean_orders(batch, self.medians)), self.shop.listings)
         days = sales.dropna(subset="category").groupBy(utc_day("sent_at").alias("day"), "category")
         added = days.agg(*revenue.category_totals(), F.sum("listings").alias("num_rows"))
         add_to_totals(self.totals, added, ["day", "category"], version)
@@ -89,41 +93,71 @@ class RegionalCustomers(FeedJob):
 class TopCustomers(FeedJob):
     """The ten highest spenders over the order history as the feed corrects and extends it.
 
-    Spend and last purchase are stored for every customer, so one who fell out of the ten can come back. A batch
-    recomputes them only for the customers whose orders it touches. Names and regions are those at the job's start.
+    Each customer's spend is stored by day, and a batch adds what its orders change. The hundred highest spenders are
+    kept as contenders, so all customers are ranked again only once refunds have left fewer than ten of those. Names
+    and regions are those at the job's start.
     """
 
+    shown, kept = 10, 100
+
     def open_tables(self) -> None:
+        self.medians, self.listings = self.fixed_medians(), self.fixed_listings()
         self.orders = upserts.open_order_table(self.spark, self.path("orders"), lambda: self.shop.orders)
-        buyers = schemas.schema(customer_id=TEXT, name=TEXT, region=TEXT, total_spend=MONEY, last_order_date=DATE)
-        self.buyers = self.table("buyers", buyers, ["customer_id"])
+        names = schemas.schema(customer_id=TEXT, name=TEXT, region=TEXT)
+        self.names = self.fixed_table(
+            "names", names, lambda: self.shop.customers.dropna(subset=names.names), ["customer_id"]
+        )
+        days = schemas.schema(order_date=DATE, num_rows=LONG)
+        self.days = self.table("days", days)
+        self.spend = self.table("spend", schemas.schema(days, customer_id=TEXT, amount=MONEY), ["customer_id"])
+        self.contenders = self.table("contenders", schemas.schema(names, total_spend=MONEY, last_order_date=DATE))
         self.report = self.table("report", schemas.TOP_CUSTOMERS)
         if self.report.version < 0:
-            named = self.shop.customers.select("customer_id", "name", "region").dropna()
-            self.buyers.replace(named.join(self._spend(self.orders.read()), "customer_id", "full"), version=0)
-            self._publish(version=0)
+            self._account(self.orders.read(0).withColumn("sign", F.lit(1)), version=0)
 
     def stream(self) -> DataFrame:
         return self.shop.feed("order_feed")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        upserts.merge_orders(self.orders, clean_orders(batch, self.shop.medians), version)
-        touched = Lookup.of(self.orders.difference(version).select("customer_id").distinct(), "customer_id")
-        names = touched.attach(self.buyers.read(), "left_semi").select("customer_id", "name", "region")
-        spend = self._spend(touched.attach(self.orders.read(), "left_semi"))
-        revised = join_null_safe(touched.table.join(names, "customer_id", "left"), spend, ["customer_id"])
-        self.buyers.upsert(revised, version)
-        self._publish(version)
+        upserts.merge_orders(self.orders, clean_orders(batch, self.medians), version)
+        self._account(self.orders.difference(version), version)
 
     def result(self) -> DataFrame:
         return self.report.read()
 
-    def _spend(self, orders: DataFrame) -> DataFrame:
-        sales = to_sales(completed_orders(orders), self.shop.listings).groupBy("customer_id")
-        return sales.agg(revenue.revenue().alias("total_spend"), F.max("order_date").alias("last_order_date"))
-
-    def _publish(self, version: int) -> None:
-        buyers = self.buyers.read()
-        today = buyers.agg(F.max("last_order_date")).scalar()
-        leaders = top_customers(buyers.dropna(subset=["name", "total_spend"]))
+    def _account(self, changed: DataFrame, version: int) -> None:
+        """Add orders with a ``sign`` to the stored spend, and publish the report."""
+        sales = to_sales(completed_orders(changed), self.listings)
+        sales = sales.withColumn("listings", F.col("listings") * F.col("sign")).groupBy("customer_id", "order_date")
+        moves = pin(sales.agg(revenue.revenue().alias("amount"), F.sum("listings").alias("num_rows")))
+        add_to_totals(self.days, moves.select("order_date", "num_rows"), ["order_date"], version)
+
+        touched = Lookup.of(moves.select("customer_id").distinct(), "customer_id")
+        spend = self.spend.rows_of(touched, version - 1).unionByName(moves).groupBy("customer_id", "order_date")
+        spend = pin(spend.agg(money.total("amount").alias("amount"), F.sum("num_rows").alias("num_rows")))
+        self.spend.upsert(spend, version)
+        self.contenders.replace(self._contenders(touched, spend, version), version)
+
+        today = self.days.read().agg(F.max("order_date")).scalar()
+        leaders = top_customers(self.contenders.read(), self.shown)
         self.report.replace(leaders.withColumn("churned", is_churned("last_order_date", today)), version)
+
+    def _contenders(self, touched: Lookup, spend: DataFrame, version: int) -> DataFrame:
+        """The highest spenders. An untouched outsider ranks below the last former one, so none may fall below that."""
+        former, revised = self.contenders.read(version - 1), _buyers(spend, self.names.rows_of(touched))
+        for last in former.orderBy(*spend_order()).limit(self.kept).collect()[-1:]:
+            revised = revised.where(_not_below(last))
+        contenders = pin(top_customers(touched.attach(former, "left_anti").unionByName(revised), self.kept))
+        if contenders.count() < self.shown:
+            return top_customers(_buyers(self.spend.read(), self.names.read()), self.kept)
+        return contenders
+
+
+def _buyers(spend: DataFrame, names: DataFrame) -> DataFrame:
+    totals = money.total("amount").alias("total_spend"), F.max("order_date").alias("last_order_date")
+    return names.join(spend.where(F.col("num_rows") > 0).groupBy("customer_id").agg(*totals), "customer_id")
+
+
+def _not_below(buyer: Row) -> Column:
+    spend, bar = money.comparable("total_spend"), money.comparable(F.lit(buyer.total_spend))
+    return (spend > bar) | (spend == bar) & (F.col("customer_id") <= buyer.customer_id)

@@ -1,21 +1,26 @@
 """Versioned tables, the monthly order store and batch merges."""
 
 import random
+import re
+from unittest import mock
 
 import pytest
 
 from ordermill import schemas
+from ordermill.operators.lookup import Lookup
 from ordermill.plans import order_store, queries
+from ordermill.registry import QUERIES
 from ordermill.shop import Shop
 from ordermill.sources import workspace
 from ordermill.sources.stored_table import StoredTable
-from ordermill.sources.tables import write_table
+from ordermill.sources.tables import SUPERSEDED, write_table
 from ordermill.sql_definitions import definition
 from tests.messy_shop import messy_tables
 from tests.support import (
     assert_rows,
     assert_same_table,
     rows_of,
+    rows_read,
     run_sql,
     settings,
     stopping_at_each_commit,
@@ -30,10 +35,10 @@ def shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("shop"), **messy_tables())
 
 
-def test_upserts_behave_like_a_dictionary_across_snapshots_and_reopening(spark, tmp_path):
+def test_upserts_behave_like_a_dictionary_across_merges_and_reopening(spark, tmp_path):
     chance, states = random.Random(2), [{}]
     for version in range(7):
-        table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=3)
+        table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
         changes = dict.fromkeys(chance.sample(["a", "b", "c", "d", " ", None], 3), version)
         table.upsert(spark.createDataFrame(list(changes.items()), SCHEMA), version)
         replaced = [(key, value, -1) for key, value in states[-1].items() if key in changes]
@@ -42,10 +47,24 @@ def test_upserts_behave_like_a_dictionary_across_snapshots_and_reopening(spark,
         assert_rows(table.read(), states[-1].items())
     assert_rows(table.read(1), states[2].items())
     needed = table.read().inputFiles() + table.read(5).inputFiles()
-    assert len(table.superseded()) == 7
+    assert len(table.superseded()) == 5
     assert not any(folder in file for folder in table.superseded() for file in needed)
 
 
+def test_small_upserts_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    def numbered(*bounds):
+        return spark.range(*bounds).selectExpr("string(id) AS key", f"{len(bounds)}L AS value")
+
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(numbered(200_000), version=0)
+    with rows_read(spark, tmp_path) as read:
+        for version in range(1, 7):
+            table.upsert(numbered(version, version + 1), version)
+        found = table.rows_of(Lookup.of(numbered(5, 9), "key"))
+        assert_rows(found, [("5", 2), ("6", 2), ("7", 1), ("8", 1)])
+    assert read() < 10_000
+
+
 def test_a_replayed_version_is_ignored(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     for version in (0, 1, 1):
@@ -80,6 +99,29 @@ def test_replacing_a_month_leaves_the_other_folders_alone(spark, shop, tmp_path)
     assert_same_table(order_store.read_orders(spark, tmp_path), corrected.toArrow())
 
 
+def test_a_month_is_replaced_from_its_own_folder_alone_and_may_become_empty(spark, shop, tmp_path, capsys):
+    order_store.store_orders(Shop(spark, shop).orders, tmp_path)
+    stored = order_store.read_orders(spark, tmp_path)
+    with mock.patch.object(order_store, "replace_partition", lambda rows, *_: rows.explain("formatted")):
+        order_store.replace_month(stored, tmp_path, "2024-06")
+    assert re.search(r"PartitionFilters: \[.*order_year_month.*2024-06", capsys.readouterr().out)
+
+    others = stored.where("order_year_month <> '2024-06'").toArrow()
+    for month in ("2024-06", None):
+        order_store.replace_month(stored.limit(0), tmp_path, month)
+    assert_same_table(order_store.read_orders(spark, tmp_path), others)
+
+
+@pytest.mark.parametrize("name", ["store_orders_by_month", "quarantine_orders", "customer_region_history"])
+def test_a_job_can_be_run_again_on_its_own_output_even_after_a_stop(spark, shop, tmp_path, name):
+    QUERIES[name](spark, shop, str(tmp_path))
+    written = sorted(tmp_path.rglob("part-*"))
+    # A file cut short on purpose, as by a stop.
+    written[0].write_bytes(b"PAR1")
+    assert_same_table(QUERIES[name](spark, shop, str(tmp_path)), run_sql(shop, definition(name)))
+    assert {file.name for file in written} <= {file.name for file in tmp_path.rglob(f"{SUPERSEDED}/**/part-*")}
+
+
 def test_a_new_table_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(FileExistsError):

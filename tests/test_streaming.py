@@ -1,15 +1,18 @@
 """Feed jobs reach the same result whatever the batch boundaries, and wherever they are stopped."""
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermill.registry import QUERIES
 from ordermill.shop import Shop
 from ordermill.sql_definitions import definition
 from ordermill.streaming.orders import CurrentOrders, QualityMonitor
+from ordermill.streaming.reports import TopCustomers
 from tests.messy_shop import messy_tables
-from tests.support import add_rows, assert_same_table, run_sql, stopping_at_each_commit, write_shop
+from tests.support import add_rows, assert_same_table, rows_read, run_sql, stopping_at_each_commit, write_shop
 
 FEEDS = ("order_feed", "customer_feed")
 
@@ -62,3 +65,38 @@ def test_a_backlog_is_taken_in_batches_and_files_with_old_dates_count(spark, tmp
         os.utime(add_rows(tmp_path / "shop", "order_feed", tables["order_feed"][part::3]), (part, part))
     assert_same_table(job.catch_up(), run_sql(shop, definition("stream_current_orders")))
     assert job.orders.version == 3
+
+
+@pytest.mark.parametrize(
+    "name", ["top_customers", "monthly_revenue", "regional_customers", "stalled_orders", "churn_alerts"]
+)
+def test_a_small_batch_reads_little_of_the_stored_rows_and_none_of_the_export(spark, data_root, tmp_path, name):
+    name, folder, latest = f"stream_{name}", tmp_path / "shop", {}
+    shop = write_shop(folder)
+    for table in ("raw_orders", "raw_customers", "raw_products"):
+        shutil.copyfile(data_root / "sf0.1" / f"{table}.parquet", folder / f"{table}.parquet" / "all.parquet")
+    for feed in FEEDS:
+        messages = pq.read_table(data_root / "sf0.1" / f"{feed}.parquet")
+        pq.write_table(messages[:-5], folder / f"{feed}.parquet" / "earlier.parquet")
+        latest[feed] = messages[-5:]
+    QUERIES[name](spark, shop, str(tmp_path / "job"))
+
+    for feed, messages in latest.items():
+        pq.write_table(messages, folder / f"{feed}.parquet" / "latest.parquet")
+    expected = run_sql(shop, definition(name))
+    # The export is spoilt on purpose, so that reading it would fail.
+    (folder / "raw_orders.parquet" / "all.parquet").write_bytes(b"PAR1")
+    with rows_read(spark, tmp_path) as read:
+        QUERIES[name](spark, shop, str(tmp_path / "job"))
+    assert read() < 20_000
+    assert_same_table(QUERIES[name](spark, shop, str(tmp_path / "job")), expected)
+
+
+def test_outsiders_move_up_once_the_contenders_are_refunded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(TopCustomers, "kept", 12)
+    orders = [(str(n), str(n), "Mug", str(100 - n // 2), "2024-12-01", "done") for n in range(20)]
+    shop = write_shop(tmp_path, raw_orders=orders, raw_customers=[(str(n), "Abe", None, "Bay", None) for n in range(20)])
+    for refunded in (range(2), range(2, 5)):
+        add_rows(tmp_path, "order_feed", [(n, 0, *orders[n][:-1], "refund") for n in refunded])
+        result = TopCustomers(Shop(spark, shop), str(tmp_path / "job")).catch_up()
+        assert_same_table(result, run_sql(shop, definition("stream_top_customers")))
