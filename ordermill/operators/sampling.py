@@ -34,24 +34,16 @@ def stratified_sample(
     strata = Lookup.of(strata.withColumn("_size", size(F.col("num_rows"))), stratum)
 
     ticket = F.xxhash64(F.lit(seed), "_copy", *_DIGEST)
-    tickets = strata.attach(_numbered_copies(distinct).withColumn("_ticket", ticket), "inner")
+    tickets = strata.attach(numbered_copies(distinct).withColumn("_ticket", ticket), "inner")
     ranked = with_running(_contenders(tickets, strata), [stratum], ["_ticket"], _ahead=sum_before(F.lit(1)))
     winners = ranked.where(F.col("_ahead") < F.col("_size")).groupBy(*_DIGEST, "num_rows")
     winners = Lookup.of(winners.agg(F.count("*").alias("_copies")), *_DIGEST)
     drawn = winners.attach(rows.select(*values, *_DIGEST), "inner").distinct()
-    return _numbered_copies(pin(drawn)).select(*values, "num_rows")
+    return numbered_copies(pin(drawn)).select(*values, "num_rows")
 
 
-def _contenders(tickets: DataFrame, strata: Lookup) -> DataFrame:
-    """The tickets worth ranking: those not far above the expected cut or, should that leave too few, all of them."""
-    size = F.col("_size")
-    low = pin(tickets.where(F.col("_ticket") / 2.0**64 + 0.5 <= (size + _MARGIN * F.sqrt(size)) / F.col("num_rows")))
-    counted = strata.table.join(low.groupBy(*strata.keys).count(), list(strata.keys), "left")
-    return low if counted.where(F.zeroifnull("count") < F.least(size, "num_rows")).isEmpty() else tickets
-
-
-def _numbered_copies(distinct: DataFrame) -> DataFrame:
-    """A row per copy, numbered in ``_copy``. The copies of a much repeated row are spread over many tasks."""
+def numbered_copies(distinct: DataFrame) -> DataFrame:
+    """Each row as many times as its ``_copies``, numbered in ``_copy``. Many copies are spread over many tasks."""
     count, first = F.col("_copies"), F.col("_first")
     few = distinct.where(count <= _COPIES_PER_ROW).withColumn("_first", F.lit(1))
     many = distinct.where(count > _COPIES_PER_ROW)
@@ -59,3 +51,11 @@ def _numbered_copies(distinct: DataFrame) -> DataFrame:
     many = many.repartition(shuffle_partitions(distinct.sparkSession), "_first", "_copies")
     numbers = F.sequence(first, F.least(count, first + _COPIES_PER_ROW - 1))
     return few.unionByName(many).withColumn("_copy", F.explode(numbers)).drop("_first", "_copies")
+
+
+def _contenders(tickets: DataFrame, strata: Lookup) -> DataFrame:
+    """The tickets worth ranking: those not far above the expected cut or, should that leave too few, all of them."""
+    size = F.col("_size")
+    low = pin(tickets.where(F.col("_ticket") / 2.0**64 + 0.5 <= (size + _MARGIN * F.sqrt(size)) / F.col("num_rows")))
+    counted = strata.table.join(low.groupBy(*strata.keys).count(), list(strata.keys), "left")
+    return low if counted.where(F.zeroifnull("count") < F.least(size, "num_rows")).isEmpty() else tickets
