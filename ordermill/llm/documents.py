@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.functions.cells import as_column
 from ordermill.operators.lookup import Lookup
+from ordermill.operators.sampling import numbered_copies
 
 # Per-document results carry both, so that a verdict finds its row even where ids are null or repeated.
 IDENTITY = ("doc_id", "text_hash")
@@ -45,6 +46,21 @@ def pack(docs: DataFrame, *working: Column | str) -> DataFrame:
     return docs.select(F.struct(*map(as_column, docs.columns)).alias("row"), *working)
 
 
+def pack_apart(docs: DataFrame, *columns: str) -> DataFrame:
+    """:func:`pack` the documents beside some of their ``columns`` and a ``mark`` that tells the rows of one id apart.
+
+    The mark is null where an id is unique, and does not depend on the partitioning: equal rows are counted and then
+    made again under numbers. If all ids are unique, nothing but the ids is shuffled.
+    """
+    repeated = Lookup.of(docs.groupBy("doc_id").count().where("count > 1"), "doc_id").select()
+    packed = pack(docs, "doc_id", F.lit(None).cast("long").alias("mark"))
+    if repeated.measured["num_rows"]:
+        kinds = repeated.attach(packed, "left_semi").groupBy("row").agg(F.count("*").alias("_copies"))
+        marked = numbered_copies(kinds).select("row", "row.doc_id", F.xxhash64(F.to_json("row"), "_copy"))
+        packed = repeated.attach(packed, "left_anti").union(marked)
+    return packed.select("row", "mark", *(F.col("row")[name].alias(name) for name in columns))
+
+
 def unpack(packed: DataFrame, *added: str) -> DataFrame:
     """Undo :func:`pack`, keeping the ``added`` columns in place of any of the caller's that have their names."""
     kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]

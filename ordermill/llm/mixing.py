@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.documents import pack, unpack, whole_text
+from ordermill.llm.documents import pack_apart, unpack, whole_text
 from ordermill.operators.lookup import Lookup
 from ordermill.session import shuffle_partitions
 
@@ -54,12 +54,13 @@ def mix_sources(
     ``shuffle_key`` by which the rows are sorted across all partitions; these replace columns of the same names. Draws
     are hashes of the seed, id and text, so a retry or another partitioning gives the same rows in the same order.
 
-    A null source is a source of its own. Null ids and null, empty and long texts are drawn like any other; rows that
-    repeat both id and text share a draw. An empty table, or one with no weight, gives an empty result.
+    A null source is a source of its own. Null ids and null, empty and long texts are drawn like any other, and each
+    repeat of a row has a draw of its own. An empty table, or one with no weight, gives an empty result.
     """
     tasks, rate = shuffle_partitions(docs.sparkSession), F.col("rate")
     rates = source_rates(docs, weights, exponent, epochs)
-    rated = rates.attach(pack(docs, "source", F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("draw")), "inner")
+    draw = F.xxhash64(F.lit(seed), "doc_id", whole_text(), "mark").alias("draw")
+    rated = rates.attach(pack_apart(docs, "doc_id", "text", "source").select("row", "source", draw), "inner")
     counted = rated.select("row", "rate", "draw", _poisson(rate, F.col("draw")).alias("copies"))
 
     # Copies are made in runs. Those of a much repeated source are dealt out first, or its few files' tasks would have

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.documents import MEGABYTE, pack, unpack, whole_text
+from ordermill.functions.cells import as_column
+from ordermill.llm.documents import MEGABYTE, pack, pack_apart, unpack, whole_text
 from ordermill.session import shuffle_partitions
 from ordermill.sources.tables import write_table
 from ordermill.sources.workspace import pin_and_measure
@@ -33,26 +34,30 @@ class Splitter(NamedTuple):
 
 
 def shard_documents(
-    docs: DataFrame, num_shards: int, tolerance: float = 0.005, task_bytes: int = 128 * MEGABYTE, seed: int = 0
+    docs: DataFrame,
+    num_shards: int,
+    order_by: str | None = None,
+    tolerance: float = 0.005,
+    task_bytes: int = 128 * MEGABYTE,
+    seed: int = 0,
 ) -> DataFrame:
     """The documents in order of ``shard`` and ``slot``, both gapless from 0, and with their ``size``.
 
     A document's size is the UTF-8 bytes of its text, none for null, plus 8. Each boundary between shards is within
-    ``tolerance`` times the mean shard of its ideal place, or else at the nearest gap between two documents. The order
-    is a seeded hash of text and then id. Equal texts are therefore neighbours, and are parted only where keeping them
-    together would break the tolerance. A large shard is ordered by several tasks, of about ``task_bytes`` each.
+    ``tolerance`` times the mean shard of its ideal place, or else at the nearest gap between two keys. A large shard is
+    ordered by several tasks, of about ``task_bytes`` each.
 
-    Rows that repeat both id and text, null being a value, stay together and get consecutive slots. Shards may be empty
-    if there are few documents or one is longer than a shard. The three results replace columns of the same names, and
-    an empty table gives an empty result.
+    The key is the integer column ``order_by``, such as the ``shuffle_key`` of a mix, with nulls first. Without one it
+    is a seeded hash of text and then id. Equal texts and repeated rows are then neighbours, and are parted only where
+    keeping them together would break the tolerance.
+
+    Shards may be empty if there are few documents or one is longer than a shard. The three results replace columns of
+    the same names, and an empty table gives an empty result.
     """
     if num_shards < 1:
         raise ValueError("There must be at least one shard")
-    by_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.lit(seed), whole_text()), _ID_BITS + 1), _ID_BITS)
-    key = by_text + F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(2**_ID_BITS - 1)
-    size = F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES
-    keyed = pack(docs, key.alias("key"), size.alias("size"))
-    sizes, measured = pin_and_measure(keyed.drop("row"), total=F.sum("size"))
+    keyed = _keyed(docs, order_by, seed)
+    sizes, measured = pin_and_measure(keyed.select("key", "size"), total=F.sum("size"))
     total = measured["total"] or 0
 
     parts = max(math.ceil(max(total / task_bytes, shuffle_partitions(docs.sparkSession)) / num_shards), 1)
@@ -65,14 +70,14 @@ def shard_documents(
     task = F.col("task")
     dealt = keyed.withColumn("task", _last_at_most([splitter.key for splitter in splitters], F.col("key")))
     earlier = _longs([splitter.rows - splitters[n - n % parts].rows for n, splitter in enumerate(splitters)])
-    place = F.row_number().over(Window.partitionBy(task).orderBy("key", F.col("row")["doc_id"])) - 1
+    place = F.row_number().over(Window.partitionBy(task).orderBy("key", "order")) - 1
     placed = {"shard": F.floor(task / parts).cast("int"), "slot": F.get(earlier, task) + place}
     return unpack(dealt.repartitionById(tasks, task).withColumns(placed), "size", "shard", "slot")
 
 
-def write_shards(docs: DataFrame, path: str, num_shards: int, tolerance: float = 0.005) -> DataFrame:
+def write_shards(docs: DataFrame, path: str, num_shards: int, order_by: str | None = None) -> DataFrame:
     """Store the result of :func:`shard_documents` as Parquet, with a folder per shard, and return the stored table."""
-    return write_table(shard_documents(docs, num_shards, tolerance), path, partition_by=["shard"])
+    return write_table(shard_documents(docs, num_shards, order_by), path, partition_by=["shard"])
 
 
 def find_splitters(sizes: DataFrame, goals: list[tuple[float, float]]) -> list[Splitter]:
@@ -105,6 +110,19 @@ def find_splitters(sizes: DataFrame, goals: list[tuple[float, float]]) -> list[S
     return [found[number] for number in range(len(goals))]
 
 
+def _keyed(docs: DataFrame, order_by: str | None, seed: int) -> DataFrame:
+    """Each document as ``row``, with its ``size`` and the non-negative ``key`` by which it is sorted."""
+    if order_by:
+        packed = pack(docs, "text", F.coalesce(as_column(order_by).cast("long"), F.lit(-(2**63))).alias("order"))
+        key = F.shiftright("order", 2) + 2**61
+    else:
+        packed = pack_apart(docs, "doc_id", "text").withColumn("order", F.col("doc_id"))
+        by_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.lit(seed), whole_text()), _ID_BITS + 1), _ID_BITS)
+        key = by_text + F.xxhash64(F.lit(seed), "doc_id", "mark").bitwiseAND(2**_ID_BITS - 1)
+    size = F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES
+    return packed.select("row", "order", key.alias("key"), size.alias("size"))
+
+
 def _probe(sizes: DataFrame, prefixes: list[int], shift: int, finer: int) -> dict[int, list]:
     """For each range, the rows, size and outermost keys of those of its parts that hold any, in order."""
     ranges = sizes.sparkSession.range(1, numPartitions=1).select(F.explode(_longs(prefixes)).alias("prefix"))

@@ -60,3 +60,9 @@ def test_odd_rows(spark):
     assert mix_sources(docs, {}).isEmpty() and mix_sources(table(spark, [])).isEmpty()
     with pytest.raises(ValueError):
         mix_sources(docs, {"web": -1})
+
+
+def test_a_crowd_of_identical_rows_is_drawn_row_by_row_and_spread_over_all_tasks(spark):
+    docs = spark.range(45_000).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "'same' AS text", "'web' AS source")
+    crowd = mix_sources(docs).withColumn("task", F.spark_partition_id()).where("doc_id IS NULL")
+    assert dict(crowd.groupBy("task").count().collect()) == pytest.approx(dict.fromkeys(range(8), 15_000 / 8), rel=0.1)

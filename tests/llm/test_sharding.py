@@ -52,3 +52,19 @@ def test_odd_rows(spark, tmp_path, num_shards):
     assert_rows(stored.select("doc_id", "text", "key", "size"), expected)
     assert set(shard_sizes(stored.collect())) <= set(range(num_shards))
     assert shard_documents(table(spark, []), num_shards).isEmpty()
+
+
+def test_a_crowd_of_identical_rows_is_split_as_well(spark):
+    docs = spark.range(45_000).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "string(doc_id) AS text")
+    rows = shard_documents(docs, num_shards=9).collect()
+    sizes = shard_sizes(rows)
+    assert Counter(row[:2] for row in rows) == Counter(map(tuple, docs.collect()))
+    assert sizes == pytest.approx(dict.fromkeys(range(9), sum(sizes.values()) / 9), rel=0.01)
+
+
+def test_shards_can_follow_a_given_order(spark):
+    places = [None, -(2**63) + 1, *(n**3 for n in range(-500, 500)), 2**63 - 1]
+    docs = spark.createDataFrame([(7, "same", place) for place in places[::-1]], "doc_id long, text string, key long")
+    rows = shard_documents(docs, num_shards=4, order_by="key").collect()
+    assert [row.key for row in rows] == places
+    assert shard_sizes(rows) == pytest.approx(dict.fromkeys(range(4), 12 * len(places) / 4), rel=0.01)
