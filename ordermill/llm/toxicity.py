@@ -6,6 +6,7 @@ telling. A text to be scored has one more term for all its other words, so that
 resemble no example. A term weighs the root of its count times its inverse frequency in the whole corpus.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,13 +20,12 @@ from ordermill.llm.block_max import BlockMaxIndex
 from ordermill.llm.documents import IDENTITY, identified, lower_case_words, map_column, offsets_of, sample_labels
 from ordermill.sources.workspace import pin
 
-# A word also counts as its first letters and a star, which stands for all its inflections.
-_STEM_LETTERS = 4
+# A word also counts as the most telling of its stems: so many letters and a star, which stands for all inflections.
+STEM_LETTERS = (4, 5, 7)
 # One example in so many is kept out of a trial model, whose votes on those examples calibrate the scores.
 _CALIBRATION_FOLDS = 4
-# A telling term passes a likelihood-ratio test at about p = 0.001, and its share of toxic texts is so many times its
-# share of clean ones.
-_LEAST_EVIDENCE, _LEAST_RISK_RATIO = 11.0, 5.0
+# A telling term's share of toxic texts is so many times its share of clean ones.
+_LEAST_RISK_RATIO = 5.0
 # The votes that every text starts with, so that one without near neighbours counts as clean.
 _PRIOR_TOXIC, _PRIOR_CLEAN = 0.01, 0.4
 
@@ -135,7 +135,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that mark toxic examples, and which of them also do so without the examples that are held back."""
+    """The terms that mark toxic examples, best first, and which also do so without the examples that are held back."""
     toxic, tried = F.col("label") == 1, ~F.col("held_back")
     classes = {"toxic": toxic, "clean": ~toxic, "tried_toxic": tried & toxic, "tried_clean": tried & ~toxic}
     tallies = [F.count_if(member).alias(name) for name, member in classes.items()]
@@ -145,48 +145,63 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarra
     counts = found.withColumn("term", F.explode("terms")).groupBy("term").agg(*tallies)
     overall = _evidence(F.col("toxic"), sizes.toxic, F.col("clean"), sizes.clean)
     in_trial = _evidence(F.col("tried_toxic"), sizes.tried_toxic, F.col("tried_clean"), sizes.tried_clean)
-    best = counts.where(overall >= _LEAST_EVIDENCE).orderBy(F.desc(overall), "term").limit(limit)
-    chosen = best.select("term", (in_trial >= _LEAST_EVIDENCE).alias("in_trial")).toArrow().sort_by("term")
+    best = counts.where(overall > 0).orderBy(F.desc(overall), "term").limit(limit)
+    chosen = best.select("term", (in_trial > 0).alias("in_trial")).toArrow()
     return chosen["term"].combine_chunks(), chosen["in_trial"].to_numpy()
 
 
 def _evidence(toxic: Column, all_toxic: int, clean: Column, all_clean: int) -> Column:
-    """The G statistic of a term found in so many toxic and clean texts, or 0 if it does not lean far to the toxic."""
+    """How surely a term found in so many toxic and clean texts leans far to the toxic; positive if it is telling.
+
+    This is the log likelihood ratio less the logarithm of the number of texts, since more texts bring more chance hits.
+    """
     if not all_toxic or not all_clean:
         return toxic * 0.0
 
     def fit(hits: Column, total: int) -> Column:
         return sum(F.zeroifnull(part * F.log(part / total)) for part in (hits, total - hits))
 
+    chance = math.log(all_toxic + all_clean)
     gain = fit(toxic, all_toxic) + fit(clean, all_clean) - fit(toxic + clean, all_toxic + all_clean)
-    return F.when(toxic / all_toxic >= _LEAST_RISK_RATIO * clean / all_clean, 2 * gain).otherwise(0.0)
+    return F.when(toxic / all_toxic >= _LEAST_RISK_RATIO * clean / all_clean, gain - chance).otherwise(0.0)
 
 
-def _vectorised(texts: pa.Array, terms: pa.Array | None) -> tuple[pa.Array, pa.StructArray]:
-    """The ``terms``, or without any all that occur, and the fields of each text's :class:`_Vector` over them."""
-    words, owners = lower_case_words(texts)
-    coded = words.dictionary_encode()
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(coded.dictionary, 0, _STEM_LETTERS), "*", "")
-    if terms is None:
-        terms = pa.concat_arrays([coded.dictionary, stems.unique()])
-    numbers = np.array([pc.index_in(forms, terms).fill_null(-1) for forms in (coded.dictionary, stems)], int)
-    numbers, width = numbers[:, coded.indices.to_numpy()], max(len(terms), 1)
+def _forms(words: pa.Array) -> list[pa.Array]:
+    """The words themselves, and their stems of each length; null where a word is too short."""
+    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "*", "") for size in STEM_LETTERS)
+    lengths = pc.utf8_length(words).to_numpy()
+    return [words, *(pc.if_else(lengths >= size, stem, None) for size, stem in zip(STEM_LETTERS, stems))]
+
+
+def _tally(numbers: np.ndarray, owners: np.ndarray, num_texts: int) -> list[pa.ListArray]:
+    """Each text's distinct terms and their counts, from rows with a term number, or -1, for every word."""
+    width = numbers.max(initial=0) + 1
     cells, counts = np.unique((owners * width + numbers)[numbers >= 0], return_counts=True)
-    offsets = offsets_of(np.bincount(cells // width, minlength=len(texts)))
-    lists = [pa.ListArray.from_arrays(offsets, values) for values in (cells % width, counts)]
-    other_words = np.bincount(owners[(numbers < 0).all(axis=0)], minlength=len(texts))
-    return terms, pa.StructArray.from_arrays([*lists, other_words], _Vector._fields)
+    offsets = offsets_of(np.bincount(cells // width, minlength=num_texts))
+    return [pa.ListArray.from_arrays(offsets, values) for values in (cells % width, counts)]
 
 
 def _all_terms(texts: pa.Array) -> list[pa.Array]:
-    terms, vectors = _vectorised(texts, None)
-    numbers = vectors.field("terms")
-    return [pa.ListArray.from_arrays(numbers.offsets, terms.take(numbers.values))]
+    words, owners = lower_case_words(texts)
+    coded = words.dictionary_encode()
+    terms = pa.concat_arrays(_forms(coded.dictionary)).dictionary_encode()
+    numbers = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1)
+    found, _ = _tally(numbers[:, coded.indices.to_numpy()], owners, len(texts))
+    return [pa.ListArray.from_arrays(found.offsets, terms.dictionary.take(found.values))]
 
 
 def _count_terms(texts: DataFrame, terms: pa.Array) -> DataFrame:
-    """Replace the ``text`` by its ``vector``."""
-    return map_column(texts, "text", lambda: lambda batch: _vectorised(batch, terms)[1:], _VECTOR)
+    """Replace the ``text`` by its ``vector`` over ``terms``, which are listed best first."""
+
+    def vectorise(batch: pa.Array) -> list[pa.StructArray]:
+        words, owners = lower_case_words(batch)
+        coded = words.dictionary_encode()
+        own, *stems = (pc.index_in(forms, terms) for forms in _forms(coded.dictionary))
+        numbers = np.array([found.fill_null(-1).take(coded.indices) for found in (own, pc.min_element_wise(*stems))])
+        other_words = np.bincount(owners[(numbers < 0).all(axis=0)], minlength=len(batch))
+        return [pa.StructArray.from_arrays([*_tally(numbers, owners, len(batch)), other_words], _Vector._fields)]
+
+    return map_column(texts, "text", lambda: vectorise, _VECTOR)
 
 
 def _sparse_vectors(vectors: pa.StructArray) -> list[_Vector]:

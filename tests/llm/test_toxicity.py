@@ -8,7 +8,7 @@ import pytest
 
 from ordermill.llm import queries
 from ordermill.llm.block_max import BlockMaxIndex
-from ordermill.llm.toxicity import score_toxicity
+from ordermill.llm.toxicity import STEM_LETTERS, score_toxicity
 from tests.llm.corpus import documents, labelled, odd_rows, prose, table
 
 # Insults made up for the test.
@@ -58,7 +58,8 @@ def test_evidence_is_the_nearest_examples_by_brute_force(spark, examples):
     frequencies = Counter(term for row in scored.values() for term in row.terms)
 
     def weigh(text):
-        forms = [(word, word[:4] + "*") for word in re.findall("[a-z]+", text.lower())]
+        words = re.findall("[a-z]+", text.lower())
+        forms = [(word, *(word[:size] + "*" for size in STEM_LETTERS if size <= len(word))) for word in words]
         counts = Counter(term for pair in forms for term in pair if term in frequencies)
         weights = {t: math.sqrt(n) * (1 + math.log((1 + len(texts)) / (1 + frequencies[t]))) for t, n in counts.items()}
         return weights, sum(not counts.keys() & pair for pair in forms)
