@@ -5,6 +5,8 @@ last return the columns that they are given, whatever their names. A null text c
 languages and sources are values like any other, long texts are processed whole, and an empty table passes through.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from ordermill.llm.pieces import encode_pieces
 from ordermill.llm.quality_rules import apply_quality_rules
 from ordermill.llm.simhash import drop_near_duplicates
 from ordermill.llm.toxicity import score_toxicity
+from ordermill.session import build_session
+from ordermill.sources.tables import write_table
 from ordermill.sources.workspace import land
 
 
@@ -59,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = land(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the tables documents and labels")
+    parser.add_argument("output", help="folder for the encoded corpus, as Parquet")
+    options = parser.parse_args()
+    write_table(run(build_session(), options.data_dir), options.output)
