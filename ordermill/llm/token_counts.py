@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from importlib import metadata
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ordermill.sources.workspace import pin
 
 # A word with the white space before it. The byte-level split pattern never joins across, or looks past, such a cut.
 _SPACED_WORD = re.compile(f"[{WHITE_SPACE}]+[^{WHITE_SPACE}]*|[^{WHITE_SPACE}]+")
-_REMEMBERED_WORDS, _WORDS_PER_CALL = 600_000, 4096
+_REMEMBERED_WORDS, _WORDS_PER_CALL = 600_000, 1024
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,12 @@ class TokenizerFile:
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The model's own cache of words outlives it, and so would pile up in a worker that serves task after task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         if _counts_add_up_by_word(tokenizer):
             return _WordCounter(tokenizer)
-        return lambda texts: [[_lengths(tokenizer, [text])[0] for text in texts.to_pylist()]]
+        return lambda texts: [[len(tokenizer.encode(text, add_special_tokens=False)) for text in texts.to_pylist()]]
 
 
 class CountCache:
@@ -120,14 +124,11 @@ class _WordCounter:
         unseen = list(set(words).difference(self._known))
         for start in range(0, len(unseen), _WORDS_PER_CALL):
             some = unseen[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, _lengths(self._tokenizer, some)))
+            owners = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).word_ids
+            self._known.update(zip(some, np.bincount(owners, minlength=len(some)).tolist()))
         return sum(map(self._known.__getitem__, words))
 
 
-def _lengths(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
-    return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
-
-
 def _counts_add_up_by_word(tokenizer: Tokenizer) -> bool:
     """Whether this is a plain byte-level tokenizer, none of whose special strings reaches into white space."""
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
