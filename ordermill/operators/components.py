@@ -4,21 +4,27 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 grows with the logarithm of the longest chain, and the number of edges never grows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.lookup import Lookup
-from ordermill.sources.workspace import land
+from ordermill.sources.workspace import landing
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge links to an ``other``, with the smallest node of its ``component``."""
-    edges = _downhill(edges)
+    with landing(edges.sparkSession) as land:
+        return _contracted(_downhill(edges), land)
+
+
+def _contracted(edges: DataFrame, land: Callable[[DataFrame], DataFrame]) -> DataFrame:
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     while True:
         # A written table has a true size. A checkpoint would keep the planner's estimate, which every join of a step
         # squares, until after some steps multiplying the estimates takes longer than the job.
-        edges = land(edges.distinct(), "edges")
+        edges = land(edges.distinct())
         both_ways = edges.union(edges.select("other", "node"))
         neighbours = both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
         # The graph is a set of stars once every node with a smaller neighbour has no other neighbour.

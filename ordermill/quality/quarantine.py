@@ -13,7 +13,7 @@ from ordermill.operators.lookup import Lookup
 from ordermill.session import run_together
 from ordermill.sources import filesystem
 from ordermill.sources.tables import write_table
-from ordermill.sources.workspace import land
+from ordermill.sources.workspace import landing
 
 
 class SortedOrders(NamedTuple):
@@ -46,8 +46,9 @@ def quarantine_orders(
     raw_orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, folder: str
 ) -> SortedOrders:
     """Store faulty orders with their reasons in ``folder/quarantine``, and all others in ``folder/accepted``."""
-    checked = land(find_faults(raw_orders, raw_customers, raw_products), "checked_orders")
-    faulty = F.size("reasons") > 0
-    tables = {"accepted": checked.where(~faulty).drop("reasons"), "quarantine": checked.where(faulty)}
-    writes = (partial(write_table, rows, filesystem.join(folder, name)) for name, rows in tables.items())
-    return SortedOrders(*run_together(raw_orders.sparkSession, *writes))
+    spark, faulty = raw_orders.sparkSession, F.size("reasons") > 0
+    with landing(spark) as land:
+        checked = land(find_faults(raw_orders, raw_customers, raw_products))
+        tables = {"accepted": checked.where(~faulty).drop("reasons"), "quarantine": checked.where(faulty)}
+        writes = (partial(write_table, rows, filesystem.join(folder, name)) for name, rows in tables.items())
+        return SortedOrders(*run_together(spark, *writes))

@@ -1,5 +1,8 @@
 """File metadata and marker files, on whichever file system the session reaches (HDFS, object stores, local)."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -73,6 +76,18 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Could not move {path} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name in ``parent``, and remove that folder when the block ends."""
+    folder = join(parent, f"temporary-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

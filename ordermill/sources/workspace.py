@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,6 +51,16 @@ def land(rows: DataFrame, label: str) -> DataFrame:
 
     Suits wide tables that are scanned often: unlike a checkpoint, the copy can be split anew and read by column.
     """
-    folder = new_folder(rows.sparkSession, label)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def landing(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that stores rows as :func:`land` does, but only until the block ends."""
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _stored(rows, filesystem.join(folder, uuid.uuid4().hex))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -42,7 +42,7 @@ class DeadlineJob(FeedJob):
 
     @abstractmethod
     def revisit(self, keys: Lookup, events: DataFrame, version: int) -> DataFrame:
-        """Add the events to the stored histories, and return the keys' alerts, each with the time when it is ``due``."""
+        """Add the events to the stored histories, and return the keys' alerts, each with the time it is ``due``."""
 
     def apply(self, batch: DataFrame, version: int) -> None:
         before, due = self.time(version - 1), F.col("due")

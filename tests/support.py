@@ -33,7 +33,7 @@ def settings(spark, values):
 
 @contextmanager
 def rows_read(spark, folder: Path):
-    """Log the block's Spark events in ``folder``, and give a function that then tells how many rows it read from files."""
+    """Log the block's Spark events in ``folder``, and give a function that then counts the rows read from files."""
     context, java, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     place = java.java.net.URI(folder.as_uri())

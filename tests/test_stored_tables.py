@@ -11,7 +11,7 @@ from ordermill.operators.lookup import Lookup
 from ordermill.plans import order_store, queries
 from ordermill.registry import QUERIES
 from ordermill.shop import Shop
-from ordermill.sources import workspace
+from ordermill.sources import filesystem, workspace
 from ordermill.sources.stored_table import StoredTable
 from ordermill.sources.tables import SUPERSEDED, write_table
 from ordermill.sql_definitions import definition
@@ -135,3 +135,11 @@ def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark, tmp_path
             assert workspace.new_folder(spark, "x").startswith(str(tmp_path))
             workspace.pin(spark.range(3))
             assert list(tmp_path.glob("*/rdd-*"))
+
+
+def test_a_landing_removes_its_own_tables_and_no_others(spark):
+    lasting = workspace.land(spark.range(3), "lasting")
+    with workspace.landing(spark) as land:
+        passing = land(spark.range(3)).inputFiles()
+    assert passing and not any(filesystem.exists(spark, file) for file in passing)
+    assert lasting.count() == 3

@@ -95,7 +95,8 @@ def test_a_small_batch_reads_little_of_the_stored_rows_and_none_of_the_export(sp
 def test_outsiders_move_up_once_the_contenders_are_refunded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(TopCustomers, "kept", 12)
     orders = [(str(n), str(n), "Mug", str(100 - n // 2), "2024-12-01", "done") for n in range(20)]
-    shop = write_shop(tmp_path, raw_orders=orders, raw_customers=[(str(n), "Abe", None, "Bay", None) for n in range(20)])
+    customers = [(str(n), "Abe", None, "Bay", None) for n in range(20)]
+    shop = write_shop(tmp_path, raw_orders=orders, raw_customers=customers)
     for refunded in (range(2), range(2, 5)):
         add_rows(tmp_path, "order_feed", [(n, 0, *orders[n][:-1], "refund") for n in refunded])
         result = TopCustomers(Shop(spark, shop), str(tmp_path / "job")).catch_up()
