@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.documents import cuts, map_column
+from ordermill.llm.documents import cuts, map_column, offsets_of
 from ordermill.operators.ranking import top_per_group
 from ordermill.session import shuffle_partitions
 from ordermill.sources.workspace import pin, pin_and_measure
@@ -25,6 +25,7 @@ MAX_PIVOTS = 1024
 # On the unit sphere, far above the rounding error of any distance.
 _MARGIN = 1e-5
 _SCORES_AT_ONCE = 2**21
+_FINEST_SPLIT = 16
 _HITS = "query_id long, vec_id long, score long"
 
 
@@ -169,13 +170,16 @@ def _tiles(queries: DataFrame, candidates: DataFrame, plan: Routes, block_rows:
     spark = queries.sparkSession
     tasks = shuffle_partitions(spark)
     query_blocks = np.maximum(np.round(plan.num_queries / block_rows), 1).astype(int)
-    candidate_blocks = np.ceil(np.maximum(plan.num_candidates / block_rows, tasks / query_blocks.sum())).astype(int)
+    # Smaller blocks keep idle tasks busy, but each answers every query with hits of its own, so they have a floor.
+    sizes = np.clip(plan.num_candidates * query_blocks.sum() / tasks, block_rows / _FINEST_SPLIT, block_rows)
+    candidate_blocks = np.ceil(plan.num_candidates / sizes).astype(int)
+    first_tiles = offsets_of(query_blocks * candidate_blocks)[:-1]
 
     def table(**columns: np.ndarray) -> DataFrame:
         return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
     numbers = np.arange(len(plan.cells))
-    groups = table(group=numbers, query_blocks=query_blocks, candidate_blocks=candidate_blocks)
+    groups = table(group=numbers, first_tile=first_tiles, query_blocks=query_blocks, candidate_blocks=candidate_blocks)
     members = table(cell=np.concatenate(plan.cells), group=numbers.repeat(list(map(len, plan.cells))))
     group, cell = np.nonzero(plan.least_distance < np.inf)
     routes = table(cell=cell, group=group, least_distance=plan.least_distance[group, cell])
@@ -183,9 +187,9 @@ def _tiles(queries: DataFrame, candidates: DataFrame, plan: Routes, block_rows:
     def dealt(rows: DataFrame, own: str, other: str):
         rows = rows.join(groups, "group").withColumn(own, F.pmod(F.hash("vec_id"), F.col(f"{own}s")))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        tile = (F.col("group") * int(query_blocks.max()) + F.col("query_block")) * int(candidate_blocks.max())
-        rows = rows.select((tile + F.col("candidate_block")).alias("tile"), "vec_id", "vector")
-        return rows.repartition(tasks, "tile").groupBy("tile")
+        tile = F.expr("first_tile + query_block * candidate_blocks + candidate_block")
+        rows = rows.select((tile % tasks).cast("int").alias("task"), tile.alias("tile"), "vec_id", "vector")
+        return rows.repartitionById(tasks, "task").groupBy("task", "tile")
 
     needed = candidates.join(routes, "cell").where("distance >= least_distance")
     asking = dealt(queries.join(members, "cell"), "query_block", "candidate_block")
