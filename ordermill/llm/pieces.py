@@ -1,8 +1,8 @@
 """SentencePiece encoding by a Viterbi search that words with a common prefix share, and decoding.
 
-No piece reaches across the start of a word, so each distinct word of a batch is segmented once. Sorted, the words are
-the leaves of a trie in depth-first order. The search keeps the forward scores of the path that it is on, and for the
-next word computes only those beyond the common prefix.
+No piece reaches across the start of a word, so a task segments only the distinct words that it has not met lately.
+Sorted, those are the leaves of a trie in depth-first order. The search keeps the forward scores of the path that it is
+on, and for the next word computes only those beyond the common prefix.
 
 In a unigram model a step scores the piece's log probability. The scores of a BPE model are merge ranks, whose best sum
 is not what merging gives. But merging gives the one segmentation in which every two neighbours, merged on their own,
@@ -12,10 +12,9 @@ between such neighbours and minus infinity otherwise, and the same search return
 
 import math
 import re
-from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ordermill.llm.documents import MEGABYTE, BatchFunction, map_column, offsets_of, pack, unpack, whole_text
+from ordermill.llm.documents import BatchFunction, map_column, offsets_of, pack, unpack, whole_text
 
 # Stands for a space, and so marks the start of a word.
 MARK = "▁"
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 # How far below its rarest piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_STEPS = 1_000_000
+_REMEMBERED_STEPS, _REMEMBERED_WORDS = 1_000_000, 800_000
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -55,7 +54,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     texts = docs.withColumn("text", whole_text())
     packed = pack(texts, "text").withColumn("row", F.col("row").dropFields("text"))
-    encoded = map_column(packed, "text", prepare, "piece_ids array<int>, round_trips boolean", 16 * MEGABYTE)
+    encoded = map_column(packed, "text", prepare, "piece_ids array<int>, round_trips boolean")
     return unpack(encoded, "piece_ids", "round_trips")
 
 
@@ -106,6 +105,7 @@ class Encoder:
         self._is_unigram = _is_unigram(processor)
         self._endings = _Memo(self._pieces_ending)
         self._num_steps = 0
+        self._forget_words()
 
     def check(self) -> None:
         """Raise unless words can be segmented apart, and every piece's own text comes out as the model has it."""
@@ -119,17 +119,18 @@ class Encoder:
         if self._num_steps > _REMEMBERED_STEPS:
             self._endings.clear()
             self._num_steps = 0
-        numbers, occurrences, ends = defaultdict(count().__next__), array("i"), [0]
+        if len(self._numbers) > _REMEMBERED_WORDS:
+            self._forget_words()
+        numbers, occurrences, ends = self._numbers, [], [0]
         for text in texts:
-            occurrences.extend(map(numbers.__getitem__, _MARKED_WORD.findall(self._model.normalize(text.as_py()))))
+            occurrences += map(numbers.__getitem__, _MARKED_WORD.findall(self._model.normalize(text.as_py())))
             ends.append(len(occurrences))
 
-        words, ids, starts = sorted(numbers), array("i"), array("i", [0])
-        for segmented in self.segment(words):
-            ids.extend(segmented)
-            starts.append(len(ids))
-        places = np.argsort(np.fromiter(map(numbers.__getitem__, words), np.int32))
-        by_word = pa.ListArray.from_arrays(np.asarray(starts), np.asarray(ids)).take(places[np.asarray(occurrences)])
+        unseen = pa.array(list(islice(numbers, len(self._segmented), None)), pa.large_string())
+        order = pc.sort_indices(unseen)
+        segmented = pa.array(self.segment(unseen.take(order).to_numpy(False)), self._segmented.type, size=len(order))
+        self._segmented = pa.concat_arrays([self._segmented, segmented.take(pc.sort_indices(order))])
+        by_word = self._segmented.take(pa.array(occurrences, pa.int32()))
         encoded = pa.ListArray.from_arrays(by_word.offsets.take(ends), by_word.values)
         return encoded if self._byte_ids else _without_repeats(encoded, self._model.unk_id())
 
@@ -164,6 +165,10 @@ class Encoder:
                 state = state[3]
             yield backwards[::-1]
 
+    def _forget_words(self) -> None:
+        """Words are numbered as they are met, and their ids kept in that order."""
+        self._numbers, self._segmented = defaultdict(count().__next__), pa.array([], pa.list_(pa.int32()))
+
     def _pieces_ending(self, text: str) -> tuple[str, tuple]:
         """The longest end of the text that may grow into a piece, and the pieces that it ends in, longest first."""
         tail, pieces = self._endings[text[1:]] if len(text) > 1 else ("", ())
