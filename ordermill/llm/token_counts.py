@@ -22,7 +22,7 @@ from ordermill.sources.workspace import pin
 
 # A word with the white space before it. The byte-level split pattern never joins across, or looks past, such a cut.
 _SPACED_WORD = re.compile(f"[{WHITE_SPACE}]+[^{WHITE_SPACE}]*|[^{WHITE_SPACE}]+")
-_REMEMBERED_WORDS, _WORDS_PER_CALL = 600_000, 1024
+_REMEMBERED_CHARACTERS, _WORDS_PER_CALL = 6_000_000, 1024
 
 
 @dataclass(frozen=True)
@@ -96,15 +96,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     digests = pin(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")))
     hot = HotKeys(digests, ["doc_id", "digest"], ["digest"])
 
-    distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    misses = Lookup.of(distinct.join(cache.read(), "digest", "left_anti"), "doc_id", "digest")
+    holders = digests.groupBy("digest", "doc_id").count().groupBy("digest")
+    distinct = holders.agg(F.min(F.struct("doc_id", "count")).alias("first")).select("digest", "first.*")
+    distinct = Lookup.of(distinct, "digest")
+    counts = pin(distinct.select().attach(cache.read(), "left_semi", hot).dropDuplicates(["digest"]))
+    misses = Lookup.of(distinct.table.join(counts, "digest", "left_anti"), "doc_id", "digest", most=F.max("count"))
     if misses.measured["num_rows"]:
-        unseen = misses.attach(texts, "inner", hot).select("digest", "text")
-        cache.append(map_column(unseen, "text", tokenizer.counter, "n_tokens long"))
-
-    stored = cache.read().join(distinct, "digest", "left_semi")
-    counts = Lookup.of(stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), "digest")
-    return counts.attach(digests, hot=hot).select("doc_id", "n_bytes", "n_tokens")
+        unseen = misses.where(F.col("count") == 1).select().attach(texts, "left_semi", hot)
+        if misses.measured["most"] > 1:
+            unseen = unseen.union(misses.where(F.col("count") > 1).select().attach(texts, "left_semi", hot).distinct())
+        fresh = pin(map_column(unseen.select("digest", "text"), "text", tokenizer.counter, "n_tokens long"))
+        cache.append(fresh)
+        counts = counts.union(fresh)
+    return Lookup.of(counts, "digest").attach(digests, hot=hot).select("doc_id", "n_bytes", "n_tokens")
 
 
 class _WordCounter:
@@ -113,15 +117,17 @@ class _WordCounter:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._known: dict[str, int] = {}
+        self._num_characters = 0
 
     def __call__(self, texts: pa.Array) -> list[list[int]]:
         return [[self._count(text) for text in texts.to_pylist()]]
 
     def _count(self, text: str) -> int:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        if self._num_characters > _REMEMBERED_CHARACTERS:
+            self._known, self._num_characters = {}, 0
         words = _SPACED_WORD.findall(text)
         unseen = list(set(words).difference(self._known))
+        self._num_characters += sum(map(len, unseen))
         for start in range(0, len(unseen), _WORDS_PER_CALL):
             some = unseen[start : start + _WORDS_PER_CALL]
             owners = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).word_ids

@@ -57,9 +57,10 @@ def test_only_distinct_misses_are_encoded_and_versions_are_kept_apart(spark, tmp
     # A false count, made up for the test, shows whether its text is encoded again.
     cache.append(spark.sql("SELECT unhex(sha2('one', 256)) AS digest, 99L AS n_tokens"))
     docs = documents(spark, ["one", "one two", "one two", None, ""])
+    docs = docs.union(docs.where("doc_id = 1"))
     for _ in range(2):
         counts = count_tokens(docs, byte_bpe, str(tmp_path))
-        assert_rows(counts, [(0, 3, 99), (1, 7, 2), (2, 7, 2), (3, 0, 0), (4, 0, 0)])
+        assert_rows(counts, [(0, 3, 99), (1, 7, 2), (1, 7, 2), (2, 7, 2), (3, 0, 0), (4, 0, 0)])
         assert cache.read().count() == 3
     other = count_tokens(docs, queries.tokenizer_file(queries.PIECE_MODEL), str(tmp_path))
     assert other.where("doc_id = 0").first().n_tokens == 1
