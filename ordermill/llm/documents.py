@@ -11,11 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ordermill.functions.cells import as_column
 from ordermill.operators.lookup import Lookup
+from ordermill.operators.ranking import top_per_group
 from ordermill.operators.sampling import numbered_copies
+from ordermill.sources.workspace import pin_and_measure
 
 # Per-document results carry both, so that a verdict finds its row even where ids are null or repeated.
 IDENTITY = ("doc_id", "text_hash")
@@ -73,14 +75,28 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return unpack(rejects.attach(pack(docs, *identity()), "left_anti"))
 
 
-def sample_labels(labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows of ``doc_id`` and 0/1 ``label``, drawn by hash and ready to be broadcast.
+def draw(rows: DataFrame, key: str, limit: int, out_of: int) -> DataFrame:
+    """The up to ``limit`` rows whose ``key`` has the least hash, of a table with about ``out_of`` rows.
 
-    Null ids and other labels are ignored. A document that is labelled both ways counts as 1.
+    Rows whose hash is far too great are left where they are, so that the task which picks sees few more than it keeps.
+    """
+    ticket = F.xxhash64(key)
+    return rows.where((ticket / 2.0**64 + 0.5) * out_of <= 2 * limit + 100).orderBy(ticket, key).limit(limit)
+
+
+def draw_examples(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of some rows with an :data:`IDENTITY`, each with the 0/1 ``label`` that its id has.
+
+    Null ids and other labels are ignored. Copies of a text are one example, which counts as 1 if any label says so.
     """
     usable = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna().where("label IN (0, 1)")
     once = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return F.broadcast(once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    ids = draw(once, "doc_id", limit, out_of=usable.agg(F.approx_count_distinct("doc_id")).first()[0])
+    texts = top_per_group(rows.join(F.broadcast(ids), "doc_id"), ["text_hash"], [F.desc("label"), "doc_id"], 1)
+    texts, measured = pin_and_measure(texts.drop("position"), rows=F.count("*"))
+    # One id may stand for any number of texts.
+    chosen = draw(texts.select("text_hash"), "text_hash", limit, out_of=measured["rows"])
+    return texts.join(F.broadcast(chosen), "text_hash", "left_semi")
 
 
 def map_column(
@@ -90,8 +106,11 @@ def map_column(
 
     Each task calls ``prepare`` once for a function from an Arrow array to one sequence per result. That function sees
     about ``slice_bytes`` at a time, or one value that is longer, which bounds a worker's memory. For the same reason
-    a session that has not chosen the size of its Arrow batches is given a small one.
+    a session that has not chosen the size of its Arrow batches is given a small one. Bytes of a text that are not valid
+    UTF-8 arrive as U+FFFD.
     """
+    if rows.schema[column].dataType == StringType():
+        rows = rows.withColumn(column, F.make_valid_utf8(column))
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, str(_BATCH_BYTES))

@@ -20,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -31,7 +31,7 @@ MARK = "▁"
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 # How far below its rarest piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_STEPS, _REMEMBERED_WORDS = 1_000_000, 800_000
+_REMEMBERED_STEPS, _REMEMBERED_IDS = 1_000_000, 3_000_000
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -52,10 +52,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         encoder, decoder = Encoder(model), Decoder(model)
         return lambda texts: [ids := encoder.encode(texts), pc.equal(decoder.decode(ids), texts)]
 
-    texts = docs.withColumn("text", whole_text())
-    packed = pack(texts, "text").withColumn("row", F.col("row").dropFields("text"))
-    encoded = map_column(packed, "text", prepare, "piece_ids array<int>, round_trips boolean")
-    return unpack(encoded, "piece_ids", "round_trips")
+    return _converted(docs, "text", whole_text(), prepare, "piece_ids array<int>, round_trips boolean")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -70,9 +67,14 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         decoder = Decoder(model)
         return lambda ids: [decoder.decode(ids)]
 
-    ids = F.coalesce(F.col("piece_ids"), F.array()).alias("piece_ids")
-    packed = pack(encoded, ids).withColumn("row", F.col("row").dropFields("piece_ids"))
-    return unpack(map_column(packed, "piece_ids", prepare, "text string"), "text")
+    return _converted(encoded, "piece_ids", F.coalesce(F.col("piece_ids"), F.array()), prepare, "text string")
+
+
+def _converted(rows: DataFrame, name: str, value: Column, prepare: Callable[[], BatchFunction], into: str) -> DataFrame:
+    """The rows with the columns ``into``, computed from ``value``, in place of the column ``name``."""
+    packed = pack(rows, value.alias(name)).withColumn("row", F.col("row").withField(name, F.lit(0)))
+    converted = map_column(packed, name, prepare, into)
+    return unpack(converted, *converted.columns[1:]).drop(name)
 
 
 class _Memo(dict):
@@ -119,7 +121,7 @@ class Encoder:
         if self._num_steps > _REMEMBERED_STEPS:
             self._endings.clear()
             self._num_steps = 0
-        if len(self._numbers) > _REMEMBERED_WORDS:
+        if len(self._segmented.values) > _REMEMBERED_IDS:
             self._forget_words()
         numbers, occurrences, ends = self._numbers, [], [0]
         for text in texts:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordermill.llm.boosted_trees import Boosting, Forest, fit_forest
-from ordermill.llm.documents import identified, map_column, sample_labels
+from ordermill.llm.documents import draw_examples, identified, map_column
 from ordermill.sources.workspace import pin
 
 # The marks that close a sentence, in Latin and East Asian scripts.
@@ -68,8 +68,7 @@ def fit_quality_model(
     statistics: DataFrame, labels: DataFrame, max_examples: int = 100_000, boosting: Boosting = Boosting()
 ) -> Forest:
     """Grow trees on at most ``max_examples`` documents to which ``labels`` gives a ``label``, 1 for good."""
-    examples = statistics.join(sample_labels(labels, max_examples), "doc_id").distinct().toArrow()
-    examples = examples.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+    examples = draw_examples(statistics, labels, max_examples).toArrow().sort_by("text_hash")
     return fit_forest(_matrix(examples["statistics"].combine_chunks()), examples["label"].to_numpy(), boosting)
 
 
@@ -84,8 +83,8 @@ def score_quality(
     """Learn from at most ``max_examples`` labelled documents, and return each document's identity and ``score``.
 
     Every text is read once and whole. Null and empty texts have statistics of 0 and are scored like any other, and
-    equal texts get equal scores. Without labels every score is one half. Repeated rows are learned from once but keep
-    their rows, as do null ids. Other columns are ignored, and an empty table gives an empty result.
+    equal texts get equal scores. Without labels every score is one half. Copies are learned from once. Repeated rows
+    and null ids keep their rows. Other columns are ignored, and an empty table gives an empty result.
     """
     statistics = pin(document_statistics(docs))
     return apply_quality_model(statistics, fit_quality_model(statistics, labels, max_examples, boosting))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.documents import cuts, map_column, offsets_of
+from ordermill.llm.documents import cuts, draw, map_column, offsets_of
 from ordermill.operators.ranking import top_per_group
 from ordermill.session import shuffle_partitions
 from ordermill.sources.workspace import pin, pin_and_measure
@@ -60,7 +60,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_rows:
         raise OverflowError("The vectors are too long for their inner products to fit 64 bits")
 
     sphere = _Sphere(max(asked["width"], offered["width"]), offered["length"] or 1.0)
-    drawn = candidates.orderBy(F.xxhash64("vec_id")).limit(min(MAX_PIVOTS, math.isqrt(offered["rows"])))
+    drawn = draw(candidates, "vec_id", min(MAX_PIVOTS, math.isqrt(offered["rows"])), out_of=offered["rows"])
     pivots = np.unique(sphere.candidates(drawn.toArrow()["vector"].combine_chunks()), axis=0)
     queries, candidates = _in_cells(queries, sphere.queries, pivots), _in_cells(candidates, sphere.candidates, pivots)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.block_max import BlockMaxIndex
-from ordermill.llm.documents import IDENTITY, identified, lower_case_words, map_column, offsets_of, sample_labels
+from ordermill.llm.documents import IDENTITY, draw_examples, identified, lower_case_words, map_column, offsets_of
 from ordermill.sources.workspace import pin
 
 # A word also counts as the most telling of its stems: so many letters and a star, which stands for all inflections.
@@ -52,7 +52,8 @@ def score_toxicity(
     by their content. Repeated rows and null ids keep their rows, other columns are ignored, and an empty table gives
     an empty result.
     """
-    examples = _examples(labelled_docs, sample_labels(labels, max_examples))
+    examples = draw_examples(identified(labelled_docs), labels, max_examples)
+    examples = examples.withColumn("held_back", F.col("text_hash") % _CALIBRATION_FOLDS == 0)
     terms, in_trial = _telling_terms(examples, max_terms)
     vectors = pin(_count_terms(identified(docs), terms))
     idf = _inverse_frequencies(vectors, len(terms))
@@ -89,7 +90,7 @@ class _Examples:
 
     @classmethod
     def of(cls, table: pa.Table) -> "_Examples":
-        table = table.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+        table = table.sort_by("text_hash")
         columns = (table[name].to_numpy() for name in ("doc_id", "label", "held_back"))
         return cls(*columns, _sparse_vectors(table["vector"].combine_chunks()))
 
@@ -126,14 +127,6 @@ class _Jury:
         return terms[weights > 0], weights[weights > 0] / (np.sqrt(weights @ weights + other_words) or 1)
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled texts, each under one id per label, with whether it is ``held_back`` from the trial model."""
-    labelled = pin(identified(docs).join(labels, "doc_id"))
-    firsts = labelled.groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id"))
-    examples = labelled.join(F.broadcast(firsts), list(IDENTITY), "left_semi")
-    return examples.withColumn("held_back", F.col("text_hash") % _CALIBRATION_FOLDS == 0)
-
-
 def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
     """The terms that mark toxic examples, best first, and which also do so without the examples that are held back."""
     toxic, tried = F.col("label") == 1, ~F.col("held_back")

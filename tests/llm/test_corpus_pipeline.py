@@ -23,7 +23,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, sa
     assert set(sample_texts) > set(sound) > set(civil) > set(unique) >= set(mixed) and mixed == encoded
 
     labels = queries.read(spark, sample_dir, "labels").collect()
-    clean = {row.doc_id for row in labels if row.quality and not row.toxic and len(sample_texts[row.doc_id].split()) > 49}
+    long_enough = {number for number, text in sample_texts.items() if len(text.split()) > 49}
+    clean = {row.doc_id for row in labels if row.quality and not row.toxic} & long_enough
     toxic = {row.doc_id for row in labels if row.toxic} & set(sound)
     assert not any(row.doc_id in sound for row in labels if not row.quality)
     assert len(clean & set(civil)) > 0.98 * len(clean) and len(toxic & set(civil)) < 0.35 * len(toxic)

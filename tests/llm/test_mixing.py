@@ -26,7 +26,8 @@ def test_quantiles_invert_the_distribution(spark):
     cases = [(mean, u) for mean in (0.0, 0.01, 1.0, 4.5, 16.0) for u in (0.0, 0.1, 0.5, 0.9, 0.999999)]
     frame = spark.createDataFrame(cases, "mean double, u double")
     for mean, u, count in frame.select("*", poisson_quantile(F.col("mean"), F.col("u"))).collect():
-        assert count == sum(p <= u for p in accumulate(math.exp(-mean) * mean**k / math.factorial(k) for k in range(64)))
+        masses = (math.exp(-mean) * mean**k / math.factorial(k) for k in range(64))
+        assert count == sum(p <= u for p in accumulate(masses))
 
 
 def test_sources_reach_their_weights_by_poisson_counts(docs):

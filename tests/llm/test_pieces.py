@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from ordermill.llm import queries
 from ordermill.llm.pieces import Decoder, Encoder, decode_pieces, encode_pieces
-from tests.llm.corpus import CLASHING, odd_rows, table
+from tests.llm.corpus import CLASHING, odd_rows, prose, table
 from tests.support import assert_rows
 
 NORMAL, UNKNOWN, CONTROL = 1, 2, 3
@@ -23,7 +23,7 @@ def unigram_model(scores: dict[str, float]) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((piece, score, NORMAL) for piece, score in scores.items())]
-    entries = (field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in pieces)
+    entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
     return b"".join(field(1, entry) for entry in entries) + field(3, field(1, b"identity"))
 
 
@@ -88,3 +88,16 @@ def test_odd_rows_round_trip_through_both_operators(spark, model_path, library):
 def test_null_ids_and_empty_tables(spark, model_path):
     assert_rows(decode_pieces(spark.sql("SELECT 1 AS n, CAST(null AS array<int>) AS piece_ids"), model_path), [(1, "")])
     assert_rows(decode_pieces(encode_pieces(table(spark, []), model_path), model_path), [])
+
+
+def test_a_lone_column_and_broken_bytes(spark, model_path):
+    # The text is cut inside a character on purpose.
+    encoded = encode_pieces(spark.sql("SELECT string(x'61C3') AS text"), model_path).select("piece_ids")
+    assert_rows(decode_pieces(encoded, model_path), [("a\ufffd",)])
+
+
+def test_remembered_words_can_be_forgotten_between_batches(model_path, library, monkeypatch):
+    monkeypatch.setattr("ordermill.llm.pieces._REMEMBERED_IDS", 500)
+    encoder = Encoder(Path(model_path).read_bytes())
+    for text in map(prose, range(8)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text)]

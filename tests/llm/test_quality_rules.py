@@ -72,7 +72,7 @@ def test_estimates_ignore_a_fifth_of_outliers(spark, as_if_large):
     clean = chance.multivariate_normal([0, 0], covariance, 4000)
     # Neither coordinate of these outliers is unusual by itself.
     points = np.concatenate([clean, chance.normal([18, -18], 1, (1000, 2)), clean + 500])
-    frame = pin(spark.createDataFrame(pa.table({"group": np.arange(9000) // 5000, "x0": points[:, 0], "x1": points[:, 1]})))
+    frame = pin(spark.createDataFrame(pa.table([np.arange(9000) // 5000, *points.T], names=["group", "x0", "x1"])))
     estimator = RobustEstimator(dimensions=2)
     fits = estimator.fit(frame)
     for fit in fits.table.collect():
@@ -84,4 +84,5 @@ def test_estimates_ignore_a_fifth_of_outliers(spark, as_if_large):
 
 
 def test_chi_square_quantiles():
-    assert [chi_square_quantile(0.95, freedom) for freedom in (1, 2, 5)] == pytest.approx([3.8415, 5.9915, 11.0705], 1e-4)
+    quantiles = [chi_square_quantile(0.95, freedom) for freedom in (1, 2, 5)]
+    assert quantiles == pytest.approx([3.8415, 5.9915, 11.0705], 1e-4)

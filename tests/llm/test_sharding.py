@@ -34,7 +34,8 @@ def test_a_crowd_of_copies_is_split_and_small_groups_are_not(spark):
     rows = shard_documents(docs, num_shards=7, tolerance=0.002, task_bytes=20_000).collect()
     sizes = shard_sizes(rows)
     assert sizes == pytest.approx(dict.fromkeys(range(7), sum(sizes.values()) / 7), rel=0.004)
-    assert [text for text, n in Counter(t for t, _ in {(r.text, r.shard) for r in rows}).items() if n > 1] == ["the same"]
+    num_shards = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
+    assert [text for text, count in num_shards.items() if count > 1] == ["the same"]
     assert rows == sorted(rows, key=lambda row: (row.shard, row.slot))
     assert rows == shard_documents(docs.repartition(3), num_shards=7, tolerance=0.002, task_bytes=20_000).collect()
 
