@@ -1,6 +1,6 @@
 """SentencePiece encoding by a Viterbi search that words with a common prefix share, and decoding.
 
-No piece reaches across the start of a word, so a task segments only the distinct words that it has not met lately.
+No piece reaches across the edge of a word, so a task segments only the distinct words that it has not met lately.
 Sorted, those are the leaves of a trie in depth-first order. The search keeps the forward scores of the path that it is
 on, and for the next word computes only those beyond the common prefix.
 
@@ -28,7 +28,6 @@ from ordermill.llm.documents import BatchFunction, map_column, offsets_of, pack,
 
 # Stands for a space, and so marks the start of a word.
 MARK = "▁"
-_MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 # How far below its rarest piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_STEPS, _REMEMBERED_IDS = 1_000_000, 3_000_000
@@ -104,6 +103,7 @@ class Encoder:
         self._scores = dict(zip(self._ids, processor.get_score(list(self._ids.values()))))
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece))}
+        self._marked_word = _word_pattern(self._ids)
         self._is_unigram = _is_unigram(processor)
         self._endings = _Memo(self._pieces_ending)
         self._num_steps = 0
@@ -125,7 +125,7 @@ class Encoder:
             self._forget_words()
         numbers, occurrences, ends = self._numbers, [], [0]
         for text in texts:
-            occurrences += map(numbers.__getitem__, _MARKED_WORD.findall(self._model.normalize(text.as_py())))
+            occurrences += map(numbers.__getitem__, self._marked_word.findall(self._model.normalize(text.as_py())))
             ends.append(len(occurrences))
 
         unseen = pa.array(list(islice(numbers, len(self._segmented), None)), pa.large_string())
@@ -241,6 +241,17 @@ class Decoder:
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(breaks, offsets), runs), "")
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches any marks and the following characters of one family, such as a script. No piece mixes families."""
+    families: dict[str, frozenset] = {}
+    for piece in (piece.lstrip(MARK) for piece in pieces):
+        if len(piece) > 1 and not families.get(piece[0], frozenset()).issuperset(piece):
+            joined = frozenset(piece).union(*(families.get(character, ()) for character in piece))
+            families.update(dict.fromkeys(joined, joined))
+    runs = (f"[{re.escape(''.join(family))}]+|" for family in sorted(set(families.values()), key=len, reverse=True))
+    return re.compile(f"{MARK}*(?:{''.join(runs)}.)", re.DOTALL)
+
+
 def _as_text(encoded: pa.Array) -> pa.Array:
     try:
         return encoded.cast(pa.string())
