@@ -22,7 +22,7 @@ from ordermill.sources.workspace import pin_and_measure
 
 ROW_OVERHEAD_BYTES = 8
 _KEY_BITS, _ID_BITS = 63, 23
-_PROBES_PER_ROUND = 2**15
+_PROBES_PER_SCAN = 2**15
 
 
 class Splitter(NamedTuple):
@@ -83,15 +83,15 @@ def write_shards(docs: DataFrame, path: str, num_shards: int, order_by: str | No
 def find_splitters(sizes: DataFrame, goals: list[tuple[float, float]]) -> list[Splitter]:
     """For each pair of a goal and a slack, a splitter that has the goal's bytes below it, give or take the slack.
 
-    ``sizes`` has a non-negative ``key`` and a positive ``size``. Each round probes, in one scan, the ranges of keys in
-    which a goal is still unmet, and narrows each goal to one part of its range. The driver sees only the counts of
-    the probes, whose number depends on the goals and not on the rows.
+    ``sizes`` has a non-negative ``key`` and a positive ``size``. Each scan probes the ranges of keys in which a goal is
+    still unmet, and narrows each goal to one part of its range. Only the counts of the probes are collected, whose
+    number depends on the goals and not on the rows.
     """
     found: dict[int, Splitter] = {}
     # An open range is all keys with the same bits above `shift`. It has a splitter at its start, and unmet goals.
     shift, starts, unmet = _KEY_BITS, {0: Splitter(0, 0, 0)}, {0: list(range(len(goals)))}
     while len(found) < len(goals):
-        finer = max(shift - max((_PROBES_PER_ROUND // len(unmet)).bit_length() - 1, 2), 0)
+        finer = max(shift - max((_PROBES_PER_SCAN // len(unmet)).bit_length() - 1, 2), 0)
         histograms, waiting = _probe(sizes, list(unmet), shift, finer), unmet
         former_starts, starts, unmet, shift = starts, {}, defaultdict(list), finer
         for prefix, numbers in waiting.items():

@@ -20,7 +20,7 @@ from ordermill.operators.ranking import top_per_group
 from ordermill.session import shuffle_partitions
 from ordermill.sources.workspace import pin, pin_and_measure
 
-# Bounds the summaries on the driver, and the broadcast routes to its square.
+# Bounds the collected summaries, and the broadcast routes to its square.
 MAX_PIVOTS = 1024
 # On the unit sphere, far above the rounding error of any distance.
 _MARGIN = 1e-5
@@ -49,8 +49,9 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_rows:
     with its greatest vector, and a short vector ends in zeros. If either table is empty, so is the result. Raises
     ``OverflowError`` if a score might not fit 64 bits.
 
-    A group of queries receives only the candidates that its bounds cannot rule out. Whatever their number, a task
-    meets about ``block_rows`` of each side at a time, so a crowded cell is spread over many tasks.
+    A group of queries receives only the candidates that its bounds cannot rule out, and the bounds of its single cells
+    then spare further scores. A task meets about ``block_rows`` of each side at a time, so a crowded cell is spread
+    over many tasks. Vectors that fill many dimensions evenly leave nothing to rule out, and are all scored.
     """
     spark = queries.sparkSession
     (queries, asked), (candidates, offered) = _usable(queries), _usable(candidates)
@@ -69,7 +70,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_rows:
     tiles = _tiles(queries, candidates, plan, block_rows)
 
     def solve(asking: pa.Table, found: pa.Table) -> pa.Table:
-        return _best_in_tile(asking, found, sphere.width, k + 1)
+        return _best_in_tile(asking, found, plan, sphere.width, k + 1)
 
     hits = tiles.applyInArrow(solve, _HITS).where("query_id != vec_id")
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, rank="rank")
@@ -87,7 +88,10 @@ class CellSummary:
 
 @dataclass(frozen=True)
 class Routes:
-    """The query ``cells`` of each group, and per group and cell the least distance of a candidate that it needs."""
+    """The query ``cells`` of each group, with how many queries it has and at most how many candidates it needs.
+
+    Queries of cell ``q`` need the candidates of cell ``c`` that lie ``least_distance[q, c]`` or more from their pivot.
+    """
 
     cells: list[np.ndarray]
     least_distance: np.ndarray
@@ -107,9 +111,9 @@ def plan_routes(pivots: np.ndarray, asked: CellSummary, offered: CellSummary, bl
 
     tour = _tour(np.flatnonzero(asked.rows), between)
     cells = [tour[start:stop] for start, stop in cuts(asked.rows[tour], block_rows)]
-    least = np.array([least[members].min(axis=0) for members in cells])
+    num_candidates = np.array([offered.rows[(least[members] < np.inf).any(axis=0)].sum() for members in cells])
     num_queries = np.array([asked.rows[members].sum() for members in cells])
-    return Routes(cells, least, num_queries, (least < np.inf) @ offered.rows)
+    return Routes(cells, least, num_queries, num_candidates)
 
 
 @dataclass(frozen=True)
@@ -181,14 +185,16 @@ def _tiles(queries: DataFrame, candidates: DataFrame, plan: Routes, block_rows:
     numbers = np.arange(len(plan.cells))
     groups = table(group=numbers, first_tile=first_tiles, query_blocks=query_blocks, candidate_blocks=candidate_blocks)
     members = table(cell=np.concatenate(plan.cells), group=numbers.repeat(list(map(len, plan.cells))))
-    group, cell = np.nonzero(plan.least_distance < np.inf)
-    routes = table(cell=cell, group=group, least_distance=plan.least_distance[group, cell])
+    least_distance = np.array([plan.least_distance[cells].min(axis=0) for cells in plan.cells])
+    group, cell = np.nonzero(least_distance < np.inf)
+    routes = table(cell=cell, group=group, least_distance=least_distance[group, cell])
 
     def dealt(rows: DataFrame, own: str, other: str):
         rows = rows.join(groups, "group").withColumn(own, F.pmod(F.hash("vec_id"), F.col(f"{own}s")))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         tile = F.expr("first_tile + query_block * candidate_blocks + candidate_block")
-        rows = rows.select((tile % tasks).cast("int").alias("task"), tile.alias("tile"), "vec_id", "vector")
+        task = (tile % tasks).cast("int")
+        rows = rows.select(task.alias("task"), tile.alias("tile"), "vec_id", "vector", "cell", "distance")
         return rows.repartitionById(tasks, "task").groupBy("task", "tile")
 
     needed = candidates.join(routes, "cell").where("distance >= least_distance")
@@ -196,25 +202,35 @@ def _tiles(queries: DataFrame, candidates: DataFrame, plan: Routes, block_rows:
     return asking.cogroup(dealt(needed, "candidate_block", "query_block"))
 
 
-def _best_in_tile(queries: pa.Table, candidates: pa.Table, width: int, wanted: int) -> pa.Table:
-    candidates = candidates.sort_by("vec_id")
+def _best_in_tile(queries: pa.Table, candidates: pa.Table, plan: Routes, width: int, wanted: int) -> pa.Table:
+    """Score a few neighbouring queries at a time against the candidates that their cells need."""
+    on_tour = pc.index_in(queries["cell"], pa.array(np.concatenate(plan.cells), pa.int32()))
+    queries, candidates = queries.take(pc.sort_indices(on_tour)), candidates.sort_by("vec_id")
     asking, offered = (_matrix(side["vector"].combine_chunks(), width) for side in (queries, candidates))
-    query_ids, vec_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    query_ids, query_cells = (queries[name].to_numpy() for name in ("vec_id", "cell"))
+    vec_ids, cells, distances = (candidates[name].to_numpy() for name in ("vec_id", "cell", "distance"))
     # Doubles multiply far faster than integers, and just as exactly while every partial sum is below 2 ** 53.
     if width * int(np.abs(asking).max(initial=0)) * int(np.abs(offered).max(initial=0)) < 2**53:
         asking, offered = asking.astype(float), offered.astype(float)
 
-    hits, wanted = [np.empty((3, 0), np.int64)], min(wanted, len(offered))
-    for start, stop in cuts(np.full(len(asking), len(offered)), _SCORES_AT_ONCE) if wanted else ():
-        scores = asking[start:stop] @ offered.T
-        cutoff = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
-        above, tied = scores > cutoff, scores == cutoff
-        room = wanted - above.sum(axis=1, keepdims=True)
-        row, column = np.nonzero(above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= room))
-        hits.append(np.array([query_ids[start + row], vec_ids[column], scores[row, column].astype(np.int64)]))
+    hits = [np.empty((3, 0), np.int64)]
+    for start, stop in cuts(np.full(len(asking), len(offered)), _SCORES_AT_ONCE):
+        needed = distances >= plan.least_distance[np.unique(query_cells[start:stop])].min(axis=0)[cells]
+        scores = asking[start:stop] @ (offered if needed.all() else offered[needed]).T
+        row, column = np.nonzero(_highest(scores, wanted))
+        hits.append(np.array([query_ids[start + row], vec_ids[needed][column], scores[row, column].astype(np.int64)]))
     return pa.table(list(np.concatenate(hits, axis=1)), names=["query_id", "vec_id", "score"])
 
 
+def _highest(scores: np.ndarray, wanted: int) -> np.ndarray:
+    """Marks the ``wanted`` highest scores of each row; of equal ones, the first."""
+    if scores.shape[1] <= wanted:
+        return np.ones(scores.shape, bool)
+    cutoff = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
+    above, tied = scores > cutoff, scores == cutoff
+    return above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= wanted - above.sum(axis=1, keepdims=True))
+
+
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = vectors.flatten().to_numpy()

@@ -31,11 +31,21 @@ def test_query_equals_its_sql(spark, sample_dir):
     assert_same_table(queries.nearest_embeddings(spark, sample_dir), expected)
 
 
-def test_clusters_are_searched_exactly_without_sending_every_candidate_everywhere(spark):
+def clustered_rows() -> list[tuple]:
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(12, 8))
     centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
-    rows = list(enumerate((centres.repeat(150, axis=0) + chance.normal(size=(1800, 8)) * 4).astype(int).tolist()))
+    return list(enumerate((centres.repeat(150, axis=0) + chance.normal(size=(1800, 8)) * 4).astype(int).tolist()))
+
+
+def test_the_bounds_of_single_cells_lose_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "_SCORES_AT_ONCE", 1)
+    rows = clustered_rows()
+    assert_rows(top_k_search(vectors(spark, rows[::9]), vectors(spark, rows), k=4), brute_force(rows[::9], rows, 4))
+
+
+def test_clusters_are_searched_exactly_without_sending_every_candidate_everywhere(spark):
+    rows = clustered_rows()
     with mock.patch.object(top_k, "plan_routes", wraps=top_k.plan_routes) as planning:
         found = top_k_search(vectors(spark, rows[::9]), vectors(spark, rows), k=4, block_rows=40)
     assert_rows(found, brute_force(rows[::9], rows, 4))
