@@ -69,6 +69,7 @@ class Lookup:
     table: DataFrame
     keys: Sequence[str]
     measured: Mapping[str, Any]
+    hot: HotKeys | None = None
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str, **measures: Column) -> "Lookup":
@@ -88,7 +89,11 @@ class Lookup:
 
     def keyed_by(self, *keys: str) -> "Lookup":
         """The same table, to be joined on other columns."""
-        return replace(self, keys=keys)
+        return replace(self, keys=keys, hot=None)
+
+    def expecting(self, hot: HotKeys) -> "Lookup":
+        """The same lookup, for facts whose hot keys are known."""
+        return replace(self, hot=hot)
 
     def select(self, *columns: Column | str) -> "Lookup":
         """The same lookup with only these columns beside its keys."""
@@ -101,11 +106,11 @@ class Lookup:
     def attach(self, facts: DataFrame, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
         """Join ``facts`` (left) to the table; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-        Beyond the broadcast limit the facts are computed once more to find their hot keys, unless ``hot`` knows them.
+        Beyond the broadcast limit the facts are computed once more to find their hot keys, unless those are known.
         """
         if self.is_broadcast:
             return join_null_safe(facts, F.broadcast(self.table), self.keys, how)
-        return _salted_join(facts, self.table, self.keys, how, hot or HotKeys(facts, self.keys))
+        return _salted_join(facts, self.table, self.keys, how, hot or self.hot or HotKeys(facts, self.keys))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

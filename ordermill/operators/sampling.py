@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import Lookup
+from ordermill.operators.lookup import HotKeys, Lookup
 from ordermill.operators.running import sum_before, with_running
 from ordermill.session import shuffle_partitions
 from ordermill.sources.workspace import pin
@@ -38,7 +38,7 @@ def stratified_sample(
     ranked = with_running(_contenders(tickets, strata), [stratum], ["_ticket"], _ahead=sum_before(F.lit(1)))
     winners = ranked.where(F.col("_ahead") < F.col("_size")).groupBy(*_DIGEST, "num_rows")
     winners = Lookup.of(winners.agg(F.count("*").alias("_copies")), *_DIGEST)
-    drawn = winners.attach(rows.select(*values, *_DIGEST), "inner").distinct()
+    drawn = winners.attach(rows.select(*values, *_DIGEST), "inner", HotKeys(tickets, _DIGEST)).distinct()
     return numbered_copies(pin(drawn)).select(*values, "num_rows")
 
 

@@ -7,6 +7,8 @@ from ordermill.cleaning.orders import completed_amount
 from ordermill.functions import money
 from ordermill.functions.cells import STATUS_SPELLINGS, names_that_hold
 from ordermill.operators.lookup import Lookup
+from ordermill.operators.medians import MedianFill
+from ordermill.sources.workspace import pin
 
 _CUSTOMER_VALUES = ("name", "email", "region", "signup_date")
 
@@ -24,11 +26,11 @@ def customer_conflicts(standardized: DataFrame) -> DataFrame:
     return customers.where(F.col("num_rows") > 1)
 
 
-def duplicate_orders(orders: DataFrame) -> DataFrame:
+def duplicate_orders(parsed: DataFrame, medians: MedianFill) -> DataFrame:
     """The order ids that occur more than once, and the completed revenue beyond their single greatest amount."""
     # Most ids occur once. Finding the others by id alone keeps the wide rows of the rest out of the aggregation.
-    repeated = orders.groupBy("order_id").agg(F.count("order_id").alias("count")).where(F.col("count") > 1)
-    suspects = Lookup.of(repeated.select("order_id"), "order_id").attach(orders, "left_semi")
+    repeated = parsed.groupBy("order_id").agg(F.count("order_id").alias("count")).where(F.col("count") > 1)
+    suspects = medians.apply(pin(Lookup.of(repeated.select("order_id"), "order_id").attach(parsed, "left_semi")))
 
     version = ["order_id", "customer_id", "product", money.comparable("amount"), "order_date", "status"]
     versions = suspects.groupBy(*version).agg(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.cleaning.enrich import hot_order_keys
 from ordermill.functions.cells import is_missing, is_unknown_status, names_that_hold
 from ordermill.functions.dates import parse_order_date
 from ordermill.functions.money import coerce_numeric
@@ -25,10 +26,11 @@ class SortedOrders(NamedTuple):
 
 def find_faults(raw_orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Every raw order, unchanged, with the array of ``reasons`` to distrust it."""
-    checked = raw_orders
+    checked, hot = raw_orders, hot_order_keys(raw_orders)
     known_keys = {"customer_id": raw_customers.select("customer_id"), "product": raw_products.select("product_name")}
     for key, known in known_keys.items():
-        checked = Lookup.of(known.toDF(key).distinct().withColumn(f"_known_{key}", F.lit(True)), key).attach(checked)
+        marked = known.toDF(key).distinct().withColumn(f"_known_{key}", F.lit(True))
+        checked = Lookup.of(marked, key).attach(checked, hot=hot)
     faults = {
         "no_order_id": is_missing("order_id"),
         "no_customer_id": is_missing("customer_id"),

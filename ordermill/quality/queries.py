@@ -71,7 +71,8 @@ def customer_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 
 def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that occur more than once, and the revenue that they count twice."""
-    return duplicates.duplicate_orders(Shop(spark, data_dir).orders)
+    shop = Shop(spark, data_dir)
+    return duplicates.duplicate_orders(shop.parsed_orders, shop.medians)
 
 
 def unmatched_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def product_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the totals of the reports differ from each other and from completed order revenue."""
     shop = Shop(spark, data_dir)
-    return joins.revenue_reconciliation(shop.orders, shop.customers, shop.catalog)
+    return joins.revenue_reconciliation(shop.orders, shop.customers, shop.catalog, shop.hot_keys)
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

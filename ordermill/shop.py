@@ -8,6 +8,7 @@ from ordermill import schemas
 from ordermill.cleaning import enrich
 from ordermill.cleaning.customers import clean_customers
 from ordermill.cleaning.orders import amount_medians, parse_orders
+from ordermill.operators.columns import null_missing
 from ordermill.operators.lookup import HotKeys, Lookup
 from ordermill.operators.medians import MedianFill
 from ordermill.session import run_together
@@ -42,8 +43,8 @@ class Shop:
 
     @cached_property
     def regions(self) -> Lookup:
-        """The region of each customer."""
-        return enrich.customer_regions(self.customers)
+        """The region of each customer, to be joined to the orders."""
+        return enrich.customer_regions(self.customers).expecting(self.hot_keys)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -63,7 +64,7 @@ class Shop:
     @cached_property
     def hot_keys(self) -> HotKeys:
         """The customers and products that dominate the orders. Finding them reads only the key columns."""
-        return enrich.hot_order_keys(self.parsed_orders)
+        return enrich.hot_order_keys(null_missing(self.table("raw_orders").select("customer_id", "product")))
 
     @cached_property
     def medians(self) -> MedianFill:
