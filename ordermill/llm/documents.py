@@ -3,6 +3,7 @@
 A corpus has an integer ``doc_id`` and a ``text``. Throughout the package a null text counts as an empty one.
 """
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -126,6 +127,10 @@ def map_column(
                 for field, values in zip(fields, compute(part[column]), strict=True):
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result
+        # The worker stays for other tasks, and would hold on to this one's memory.
+        del compute
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, StructType([field for field in rows.schema if field.name != column] + added.fields))
 
