@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from ordermill import schemas
-from ordermill.errors import EmptyInputError, MissingInputError
+from ordermill.errors import EmptyInputError, InputError, MissingInputError
 from ordermill.functions import csv_text
-from ordermill.functions.cells import MISSING_MARKERS, as_column, is_blank, strip
+from ordermill.functions.cells import MISSING_MARKERS, as_column, strip
 from ordermill.functions.money import coerce_numeric
-from ordermill.operators.columns import null_missing, require_columns
+from ordermill.operators.columns import evaluate_once, null_missing, require_columns
 from ordermill.sources import filesystem
 
 # Quotes are doubled, backslashes are plain text, and padding belongs to the value.
@@ -39,13 +39,14 @@ def load_csv(
     """
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"File not found: {path}")
-    first_record = spark.read.options(**_DIALECT).csv(str(path), multiLine=multi_line).first()
-    header = [name or "" for name in first_record or ()]
+    header = [(name or "").removesuffix("\r") for name in _reader(spark, multi_line).csv(str(path)).first() or ()]
     if not "".join(header).strip():
-        raise EmptyInputError(f"CSV file is empty or has no header: {path}")
-    _check_headers(spark, path, header)
+        raise EmptyInputError(f"CSV file is empty or does not begin with a header: {path}")
+    if any("\r" in name.replace("\r\n", "") for name in header):
+        raise InputError(f"The lines of {path} end in bare carriage returns, which only single-line reading accepts")
+    _check_headers(spark, path, header, multi_line)
 
-    records = _records(spark, path, len(header), header=True, multiLine=multi_line)
+    records = _records(_reader(spark, multi_line).option("header", True), path, len(header))
     columns = [F.col(f"cell{place}").alias(name) for place, name in enumerate(_distinct_names(header))]
     if arrival:
         order = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
@@ -71,42 +72,51 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT).csv(str(path), header=True)
 
 
-def _records(spark: SparkSession, path: str, width: int, **options: bool) -> DataFrame:
+def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    # Left to detect line ends, Spark takes the first for the whole file, and rewrites them inside quotes too.
+    return reader.option("lineSep", "\n") if multi_line else reader
+
+
+def _records(reader: DataFrameReader, path: str, width: int) -> DataFrame:
     """The checked records of the files, as ``cell0``, ``cell1`` and so on.
 
     Spark shows the text of a record only if it does not fit the schema. A spare column sees to it that none fits.
     """
     cells = [f"cell{place}" for place in range(width)]
     schema = schemas.schema(**dict.fromkeys([*cells, "spare", "text"], schemas.TEXT))
-    reader = spark.read.options(**_DIALECT, **options, columnPruning=False, columnNameOfCorruptRecord="text")
-    # Left to detect line ends, Spark takes the first for the whole file, and rewrites them inside quotes too.
-    rows = reader.csv(str(path), schema=schema, lineSep="\n" if options["multiLine"] else None)
+    rows = reader.option("columnPruning", False).csv(str(path), schema=schema, columnNameOfCorruptRecord="text")
 
+    # Cheap tests come first throughout, so that the text of an ordinary record is never split.
     text, fields = F.col("text"), csv_text.fields(F.col("text"))
+    may_be_long = F.isnotnull("spare") | text.contains(",,") | text.contains('""')
+    is_long = text.isNull() | may_be_long & (F.size(fields) > width)
     is_record = (
-        F.when(is_blank(cells[0]) & (strip(text) == ""), False)
+        F.when(F.isnull(schema.names[1]) & (strip(text) == ""), False)
         .when(csv_text.has_runaway_quote(text), _refusal("opens a quote that never closes", text))
-        .when(text.isNull() | (F.size(fields) > width), _refusal("has more fields than the header", *cells, "spare"))
+        .when(is_long, _refusal("has more fields than the header", *cells, "spare"))
         .otherwise(True)
     )
-
-    def value(place: int, cell: Column) -> Column:
-        # The first half of a CRLF is still on a record's last cell, unless that was quoted.
-        ends_line = cell.endswith("\r") & (F.size(fields) == place + 1) & ~F.get(fields, place).startswith('"')
-        return F.when(ends_line, F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))).otherwise(cell)
-
-    return rows.where(is_record).select(*(value(place, F.col(cell)).alias(cell) for place, cell in enumerate(cells)))
+    # The first half of a CRLF is still on a record's last cell, unless that was quoted.
+    last = F.coalesce(*reversed(cells))
+    has_return = last.endswith("\r") & ~F.element_at(fields, -1).startswith('"')
+    ending = F.when(has_return, F.size(fields) - 1).alias("ending")
+    trimmed = F.nullif(F.left(last, F.length(last) - 1), F.lit(""))
+    rows = rows.where(is_record).select(*cells, ending, F.when(last.endswith("\r"), trimmed).alias("trimmed"))
+    values = (f"if(ending = {n} AND {cell} IS NOT NULL, trimmed, {cell}) AS {cell}" for n, cell in enumerate(cells))
+    return rows.selectExpr(*values)
 
 
-def _check_headers(spark: SparkSession, path: str, header: list[str]) -> None:
+def _check_headers(spark: SparkSession, path: str, header: list[str], multi_line: bool) -> None:
     """Fail unless every file begins with the header. Each gets a task, which the limit stops after one record."""
     apart = spark.newSession()
     for key, value in _ONE_FILE_PER_TASK.items():
         apart.conf.set(key, value)
-    records = _records(apart, path, len(header), multiLine=True)
-    found = F.array(*(F.coalesce(cell, F.lit("")) for cell in records.columns))
-    other = _refusal("stands where the header should", *records.columns)
-    records.where(F.when(found == F.lit(header), True).otherwise(other)).limit(1).count()
+    records = _records(_reader(apart, multi_line).option("multiLine", True), path, len(header))
+    found = F.array(*(F.coalesce(cell, F.lit("")) for cell in records.columns)).alias("found")
+    other = _refusal("stands where the header should", "found")
+    is_header = F.when(F.col("found") == F.lit(header), True).otherwise(other)
+    evaluate_once(records.select(found), "found").where(is_header).limit(1).count()
 
 
 def _refusal(fault: str, *shown: Column | str) -> Column:

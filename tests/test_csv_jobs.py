@@ -8,7 +8,7 @@ import pytest
 
 from ordermill import cli, schemas
 from ordermill.cleaning.customers import LENIENT, clean_customers
-from ordermill.errors import EmptyInputError, MissingColumnError, MissingInputError, UnfinishedOutputError
+from ordermill.errors import EmptyInputError, InputError, MissingColumnError, MissingInputError, UnfinishedOutputError
 from ordermill.plans import analysis_job
 from ordermill.plans.analysis_job import publish_report_records, run_analysis
 from ordermill.plans.cleaning_job import run_cleaning
@@ -179,6 +179,7 @@ def test_a_restart_redoes_only_unfinished_and_outdated_outputs(spark, tmp_path,
         ({"products": None}, MissingInputError, "products.csv"),
         ({"orders": ""}, EmptyInputError, "orders.csv"),
         ({"orders": " \n\n"}, EmptyInputError, "orders.csv"),
+        ({"orders": "\r\n" + ORDERS}, EmptyInputError, "does not begin with a header.*orders.csv"),
         ({"orders": "order_id,amount\n1,2\n"}, MissingColumnError, "order_date.*orders.csv"),
         ({"products": "product_id,product_name\n1,Mug\n"}, MissingColumnError, "category.*products.csv"),
     ],
@@ -258,10 +259,11 @@ def test_mixed_line_ends_and_quoted_ones_are_read_intact(spark, tmp_path, first,
     assert_rows(products, [(value,) for value in [*cells.values(), *cells.values(), None]])
 
 
-def test_bare_carriage_returns_as_line_ends_are_refused(spark, tmp_path):
+def test_bare_carriage_returns_as_line_ends_need_single_line_reading(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes(b"a,b\r1,2\r3,4\r")
-    with pytest.raises(Exception, match="old.csv has more fields than the header"):
-        load_csv(spark, tmp_path / "old.csv").collect()
+    with pytest.raises(InputError, match="old.csv end in bare carriage returns"):
+        load_csv(spark, tmp_path / "old.csv")
+    assert_rows(load_csv(spark, tmp_path / "old.csv", multi_line=False), [("1", "2"), ("3", "4")])
 
 
 def test_exports_without_emails_and_signup_dates_are_analysed_and_the_last_row_wins(spark, tmp_path):
