@@ -113,9 +113,10 @@ def spanning_links(
     """
     tasks = shuffle_partitions(fingerprints.sparkSession)
     num_copies = num_fingerprints * sum(segment.copies for segment in segments)
-    num_calls = tasks * max(1, math.ceil(num_copies / _COPIES_PER_CALL / tasks))
+    loads = max(1, math.ceil(num_copies / _COPIES_PER_CALL))
+    num_calls = tasks * math.ceil(loads / tasks)
     # Fingerprints are so small that few tasks hold them all, and would have to make all the copies.
-    tiles = _in_tiles(_at_anchors(fingerprints.repartition(tasks, "fingerprint"), segments), tile_rows)
+    tiles = _in_tiles(_at_anchors(fingerprints.repartition(min(tasks, loads)), segments), tile_rows)
     calls = tiles.withColumn("call", F.pmod("tile", F.lit(num_calls)).cast("int")).repartitionById(tasks, "call")
     return calls.groupBy("call").applyInArrow(lambda copies: _link(copies, max_distance), "node long, other long")
 
