@@ -1,3 +1,3 @@
 """Cleaning, auditing and reporting for a retailer's order, customer and catalog exports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

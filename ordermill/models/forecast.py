@@ -16,7 +16,7 @@ from ordermill.sources.workspace import pin_and_measure
 _YEAR = 12
 _TREND_DAMPING = 0.8
 # Variances, in logarithms: that expected of a year's growth and of a month's season, and those tried for the noise.
-_PRIOR_VARIANCE, _NOISE_VARIANCES = 0.3**2, np.logspace(-9, 0, 37)
+_PRIOR_VARIANCE, _NOISE_VARIANCES = 0.2**2, np.logspace(-9, 0, 37)
 
 
 def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> Tested:
@@ -80,7 +80,7 @@ def fit_outlook(history: np.ndarray, horizon: int) -> Outlook:
     past, coming = np.flatnonzero(history > 0) - len(history), np.arange(horizon)
     weights = np.minimum(history[past] / level, 1)
     design = np.column_stack([np.ones(len(past)), past / _YEAR, np.eye(_YEAR)[past % _YEAR]]) * weights[:, None]
-    logs = np.log(history[past] / level) * weights
+    logs = (np.log(history[past]) - np.log(level)) * weights
     prior = np.diag([0] + [1 / _PRIOR_VARIANCE] * (_YEAR + 1))
 
     def fitted(noise: float) -> tuple[float, np.ndarray]:
@@ -91,5 +91,7 @@ def fit_outlook(history: np.ndarray, horizon: int) -> Outlook:
 
     _, (base, growth, *months) = min(map(fitted, _NOISE_VARIANCES), key=lambda fit: fit[0])
     seasons = np.array(months)[coming % _YEAR]
-    factors = np.exp(base + growth * (_TREND_DAMPING * (coming + 1) - 1) / _YEAR + seasons)
+    # The trend is damped from the middle of the last year on.
+    middle = -(min(len(history), _YEAR) + 1) / 2
+    factors = np.exp(base + growth * (middle + _TREND_DAMPING * (coming - middle)) / _YEAR + seasons)
     return Outlook(factors.tolist(), np.exp(seasons).tolist(), float(np.expm1(growth)))
