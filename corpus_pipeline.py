@@ -18,8 +18,10 @@ from ordermill.llm.quality_rules import apply_quality_rules
 from ordermill.llm.simhash import drop_near_duplicates
 from ordermill.llm.toxicity import score_toxicity
 from ordermill.session import build_session
-from ordermill.sources.tables import write_table
-from ordermill.sources.workspace import land
+from ordermill.sources import filesystem
+from ordermill.sources.outputs import fingerprint
+from ordermill.sources.tables import table_path, write_table
+from ordermill.sources.workspace import new_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +59,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared workspace."""
-    docs = queries.read(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the last one's result.
+
+    Each result is stored as Parquet under its stage's name in ``output``, by default a new folder of the shared
+    workspace. A run on the same ``output`` skips the stages that were finished from their inputs as they now are.
+    """
+    output, source = output or new_folder(spark, "corpus"), table_path(sf_dir, "documents")
     for name, stage in STAGES:
-        docs = land(stage(spark, docs, sf_dir), name)
-    return docs
+        target = filesystem.join(output, name)
+        receipt = filesystem.join(target, "_FINISHED-" + fingerprint(spark, [source, table_path(sf_dir, "labels")]))
+        if not filesystem.exists(spark, receipt):
+            write_table(stage(spark, spark.read.parquet(source), sf_dir), target)
+            filesystem.touch(spark, receipt)
+        source = target
+    return spark.read.parquet(source)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder of the tables documents and labels")
-    parser.add_argument("output", help="folder for the encoded corpus, as Parquet")
+    parser.add_argument("output", help="folder for the result of each stage; reuse it to continue a stopped run")
     options = parser.parse_args()
-    write_table(run(build_session(), options.data_dir), options.output)
+    run(build_session(), options.data_dir, options.output)

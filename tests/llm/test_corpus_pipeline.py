@@ -46,3 +46,27 @@ def test_odd_rows_and_empty_tables(spark, sample_dir, rows, survivors):
     _, _, unique, mixed, encoded = stage_results(spark, docs, sample_dir)
     assert Counter(row.doc_id for row in unique) == Counter(survivors)
     assert set(mixed) <= set(unique) and len(encoded) == len(mixed)
+
+
+def test_a_run_continues_after_a_stop_and_starts_over_when_the_documents_change(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def noting(name):
+        def stage(_spark, docs, _folder):
+            calls.append(name)
+            if len(calls) == 2:
+                raise InterruptedError
+            return docs
+
+        return name, stage
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting("first"), noting("second")])
+    table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == run() == 0 and calls == ["first", "second", "second"]
+    table(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert run() == len(odd_rows()) and calls[3:] == ["first", "second"]
