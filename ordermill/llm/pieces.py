@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import count, islice
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,14 @@ class _Memo(dict):
         return value
 
 
+class _Merging(NamedTuple):
+    """A moment in the merging of a text: its first and last part, and the score of the merge that comes next."""
+
+    first: str
+    last: str
+    next_merit: float
+
+
 class Encoder:
     """Segments texts by a model's pieces. The model's own code only reads the vocabulary and normalises."""
 
@@ -105,7 +114,7 @@ class Encoder:
         self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece))}
         self._marked_word = _word_pattern(self._ids)
         self._is_unigram = _is_unigram(processor)
-        self._endings = _Memo(self._pieces_ending)
+        self._endings, self._histories = _Memo(self._pieces_ending), _Memo(self._merge_history)
         self._num_steps = 0
         self._forget_words()
 
@@ -188,21 +197,35 @@ class Encoder:
         self._num_steps += 1
         if self._is_unigram:
             return self._scores.get(piece, self._unknown_score)
-        return 0.0 if self._merged(before + piece) == ([before, piece] if before else [piece]) else -math.inf
+        survives = self._stay_apart(before, piece) if before else self._histories[piece][-1].first == piece
+        return 0.0 if survives else -math.inf
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging their joined text gives these two: each side goes its own way unless a merge across wins."""
+        lefts, rights = iter(self._histories[left]), iter(self._histories[right])
+        ours, theirs = next(lefts), next(rights)
+        while True:
+            across = self._scores.get(ours.last + theirs.first, -math.inf)
+            if across > ours.next_merit and across >= theirs.next_merit:
+                return False
+            if theirs.next_merit > ours.next_merit:
+                theirs = next(rights)
+            elif ours.next_merit > -math.inf:
+                ours = next(lefts)
+            else:
+                return ours.last == left and theirs.first == right
 
-    def _merged(self, text: str) -> list[str]:
+    def _merge_history(self, text: str) -> list[_Merging]:
         """Plain BPE: join the two neighbours that make the best piece, leftmost first, until no two make one."""
-        parts, score, none = list(text), self._scores.get, -math.inf
-        merits = [score(left + right, none) for left, right in zip(parts, parts[1:])]
-        while merits and (best := max(merits)) > none:
+        parts, history = list(text), []
+        while True:
+            merits = [self._scores.get(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
+            best = max(merits, default=-math.inf)
+            history.append(_Merging(parts[0], parts[-1], best))
+            if best == -math.inf:
+                return history
             at = merits.index(best)
             parts[at] += parts.pop(at + 1)
-            del merits[at]
-            if at:
-                merits[at - 1] = score(parts[at - 1] + parts[at], none)
-            if at < len(merits):
-                merits[at] = score(parts[at] + parts[at + 1], none)
-        return parts
 
 
 class Decoder:
