@@ -68,10 +68,10 @@ def apply_quality_rules(
 
     A document fails the base rules if it has fewer than ``min_words`` words, or more than ``max_repeat_percent`` of
     them in repeated windows. All others are fitted per ``lang`` and ``source`` by minimum covariance determinant, which
-    withstands junk in all but the ``support`` share. Documents with equal counts count once, so that copies cannot pose
-    as the norm. One is kept if its Mahalanobis ``distance`` is within that ``quantile`` of a normal distribution's.
+    withstands junk in all but the ``support`` share. Copies of a text count once, so that they cannot pose as the
+    norm. A document is kept if its Mahalanobis ``distance`` is within that ``quantile`` of a normal distribution's.
 
-    A group with fewer than ``min_peers`` documents is held against its whole language, or if that is as small against
+    A group with fewer than ``min_peers`` texts is held against its whole language, or if that is as small against
     the whole corpus. A null language or source is a group like any other. Null and empty texts have counts of 0 and
     fail the base rules; a failed document has no distance. Repeated rows and null ids keep their rows, other columns
     are ignored, and an empty table gives an empty result.
@@ -85,7 +85,8 @@ def apply_quality_rules(
         for axis, (statistic, tolerance) in enumerate(_TOLERANCES.items())
     }
 
-    distinct = pin(counted.where("NOT base_failed").drop(*IDENTITY).distinct().withColumns(coordinates).drop(*COUNTS))
+    distinct = counted.where("NOT base_failed").drop("doc_id").distinct()
+    distinct = pin(distinct.withColumns(coordinates).select(*peers, *coordinates))
     circles = F.posexplode(F.array(*peers)).alias("width", "group")
     estimator = RobustEstimator(len(coordinates), support)
     fits = estimator.fit(distinct.select(circles, *coordinates).drop("width"))

@@ -11,7 +11,7 @@ from ordermill.llm.documents import identified
 from ordermill.llm.quality_rules import apply_quality_rules, count_text
 from ordermill.llm.robust import RobustEstimator, chi_square_quantile
 from ordermill.sources.workspace import pin
-from tests.llm.corpus import odd_rows, prose, table
+from tests.llm.corpus import documents, odd_rows, prose, table
 from tests.support import assert_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +67,18 @@ def test_limits_odd_rows_and_a_norm_per_source(spark):
     assert kept - {22} == {*range(100, 160), *range(200, 240), 21, None, 5, 6, 7, -9}
 
 
+def test_different_texts_with_equal_counts_all_shape_the_norm(spark):
+    def shuffled(seed):
+        words = prose(seed % 10).split()
+        return " ".join(random.Random(seed).sample(words, len(words)))
+
+    # Junk made up for the test. It is a tenth of the texts, but has most of the different counts.
+    junk = [prose(seed).replace(" ", "** ") for seed in range(40)]
+    verdicts = apply_quality_rules(documents(spark, [*map(shuffled, range(360)), *junk])).collect()
+    assert not any(row.base_failed for row in verdicts)
+    assert {row.doc_id for row in verdicts if row.kept} == set(range(360))
+
+
 def test_estimates_ignore_a_fifth_of_outliers(spark, as_if_large):
     chance, covariance = np.random.default_rng(0), np.array([[100, 90], [90, 100]])
     clean = chance.multivariate_normal([0, 0], covariance, 4000)
