@@ -4,20 +4,32 @@ A toxic text is mostly ordinary words, so matching all words would measure topic
 nearest-neighbour text classification, the examples are therefore vectors over the terms that the labels show to be
 telling. A text to be scored has one more term for all its other words, so that a stray hit in a long text makes it
 resemble no example. A term weighs the root of its count times its inverse frequency in the whole corpus.
+
+Some toxic examples have too few telling terms to be recognised by them. Every text is therefore also compared with the
+toxic examples by all its words, which finds their copies and near copies.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.llm.block_max import BlockMaxIndex
-from ordermill.llm.documents import IDENTITY, draw_examples, identified, lower_case_words, map_column, offsets_of
+from ordermill.llm.documents import (
+    IDENTITY,
+    draw_examples,
+    identified,
+    lower_case_words,
+    map_column,
+    offsets_of,
+    ranges,
+)
 from ordermill.sources.workspace import pin
 
 # A word also counts as the most telling of its stems: so many letters and a star, which stands for all inflections.
@@ -28,9 +40,13 @@ _CALIBRATION_FOLDS = 4
 _LEAST_RISK_RATIO = 5.0
 # The votes that every text starts with, so that one without near neighbours counts as clean.
 _PRIOR_TOXIC, _PRIOR_CLEAN = 0.01, 0.4
+# From this cosine over all words on, two texts are near copies. A common topic and language explain a lower one.
+_COPY_COSINE = 0.9
 
-_VECTOR = "vector struct<terms: array<long>, counts: array<long>, other_words: long>"
-_SCORES = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>, terms array<string>"
+_COUNTS = "terms: array<long>, counts: array<long>, other_words: long"
+_EVIDENCE = "array<struct<doc_id: long, label: int, similarity: double>>"
+_SCORES = f"score double, evidence {_EVIDENCE}, terms array<string>"
+_VOTER = pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "similarity": pa.float64()})
 
 
 def score_toxicity(
@@ -39,23 +55,26 @@ def score_toxicity(
     labels: DataFrame,
     neighbours: int = 10,
     max_examples: int = 30_000,
-    max_terms: int = 4096,
 ) -> DataFrame:
     """One row per document: its identity, the probability ``score`` that it is toxic, and the reasons.
 
     ``evidence`` lists the nearest examples, nearest first, and ``terms`` the telling terms in the text. ``labels``
     gives some ``doc_id`` of ``labelled_docs`` a ``label``, 1 for toxic. At most ``max_examples`` of them are drawn as
-    examples, copies counting once, and at most ``max_terms`` terms are chosen; the two bound the index that tasks get.
+    examples, copies counting once, which bounds the indexes that tasks get.
 
-    A text without a telling term, such as a null or empty one, has no neighbours and the lowest score. So have all
-    texts unless there are examples of both labels. Equal texts get equal scores, and ties between examples are broken
-    by their content. Repeated rows and null ids keep their rows, other columns are ignored, and an empty table gives
-    an empty result.
+    A text that the votes find more likely clean than toxic, but that is a copy or near copy of toxic examples, has
+    those as its evidence and the greatest similarity as its score. Any other text without a telling term, such as a
+    null or empty one, has no neighbours and the lowest score. So have all texts unless there are examples of both
+    labels. Equal texts get equal scores, and ties between examples are broken by their content. Repeated rows and null
+    ids keep their rows, other columns are ignored, and an empty table gives an empty result.
     """
     examples = draw_examples(identified(labelled_docs), labels, max_examples)
     examples = examples.withColumn("held_back", F.col("text_hash") % _CALIBRATION_FOLDS == 0)
-    terms, in_trial = _telling_terms(examples, max_terms)
-    vectors = pin(_count_terms(identified(docs), terms))
+    tallies, sizes = _term_tallies(examples)
+    terms, in_trial = _telling_terms(tallies, sizes)
+    toxic = examples.where((F.col("label") == 1) & F.lit(sizes.clean > 0))
+    originals = _Originals(toxic, terms, tallies, sizes.toxic + sizes.clean)
+    vectors = pin(_count_and_trace(identified(docs), terms, originals, neighbours))
     idf = _inverse_frequencies(vectors, len(terms))
 
     known = _Examples.of(_count_terms(examples, terms).toArrow())
@@ -64,17 +83,18 @@ def score_toxicity(
 
     def judge(batch: pa.Array) -> list[list]:
         verdicts = [(vector.terms, *jury.vote(vector)) for vector in _sparse_vectors(batch)]
-        return [
-            _sigmoid(slope * np.array([odds for _, odds, _ in verdicts]) + intercept),
-            [evidence for _, _, evidence in verdicts],
-            [names[found].tolist() for found, _, _ in verdicts],
-        ]
+        scores = _sigmoid(slope * np.array([odds for _, odds, _ in verdicts]) + intercept)
+        evidence, copied = [voters for _, _, voters in verdicts], batch.field("originals")
+        for row in np.flatnonzero((scores < 0.5) & (pc.list_value_length(copied).to_numpy() > 0)):
+            evidence[row] = [tuple(voter.values()) for voter in copied[row].as_py()]
+            scores[row] = evidence[row][0][-1]
+        return [scores, evidence, [names[found].tolist() for found, _, _ in verdicts]]
 
     return map_column(vectors, "vector", lambda: judge, _SCORES).select(*IDENTITY, "score", "evidence", "terms")
 
 
 class _Vector(NamedTuple):
-    """The numbers of a text's telling ``terms``, their ``counts``, and how many ``other_words`` it has."""
+    """The numbers of a text's known ``terms``, their ``counts``, and how many ``other_words`` it has."""
 
     terms: np.ndarray
     counts: np.ndarray
@@ -127,18 +147,102 @@ class _Jury:
         return terms[weights > 0], weights[weights > 0] / (np.sqrt(weights @ weights + other_words) or 1)
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that mark toxic examples, best first, and which also do so without the examples that are held back."""
+class _Originals:
+    """The ``toxic`` examples as vectors over all their words, whose inverse frequencies are those among all examples.
+
+    A text that lacks more than ``1 - _COPY_COSINE ** 2`` of an example's squared weights cannot reach that cosine. The
+    example's rarest words suffice to show this for nearly all texts, so only they are indexed, and no copy is missed.
+    """
+
+    def __init__(self, toxic: DataFrame, terms: pa.Array, tallies: DataFrame, num_examples: int):
+        words = tallies.where(~F.col("term").endswith("*")).selectExpr("term", "toxic + clean AS texts").toArrow()
+        words = words.sort_by([("texts", "ascending"), ("term", "ascending")])
+        self.vocabulary = vocabulary = words["term"].combine_chunks()
+        # The last is that of a word which no example has.
+        self._idf = 1 + np.log((1 + num_examples) / (1 + np.append(words["texts"].to_numpy(), 0)))
+
+        def vectorise(batch: pa.Array) -> list[pa.StructArray]:
+            split = _Words(batch)
+            return [split.over_terms(terms), split.over_words(vocabulary)]
+
+        results = f"telling struct<{_COUNTS}>, whole struct<{_COUNTS}>"
+        table = map_column(toxic, "text", lambda: vectorise, results).where("size(whole.terms) > 0").toArrow()
+        table = table.sort_by("text_hash")
+        telling, whole = (_sparse_vectors(table[name].combine_chunks()) for name in ("telling", "whole"))
+        self._ids, self._telling = table["doc_id"].to_pylist(), [vector.terms for vector in telling]
+        self._lengths = np.array([len(vector.terms) for vector in whole], int)
+        self._starts = offsets_of(self._lengths)[:-1]
+        units = [self._unit(vector) for vector in whole]
+        self._words = np.concatenate([[], *(vector.terms for vector in whole)]).astype(np.int32)
+        self._weights = np.concatenate([[], *units])
+
+        spare = 1 - _COPY_COSINE**2 + 1e-9
+        num_rare = np.array([np.searchsorted(np.cumsum(unit[:-1] ** 2), 2 * spare) + 1 for unit in units], int)
+        rare, rows = ranges(self._starts, num_rare), np.arange(len(units)).repeat(num_rare)
+        order = np.argsort(self._words[rare], kind="stable")
+        self._rows, self._squares = rows[order], self._weights[rare[order]] ** 2
+        self._first = np.searchsorted(self._words[rare[order]], np.arange(len(self._idf))).astype(np.int32)
+        self._needed = np.bincount(self._rows, self._squares, len(units)) - spare
+
+    def copied_by(self, whole: _Vector, telling: _Vector, limit: int) -> list[tuple[int, int, float]]:
+        """The examples that a text copies, nearest first. It copies none whose telling terms it has left out."""
+        first = self._first[whole.terms]
+        postings = ranges(first, self._first[whole.terms + 1] - first)
+        shared = np.bincount(self._rows[postings], self._squares[postings], len(self._needed))
+        rows = np.flatnonzero(shared >= self._needed)
+        if not len(rows):
+            return []
+        cells = ranges(self._starts[rows], self._lengths[rows])
+        places = np.searchsorted(whole.terms[:-1], self._words[cells])
+        products = (whole.terms[places] == self._words[cells]) * self._unit(whole)[places] * self._weights[cells]
+        cosines = np.add.reduceat(products, offsets_of(self._lengths[rows])[:-1]).clip(max=1)
+        near = np.argsort(-cosines, kind="stable")[: np.count_nonzero(cosines >= _COPY_COSINE)]
+        copied = (at for at in near if np.isin(self._telling[rows[at]], telling.terms).all())
+        return [(self._ids[rows[at]], 1, float(cosines[at])) for at in islice(copied, limit)]
+
+    def _unit(self, vector: _Vector) -> np.ndarray:
+        weights = np.sqrt(vector.counts) * self._idf[vector.terms]
+        return weights / np.sqrt((weights**2).sum() + vector.other_words * self._idf[-1] ** 2)
+
+
+class _Words:
+    """The words of a batch of texts, to be counted into vectors."""
+
+    def __init__(self, texts: pa.Array):
+        words, self._owners = lower_case_words(texts)
+        self._coded, self._num_texts = words.dictionary_encode(), len(texts)
+
+    def over_terms(self, terms: pa.Array) -> pa.StructArray:
+        """Vectors over words and stems, which are listed best first."""
+        own, *stems = (pc.index_in(forms, terms) for forms in _forms(self._coded.dictionary))
+        return self._vectors(own, pc.min_element_wise(*stems))
+
+    def over_words(self, vocabulary: pa.Array) -> pa.StructArray:
+        """Vectors over whole words."""
+        return self._vectors(pc.index_in(self._coded.dictionary, vocabulary))
+
+    def _vectors(self, *numberings: pa.Array) -> pa.StructArray:
+        numbers = np.array([found.fill_null(-1).take(self._coded.indices) for found in numberings])
+        others = np.bincount(self._owners[(numbers < 0).all(axis=0)], minlength=self._num_texts)
+        return pa.StructArray.from_arrays([*_tally(numbers, self._owners, self._num_texts), others], _Vector._fields)
+
+
+def _term_tallies(examples: DataFrame) -> tuple[DataFrame, Row]:
+    """How many examples of each class have each term, and how many examples each class has."""
     toxic, tried = F.col("label") == 1, ~F.col("held_back")
     classes = {"toxic": toxic, "clean": ~toxic, "tried_toxic": tried & toxic, "tried_clean": tried & ~toxic}
     tallies = [F.count_if(member).alias(name) for name, member in classes.items()]
     sizes = examples.agg(*tallies).first()
 
     found = map_column(examples.select("label", "held_back", "text"), "text", lambda: _all_terms, "terms array<string>")
-    counts = found.withColumn("term", F.explode("terms")).groupBy("term").agg(*tallies)
+    return pin(found.withColumn("term", F.explode("terms")).groupBy("term").agg(*tallies)), sizes
+
+
+def _telling_terms(tallies: DataFrame, sizes: Row) -> tuple[pa.Array, np.ndarray]:
+    """The terms that mark toxic examples, best first, and which also do so without the examples that are held back."""
     overall = _evidence(F.col("toxic"), sizes.toxic, F.col("clean"), sizes.clean)
     in_trial = _evidence(F.col("tried_toxic"), sizes.tried_toxic, F.col("tried_clean"), sizes.tried_clean)
-    best = counts.where(overall > 0).orderBy(F.desc(overall), "term").limit(limit)
+    best = tallies.where(overall > 0).orderBy(F.desc(overall), "term")
     chosen = best.select("term", (in_trial > 0).alias("in_trial")).toArrow()
     return chosen["term"].combine_chunks(), chosen["in_trial"].to_numpy()
 
@@ -187,18 +291,26 @@ def _count_terms(texts: DataFrame, terms: pa.Array) -> DataFrame:
     """Replace the ``text`` by its ``vector`` over ``terms``, which are listed best first."""
 
     def vectorise(batch: pa.Array) -> list[pa.StructArray]:
-        words, owners = lower_case_words(batch)
-        coded = words.dictionary_encode()
-        own, *stems = (pc.index_in(forms, terms) for forms in _forms(coded.dictionary))
-        numbers = np.array([found.fill_null(-1).take(coded.indices) for found in (own, pc.min_element_wise(*stems))])
-        other_words = np.bincount(owners[(numbers < 0).all(axis=0)], minlength=len(batch))
-        return [pa.StructArray.from_arrays([*_tally(numbers, owners, len(batch)), other_words], _Vector._fields)]
+        return [_Words(batch).over_terms(terms)]
+
+    return map_column(texts, "text", lambda: vectorise, f"vector struct<{_COUNTS}>")
+
+
+def _count_and_trace(texts: DataFrame, terms: pa.Array, originals: _Originals, limit: int) -> DataFrame:
+    """As :func:`_count_terms`, but each vector also lists the nearest of the ``originals`` that its text copies."""
+
+    def vectorise(batch: pa.Array) -> list[pa.StructArray]:
+        words = _Words(batch)
+        whole, telling = words.over_words(originals.vocabulary), words.over_terms(terms)
+        copied = [originals.copied_by(*pair, limit) for pair in zip(_sparse_vectors(whole), _sparse_vectors(telling))]
+        fields = [*telling.flatten(), pa.array(copied, pa.list_(_VOTER))]
+        return [pa.StructArray.from_arrays(fields, [*_Vector._fields, "originals"])]
 
-    return map_column(texts, "text", lambda: vectorise, _VECTOR)
+    return map_column(texts, "text", lambda: vectorise, f"vector struct<{_COUNTS}, originals: {_EVIDENCE}>")
 
 
 def _sparse_vectors(vectors: pa.StructArray) -> list[_Vector]:
-    terms, counts, other_words = vectors.flatten()
+    terms, counts, other_words, *_ = vectors.flatten()
     offsets = offsets_of(pc.list_value_length(terms).to_numpy()).tolist()
     terms, counts = terms.flatten().to_numpy(), counts.flatten().to_numpy()
     rows = zip(map(slice, offsets, offsets[1:]), other_words.to_pylist())

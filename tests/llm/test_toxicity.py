@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 import re
@@ -83,6 +84,41 @@ def test_odd_rows_and_whole_texts(spark, examples):
     assert score_toxicity(table(spark, []), docs, labels).count() == 0
 
 
+def test_copies_of_toxic_examples_are_found_by_all_their_words(spark, examples):
+    # Insults made up for the test, each too rare to be telling.
+    rare, diluted = prose(1) + " snarg", prose(2, 3000) + " glomp zorgl"
+    texts = [*examples[0], rare, diluted]
+    labels = labelled(spark, [*(int(number % 5 == 0) for number in range(200)), 1, 1])
+    copies = [(rare, 200), (rare, 200), (rare.upper() + " unheard of", 200), (rare[40:], 200), (diluted, 201)]
+    # The last is a toxic example without its insults.
+    harmless = [prose(3), prose(1, 60), prose(4, 3000), prose(100)]
+    docs = documents(spark, [*(text for text, _ in copies), *harmless])
+    scored = score_toxicity(docs, documents(spark, texts), labels).orderBy("doc_id").collect()
+    assert [row.score >= 0.3 for row in scored] == [True] * len(copies) + [False] * len(harmless)
+    assert not scored[0].terms and scored[0].score == scored[1].score
+
+    frequencies = Counter(word for text in texts for word in set(re.findall("[a-z]+", text.lower())))
+
+    def unit(text):
+        counts = Counter(re.findall("[a-z]+", text.lower()))
+        weights = {w: math.sqrt(n) * (1 + math.log((1 + len(texts)) / (1 + frequencies[w]))) for w, n in counts.items()}
+        length = math.hypot(*weights.values())
+        return {word: weight / length for word, weight in weights.items()}
+
+    for row, (text, number) in zip(scored, copies):
+        original = unit(texts[number])
+        cosine = sum(weight * original.get(word, 0) for word, weight in unit(text).items())
+        assert [tuple(voter) for voter in row.evidence] == [(number, 1, pytest.approx(cosine))]
+
+
+def test_every_telling_term_is_kept(spark):
+    # Insults made up for the test, too short to have stems.
+    insults = ["".join(letters) for letters in itertools.product("bcdfghjklmnpqrstv", repeat=3)]
+    docs = documents(spark, [*(" ".join([prose(seed), *insults]) for seed in range(10)), *map(prose, range(10, 50))])
+    scored = score_toxicity(docs, docs, labelled(spark, [1] * 10 + [0] * 40))
+    assert len(set(insults) - set(scored.where("doc_id = 0").first().terms)) == 0
+
+
 @pytest.mark.parametrize("labels", [[], [1, 1, None]])
 def test_nothing_is_toxic_without_examples_of_both_labels(spark, labels):
     docs = documents(spark, [abusive(1), abusive(2), None])
