@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DateType, NumericType, StringType, TimestampType
 
 from ordermill.functions.cells import as_column
+from ordermill.operators.key_filter import split_by_keys
 from ordermill.session import shuffle_partitions
 from ordermill.sources.workspace import pin_and_measure
 
@@ -112,6 +113,15 @@ class Lookup:
             return join_null_safe(facts, F.broadcast(self.table), self.keys, how)
         return _salted_join(facts, self.table, self.keys, how, hot or self.hot or HotKeys(facts, self.keys))
 
+    def sift(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts that are worth passing to :meth:`attach`, and the others, which are sure to have no match.
+
+        Where few facts match, this keeps most of them out of the shuffle. A broadcast has none, so it takes them all.
+        """
+        if self.is_broadcast:
+            return facts, facts.limit(0)
+        return split_by_keys(facts, self.table.select(*self.keys), self.measured["num_rows"], self._limit)
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equally named keys with null equal to null, keeping the left side's key columns."""

@@ -71,8 +71,8 @@ class StoredTable:
     def rows_of(self, keys: Lookup, version: int | None = None) -> DataFrame:
         """The rows of some keys, pinned. The fewer they are, the less of the table is read."""
         layers = self._live(version)
-        found = keys.select().attach(self._scan(layers).where(self._in_buckets_of(keys)), "left_semi")
-        return self._uppermost(pin(found), layers)
+        candidates, _ = keys.sift(self._scan(layers).where(self._in_buckets_of(keys)))
+        return self._uppermost(pin(keys.select().attach(candidates, "left_semi")), layers)
 
     def difference(self, version: int) -> DataFrame:
         """What the upsert of that version did: its rows with ``sign`` 1, and those they replaced with ``sign`` -1."""
@@ -125,11 +125,14 @@ class StoredTable:
         return reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(last)) for last, rows in scans.items()))
 
     def _uppermost(self, rows: DataFrame, layers: list[_Layer]) -> DataFrame:
-        """Of each key, the rows of the latest layer that has any."""
+        """Of each key, the rows of the latest layer that has any. Rows that nothing may have replaced stay in place."""
         if self.keys and len(layers) > 1:
             layer = F.col("_layer")
             tops = rows.where(layer > layers[0].last).groupBy(*self.keys).agg(F.max(layer).alias("_top"))
-            rows = Lookup.of(tops, *self.keys).attach(rows).where(layer == F.coalesce("_top", layer))
+            tops = Lookup.of(tops, *self.keys)
+            contested, untouched = tops.sift(rows.where(layer < layers[-1].last))
+            upheld = tops.attach(contested).where(layer == F.coalesce("_top", layer)).drop("_top")
+            rows = rows.where(layer == layers[-1].last).unionByName(untouched).unionByName(upheld)
         return rows.select(*self.schema.names)
 
     def _bucket(self) -> Column:

@@ -31,19 +31,32 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-@contextmanager
 def rows_read(spark, folder: Path):
     """Log the block's Spark events in ``folder``, and give a function that then counts the rows read from files."""
+    return _task_metric(spark, folder, r'"Input Metrics":[^}]*"Records Read":(\d+)', sum)
+
+
+def rows_shuffled(spark, folder: Path):
+    """As :func:`rows_read`, for the rows written to shuffles."""
+    return _task_metric(spark, folder, r'"Shuffle Records Written":(\d+)', sum)
+
+
+def peak_task_memory(spark, folder: Path):
+    """As :func:`rows_read`, for the most bytes that one task held for sorting, joining and grouping."""
+    return _task_metric(spark, folder, r'"Peak Execution Memory":(\d+)', max)
+
+
+@contextmanager
+def _task_metric(spark, folder: Path, pattern: str, combine):
     context, java, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     place = java.java.net.URI(folder.as_uri())
     log = java.org.apache.spark.scheduler.EventLoggingListener(name, java.scala.Option.empty(), place, plain)
-    counts = re.compile(r'"Input Metrics":[^}]*"Records Read":(\d+)')
     context.listenerBus().waitUntilEmpty()
     log.start()
     context.addSparkListener(log)
     try:
-        yield lambda: sum(map(int, counts.findall((folder / name).read_text())))
+        yield lambda: combine(map(int, re.findall(pattern, (folder / name).read_text())))
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
