@@ -140,6 +140,8 @@ def revenue_cube(sales: DataFrame, regions: Lookup) -> DataFrame:
 
     ``rolled_up`` tells subtotals from true nulls: it adds 4 if months are summed over, 2 for regions, 1 for categories.
     A buyer has one region, so buyers add up across regions and only four of the eight levels need a distinct count.
+    For each of those, one of a buyer's cells per subtotal is marked by sorting, and the marks add up like revenue. No
+    task has to hold a table of its buyers at every level.
     """
     totals = [money.total("total_revenue").alias("total_revenue"), F.sum("num_orders").alias("num_orders")]
     cells = (
@@ -149,13 +151,24 @@ def revenue_cube(sales: DataFrame, regions: Lookup) -> DataFrame:
     )
     # Even the largest account now has one row per month and category, so all further work can be placed by customer.
     cells = cells.repartition("customer_id")
-    within_region = F.lit([0, _ALL_CATEGORIES, _ALL_MONTHS, _ALL_CATEGORIES + _ALL_MONTHS])
-    levels = cells.withColumn("level", F.explode(within_region))
+    buyer = ["customer_id", "region"]
+    places = {
+        0: F.lit(1),
+        _ALL_CATEGORIES: F.row_number().over(Window.partitionBy(*buyer, "month").orderBy("category")),
+        _ALL_MONTHS: F.row_number().over(Window.partitionBy(*buyer, "category").orderBy("month")),
+        _ALL_CATEGORIES + _ALL_MONTHS: F.row_number().over(Window.partitionBy(*buyer).orderBy("category", "month")),
+    }
+    marked = cells.withColumns({f"first_{level}": place == 1 for level, place in places.items()})
+    counts = (
+        F.struct(F.lit(level).alias("level"), F.count(F.when(F.col(f"first_{level}"), F.col("customer_id"))).alias("n"))
+        for level in places
+    )
+    levels = marked.groupBy("region", "month", "category").agg(*totals, F.array(*counts).alias("buyers"))
+    levels = levels.select("*", F.inline("buyers"))
     for name, summed_over in (("month", _ALL_MONTHS), ("category", _ALL_CATEGORIES)):
         levels = levels.withColumn(name, F.when(F.col("level").bitwiseAND(summed_over) == 0, F.col(name)))
     cell = ["level", "month", "category"]
-    buyers = levels.groupBy("customer_id", "region", *cell).agg(*totals)
-    by_region = buyers.groupBy("region", *cell).agg(*totals, F.count("customer_id").alias("num_buyers"))
+    by_region = levels.groupBy("region", *cell).agg(*totals, F.sum("n").alias("num_buyers"))
     cube = by_region.groupingSets([[*cell, "region"], cell], *cell, "region").agg(
         F.grouping("region").alias("all_regions"), *totals, F.sum("num_buyers").alias("num_buyers")
     )

@@ -3,10 +3,20 @@
 import pytest
 
 from ordermill.operators.key_filter import split_by_keys
-from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING
+from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from ordermill.registry import QUERIES
+from ordermill.reports.revenue import revenue_cube
 from ordermill.sql_definitions import definition
-from tests.support import assert_rows, assert_same_table, rows_of, rows_shuffled, run_sql, settings, write_shop
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    peak_task_memory,
+    rows_of,
+    rows_shuffled,
+    run_sql,
+    settings,
+    write_shop,
+)
 
 NUM_ORDERS = 40_000
 
@@ -49,3 +59,20 @@ def test_a_key_filter_keeps_matches_of_another_type(spark):
 
 def test_a_large_merge_shuffles_untouched_orders_only_to_store_them(shuffles_per_order):
     assert shuffles_per_order("merge_order_updates") < 1.5
+
+
+def test_the_cube_holds_no_table_of_buyers_at_every_level(spark, tmp_path):
+    sales = spark.range(0, 600_000, 1, 8).selectExpr(
+        "string(id) AS order_id",
+        "string(id) AS customer_id",
+        "date'2024-01-01' AS order_date",
+        "'completed' AS status",
+        "'Cups' AS category",
+        "2D AS amount",
+        "1L AS listings",
+    )
+    regions = Lookup.of(spark.range(0).selectExpr("string(id) AS customer_id", "'Bay' AS region"), "customer_id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), peak_task_memory(spark, tmp_path) as peak:
+        cube = revenue_cube(sales, regions).select("rolled_up", "total_revenue", "num_orders", "num_buyers")
+        assert_rows(cube, [(level, 1_200_000.0, 600_000, 600_000) for level in range(8)])
+    assert peak() < 450e6
