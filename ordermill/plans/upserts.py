@@ -98,4 +98,4 @@ def _merge_latest(table: StoredTable, updates: DataFrame, precedence: Sequence[C
     changes = winners.select(*table.keys, "winner.*", "first_version").where(~F.col("is_stored"))
     changes = Lookup.of(changes, *table.keys)
     if changes.measured["num_rows"]:
-        table.upsert(changes.table, version, replaced=changes.select().attach(stored, "left_semi"))
+        table.upsert(changes.table, version, replaced=changes.select().attach(stored, "left_semi"), placed=True)

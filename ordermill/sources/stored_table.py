@@ -88,14 +88,15 @@ class StoredTable:
         if version > self.version:
             self._commit(rows, 0, version)
 
-    def upsert(self, rows: DataFrame, version: int, replaced: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int, replaced: DataFrame | None = None, placed: bool = False) -> None:
         """Add ``rows`` in place of all stored rows of their keys. Without keys this appends.
 
-        A caller that has those ``replaced`` rows at hand spares :meth:`difference` the search for them.
+        A caller that has those ``replaced`` rows at hand spares :meth:`difference` the search for them. Rows that
+        are ``placed`` have just been partitioned by their keys, and are written without another shuffle.
         """
         if version <= self.version:
             return
-        self._commit(rows, self.version + 1, version)
+        self._commit(rows, self.version + 1, version, placed)
         self._replaced = {version: replaced}
         layers = self._live(version)
         sizes = [filesystem.total_size(self.spark, self._folder(layer)) for layer in layers]
@@ -150,10 +151,11 @@ class StoredTable:
     def _folder(self, layer: _Layer) -> str:
         return filesystem.join(self.path, layer.name)
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+    def _commit(self, rows: DataFrame, first: int, last: int, placed: bool = False) -> None:
         layer, rows = _Layer(last, first, uuid.uuid4().hex), rows.to(self.schema)
         if self.keys:
-            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            rows = rows.withColumn("_bucket", self._bucket())
+            rows = rows if placed else rows.hint("rebalance", "_bucket")
         writer = rows.write
         if self._sorted_by:
             writer = rows.sortWithinPartitions(self._sorted_by).write.option("parquet.page.row.count.limit", _PAGE_ROWS)

@@ -1,6 +1,6 @@
 """Feed jobs that keep a stored report current."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ordermill import schemas
@@ -133,9 +133,10 @@ class TopCustomers(FeedJob):
         add_to_totals(self.days, moves.select("order_date", "num_rows"), ["order_date"], version)
 
         touched = Lookup.of(moves.select("customer_id").distinct(), "customer_id")
-        spend = self.spend.rows_of(touched, version - 1).unionByName(moves).groupBy("customer_id", "order_date")
-        spend = pin(spend.agg(money.total("amount").alias("amount"), F.sum("num_rows").alias("num_rows")))
-        self.spend.upsert(spend, version)
+        # A customer has at most two rows per day here, so one shuffle by customer serves adding, storing and ranking.
+        spend = self.spend.rows_of(touched, version - 1).unionByName(moves).repartition("customer_id")
+        spend = pin(_one_row_per_day(spend))
+        self.spend.upsert(spend, version, placed=True)
         self.contenders.replace(self._contenders(touched, spend, version), version)
 
         today = self.days.read().agg(F.max("order_date")).scalar()
@@ -153,6 +154,15 @@ class TopCustomers(FeedJob):
         return contenders
 
 
+def _one_row_per_day(spend: DataFrame) -> DataFrame:
+    """Add up each customer's rows of a day. Few rows share one, so sorting takes less memory than grouping."""
+    in_day = Window.partitionBy("customer_id", "order_date").orderBy("num_rows")
+    day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"amount": money.total("amount", over=day), "num_rows": F.sum("num_rows").over(day)}
+    added = spend.withColumns({**sums, "place": F.row_number().over(in_day)})
+    return added.where(F.col("place") == 1).drop("place")
+
+
 def _buyers(spend: DataFrame, names: DataFrame) -> DataFrame:
     totals = money.total("amount").alias("total_spend"), F.max("order_date").alias("last_order_date")
     return names.join(spend.where(F.col("num_rows") > 0).groupBy("customer_id").agg(*totals), "customer_id")

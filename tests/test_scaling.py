@@ -76,3 +76,7 @@ def test_the_cube_holds_no_table_of_buyers_at_every_level(spark, tmp_path):
         cube = revenue_cube(sales, regions).select("rolled_up", "total_revenue", "num_orders", "num_buyers")
         assert_rows(cube, [(level, 1_200_000.0, 600_000, 600_000) for level in range(8)])
     assert peak() < 450e6
+
+
+def test_daily_spend_is_not_shuffled_again_to_be_stored(shuffles_per_order):
+    assert shuffles_per_order("stream_top_customers") < 5
