@@ -1,11 +1,13 @@
 """What keeps shuffles, task memory and input files small as the tables grow. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql.functions import input_file_name
 
 from ordermill.operators.key_filter import split_by_keys
 from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from ordermill.registry import QUERIES
 from ordermill.reports.revenue import revenue_cube
+from ordermill.sources import csv_files
 from ordermill.sql_definitions import definition
 from tests.support import (
     assert_rows,
@@ -80,3 +82,17 @@ def test_the_cube_holds_no_table_of_buyers_at_every_level(spark, tmp_path):
 
 def test_daily_spend_is_not_shuffled_again_to_be_stored(shuffles_per_order):
     assert shuffles_per_order("stream_top_customers") < 5
+
+
+def rows_per_file(spark, path):
+    return sorted(row["count"] for row in csv_files.load_csv(spark, path).groupBy(input_file_name()).count().collect())
+
+
+def test_a_large_partition_is_written_as_several_csv_files(spark, tmp_path):
+    rows = spark.range(0, 250_010, 1, 1).selectExpr("string(id) AS id", "'two\\nlines' AS note")
+    csv_files.write_csv(rows, tmp_path)
+    assert rows_per_file(spark, tmp_path) == [10, 250_000]
+    assert rows.exceptAll(csv_files.load_csv(spark, tmp_path)).isEmpty()
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        csv_files.write_csv(rows.limit(5), tmp_path)
+    assert rows_per_file(spark, tmp_path) == [2, 3]
