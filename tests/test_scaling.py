@@ -5,8 +5,10 @@ from pyspark.sql.functions import input_file_name
 
 from ordermill.operators.key_filter import split_by_keys
 from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from ordermill.plans.analysis_job import run_analysis
 from ordermill.registry import QUERIES
 from ordermill.reports.revenue import revenue_cube
+from ordermill.shop import Shop
 from ordermill.sources import csv_files
 from ordermill.sql_definitions import definition
 from tests.support import (
@@ -96,3 +98,14 @@ def test_a_large_partition_is_written_as_several_csv_files(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
         csv_files.write_csv(rows.limit(5), tmp_path)
     assert rows_per_file(spark, tmp_path) == [2, 3]
+
+
+def test_reports_cover_every_file_of_the_cleaned_orders(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 15_000)
+    tables = Shop(spark, shop)
+    inputs = {"orders_clean": tables.orders, "customers_clean": tables.customers, "products": tables.catalog}
+    for name, rows in inputs.items():
+        csv_files.write_csv(rows, tmp_path / f"{name}.csv")
+    assert rows_per_file(spark, tmp_path / "orders_clean.csv") == [10_000, 15_000, 15_000]
+    months = run_analysis(spark, str(tmp_path), str(tmp_path)).where("report = 'monthly_revenue'")
+    assert_rows(months.select("item", "value"), rows_of(run_sql(shop, definition("monthly_revenue"))))
