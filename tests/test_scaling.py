@@ -6,6 +6,7 @@ from pyspark.sql.functions import input_file_name
 from ordermill.operators.key_filter import split_by_keys
 from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from ordermill.plans.analysis_job import run_analysis
+from ordermill.plans.cleaning_job import run_cleaning
 from ordermill.registry import QUERIES
 from ordermill.reports.revenue import revenue_cube
 from ordermill.shop import Shop
@@ -109,3 +110,13 @@ def test_reports_cover_every_file_of_the_cleaned_orders(spark, shop, tmp_path, m
     assert rows_per_file(spark, tmp_path / "orders_clean.csv") == [10_000, 15_000, 15_000]
     months = run_analysis(spark, str(tmp_path), str(tmp_path)).where("report = 'monthly_revenue'")
     assert_rows(months.select("item", "value"), rows_of(run_sql(shop, definition("monthly_revenue"))))
+
+
+def test_cleaning_reads_and_writes_orders_in_files_of_bounded_size(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 15_000)
+    for name in ("orders", "customers"):
+        csv_files.write_csv(Shop(spark, shop).table(f"raw_{name}"), tmp_path / f"{name}.csv")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        run_cleaning(spark, str(tmp_path), str(tmp_path))
+    for name in ("orders", "orders_clean"):
+        assert rows_per_file(spark, tmp_path / f"{name}.csv") == [10_000, 15_000, 15_000]
