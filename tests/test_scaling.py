@@ -120,3 +120,9 @@ def test_cleaning_reads_and_writes_orders_in_files_of_bounded_size(spark, shop,
         run_cleaning(spark, str(tmp_path), str(tmp_path))
     for name in ("orders", "orders_clean"):
         assert rows_per_file(spark, tmp_path / f"{name}.csv") == [10_000, 15_000, 15_000]
+
+
+def test_a_large_restatement_shuffles_untouched_orders_only_to_store_them(shuffles_per_order, monkeypatch):
+    # The batch also counts as too large to be looked up key by key.
+    monkeypatch.setattr("ordermill.sources.stored_table._LISTED_BUCKETS", 100)
+    assert shuffles_per_order("restate_monthly_revenue") < 1.5
