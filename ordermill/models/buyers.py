@@ -27,7 +27,9 @@ _TRAINING_LAGS = (QUARTER, YEAR)
 
 def buyer_snapshots(orders: DataFrame, lags: Sequence[int] = (0, *_TRAINING_LAGS)) -> DataFrame:
     """Each buyer's history as of ``lag`` days before the cutoff, and their ``actual_spend`` in the quarter after."""
-    days = with_age(purchase_days(orders), "day").withColumn("lag", F.explode(F.lit(list(lags))))
+    # Unless a buyer's days are brought together first, every task keeps running totals for nearly each row it reads.
+    days = with_age(purchase_days(orders), "day").repartition("customer_id")
+    days = days.withColumn("lag", F.explode(F.lit(list(lags))))
     age = F.col("age") - F.col("lag")
     past, coming = age >= 0, age.between(-QUARTER, -1)
 

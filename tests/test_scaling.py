@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql.functions import input_file_name
 
+from ordermill.models.buyers import buyer_snapshots
 from ordermill.operators.key_filter import split_by_keys
 from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from ordermill.plans.analysis_job import run_analysis
@@ -126,3 +127,12 @@ def test_a_large_restatement_shuffles_untouched_orders_only_to_store_them(shuffl
     # The batch also counts as too large to be looked up key by key.
     monkeypatch.setattr("ordermill.sources.stored_table._LISTED_BUCKETS", 100)
     assert shuffles_per_order("restate_monthly_revenue") < 1.5
+
+
+def test_buyer_snapshots_keep_totals_per_buyer_and_not_per_purchase_day(spark, shop, tmp_path):
+    spread = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, spread):
+        snapshots = buyer_snapshots(Shop(spark, shop).parsed_orders, lags=(0, 30, 60))
+    with rows_shuffled(spark, tmp_path) as shuffled:
+        assert snapshots.toArrow().num_rows == 3 * 200
+    assert shuffled() <= NUM_ORDERS
