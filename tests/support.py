@@ -36,6 +36,11 @@ def rows_read(spark, folder: Path):
     return _task_metric(spark, folder, r'"Input Metrics":[^}]*"Records Read":(\d+)', sum)
 
 
+def most_rows_read_by_a_task(spark, folder: Path):
+    """As :func:`rows_read`, for the one task that read the most."""
+    return _task_metric(spark, folder, r'"Input Metrics":[^}]*"Records Read":(\d+)', max)
+
+
 def rows_shuffled(spark, folder: Path):
     """As :func:`rows_read`, for the rows written to shuffles."""
     return _task_metric(spark, folder, r'"Shuffle Records Written":(\d+)', sum)
