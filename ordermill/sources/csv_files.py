@@ -51,14 +51,15 @@ def load_csv(
         raise InputError(f"The lines of {path} end in bare carriage returns, which only single-line reading accepts")
     _check_headers(spark, path, header, multi_line)
 
-    if multi_line and not arrival and _has_large_file(spark, path):
+    if multi_line and _has_large_file(spark, path):
         records = _split_records(spark, path, len(header))
+        order = F.col("file"), F.lit(0).cast("long"), F.col("place")
     else:
         records = _records(_reader(spark, multi_line).option("header", True), path, len(header))
+        order = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
     columns = [F.col(f"cell{place}").alias(name) for place, name in enumerate(_distinct_names(header))]
     if arrival:
-        order = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
-        columns.append(F.struct(*order).alias(arrival))
+        columns.append(F.struct(*(part.alias(f"col{n}") for n, part in enumerate(order, 1))).alias(arrival))
     return null_missing(records.select(*columns), markers=markers)
 
 
@@ -109,12 +110,12 @@ def _records(reader: DataFrameReader, path: str, width: int) -> DataFrame:
 
 
 def _split_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """As :func:`_records`, without the headers and with many tasks per file."""
+    """As :func:`_records`, but by many tasks per file, without headers, and with each one's ``file`` and ``place``."""
     cells = [f"cell{place}" for place in range(width)]
     rows = csv_splits.read_records(spark, path).withColumn("fields", csv_text.fields(F.col("text")))
     values = {name: _field_value(F.get("fields", place)) for place, name in enumerate([*cells, "spare"])}
     rows = evaluate_once(rows, "fields").withColumn("cells", F.struct(*(v.alias(name) for name, v in values.items())))
-    return _checked(evaluate_once(rows, "cells").select("*", "cells.*"), cells, F.col("file"))
+    return _checked(evaluate_once(rows, "cells").select("*", "cells.*"), cells, F.col("file"), "file", "place")
 
 
 def _field_value(field: Column) -> Column:
@@ -124,8 +125,8 @@ def _field_value(field: Column) -> Column:
     return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))
 
 
-def _checked(rows: DataFrame, cells: list[str], file: Column) -> DataFrame:
-    """The ``cells`` of rows that also have the next cell as ``spare`` and the record's ``text``, without blank ones."""
+def _checked(rows: DataFrame, cells: list[str], file: Column, *kept: str) -> DataFrame:
+    """The columns ``cells`` and ``kept`` of the non-blank records, judged by their ``text`` and ``spare`` next cell."""
     # Cheap tests come first throughout, so that the text of an ordinary record is never split.
     text, fields = F.col("text"), csv_text.fields(F.col("text"))
     may_be_long = F.isnotnull("spare") | text.contains(",,") | text.contains('""')
@@ -141,9 +142,9 @@ def _checked(rows: DataFrame, cells: list[str], file: Column) -> DataFrame:
     has_return = last.endswith("\r") & ~F.element_at(fields, -1).startswith('"')
     ending = F.when(has_return, F.size(fields) - 1).alias("ending")
     trimmed = F.nullif(F.left(last, F.length(last) - 1), F.lit(""))
-    rows = rows.where(is_record).select(*cells, ending, F.when(last.endswith("\r"), trimmed).alias("trimmed"))
+    rows = rows.where(is_record).select(*cells, *kept, ending, F.when(last.endswith("\r"), trimmed).alias("trimmed"))
     values = (f"if(ending = {n} AND {cell} IS NOT NULL, trimmed, {cell}) AS {cell}" for n, cell in enumerate(cells))
-    return rows.selectExpr(*values)
+    return rows.selectExpr(*values, *kept)
 
 
 def _check_headers(spark: SparkSession, path: str, header: list[str], multi_line: bool) -> None:

@@ -7,6 +7,7 @@ import pytest
 
 from ordermill import schemas
 from ordermill.plans.analysis_job import run_analysis
+from ordermill.plans.cleaning_job import run_cleaning
 from ordermill.sources.csv_files import load_csv
 from tests.support import assert_rows, most_rows_read_by_a_task, rows_of, settings
 
@@ -64,3 +65,15 @@ def test_no_task_of_the_analysis_reads_a_whole_large_file(spark, tmp_path):
     counts = figures.where("measure = 'num_orders'").select("item", "value")
     assert_rows(counts, [("Mugs", 4_000.0), ("Bay", 6_000.0), ("customer", 0.0), ("product", 2_000.0)])
     assert most() < 0.75 * NUM_ROWS
+
+
+def test_no_task_of_the_cleaning_reads_a_whole_large_export_and_the_last_row_still_wins(spark, tmp_path):
+    customers = [(f"K{n % 3}", f"Row\n{n}" if n % 2 else f"Row {n}") for n in range(NUM_ROWS)]
+    orders = [(str(n), 'Mug,\n"large"', "2024-01-05") for n in range(NUM_ROWS)]
+    write_file(tmp_path / "customers.csv", ["customer_id", "name"], customers)
+    write_file(tmp_path / "orders.csv", ["order_id", "product", "order_date"], orders)
+    with split_after(spark, 20_000), most_rows_read_by_a_task(spark, tmp_path) as most:
+        run_cleaning(spark, str(tmp_path), str(tmp_path))
+    assert_rows(load_csv(spark, tmp_path / "customers_clean.csv").select("customer_id", "name"), customers[-3:])
+    assert_rows(load_csv(spark, tmp_path / "orders_clean.csv").drop("order_year_month"), orders)
+    assert most() < 0.75 * NUM_ROWS
