@@ -90,6 +90,7 @@ def revenue_by_region_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_orders(shop: Shop, path: str) -> StoredTable:
-    table = upserts.open_order_table(shop.spark, path, lambda: shop.orders)
+    # A run looks orders up once, and scans the export for its medians anyway, so sorting would cost more than it saves.
+    table = upserts.open_order_table(shop.spark, path, lambda: shop.orders, sort=False)
     upserts.merge_orders(table, orders.clean_orders(shop.table("order_feed"), shop.medians), table.version + 1)
     return table

@@ -26,9 +26,14 @@ _ORDERS = schemas.schema(schemas.CLEAN_ORDERS, _ORIGIN, lone_message_id=schemas.
 _CUSTOMERS = schemas.schema(schemas.CLEAN_CUSTOMERS, _ORIGIN)
 
 
-def open_order_table(spark: SparkSession, path: str, export: Callable[[], DataFrame] | None = None) -> StoredTable:
-    """The order table at ``path``. A new one starts, as version 0, with the cleaned orders that ``export`` returns."""
-    return _seeded(StoredTable(spark, path, _ORDERS, ORDER_KEY), export)
+def open_order_table(
+    spark: SparkSession, path: str, export: Callable[[], DataFrame] | None = None, sort: bool = True
+) -> StoredTable:
+    """The order table at ``path``. A new one starts, as version 0, with the cleaned orders that ``export`` returns.
+
+    To ``sort`` them by key shuffles them all, which pays off only if many small batches will look orders up.
+    """
+    return _seeded(StoredTable(spark, path, _ORDERS, ORDER_KEY), export, sort)
 
 
 def open_customer_table(spark: SparkSession, path: str, export: Callable[[], DataFrame] | None = None) -> StoredTable:
@@ -76,10 +81,10 @@ def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*schemas.CLEAN_CUSTOMERS.names, change.alias("change"))
 
 
-def _seeded(table: StoredTable, export: Callable[[], DataFrame] | None) -> StoredTable:
+def _seeded(table: StoredTable, export: Callable[[], DataFrame] | None, sort: bool = True) -> StoredTable:
     if export and table.version < 0:
         rows = export().withColumn("first_version", F.lit(0))
-        table.replace(table.read().unionByName(rows, allowMissingColumns=True), version=0)
+        table.replace(table.read().unionByName(rows, allowMissingColumns=True), version=0, sort=sort)
     return table
 
 

@@ -83,10 +83,10 @@ class StoredTable:
         signed = (rows.select(*self.schema.names, F.lit(n).alias("sign")) for rows, n in ((added, 1), (replaced, -1)))
         return reduce(DataFrame.union, signed)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, version: int, sort: bool = True) -> None:
+        """Make ``rows`` the whole table. Without ``sort`` they are written as they lie, and lookups scan them all."""
         if version > self.version:
-            self._commit(rows, 0, version)
+            self._commit(rows, 0, version, placed=not sort, sort=sort)
 
     def upsert(self, rows: DataFrame, version: int, replaced: DataFrame | None = None, placed: bool = False) -> None:
         """Add ``rows`` in place of all stored rows of their keys. Without keys this appends.
@@ -151,13 +151,13 @@ class StoredTable:
     def _folder(self, layer: _Layer) -> str:
         return filesystem.join(self.path, layer.name)
 
-    def _commit(self, rows: DataFrame, first: int, last: int, placed: bool = False) -> None:
+    def _commit(self, rows: DataFrame, first: int, last: int, placed: bool = False, sort: bool = True) -> None:
         layer, rows = _Layer(last, first, uuid.uuid4().hex), rows.to(self.schema)
         if self.keys:
             rows = rows.withColumn("_bucket", self._bucket())
             rows = rows if placed else rows.hint("rebalance", "_bucket")
         writer = rows.write
-        if self._sorted_by:
+        if sort and self._sorted_by:
             writer = rows.sortWithinPartitions(self._sorted_by).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer.parquet(self._folder(layer))
         filesystem.touch(self.spark, filesystem.join(self.path, "_commits", layer.name))

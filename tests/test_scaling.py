@@ -129,6 +129,11 @@ def test_a_large_restatement_shuffles_untouched_orders_only_to_store_them(shuffl
     assert shuffles_per_order("restate_monthly_revenue") < 1.5
 
 
+@pytest.mark.parametrize("name", ["restate_monthly_revenue", "merge_order_updates"])
+def test_batch_merges_store_the_export_without_shuffling_it(shuffles_per_order, name):
+    assert shuffles_per_order(name) < 0.5
+
+
 def test_buyer_snapshots_keep_totals_per_buyer_and_not_per_purchase_day(spark, shop, tmp_path):
     spread = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, spread):
